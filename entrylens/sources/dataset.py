@@ -1,0 +1,51 @@
+"""A folder that holds a site's tables under their usual names."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from entrylens.operators.hits import dated_hits
+from entrylens.sources import schemas
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The input of the named queries: one Parquet file or folder, `<name>.parquet`, per table."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def export_path(self) -> str:
+        return self._path("web_hits")
+
+    def raw_hits(self) -> DataFrame:
+        """The nested export, one row per hit."""
+        return self._read("web_hits", schemas.HIT)
+
+    def hits(self) -> DataFrame:
+        """The flat hits that have a valid date."""
+        return dated_hits(self.raw_hits())
+
+    def feed(self) -> DataFrame:
+        """Raw JSON lines that were delivered after the export was cut."""
+        return self._read("hit_feed", schemas.FEED_LINE)
+
+    def report(self) -> DataFrame:
+        """The daily report that both funnels have been appended to so far."""
+        return self._read("funnel_report", schemas.REPORT)
+
+    def tracking_codes(self) -> DataFrame:
+        """The hand-kept register of tracking codes and their channels."""
+        return self._read("tracking_codes", schemas.TRACKING_CODE)
+
+    def profiles(self) -> DataFrame:
+        """The funnel's constants as each team has adapted them."""
+        return self._read("funnel_settings", schemas.FUNNEL_PROFILE)
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table))
