@@ -10,6 +10,8 @@ from entrylens.functions.times import DAY
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
+from entrylens.sources.frames import few_rows
+from entrylens.sources.schemas import REAL, TEXT, record
 
 MAX_CHANNELS = 200
 TOUCHES_PER_SLICE = 100_000
@@ -62,12 +64,14 @@ def touch_credits(hits: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
 
 def _events(hits: DataFrame, lookback: int) -> DataFrame:
     """Each visitor's distinct touches, and the instants at which the lookbacks of conversions open and close."""
-    touch = timed_record(F.col("is_tracking"), "user_pseudo_id", "id_tracking").alias("touch")
-    # One aggregation for both: a touch is a group of its own, and all other hits are grouped by session.
-    session = F.when(~F.col("is_tracking"), F.struct(*SESSION))
+    # One aggregation finds both: each hit counts for its session, and a tracking hit also for a group of its own.
+    as_touch = F.col("as_touch")
+    roles = F.when(F.col("is_tracking"), F.lit([False, True])).otherwise(F.lit([False]))
     found = (
-        hits.where("user_pseudo_id IS NOT NULL AND (is_tracking OR is_converting AND session_key IS NOT NULL)")
-        .groupBy(touch, session)
+        hits.where(F.col("user_pseudo_id").isNotNull())
+        .withColumn("as_touch", F.explode(roles))
+        .where(as_touch | F.col("session_key").isNotNull())
+        .groupBy(timed_record(as_touch, *_VISITOR, "id_tracking").alias("touch"), F.when(~as_touch, F.struct(*SESSION)))
         .agg(F.min("user_pseudo_id").alias("user_pseudo_id"), purchase_time())
     )
     bought = F.col("purchase_time")
@@ -111,8 +115,7 @@ def removal_effects(sessions: DataFrame, register: DataFrame) -> DataFrame:
     if purchases := sum(step.purchases for step in steps):
         effects = _removal_effects(steps, channels)
         rows = list(zip(channels, effects.tolist(), (purchases * effects / effects.sum()).tolist()))
-    schema = "channel string, removal_effect double, attributed_conversions double"
-    return sessions.sparkSession.createDataFrame(rows, schema)
+    return few_rows(sessions.sparkSession, rows, record(channel=TEXT, removal_effect=REAL, attributed_conversions=REAL))
 
 
 def _removal_effects(steps: list[Row], channels: list[str]) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the exact queries return, for DuckDB.
 
 They lie in the `sql` folder beside each query's code, are written for clarity rather than scale, and are what the
-tests compare the Spark jobs with. A statement may build on others, which it lists in a `-- uses:` line.
+tests compare the Spark jobs with. A statement may build on others, which it lists in a `-- uses:` line, or
+hold one whole as `${name}` to run it over other input.
 """
 
 import re
@@ -18,11 +19,11 @@ def definition(name: str) -> str:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda match: definition(match[1]), _FILES[name].read_text(encoding="utf-8"))
 
 
 def _in_order(name: str) -> Iterator[str]:
-    for line in re.findall(r"^-- uses: (.*)$", _text(name), re.MULTILINE):
+    for line in re.findall(r"^-- uses: (.*)$", _FILES[name].read_text(encoding="utf-8"), re.MULTILINE):
         for used in line.split(", "):
             yield from _in_order(used)
     yield name

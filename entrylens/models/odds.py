@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import session_counts
+from entrylens.sources.frames import few_rows
+from entrylens.sources.schemas import INTEGER, REAL, TEXT, record
 
 # Each feature is 1 where its condition on a tracked session with device holds, and 0 otherwise.
 FEATURES = {
@@ -31,7 +33,7 @@ def odds_ratios(sessions: DataFrame, penalty: float = 1.0) -> DataFrame:
     if 0 < successes.sum() < trials.sum():
         coefficients = _fit(design, trials, successes, np.array([penalty] * len(flags) + [0.0]))
         rows = list(zip([*FEATURES, "intercept"], (trials @ design).astype(int).tolist(), np.exp(coefficients).tolist()))
-    return sessions.sparkSession.createDataFrame(rows, "feature string, sessions bigint, odds_ratio double")
+    return few_rows(sessions.sparkSession, rows, record(feature=TEXT, sessions=INTEGER, odds_ratio=REAL))
 
 
 def _fit(design: np.ndarray, trials: np.ndarray, successes: np.ndarray, penalties: np.ndarray) -> np.ndarray:

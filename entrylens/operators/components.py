@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.runtime import stage
+from entrylens.runtime import stage, stage_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         names = stage(_smallest_neighbours(edges, seed), "components")
         renamings.append(names)
-        edges = stage(_distinct_edges(_rename(_rename(edges, "left", names), "right", names)), "edges")
-        if edges.isEmpty():
+        contracted = _distinct_edges(_rename(_rename(edges, "left", names), "right", names))
+        edges, (remaining,) = stage_and_measure(contracted, "edges", F.count("*"))
+        if not remaining:
             break
     components = renamings.pop()
     for earlier in reversed(renamings):

@@ -103,16 +103,18 @@ def _layers(settings: Settings) -> list[list[Column]]:
     tracked_events = (settings.tracking_event, settings.page_event, settings.purchase_event)
     unpacked = [
         *map(F.col, ["user_pseudo_id", "user_id", "event_timestamp", "event_name", "received_at"]),
-        session_key(settings).alias("session_key"),
-        parse_day(F.col("event_date")).alias("event_date"),
         bags.first_text(F.col("user_properties"), keys.user_logged).alias("user_logged"),
         F.col("ecommerce.transaction_id"),
         F.col("ecommerce.purchase_revenue"),
         F.col("device.category").alias("device"),
-        bags.sorted_texts(F.col("event_params")).alias("sorted_texts"),
+        F.struct(
+            session_key(settings).alias("session_key"),
+            parse_day(F.col("event_date")).alias("event_date"),
+            bags.sorted_texts(F.col("event_params")).alias("texts"),
+        ).alias("costly"),
     ]
-    # Filters cannot be pushed through a generator. Without this one, each filter on a parameter would sort again.
-    sorted_once = [F.expr("* EXCEPT (sorted_texts)"), F.explode(F.array("sorted_texts")).alias("texts")]
+    # Spark copies an expression into every filter on it, but not through a generator. This one runs them once a hit.
+    computed_once = [F.expr("* EXCEPT (costly)"), F.inline(F.array("costly"))]
     parameters = [bags.greatest_text(F.col("texts"), getattr(keys, name)).alias(name) for name in TEXT_PARAMETERS]
 
     intent = F.col("demande_intention")
@@ -135,4 +137,4 @@ def _layers(settings: Settings) -> list[list[Column]]:
         (visitor.isNotNull() & visitor.startswith(settings.test_visitor_prefix)).alias("is_test"),
         (intent.isNotNull() & (intent != settings.unstated_intent)).alias("states_intent"),
     ]
-    return [unpacked, sorted_once, [everything, *parameters], [everything, *derived]]
+    return [unpacked, computed_once, [everything, *parameters], [everything, *derived]]

@@ -11,7 +11,7 @@ from entrylens.functions.bags import greatest_text
 from entrylens.functions.ratios import percent
 from entrylens.operators.hits import contains_any, is_one_of
 from entrylens.operators.sessions import by_session
-from entrylens.sources.table import no_rows
+from entrylens.sources.frames import no_rows
 
 PROFILES_PER_SCAN = 8
 

@@ -1,7 +1,8 @@
 """Values that spread along the edges of a directed graph until they settle: linear systems and distances.
 
 Edges and values stay distributed. Each step is one join and one aggregation; several steps make up one pass, after
-which the values are written to the shared folder.
+which the values are written to the shared folder. A crawler's trail through pages that nobody else opens would cost
+one step per page, so such chains are cut short beforehand.
 """
 
 from collections.abc import Iterator
@@ -9,120 +10,159 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.runtime import stage
+from entrylens.runtime import stage, stage_and_measure
 
 STEPS_PER_PASS = 8
 EDGES_PER_LANE = 200_000
 BROADCAST_NODES = 500_000
 
 
+def hop_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `distance` of each `node`: the fewest edges (`source`, `target`) from a node that `is_origin`, else null."""
+    nodes = nodes.select("node", F.when(F.col("is_origin"), 0.0).alias("base"))
+    bypass = {"base": "least(base, weight + source_base)", "weight": "weight + source_weight"}
+    nearest = F.min(F.col("distance") + F.col("weight"))
+    step = [nearest.alias("distance"), (~nearest.eqNullSafe(_own("distance"))).alias("has_changed")]
+    with _network(nodes, edges.withColumn("weight", F.lit(1.0)), bypass) as network:
+        state, changes = network.nodes.selectExpr("id", "lanes", "base AS distance"), network.node_count
+        while changes:
+            state, (changes,) = stage_and_measure(network.run_pass(state, step), "distances", F.count_if("has_changed"))
+        return network.named(state, F.col("distance").cast("int"))
+
+
+def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The `value` of each `node` such that value(target) = base(target) + the sum of weight * value(source).
+
+    Repeating the right-hand side must converge, as it does for PageRank and for absorbing Markov chains. Every pass
+    keeps the changes of its steps and extrapolates from them (reduced rank extrapolation), which removes the slow
+    modes that nearly closed loops cause. It stops when the estimated errors have a length below `tolerance`.
+    """
+    changes = [f"change_{age}" for age in range(STEPS_PER_PASS, -1, -1)]
+    newest = changes[-1]
+    # Each step shifts the changes along by one, so all steps are the same plan and share their generated code.
+    shifted = [_own(newer).alias(older) for older, newer in zip(changes, changes[1:])]
+    step = [_own("value").alias("value"), *shifted, F.sum(F.col("weight") * F.col(newest)).alias(newest)]
+    with _network(nodes, edges, {"base": "base + weight * source_base", "weight": "weight * source_weight"}) as network:
+        state = network.nodes.selectExpr("id", "lanes", "0D AS value", *(f"base AS {change}" for change in changes))
+        error = np.inf if network.node_count else 0.0
+        while error > tolerance:
+            state, error = _extrapolate(network.run_pass(state, step), changes)
+        return network.named(state, (F.col("value") + F.col(newest)).alias("value"))
+
+
+def _extrapolate(state: DataFrame, changes: list[str]) -> tuple[DataFrame, float]:
+    """Add a pass's changes to the values, all but the newest, which is the residual. Also estimates the error left.
+
+    Adding some more of a change takes as much of its difference to the next one off the residual.
+    """
+    terms = [f"({older} - {newer})" for older, newer in zip(changes, changes[1:])] + [changes[-1]]
+    upper = np.triu_indices(len(terms))
+    products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
+    state, (sums,) = stage_and_measure(state, "values", F.expr(f"array({products})"))
+    gram = np.zeros((len(terms), len(terms)))
+    gram[upper] = gram.T[upper] = sums
+    extra, error = _extra_amounts(gram)
+    value = "value" + "".join(f" + {change} * {1 + amount:.17e}" for change, amount in zip(changes, extra))
+    residual = changes[-1] + "".join(f" - {term} * {amount:.17e}" for term, amount in zip(terms, extra))
+    return state.withColumns({"value": F.expr(value), changes[-1]: F.expr(residual)}), error
+
+
+def _extra_amounts(gram: np.ndarray) -> tuple[np.ndarray, float]:
+    """From the inner products of the differences and the residual: the amounts that leave the least, and the error.
+
+    Amounts that do not clearly help are dropped, so that the plain iteration's convergence is never lost.
+    """
+    lengths = np.sqrt(np.diag(gram)[:-1]).clip(min=1e-100)
+    scaled = np.linalg.lstsq(gram[:-1, :-1] / np.outer(lengths, lengths), gram[:-1, -1] / lengths, rcond=1e-13)[0]
+    extra = scaled / lengths
+    before, after = gram[-1, -1], gram[-1, -1] - extra @ gram[:-1, -1]
+    if not after < before / 2:
+        return np.zeros_like(extra), float(np.sqrt(before))
+    # The correction shows how much error a residual stands for. Normal equations vouch for a hundredfold gain at most.
+    correction = np.append(extra.cumsum(), extra.sum())
+    return extra, float(np.sqrt(max(correction @ gram @ correction, before) * max(after / before, 1e-4)))
+
+
 @dataclass(frozen=True)
 class _Network:
     """A graph with integer ids, laid out once so that its edges never move again.
 
-    The edges of a hub are dealt into several lanes, and the hub's value is sent to each. Every node also has a link
-    to itself, marked `own` and weighing nothing, which carries its state from step to step.
+    The edges of a hub are dealt into several lanes, and the hub's state is sent to each. Every node also has a link
+    to itself, marked `is_own` and weighing nothing, which carries its state from step to step.
     """
 
     nodes: DataFrame
     links: DataFrame
     node_count: int
 
-    def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
-        """Send each node's state along its links and aggregate what arrives at each node."""
-        senders = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        senders = F.broadcast(senders) if self.node_count <= BROADCAST_NODES else senders.hint("shuffle_hash")
-        arrivals = self.links.join(senders, ["id", "lane"])
-        return arrivals.groupBy(F.col("target_id").alias("id")).agg(_kept("lanes"), *aggregates)
+    def run_pass(self, state: DataFrame, aggregates: list[Column]) -> DataFrame:
+        """Several times over, send each node's state along its links and aggregate what arrives at each node."""
+        receiver, lanes = F.col("target_id").alias("id"), _own("lanes").alias("lanes")
+        for _ in range(STEPS_PER_PASS):
+            state = self._send(state).groupBy(receiver).agg(lanes, *aggregates)
+        return state
+
+    def named(self, state: DataFrame, result: Column) -> DataFrame:
+        return self.nodes.select("id", "node").join(state, "id").select("node", result)
 
-    def named(self, state: DataFrame, column: str) -> DataFrame:
-        return self.nodes.select("id", "node").join(state, "id").select("node", column)
+    def _send(self, state: DataFrame) -> DataFrame:
+        if self.node_count <= BROADCAST_NODES:
+            return self.links.join(F.broadcast(state), "id")
+        per_lane = state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+        return self.links.join(per_lane.hint("shuffle_hash"), ["id", "lane"])
 
 
-def _kept(column: str) -> Column:
-    return F.max(F.when(F.col("own"), F.col(column))).alias(column)
+def _own(column: str) -> Column:
+    return F.max(F.when(F.col("is_own"), F.col(column)))
 
 
 @contextmanager
-def _network(nodes: DataFrame, edges: DataFrame) -> Iterator[_Network]:
-    lanes = F.ceil(F.count("*") / EDGES_PER_LANE).cast("int").alias("lanes")
-    nodes = nodes.join(edges.groupBy(F.col("source").alias("node")).agg(lanes), "node", "left").fillna({"lanes": 1})
-    nodes = stage(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    between = (
-        edges.join(nodes.select(F.col("node").alias("source"), "id", "lanes"), "source")
-        .join(nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id")), "target")
-        .select("id", F.pmod(F.hash("target_id"), "lanes").alias("lane"), "target_id", "weight")
+def _network(nodes: DataFrame, edges: DataFrame, bypass: dict[str, str]) -> Iterator[_Network]:
+    numbered = nodes.select("node", "base", F.monotonically_increasing_id().alias("id"))
+    nodes, (node_count,) = stage_and_measure(numbered, "nodes", F.count("*"))
+    edges = (
+        edges.join(nodes.selectExpr("node AS source", "id"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS target_id", "base"), "target")
+        .select("id", "target_id", "weight", "base")
     )
-    own = nodes.selectExpr("id", "0 AS lane", "id AS target_id", "0D AS weight", "true AS own")
-    links = between.withColumn("own", F.lit(False)).unionByName(own)
-    node_count = nodes.count()
-    links = links.repartition(1 + (edges.count() + node_count) // EDGES_PER_LANE, "id", "lane").persist()
+    edges, (edge_count,) = stage_and_measure(edges, "edges", F.count("*"))
+
+    chains = _shortened_chains(edges, bypass)
+    edges = edges.join(chains, "target_id", "left_anti").unionByName(chains)
+    lanes = edges.groupBy("id").agg(F.ceil(F.count("*") / EDGES_PER_LANE).cast("int").alias("lanes"))
+    nodes = stage(
+        nodes.join(chains.selectExpr("target_id AS id", "base AS new_base"), "id", "left")
+        .join(lanes, "id", "left")
+        .selectExpr("node", "id", "coalesce(new_base, base) AS base", "coalesce(lanes, 1) AS lanes"),
+        "nodes",
+    )
+    own = nodes.selectExpr("id", "0 AS lane", "id AS target_id", "0D AS weight", "true AS is_own")
+    others = edges.join(nodes, "id").selectExpr("id", "pmod(hash(target_id), lanes)", "target_id", "weight", "false")
+    links = own.union(others).repartition(1 + (node_count + edge_count) // EDGES_PER_LANE, "id", "lane").persist()
     try:
+        links.count()
         yield _Network(nodes, links, node_count)
     finally:
         links.unpersist()
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The `distance` of each `node`: the fewest edges (`source`, `target`) from a node that `is_origin`, else null."""
-    with _network(nodes, edges.withColumn("weight", F.lit(1.0))) as network:
-        state = network.nodes.select("id", "lanes", F.when(F.col("is_origin"), 0).alias("distance"))
-        steps = 0
-        while state.agg(F.max("distance")).first()[0] == steps:
-            for _ in range(STEPS_PER_PASS):
-                state = network.gather(state, F.min(F.col("distance") + F.col("weight").cast("int")).alias("distance"))
-            state = stage(state, "distances")
-            steps += STEPS_PER_PASS
-        return network.named(state, "distance")
-
-
-def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """The `value` of each `node` such that value(target) = base(target) + the sum of weight * value(source).
-
-    Repeating the right-hand side must converge, as it does for PageRank and for absorbing Markov chains. Every pass
-    keeps the changes of its steps and extrapolates from them (reduced rank extrapolation), which removes the slow
-    modes that near-closed loops cause. It stops when neither a step nor an extrapolation moves the values by more
-    than `tolerance`.
-    """
-    changes = [f"change_{step}" for step in range(STEPS_PER_PASS + 1)]
-    with _network(nodes, edges) as network:
-        state = network.nodes.select("id", "lanes", F.lit(0.0).alias("value"), F.col("base").alias(changes[0]))
-        movement = np.inf if network.node_count else 0.0
-        while movement > tolerance:
-            for step in range(STEPS_PER_PASS):
-                passed_on = F.sum(F.col("weight") * F.col(changes[step])).alias(changes[step + 1])
-                state = network.gather(state, *map(_kept, ["value", *changes[: step + 1]]), passed_on)
-            state, movement = _extrapolate(state, changes)
-        return network.named(state.withColumn("value", F.col("value") + F.col(changes[0])), "value")
-
-
-def _extrapolate(state: DataFrame, changes: list[str]) -> tuple[DataFrame, float]:
-    """Add the best mix of a pass's changes to the values. Also gives an estimate of the error that remains.
+def _shortened_chains(edges: DataFrame, bypass: dict[str, str]) -> DataFrame:
+    """New edges for the nodes that have a single source, leading straight from the head of their chain.
 
-    Adding `mix[i]` times change i leaves change 0 minus the sum of `mix[i]` times (change i - change i+1) to be done.
-    A mix of ones is the plain iteration, which is kept unless least squares does clearly better.
+    Each pass doubles the stretch that an edge bypasses. `bypass` gives the `weight` of the longer edge and the `base`
+    of its target, from those of the edge and of the edge into its source.
     """
-    terms = [f"({this} - {following})" for this, following in zip(changes, changes[1:])] + [changes[-1]]
-    upper = np.triu_indices(len(terms))
-    products = Observation()
-    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))
-    state = stage(state.observe(products, F.expr(f"array({sums}) AS sums")), "values")
-    gram = np.zeros((len(terms), len(terms)))
-    gram[upper] = gram.T[upper] = products.get["sums"]
-
-    lengths = np.sqrt(np.diag(gram)[:-1]).clip(min=np.finfo(float).tiny ** 0.25)
-    extra = np.linalg.lstsq(gram[:-1, :-1] / np.outer(lengths, lengths), gram[:-1, -1] / lengths, rcond=1e-13)[0]
-    extra /= lengths
-    plain, improved = gram[-1, -1], gram[-1, -1] - extra @ gram[:-1, -1]
-    if not improved < plain / 2:
-        extra, improved = np.zeros_like(extra), plain
-
-    added = sum(F.col(change) * float(1 + weight) for change, weight in zip(changes, extra))
-    settled = sum(F.expr(term) * float(weight) for term, weight in zip(terms, extra))
-    state = state.select(
-        "id", "lanes", (F.col("value") + added).alias("value"), (F.col(changes[-1]) - settled).alias(changes[0])
-    )
-    return state, float(np.sqrt(max(improved, plain * 1e-12)))
+    chains = edges.groupBy("target_id").agg(F.count("*").alias("sources"), *(F.min(name).alias(name) for name in ("id", *bypass)))
+    chains, (size,) = stage_and_measure(chains.where("sources = 1").drop("sources"), "chains", F.count("*"))
+    longer = [f"if(source_id IS NULL, {name}, {formula}) AS {name}" for name, formula in {"id": "source_id", **bypass}.items()]
+    for _ in range(size.bit_length()):
+        into_source = chains.selectExpr("target_id AS id", "id AS source_id", "weight AS source_weight", "base AS source_base")
+        joined = chains.join(into_source, "id", "left").selectExpr("target_id", *longer, "source_id")
+        chains, (extended,) = stage_and_measure(joined, "chains", F.count("source_id"))
+        chains = chains.drop("source_id")
+        if not extended:
+            break
+    return chains

@@ -16,23 +16,26 @@ def line_quarantine(spark: SparkSession, path: str) -> Table:
 
 def validate_feed(lines: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the bad lines that are not there yet, and return the verdict of every line."""
-    judged = _judged_once(judge_lines(lines).drop("hit"))
-    _append_new_lines(line_quarantine(lines.sparkSession, quarantine), rejected_lines(judged))
-    return judged.select("line_id", "file_name", "verdict")
+    return _set_aside_rejected(judge_lines(lines).drop("hit"), quarantine).select("line_id", "file_name", "verdict")
+
+
+def feed_hits(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Quarantine the bad lines that are not there yet, and return the nested hits of the others."""
+    return accepted_hits(_set_aside_rejected(judge_lines(lines), quarantine))
 
 
 def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> Table:
     """Store each line as a hit or in the quarantine. A line stored before, by any run, is not stored again."""
-    spark = lines.sparkSession
-    hits, judged = hit_table(spark, target), _judged_once(judge_lines(lines))
-    _append_new_lines(hits, as_stored(accepted_hits(judged)))
-    _append_new_lines(line_quarantine(spark, quarantine), rejected_lines(judged))
+    hits = hit_table(lines.sparkSession, target)
+    _append_new_lines(hits, as_stored(feed_hits(lines, quarantine)))
     return hits
 
 
-def _judged_once(judged: DataFrame) -> DataFrame:
-    """Parse once for several outputs, keeping the payload only where the quarantine needs it."""
-    return stage(judged.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))), "judged")
+def _set_aside_rejected(judged: DataFrame, quarantine: str) -> DataFrame:
+    """Lines are parsed once for all outputs; the payload is kept only where the quarantine needs it."""
+    judged = stage(judged.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))), "judged")
+    _append_new_lines(line_quarantine(judged.sparkSession, quarantine), rejected_lines(judged))
+    return judged
 
 
 def _append_new_lines(table: Table, rows: DataFrame) -> None:

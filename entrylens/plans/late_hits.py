@@ -63,15 +63,19 @@ def change_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, CHANGE, "event_date")
 
 
-def restate(
-    funnel: Funnel, hits: Table, merge: Load, report: Table, change_log: Table, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Recompute the days that gained hits in `merge`, correct the report and return the changes.
+def restate(funnel: Funnel, hits: Table, report: Table, change_log: Table, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recompute the days that gained hits since the last restatement, correct the report and return the changes.
 
     The changes are stored before they are applied. A restart, or a second run, finds them and applies them once.
     """
-    name = f"restate/{funnel.name}/{merge.name}"
-    shards = [suffix for suffix in merge.written if suffix != INVALID_SHARD]
+
+    def name_after(hit_loads: int) -> str:
+        return f"restate/{funnel.name}/{hit_loads}"
+
+    name = name_after(len(hits.loads))
+    handled = next((count for count in range(len(hits.loads), 0, -1) if report.find(name_after(count))), 0)
+    merges = [load for load in hits.loads[handled:] if load.name != "import"]
+    shards = sorted({suffix for load in merges for suffix in load.written} - {INVALID_SHARD})
     days = [date.fromisoformat(suffix) for suffix in shards]
     old = report.read(days).where(variant() == funnel.name)
     logged = change_log.append(report_changes(old, funnel.report(hits.read(shards), settings)), name=name)

@@ -16,13 +16,12 @@ from entrylens.plans import late_hits
 from entrylens.plans.audit import audit_export, shard_contents
 from entrylens.plans.backfill import backfill, reload_days
 from entrylens.plans.daily import load_day, run_nightly
-from entrylens.plans.ingest import ingest_feed, validate_feed
+from entrylens.plans.ingest import feed_hits, ingest_feed, validate_feed
 from entrylens.plans.report_table import compact_report, import_report, with_variant
 from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_table
-from entrylens.runtime import scratch_folder, stage
+from entrylens.runtime import scratch_folder
 from entrylens.sources.dataset import Dataset
 from entrylens.sources.export import Export, write_shards
-from entrylens.sources.feed import accepted_hits, judge_lines
 
 RUN_DATE = date(2024, 4, 8)
 
@@ -123,9 +122,9 @@ def restate_funnel_after_late_hits(spark: SparkSession, folder: str) -> DataFram
     """The changes that the feed's hits make to a stored tracked funnel."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "restatement")
     hits = late_hits.import_hits(data.raw_hits(), f"{work}/hits")
-    report = import_report(TRACKED.report(hits.read()), f"{work}/report")
-    merge = late_hits.merge_hits(hits, _feed_hits(data))
-    changes = late_hits.restate(TRACKED, hits, merge, report, late_hits.change_table(spark, f"{work}/changes"))
+    report = backfill(spark, TRACKED, hits.path, f"{work}/report", days_per_load=31)
+    late_hits.merge_hits(hits, _feed_hits(data))
+    changes = late_hits.restate(TRACKED, hits, report, late_hits.change_table(spark, f"{work}/changes"))
     headline = {
         f"{side}_{measure}": F.col(side)[measure]
         for measure in ("total_sessions", "converted_sessions", "conversion_rate")
@@ -151,4 +150,4 @@ def _daily_load(data: Dataset, funnel: Funnel, run_date: date) -> DataFrame:
 
 
 def _feed_hits(data: Dataset) -> DataFrame:
-    return stage(accepted_hits(judge_lines(data.feed())), "feed")
+    return feed_hits(data.feed(), scratch_folder(data.spark, "quarantine"))

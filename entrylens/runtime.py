@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from entrylens.sources.files import Location
 
@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split even small files by row group; decoding nested hits costs far more than opening a file.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Streams and iterations run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,3 +68,10 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """`stage` the rows, and get some aggregates over them from the same pass."""
+    observation, names = Observation(), [f"value_{index}" for index in range(len(aggregates))]
+    staged = stage(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))), label)
+    return staged, tuple(observation.get[name] for name in names)

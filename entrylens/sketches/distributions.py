@@ -33,6 +33,8 @@ def frequent_urls(hits: DataFrame, share: float = 0.002) -> DataFrame:
         .select("page_location")
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.count("*").alias("views"), F.expr(f"approx_top_k_accumulate(page_location, {counters}) AS sketch"))
+        # Without a key, an empty partition would yield a sketch of no type, which Spark cannot merge.
+        .groupBy(F.lit("all"))
         .agg(F.sum("views").alias("views"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
         .select("views", F.expr(f"inline(approx_top_k_estimate(sketch, {most_reported}))"))
         .where(F.col("count") > F.col("views") * (0.75 * share))

@@ -19,8 +19,8 @@ def page_reach(hits: DataFrame) -> DataFrame:
         .groupBy("page")
         .agg(
             F.count("*").alias("page_views"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_member("user_pseudo_id"), PRECISION)).alias("visitors_estimate"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_member(*SESSION), PRECISION)).alias("sessions_estimate"),
+            _estimate(F.hll_sketch_agg(_member("user_pseudo_id"), PRECISION)).alias("visitors_estimate"),
+            _estimate(F.hll_sketch_agg(_member(*SESSION), PRECISION)).alias("sessions_estimate"),
         )
     )
 
@@ -37,8 +37,8 @@ def load_audiences(audiences: Table, hits: DataFrame) -> None:
     new = _tracking_hits(hits).groupBy(*code_day).agg(sketch).persist()
     try:
         days = [row.event_date for row in new.select("event_date").distinct().collect()]
-        merged = audiences.read(days).unionByName(new).groupBy(*code_day).agg(F.hll_union_agg("visitors").alias("visitors"))
-        audiences.replace(days, merged)
+        both = audiences.read(days).unionByName(new)
+        audiences.replace(days, both.groupBy(*code_day).agg(F.hll_union_agg("visitors").alias("visitors")))
     finally:
         new.unpersist()
 
@@ -51,8 +51,7 @@ def rolling_reach(audiences: Table, days: int = 7) -> DataFrame:
         f"visitors_{days}d": F.hll_union_agg("visitors").over(history.rangeBetween(1 - days, 0)),
         "visitors_to_date": F.hll_union_agg("visitors").over(history),
     }
-    # A sketch that was never merged is read with another estimator; merging each with itself makes them all alike.
-    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in spans]
+    estimates = [_estimate(F.col(name)).alias(name) for name in spans]
     return audiences.read().withColumns(spans).select("id_tracking", "event_date", *estimates)
 
 
@@ -80,6 +79,11 @@ def _tracking_hits(hits: DataFrame) -> DataFrame:
     return hits.where("is_tracking AND user_pseudo_id IS NOT NULL")
 
 
+def _estimate(sketch: Column) -> Column:
+    """The estimate of a sketch that was never merged depends on the order of rows; merged with itself, it does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _member(key: str, *more: str) -> Column:
     """A hash to put in a sketch, null for a null key. Sketches would ignore an empty text."""
     return F.when(F.col(key).isNotNull(), F.xxhash64(key, *more))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.times import day_suffix, parse_day
 from entrylens.sources.files import Location
+from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
-from entrylens.sources.table import Table, no_rows
+from entrylens.sources.table import Table, is_table
 
 SHARD_PREFIX = "events_"
 INVALID_SHARD = "invalid"
@@ -62,9 +63,8 @@ class Export:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        names = Location(spark, self.path).children()
-        self._table = hit_table(spark, path) if any(name.startswith("load=") for name in names) else None
-        suffixes = [name.removeprefix(SHARD_PREFIX) for name in names if name.startswith(SHARD_PREFIX)]
+        self._table = hit_table(spark, path) if is_table(spark, path) else None
+        suffixes = [name.removeprefix(SHARD_PREFIX) for name in Location(spark, self.path).children(SHARD_PREFIX)]
         folders = [suffix for suffix in suffixes if suffix == INVALID_SHARD or _day_of(suffix)]
         self._shards = self._table.partitions() if self._table else folders
         self._is_sharded = bool(self._table or folders)
@@ -100,7 +100,7 @@ class Export:
                 check_columns(self.spark.read.parquet(folder).schema, REQUIRED_HIT, folder, allow_extra=True)
             return
         files = self.spark.read.parquet(self.path)
-        if any(name.startswith("event_date=") for name in Location(self.spark, self.path).children()):
+        if Location(self.spark, self.path).children("event_date="):
             # Spark takes eight digits in a folder's name for a number.
             files = files.withColumn("event_date", F.col("event_date").cast("string"))
         check_columns(files.schema, REQUIRED_HIT, self.path, allow_extra=True)

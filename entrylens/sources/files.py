@@ -12,14 +12,13 @@ class Location:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
-    def children(self) -> list[str]:
-        """The sorted names in the folder, without the hidden ones; none if it is missing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def children(self, prefix: str = "") -> list[str]:
+        """The sorted names in the folder that start with `prefix`, without hidden ones; none if it is no folder."""
+        found = self._system.globStatus(self._as_path(f"{self.path}/{prefix}*")) or []
+        names = (status.getPath().getName() for status in found)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:

@@ -3,8 +3,8 @@
 A plain Parquet append or overwrite that stops halfway leaves some files visible, and cannot tell a restart what
 was done. So each load is written by Spark into a folder of its own and counts once its receipt exists:
 
-    report/load=000001-5f3a9c1e/event_date=2024-04-07/part-...parquet
-    report/_loads/000001.json
+    report/load=00000001-5f3a9c1e/event_date=2024-04-07/part-...parquet
+    report/_loads/00000001.json
 
 Nothing is overwritten or removed. `Table.retired_folders` lists what a retention job may clear away.
 """
@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrylens.sources.files import Location
+from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import check_columns
 
 Partition = str | int | date
 
+_LOAD_PREFIX = "load="
+
 
 class ConcurrentLoad(RuntimeError):
     """Another job published to the table after this one opened it. Running this job again is safe."""
@@ -42,11 +45,25 @@ class Load:
     replaced: list[str]  # partitions whose earlier rows no longer count
     days: list[str]  # days of the source that the load accounts for, even if they gave no rows
     schema: dict
+    partition_column: str
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a load was ever begun in this folder."""
+    return bool(Location(spark, path).children(_LOAD_PREFIX))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has published to, with the columns named in its receipts."""
+    loads = _receipts(spark, path)
+    if not loads:
+        raise FileNotFoundError(f"{path} holds no finished load")
+    return Table(spark, path, StructType.fromJson(loads[-1].schema), loads[-1].partition_column).read()
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty relation that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def _receipts(spark: SparkSession, path: str) -> list[Load]:
+    names = Location(spark, f"{path}/_loads").children()
+    return [Load(**json.loads(Location(spark, f"{path}/_loads/{name}").read_text())) for name in names]
 
 
 class Table:
@@ -57,10 +74,10 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
-        if any(not name.startswith("load=") for name in Location(spark, self.path).children()):
+        root = Location(spark, self.path)
+        if root.is_file() or root.children() != root.children(_LOAD_PREFIX):
             raise ValueError(f"{path} holds files that are not loads of a table; import them into a new folder")
-        receipts = self._location("_loads").children()
-        self.loads = [Load(**json.loads(self._location(f"_loads/{name}").read_text())) for name in receipts]
+        self.loads = _receipts(spark, self.path)
         if self.loads:
             check_columns(StructType.fromJson(self.loads[-1].schema), schema, path)
 
@@ -103,7 +120,7 @@ class Table:
         if finished := self.find(name):
             return finished
         check_columns(rows.schema, self.schema, f"the rows for {self.path}")
-        folder = f"load={len(self.loads) + 1:06}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_LOAD_PREFIX}{len(self.loads) + 1:08}-{uuid.uuid4().hex[:8]}"
         counted = Observation()
         (
             rows.select(*self.schema.names)
@@ -122,6 +139,7 @@ class Table:
             replaced=sorted(map(str, partitions)),
             days=sorted(map(str, days)),
             schema=self.schema.jsonValue(),
+            partition_column=self.partition_column,
         )
         self._publish(load)
         return load
@@ -136,7 +154,7 @@ class Table:
         draft.write_text(json.dumps(asdict(load)))
         self._location("_loads").make_folder()
         try:
-            draft.move_to(f"{self.path}/_loads/{len(self.loads) + 1:06}.json")
+            draft.move_to(f"{self.path}/_loads/{len(self.loads) + 1:08}.json")
         except FileExistsError as error:
             raise ConcurrentLoad(f"{self.path} changed while {load.name} was being written") from error
         self.loads.append(load)

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.joins import join_lookup
 from entrylens.settings import DEFAULTS, Settings
+from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import HIT
-from entrylens.sources.table import Load, Partition, Table, no_rows
+from entrylens.sources.table import Load, Partition, Table
 
 MAX_LOADS_PER_PARTITION = 32
 

@@ -15,17 +15,22 @@ Job = TypeVar("Job", bound=StreamJob)
 
 
 def replay(job_type: type[Job], rows: DataFrame, deliveries: int = 3, settings: Settings = DEFAULTS) -> Job:
-    """Deliver the rows, unchanged and by `received_at`, to a new job that stops and is reopened between deliveries."""
+    """Deliver the rows, unchanged and by `received_at`, to a new job, which is restarted before the last delivery."""
     spark = rows.sparkSession
     work = scratch_folder(spark, "replay")
     waiting, landing = f"{work}/waiting", f"{work}/landing"
     _write_deliveries(rows, deliveries, waiting)
     Location(spark, landing).make_folder()
-    job = job_type(spark, f"{work}/job", settings)
-    for number in sorted(int(name.partition("=")[2]) for name in Location(spark, waiting).children()):
-        Location(spark, f"{waiting}/delivery={number}").move_to(f"{landing}/{number}")
-        job.start(landing).awaitTermination()
+    numbers = sorted(int(name.partition("=")[2]) for name in Location(spark, waiting).children())
+    for run in (numbers[:-1], numbers[-1:]):
         job = job_type(spark, f"{work}/job", settings)
+        query = job.start(landing, interval="0 seconds")
+        try:
+            for number in run:
+                Location(spark, f"{waiting}/delivery={number}").move_to(f"{landing}/{number}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return job
 
 
