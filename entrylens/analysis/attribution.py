@@ -1,65 +1,35 @@
-"""Sharing out conversions among the tracking codes and channels that came before them."""
+"""Crediting conversions to the tracking codes that the visitor saw before, across sessions.
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+A conversion's touches are its visitor's distinct tracking hits within a lookback. Pairing the two would be quadratic
+for a busy visitor. Instead each visitor's touches are numbered, a conversion becomes a range of these numbers, and a
+running sum over the ends of the ranges gives every touch its credit.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.analysis.campaigns import with_channel
 from entrylens.functions.aggregates import purchase_time, sums, timed_record
 from entrylens.functions.times import DAY
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
-from entrylens.sources.frames import few_rows
-from entrylens.sources.schemas import REAL, TEXT, record
 
-MAX_CHANNELS = 200
-TOUCHES_PER_SLICE = 100_000
+TOUCHES_PER_SLICE = 10_000
 
-_VISITOR = ["user_pseudo_id"]
 # At one instant a lookback opens before the touches and closes after them, since both of its ends are included.
 _OPENS, _TOUCH, _CLOSES = 0, 1, 2
-# Shares are added and taken off again along a visitor's touches; decimals do that without a remainder.
-_SHARE = "decimal(38,18)"
+_CREDITS = ["first_touch", "last_touch", "linear_credit"]
 
 
 def touch_credits(hits: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
-    """Conversions per tracking code by first touch, by last touch and in equal shares; untouched ones go to null.
-
-    A conversion's touches are the visitor's distinct tracking hits within the lookback. Pairing the two would be
-    quadratic for a busy visitor. Instead touches are numbered, each conversion becomes a range of numbers, and a
-    running sum over the ends of these ranges gives every touch its credit.
-    """
-    in_time = Timeline(_VISITOR, ["event_timestamp", "kind", "id_tracking"])
-    is_touch = F.col("kind") == _TOUCH
+    """Conversions per tracking code by first touch, by last touch and in equal shares; untouched ones go to null."""
+    is_touch, has_touches = F.col("kind") == _TOUCH, F.col("first") <= F.col("last")
+    in_time = Timeline(["user_pseudo_id"], ["event_timestamp", "kind", "id_tracking"])
     events = stage(in_time.with_running_sum(_events(hits, lookback), is_touch.cast("bigint"), "number"), "touches")
-    opens = F.col("kind") == _OPENS
-    ranges = (
-        events.where(~is_touch)
-        .groupBy(*_VISITOR, F.col("event_timestamp") + F.when(opens, lookback).otherwise(0))
-        .agg((F.min("number") + 1).alias("first"), F.max("number").alias("last"), F.max("copies").alias("conversions"))
-    )
-    first, last, conversions, nothing = F.col("first"), F.col("last"), F.col("conversions"), F.lit(0).cast("bigint")
-    share = (conversions / (last - first + 1)).cast(_SHARE)
-    ends = [(first, conversions, nothing, share), (last, nothing, conversions, nothing), (last + 1, nothing, nothing, -share)]
-    end_type = f"struct<number:bigint,first_touch:bigint,last_touch:bigint,change:{_SHARE}>"
-    positions = (
-        ranges.where(first <= last)
-        .select(*_VISITOR, F.inline(F.array(*(F.struct(*end).cast(end_type) for end in ends))))
-        .unionByName(events.where(is_touch).select(*_VISITOR, "number", "id_tracking"), allowMissingColumns=True)
-        .groupBy(*_VISITOR, "number")
-        .agg(F.max("id_tracking").alias("id_tracking"), *sums("first_touch", "last_touch", "change"))
-        .fillna(0)
-    )
-    credits = ["first_touch", "last_touch", "linear_credit"]
-    touched = (
-        Timeline(_VISITOR, ["number"], TOUCHES_PER_SLICE)
-        .with_running_sum(positions, F.col("change"), "linear_credit")
-        .where(F.col("linear_credit") > 0)
-        .select("id_tracking", "first_touch", "last_touch", F.col("linear_credit").cast("double"))
-    )
-    untouched = ranges.where(first > last).select(*(conversions.alias(name) for name in credits))
-    return touched.unionByName(untouched, allowMissingColumns=True).groupBy("id_tracking").agg(*sums(*credits))
+    ranges = _ranges(events.where(~is_touch), lookback)
+    touched = _credited_touches(events.where(is_touch), ranges.where(has_touches))
+    untouched = ranges.where(~has_touches).select(*(F.col("conversions").alias(name) for name in _CREDITS))
+    return touched.unionByName(untouched, allowMissingColumns=True).groupBy("id_tracking").agg(*sums(*_CREDITS))
 
 
 def _events(hits: DataFrame, lookback: int) -> DataFrame:
@@ -67,71 +37,56 @@ def _events(hits: DataFrame, lookback: int) -> DataFrame:
     # One aggregation finds both: each hit counts for its session, and a tracking hit also for a group of its own.
     as_touch = F.col("as_touch")
     roles = F.when(F.col("is_tracking"), F.lit([False, True])).otherwise(F.lit([False]))
+    touch = timed_record(as_touch, "user_pseudo_id", "id_tracking").alias("touch")
     found = (
         hits.where(F.col("user_pseudo_id").isNotNull())
         .withColumn("as_touch", F.explode(roles))
         .where(as_touch | F.col("session_key").isNotNull())
-        .groupBy(timed_record(as_touch, *_VISITOR, "id_tracking").alias("touch"), F.when(~as_touch, F.struct(*SESSION)))
+        .groupBy(touch, F.when(~as_touch, F.struct(*SESSION)))
         .agg(F.min("user_pseudo_id").alias("user_pseudo_id"), purchase_time())
     )
-    bought = F.col("purchase_time")
-    times = F.posexplode(F.array(bought - lookback, "touch.event_timestamp", bought)).alias("kind", "event_timestamp")
+    time_of_kind = F.array(F.col("purchase_time") - lookback, "touch.event_timestamp", "purchase_time")
     return (
-        found.select(*_VISITOR, "touch.id_tracking", times)
+        found.select("user_pseudo_id", "touch.id_tracking", F.posexplode(time_of_kind).alias("kind", "event_timestamp"))
         .where(F.col("event_timestamp").isNotNull())
-        .groupBy(*_VISITOR, "event_timestamp", "kind", "id_tracking")
+        .groupBy("user_pseudo_id", "event_timestamp", "kind", "id_tracking")
         .agg(F.count("*").alias("copies"))
     )
 
 
-def channel_steps(sessions: DataFrame, register: DataFrame) -> DataFrame:
-    """How often visitors go from a `previous` channel, null at the start, to a `channel`, and how often they then buy.
-
-    A visitor's path is the channels of their sessions up to the first converted one.
-    """
-    path = Timeline(_VISITOR, ["start_time", *SESSION])
-    converted = F.col("is_converted").cast("bigint")
-    visits = with_channel(sessions.select(*_VISITOR, "start_time", *SESSION, "id_tracking", "is_converted"), register)
-    return (
-        path.with_running_sum(path.with_neighbours(visits, "channel"), converted, "conversions")
-        .where(F.col("conversions") == converted)
-        .groupBy("previous", "channel")
-        .agg(F.count("*").alias("steps"), F.sum(converted).alias("purchases"))
+def _ranges(lookback_ends: DataFrame, lookback: int) -> DataFrame:
+    """For the `conversions` of one visitor and instant, the numbers of their `first` and `last` touch."""
+    bought_at = F.col("event_timestamp") + F.when(F.col("kind") == _CLOSES, 0).otherwise(lookback)
+    return lookback_ends.groupBy("user_pseudo_id", bought_at.alias("purchase_time")).agg(
+        (F.min("number") + 1).alias("first"), F.max("number").alias("last"), F.max("copies").alias("conversions")
     )
 
 
-def removal_effects(sessions: DataFrame, register: DataFrame) -> DataFrame:
-    """Per channel, the share of conversions lost if visitors left on meeting it, and its part of all conversions.
+def _credited_touches(touches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The touches that lie in some range, with their three credits."""
 
-    Paths are counted in Spark. The first-order Markov chain made from the counts has one state per channel of the
-    register, so it is solved exactly as a small matrix, after a check of its size.
-    """
-    most_steps = MAX_CHANNELS * (MAX_CHANNELS + 1)
-    steps = channel_steps(sessions, register).limit(most_steps + 1).collect()
-    channels = sorted({step.channel for step in steps})
-    if len(steps) > most_steps or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"the register names more than {MAX_CHANNELS} channels; group them first")
-    rows = [(channel, None, None) for channel in channels]
-    if purchases := sum(step.purchases for step in steps):
-        effects = _removal_effects(steps, channels)
-        rows = list(zip(channels, effects.tolist(), (purchases * effects / effects.sum()).tolist()))
-    return few_rows(sessions.sparkSession, rows, record(channel=TEXT, removal_effect=REAL, attributed_conversions=REAL))
+    def mark(number: Column, first: Column | int = 0, last: Column | int = 0, change: Column | int = 0) -> Column:
+        values = {"number": number, "first_touch": first, "last_touch": last, "change": change}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
-
-def _removal_effects(steps: list[Row], channels: list[str]) -> np.ndarray:
-    """Removing a channel loses the purchases made after meeting it: P(meet it) * P(buy from it) / P(buy)."""
-    index = {channel: position for position, channel in enumerate([*channels, None])}
-    moves, purchases = np.zeros((len(index), len(channels))), np.zeros(len(channels))
-    for step in steps:
-        moves[index[step.previous], index[step.channel]] = step.steps
-        purchases[index[step.channel]] += step.purchases
-    arrivals = moves.sum(axis=0)
-    start, onward = moves[-1] / moves[-1].sum(), moves[:-1] / arrivals[:, None]
-
-    leads_to_purchase = purchases > 0
-    for _ in channels:
-        leads_to_purchase |= (onward > 0) @ leads_to_purchase
-    visits = np.linalg.inv(np.eye(len(channels)) - onward)
-    buys = np.where(leads_to_purchase, visits @ (purchases / arrivals), 0.0)
-    meets = start @ visits / np.diag(visits)
-    return meets * buys / (start @ buys)
+    conversions = F.col("conversions")
+    # A share is added where its range begins and taken off after it; decimals do that without a remainder.
+    share = (conversions / (F.col("last") - F.col("first") + 1)).cast("decimal(38,18)")
+    marks = F.array(
+        mark(F.col("first"), first=conversions, change=share),
+        mark(F.col("last"), last=conversions),
+        mark(F.col("last") + 1, change=-share),
+    )
+    positions = (
+        ranges.select("user_pseudo_id", F.inline(marks))
+        .unionByName(touches.select("user_pseudo_id", "number", "id_tracking"), allowMissingColumns=True)
+        .groupBy("user_pseudo_id", "number")
+        .agg(F.max("id_tracking").alias("id_tracking"), *sums("first_touch", "last_touch", "change"))
+        .fillna(0)
+    )
+    return (
+        Timeline(["user_pseudo_id"], ["number"], TOUCHES_PER_SLICE)
+        .with_running_sum(positions, F.col("change"), "linear_credit")
+        .where(F.col("linear_credit") > 0)
+        .select("id_tracking", "first_touch", "last_touch", F.col("linear_credit").cast("double"))
+    )

@@ -9,6 +9,8 @@ from entrylens.functions.urls import query_value
 from entrylens.operators.joins import join_lookup
 from entrylens.operators.sessions import by_session
 
+UNTRACKED, UNKNOWN = "untracked", "unknown"
+
 
 def with_channel(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Add the `channel` that the register gave each row's tracking code on its day, 'unknown' or 'untracked'.
@@ -23,7 +25,7 @@ def with_channel(rows: DataFrame, register: DataFrame) -> DataFrame:
     )
     day, code, until = F.col("event_date"), F.col("id_tracking"), F.col("valid_until")
     applies = (code == F.col("code")) & (day >= F.col("valid_from")) & (until.isNull() | (day < until))
-    channel = F.when(code.isNull(), "untracked").otherwise(F.coalesce("registered", F.lit("unknown")))
+    channel = F.when(code.isNull(), UNTRACKED).otherwise(F.coalesce("registered", F.lit(UNKNOWN)))
     return join_lookup(rows, periods, applies, "left").select(*rows.columns, channel.alias("channel"))
 
 
@@ -40,6 +42,37 @@ def channel_funnel(sessions: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def register_gaps(sessions: DataFrame, register: DataFrame) -> DataFrame:
+    """The codes whose sessions fall into the channel 'unknown', with the likely `fault`: a list of repairs to make.
+
+    A code is 'entered_late' if it was used before its first date, and 'incomplete' if its rows lack a date or channel.
+    Otherwise it is 'misspelt' if the register has it in another case or padding, as `registered_as`, or 'missing'.
+    """
+    per_day = sessions.groupBy("event_date", "id_tracking").agg(*session_counts())
+    gaps = (
+        with_channel(per_day, register)
+        .where(F.col("channel") == UNKNOWN)
+        .groupBy("id_tracking")
+        .agg(F.min("event_date").alias("first_date"), *sums("sessions", "converted_sessions"))
+    )
+    folded = F.lower(F.trim("id_tracking")).alias("folded")
+    exact = register.groupBy("id_tracking").agg(F.min("valid_from").alias("entered"), F.lit(True).alias("is_listed"))
+    similar = register.groupBy(folded).agg(F.min("id_tracking").alias("similar"))
+    fault = (
+        F.when(F.col("first_date") < F.col("entered"), "entered_late")
+        .when(F.col("is_listed"), "incomplete")
+        .when(F.col("similar").isNotNull(), "misspelt")
+        .otherwise("missing")
+    )
+    return (
+        gaps.select("*", folded)
+        .join(exact, "id_tracking", "left")
+        .join(similar, "folded", "left")
+        .withColumn("fault", fault)
+        .select(*gaps.columns, "fault", F.when(F.col("fault") == "misspelt", F.col("similar")).alias("registered_as"))
+    )
+
+
 def first_and_last_codes(hits: DataFrame) -> DataFrame:
     """Sessions by their first and their last tracking code: the later codes that the first-touch rule hides."""
     tracking = F.col("is_tracking")

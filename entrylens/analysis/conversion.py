@@ -63,7 +63,7 @@ def wait_quantiles(sessions: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 def cross_sell(hits: DataFrame) -> DataFrame:
     """Sessions by the universe that they entered and that of their first purchase, which is null without one."""
     purchase = first_hit(F.col("is_converting"), *UNIVERSE)
-    bought = purchase["univers_affichage"].alias("bought_univers"), purchase["sous_univers"].alias("bought_sous_univers")
+    bought = [purchase[field].alias(name) for field, name in zip(UNIVERSE, ["bought_univers", "bought_sous_univers"])]
     counts = (
         all_sessions(hits.where("in_scope"), *bought)
         .groupBy(*UNIVERSE, "bought_univers", "bought_sous_univers")

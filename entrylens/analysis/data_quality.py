@@ -7,6 +7,7 @@ from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import DAY, HOUR, MINUTE, floor_to, utc_micros
 from entrylens.operators.duplicates import repeat_rows
 from entrylens.operators.timeline import Timeline
+from entrylens.runtime import stage
 
 
 def late_arrivals(hits: DataFrame, load_hour: int = 4) -> DataFrame:
@@ -97,3 +98,9 @@ def robots(hits: DataFrame, min_burst: int = 20, span: int = MINUTE) -> DataFram
         )
         .where(F.col("peak_views") >= min_burst)
     )
+
+
+def without_robots(hits: DataFrame) -> DataFrame:
+    """The hits that remain when each of the `robots` is taken out for the day on which it was too fast."""
+    visitor_day = ["user_pseudo_id", "event_date"]
+    return hits.join(stage(robots(hits).select(*visitor_day), "robots"), visitor_day, "left_anti")

@@ -1,10 +1,11 @@
-"""Entry pages beyond the daily report: steadier rates, a cautious ranking and revenue."""
+"""Entry pages beyond the daily report: steadier rates, a cautious ranking, revenue and spellings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entrylens.functions.aggregates import session_counts, sums
+from entrylens.functions.aggregates import commonest, session_counts, sums
 from entrylens.functions.ratios import percent, wilson_lower_bound
+from entrylens.functions.urls import canonical_page
 from entrylens.operators.sessions import SESSION, UNIVERSE, all_sessions, in_sessions
 
 # What the tags send in place of a transaction id that they do not have.
@@ -60,7 +61,8 @@ def best_entry_pages(tracked_sessions: DataFrame, places: int = 10, min_sessions
 
 def revenue(hits: DataFrame) -> DataFrame:
     """Orders and revenue per entry page. An order counts once, at its first hit, however often it was sent."""
-    purchases = in_sessions(hits).where(F.col("is_converting") & ~F.col("transaction_id").isin(*PLACEHOLDER_TRANSACTIONS))
+    has_order = ~F.col("transaction_id").isin(*PLACEHOLDER_TRANSACTIONS)
+    purchases = in_sessions(hits).where(F.col("is_converting") & has_order)
     amount = F.col("purchase_revenue")
     earliest_then_dearest = F.struct("event_timestamp", *SESSION, amount.isNull(), -amount, amount)
     per_session = (
@@ -76,3 +78,23 @@ def revenue(hits: DataFrame) -> DataFrame:
     entries = all_sessions(hits.where("is_page_view")).select(*SESSION, "entry_page")
     per_page = per_session.join(entries, SESSION, "left").groupBy("entry_page")
     return per_page.agg(*sums("transactions", "resent_hits", "revenue"))
+
+
+def spellings(sessions: DataFrame) -> DataFrame:
+    """Entry pages that occur in several spellings, which the funnels count apart and may hide as small groups.
+
+    `stray_sessions` are those that did not enter through the commonest spelling.
+    """
+    return (
+        sessions.where(F.col("entry_page").isNotNull())
+        .groupBy("entry_page")
+        .agg(*session_counts())
+        .groupBy(canonical_page(F.col("entry_page")).alias("canonical_page"))
+        .agg(
+            F.count("*").alias("spellings"),
+            commonest("entry_page", "sessions").alias("commonest_spelling"),
+            *sums("sessions", "converted_sessions"),
+            (F.sum("sessions") - F.max("sessions")).alias("stray_sessions"),
+        )
+        .where(F.col("spellings") > 1)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entrylens.functions.aggregates import first_value, last_value, session_counts, sums
 from entrylens.functions.ratios import percent
 from entrylens.operators.duplicates import repeat_rows
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import matching, spread
 from entrylens.operators.sessions import SESSION, all_sessions, by_session
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
@@ -24,7 +24,7 @@ def converted_trails(hits: DataFrame) -> DataFrame:
     converted = stage(converted.select(*SESSION, "entry_page", "purchase_time"), "converted")
     up_to_purchase = (F.col("event_timestamp") <= F.col("purchase_time")).alias("up_to_purchase")
     distinct_hits = (
-        hits.join(converted, SESSION)
+        spread(hits.select(*SESSION, *order).join(converted, SESSION))
         .groupBy(*SESSION, *order, "entry_page", up_to_purchase)
         .agg(F.count("*").alias("copies"))
     )
@@ -77,7 +77,7 @@ def converting_sequences(session_journeys: DataFrame, min_percent: int = 5, max_
             "patterns",
         )
         found.append(grown.groupBy("pattern").agg(*sums(*counts)).where(is_frequent))
-        rests = join_lookup(grown, found[-1], "pattern", "left_semi")
+        rests = matching(grown, found[-1], "pattern")
     return reduce(DataFrame.unionByName, found[1:]).withColumn("conversion_rate", percent(*counts))
 
 

@@ -23,7 +23,8 @@ def importance(hits: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     # Every value is at least 1, so this tolerance is a relative one.
     values = solve_linear(nodes, flow, tolerance=1e-8)
-    return values.select(F.col("node").alias("page"), (F.col("value") / values.agg(F.sum("value")).scalar()).alias("score"))
+    total = values.agg(F.sum("value")).scalar()
+    return values.select(F.col("node").alias("page"), (F.col("value") / total).alias("score"))
 
 
 def purchase_probability(hits: DataFrame) -> DataFrame:
@@ -35,11 +36,12 @@ def purchase_probability(hits: DataFrame) -> DataFrame:
         .join(purchases, SESSION, "left")
         .where(bought_at.isNull() | (F.col("event_timestamp") <= bought_at))
     )
+    ends_in_purchase = F.col("following").isNull() & bought_at.isNotNull()
     steps = stage(
         VIEW_ORDER.with_neighbours(paths, "page")
         .where(~F.col("page").eqNullSafe(F.col("following")))
         .groupBy(F.col("page").alias("from_page"), F.col("following").alias("to_page"))
-        .agg(F.count("*").alias("moves"), F.count_if(F.col("following").isNull() & bought_at.isNotNull()).alias("buys")),
+        .agg(F.count("*").alias("moves"), F.count_if(ends_in_purchase).alias("buys")),
         "steps",
     )
     nodes = steps.groupBy(F.col("from_page").alias("node")).agg(

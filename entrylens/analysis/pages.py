@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.functions.aggregates import first_value, purchase_time
+from entrylens.functions.aggregates import first_value, purchase_time, sums
 from entrylens.functions.times import SECOND
 from entrylens.operators.joins import join_lookup
 from entrylens.operators.sessions import SESSION, by_session, in_sessions
@@ -31,7 +31,7 @@ def moves(hits: DataFrame) -> DataFrame:
 def transitions(hits: DataFrame) -> DataFrame:
     """The navigation graph: the moves and sessions along each edge, and its share of the moves from its page."""
     per_session = moves(hits).groupBy("from_page", "to_page", *SESSION).agg(F.count("*").alias("moves"))
-    edges = per_session.groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves"), F.count("*").alias("sessions"))
+    edges = per_session.groupBy("from_page", "to_page").agg(*sums("moves"), F.count("*").alias("sessions"))
     return with_shares(stage(edges, "transitions"))
 
 

@@ -24,7 +24,7 @@ def persons(raw: DataFrame) -> DataFrame:
     links = join_lookup(logins, linked, "user_pseudo_id").selectExpr("node AS left", "account AS right")
     components = stage(connected_components(links), "components")
 
-    members = linked.join(components, "node", "left").select("user_pseudo_id", F.coalesce("component", "node").alias("component"))
+    members = linked.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     accounts = components.groupBy("component").agg(F.count("*").alias("accounts"))
     sizes = (
         members.groupBy("component")
@@ -35,7 +35,7 @@ def persons(raw: DataFrame) -> DataFrame:
     alone = visitors.where(F.col("node").isNull()).selectExpr(
         "user_pseudo_id", "user_pseudo_id AS person_id", "1L AS visitors", "0L AS accounts"
     )
-    return alone.unionByName(join_lookup(members, sizes, "component").drop("component"))
+    return alone.unionByName(join_lookup(members, sizes, "component").select(*alone.columns))
 
 
 def cross_device(sessions: DataFrame, visitor_persons: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from entrylens.analysis import (
     attribution,
     campaigns,
+    channel_paths,
     conversion,
     data_quality,
     entry_pages,
@@ -15,7 +16,9 @@ from entrylens.analysis import (
     people,
     reconciliation,
 )
+from entrylens.operators.funnels import tracked_funnel
 from entrylens.operators.queries import session_facts, start_session_facts, tracked_session_facts
+from entrylens.operators.tracked_sessions import tracked_sessions
 from entrylens.sources.dataset import Dataset
 
 
@@ -79,11 +82,21 @@ def revenue_by_entry_page(spark: SparkSession, folder: str) -> DataFrame:
     return entry_pages.revenue(Dataset(spark, folder).hits())
 
 
+def entry_page_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry pages whose sessions are split over spellings that differ in case, fragment or a last slash."""
+    return entry_pages.spellings(session_facts(spark, folder))
+
+
 def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel per marketing channel, by the register as it stood on each day."""
     return campaigns.channel_funnel(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
 
 
+def tracking_register_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracking codes in use that the register gives no channel, and why."""
+    return campaigns.register_gaps(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
+
+
 def tracking_first_vs_last(spark: SparkSession, folder: str) -> DataFrame:
     """The later tracking codes that the first-touch rule hides within sessions."""
     return campaigns.first_and_last_codes(Dataset(spark, folder).hits())
@@ -101,7 +114,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions per channel, by how many would be lost without it."""
-    return attribution.removal_effects(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
+    return channel_paths.removal_effects(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
 
 
 def converted_session_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +202,11 @@ def robot_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return data_quality.robots(Dataset(spark, folder).hits())
 
 
+def funnel_without_robots(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked funnel as it would be without the visitors who are too fast for a person."""
+    return tracked_funnel(tracked_sessions(data_quality.without_robots(Dataset(spark, folder).hits())))
+
+
 def report_load_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each day's load of each funnel is missing, doubled or sound."""
     return monitoring.load_calendar(Dataset(spark, folder).report())

@@ -1,6 +1,6 @@
 """What the two funnel reports hide, and why their figures differ from each other and from total traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import session_counts, sums
@@ -55,6 +55,10 @@ def compare_variants(start_sessions: DataFrame, tracked_sessions: DataFrame) ->
     }
     start, tracked = F.col("start"), F.col("tracked")
     shared = start.isNotNull() & tracked.isNotNull()
+
+    def differs(fact: str) -> Column:
+        return ~start[fact].eqNullSafe(tracked[fact])
+
     return (
         start_sessions.select(*SESSION, F.struct(*compared).alias("start"))
         .join(tracked_sessions.select(*SESSION, F.struct(*compared).alias("tracked")), SESSION, "full")
@@ -63,6 +67,6 @@ def compare_variants(start_sessions: DataFrame, tracked_sessions: DataFrame) ->
             F.count_if(shared).alias("shared_sessions"),
             F.count_if(tracked.isNull()).alias("start_only"),
             F.count_if(start.isNull()).alias("tracked_only"),
-            *(F.count_if(shared & ~start[fact].eqNullSafe(tracked[fact])).alias(name) for fact, name in compared.items()),
+            *(F.count_if(shared & differs(fact)).alias(name) for fact, name in compared.items()),
         )
     )

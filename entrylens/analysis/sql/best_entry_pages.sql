@@ -12,7 +12,8 @@ WITH candidates AS (
 )
 SELECT
     univers_affichage, sous_univers,
-    row_number() OVER (PARTITION BY univers_affichage, sous_univers ORDER BY lower_bound DESC, entry_page)::INT AS place,
+    row_number() OVER (PARTITION BY univers_affichage, sous_univers ORDER BY lower_bound DESC, entry_page)::INT
+        AS place,
     entry_page, n AS sessions, k AS converted_sessions, lower_bound
 FROM candidates
 QUALIFY place <= 10

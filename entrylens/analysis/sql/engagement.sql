@@ -3,7 +3,9 @@
 WITH ordered AS (
     SELECT page, row_number() OVER session = 1 AS is_first, lead(event_timestamp) OVER session - event_timestamp AS stay
     FROM (
-        SELECT DISTINCT session_key, event_date, event_timestamp, page FROM session_hits WHERE is_view AND page IS NOT NULL
+        SELECT DISTINCT session_key, event_date, event_timestamp, page
+        FROM session_hits
+        WHERE is_view AND page IS NOT NULL
     )
     WINDOW session AS (PARTITION BY session_key, event_date ORDER BY event_timestamp, page)
 )

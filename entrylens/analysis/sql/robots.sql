@@ -6,10 +6,13 @@ WITH viewed AS (
     WHERE is_view AND user_pseudo_id IS NOT NULL
 ), bursts AS (
     SELECT *,
-        count(*) OVER (PARTITION BY user_pseudo_id, event_date ORDER BY event_timestamp RANGE 59999999 PRECEDING) AS burst
+        count(*) OVER (PARTITION BY user_pseudo_id, event_date ORDER BY event_timestamp RANGE 59999999 PRECEDING)
+            AS burst
     FROM viewed
 )
-SELECT user_pseudo_id, event_date, max(burst) AS peak_views, count(*) AS page_views, count(DISTINCT page) AS distinct_pages
+SELECT
+    user_pseudo_id, event_date,
+    max(burst) AS peak_views, count(*) AS page_views, count(DISTINCT page) AS distinct_pages
 FROM bursts
 GROUP BY ALL
 HAVING peak_views >= 20

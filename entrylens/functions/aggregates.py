@@ -27,6 +27,11 @@ def last_value(condition: Column, field: str) -> Column:
     return F.max(timed_record(condition, field))[field]
 
 
+def commonest(value: str, count: str) -> Column:
+    """The value in the row with the greatest count; ties go to the smallest value."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def purchase_time() -> Column:
     """The time of the first converting hit, null without one."""
     return F.min(F.when(F.col("is_converting"), F.col("event_timestamp"))).alias("purchase_time")

@@ -16,3 +16,8 @@ def query_value(url: Column, name: str) -> Column:
     query = F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1)
     pattern = rf"(?:\A|&){re.escape(name)}=([^&]*)"
     return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
+
+
+def canonical_page(page: Column) -> Column:
+    """A page in lower case, without its fragment, surrounding spaces and trailing slashes."""
+    return F.rtrim(F.lower(F.trim(F.substring_index(page, "#", 1))), F.lit("/"))

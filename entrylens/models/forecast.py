@@ -5,39 +5,51 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The site's weekly pattern counts as much as this many of a page's own weeks.
-SITE_PATTERN_WEEKS = 6
+HALF_LIFE_DAYS = 7
+
+# A day counts as at most this many times its page's median, so that a sale does not lift the following week.
+PEAK_LIMIT = 2
 
 
 def forecast_sessions(page_days: DataFrame, first_day: date, horizon: int = 7, min_known_days: int = 14) -> DataFrame:
     """Forecast `total_sessions` per entry page from `first_day` on, next to the actual figure where it is known.
 
-    Only earlier days are learned from, and days without a row are unknown, not zero. A forecast blends the page's own
-    median for the weekday with its level times the whole site's factor for it. Medians keep sale days out.
+    A forecast is the page's exponentially smoothed level times the whole site's factor for the weekday. Only earlier
+    days are learned from, and days without a row are unknown, not zero.
     """
-    day, sessions, page = F.col("event_date"), F.col("total_sessions"), Window.partitionBy("entry_page")
-    known = (
-        page_days.where(day < first_day)
-        .select("entry_page", F.weekday(day).alias("weekday"), sessions, F.count("*").over(page).alias("known_days"))
-        .where(F.col("known_days") >= min_known_days)
-    )
-    own = known.groupBy("entry_page", "weekday").agg(F.median(sessions).alias("typical"), F.count("*").alias("weeks"))
-    # Seven rows at most.
-    site = F.broadcast(
-        own.withColumn("any_day", F.avg("typical").over(page))
-        .groupBy("weekday")
-        .agg(F.try_divide(F.sum("typical"), F.sum("any_day")).alias("factor"))
-    )
-    levels = known.join(site, "weekday").groupBy("entry_page").agg(F.median(F.try_divide(sessions, "factor")).alias("level"))
-
-    weeks, pooled = F.col("weeks"), F.col("level") * F.col("factor")
-    blend = (weeks * F.col("typical") + SITE_PATTERN_WEEKS * pooled) / (weeks + SITE_PATTERN_WEEKS)
+    known = _history(page_days.where(F.col("event_date") < first_day), min_known_days)
+    factor = F.try_divide(F.sum("sessions"), F.sum("median")).alias("factor")
+    seven_factors = F.broadcast(known.groupBy("weekday").agg(factor))
+    weight = F.col("weight")
+    level = F.try_divide(F.sum(weight * F.col("sessions")), F.sum(weight * F.col("factor"))).alias("level")
     return (
-        levels.withColumn("event_date", F.explode(F.lit([first_day + timedelta(days) for days in range(horizon)])))
-        .withColumn("weekday", F.weekday(day))
-        .join(site, "weekday", "left")
-        .join(own, ["entry_page", "weekday"], "left")
-        .fillna({"factor": 1.0, "level": 0.0, "typical": 0.0, "weeks": 0})
+        known.join(seven_factors, "weekday")
+        .groupBy("entry_page")
+        .agg(level)
+        .withColumn("event_date", F.explode(F.lit([first_day + timedelta(days) for days in range(horizon)])))
+        .withColumn("weekday", F.weekday("event_date"))
+        .join(seven_factors, "weekday", "left")
+        .fillna({"factor": 1.0})
         .join(page_days, ["entry_page", "event_date"], "left")
-        .select("entry_page", day, sessions.alias("actual_sessions"), F.greatest(blend, F.lit(0.0)).alias("forecast_sessions"))
+        .select(
+            "entry_page",
+            "event_date",
+            F.col("total_sessions").alias("actual_sessions"),
+            F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_sessions"),
+        )
     )
+
+
+def _history(page_days: DataFrame, min_known_days: int) -> DataFrame:
+    """The days of the pages that have enough of them, each with its weight. A page has one row per day."""
+    page = Window.partitionBy("entry_page")
+    median = F.median("total_sessions").over(page)
+    age = F.datediff(F.max("event_date").over(page), "event_date")
+    return page_days.select(
+        "entry_page",
+        F.weekday("event_date").alias("weekday"),
+        F.least("total_sessions", median * PEAK_LIMIT).alias("sessions"),
+        median.alias("median"),
+        F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"),
+        F.count("*").over(page).alias("known_days"),
+    ).where(F.col("known_days") >= min_known_days)

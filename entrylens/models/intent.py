@@ -1,13 +1,14 @@
 """Predicting the intent of sessions that state none."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.functions.aggregates import sums
-from entrylens.operators.joins import join_lookup
+from entrylens.functions.aggregates import commonest, sums
 from entrylens.operators.sessions import UNIVERSE
 from entrylens.runtime import stage
 
@@ -22,47 +23,45 @@ class IntentModel:
     It is learned by aggregation and applied by joins, so neither the labels nor the contexts need to be few.
     """
 
-    commonest: str | None
-    rules: Sequence[DataFrame]
+    fallback: str | None
+    rules: Sequence[DataFrame] = ()
 
     @classmethod
-    def train(cls, labelled: DataFrame, min_z: float = 2.0) -> "IntentModel":
+    def train(cls, labelled: DataFrame, min_z: float = 2.0) -> IntentModel:
         """Learn the commonest `demande_intention` per context.
 
-        Below the first level, a context gets a rule only if its commonest label leads the inherited one by `min_z`
-        standard errors. That keeps the noise of small contexts from overriding what large ones know.
+        Below the first level, a context gets a rule only if its commonest label leads the inherited one by more than
+        `min_z` standard errors. That keeps the noise of small contexts from overriding what large ones know.
         """
-        counts = labelled.groupBy(*CONTEXTS[-1], F.col("demande_intention").alias("label")).agg(F.count("*").alias("votes"))
-        counts = stage(counts, "intents")
-        votes, best, inherited = F.col("votes"), F.col("best_votes"), F.col("inherited_votes")
-        winner = F.min(F.struct(-votes, "label"))["label"]
-        model = cls(counts.groupBy("label").agg(*sums("votes")).agg(winner).first()[0], [])
-        for columns in CONTEXTS:
-            rules = (
-                model.predict(counts.groupBy(*columns, "label").agg(*sums("votes")))
-                .groupBy(_context(columns))
-                .agg(
-                    winner.alias("rule"),
-                    F.max(votes).alias("best_votes"),
-                    F.sum(F.when(F.col("label") == F.col("predicted_intent"), votes).otherwise(0)).alias("inherited_votes"),
-                )
-            )
-            if model.rules:
-                rules = rules.where(best - inherited > min_z * F.sqrt(best + inherited))
-            model = cls(model.commonest, [*model.rules, stage(rules.select("context", "rule"), "rules")])
+        label = F.col("demande_intention").alias("label")
+        votes = stage(labelled.groupBy(*CONTEXTS[-1], label).agg(F.count("*").alias("votes")), "intents")
+        model = cls(votes.groupBy("label").agg(*sums("votes")).agg(commonest("label", "votes")).first()[0])
+        for level, columns in enumerate(CONTEXTS):
+            rules = model._rules_for(columns, votes, min_z if level else 0.0)
+            model = cls(model.fallback, [*model.rules, stage(rules, "rules")])
         return model
 
     def predict(self, sessions: DataFrame) -> DataFrame:
         """Add `predicted_intent`: the rule of the session's finest context that has one, else the commonest label."""
-        sessions = sessions.withColumn("predicted_intent", F.lit(self.commonest).cast("string"))
+        sessions = sessions.withColumn("predicted_intent", F.lit(self.fallback).cast("string"))
         for columns, rules in zip(CONTEXTS, self.rules):
             sessions = (
-                join_lookup(sessions.select("*", _context(columns)), rules, "context", "left")
+                sessions.withColumn("context", F.struct(*columns))
+                .join(rules, "context", "left")
                 .withColumn("predicted_intent", F.coalesce("rule", "predicted_intent"))
                 .drop("context", "rule")
             )
         return sessions
 
-
-def _context(columns: Sequence[str]) -> Column:
-    return F.struct(*columns).alias("context")
+    def _rules_for(self, columns: Sequence[str], votes: DataFrame, min_z: float) -> DataFrame:
+        """The contexts of the next level in which some label clearly beats what this model predicts."""
+        best = F.max("votes")
+        inherited = F.sum(F.when(F.col("label") == F.col("predicted_intent"), F.col("votes")).otherwise(0))
+        lead = (best - inherited) / F.sqrt(best + inherited)
+        return (
+            self.predict(votes.groupBy(*columns, "label").agg(*sums("votes")))
+            .groupBy(F.struct(*columns).alias("context"))
+            .agg(commonest("label", "votes").alias("rule"), lead.alias("lead"))
+            .where(F.col("lead") > min_z)
+            .drop("lead")
+        )

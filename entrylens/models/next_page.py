@@ -1,5 +1,7 @@
 """Predicting the pages that a session is most likely to open next."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,34 +28,32 @@ class NextPageModel:
     overall: list[str]
 
     @classmethod
-    def train(cls, moves: DataFrame, section_weight: float = 30.0) -> "NextPageModel":
+    def train(cls, moves: DataFrame, section_weight: float = 30.0) -> NextPageModel:
         """Count moves, adding to each page's own counts `section_weight` moves that go where its section's go."""
-        edges = stage(moves.groupBy("from_page", "to_page").agg(F.count("*").alias("score")).select("*", _section()), "moves")
-        of_sections = edges.groupBy("section", "to_page").agg(*sums("score"))
-        totals = edges.groupBy("section").agg(F.sum("score").alias("total"))
-        prior = join_lookup(of_sections, totals, "section").select(
-            "section", "to_page", (section_weight * F.col("score") / F.col("total")).alias("score")
-        )
-        prior = stage(prior, "sections")
-        by_section = _best(prior, "section", CHOICES + 1)
-
-        suggested = join_lookup(edges.select("from_page", "section").distinct(), by_section, "section")
-        candidates = (
-            suggested.selectExpr("from_page", "explode(targets) AS to_page", "0L AS score", "section")
+        edges = moves.groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
+        edges = stage(edges.withColumn("section", _section()), "moves")
+        shares = stage(_section_shares(edges), "sections")
+        by_section = _best_targets(shares, "section", F.col("share"), CHOICES + 1)
+
+        # Of the targets that a page has never led to, only its section's best can make its list.
+        suggested = (
+            join_lookup(edges.select("from_page", "section").distinct(), by_section, "section")
+            .select("from_page", "section", F.explode("targets").alias("to_page"), F.lit(0).alias("moves"))
             .where(F.col("to_page") != F.col("from_page"))
-            .unionByName(edges)
-            .groupBy("from_page", "section", "to_page")
-            .agg(F.sum("score").alias("own"))
         )
-        scored = candidates.join(prior, ["section", "to_page"]).withColumn("score", F.col("own") + F.col("score"))
-        overall = edges.groupBy("to_page").agg(*sums("score")).orderBy(F.desc("score"), "to_page").take(CHOICES + 1)
-        return cls(_best(scored, "from_page", CHOICES), by_section, [row.to_page for row in overall])
+        candidates = edges.unionByName(suggested).groupBy("from_page", "section", "to_page").agg(*sums("moves"))
+        score = F.col("moves") + section_weight * F.col("share")
+        by_page = _best_targets(candidates.join(shares, ["section", "to_page"]), "from_page", score, CHOICES)
+
+        popular = edges.groupBy("to_page").agg(*sums("moves")).orderBy(F.desc("moves"), "to_page")
+        return cls(by_page, by_section, [row.to_page for row in popular.take(CHOICES + 1)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, the best different targets from each row's `from_page`, which need not be a known one."""
+        found = rows.withColumn("section", _section())
+        found = join_lookup(found, self.by_page.withColumnRenamed("targets", "of_page"), "from_page", "left")
+        found = join_lookup(found, self.by_section.withColumnRenamed("targets", "of_section"), "section", "left")
         none = F.array().cast("array<string>")
-        found = join_lookup(rows.select("*", _section()), self.by_page.toDF("from_page", "of_page"), "from_page", "left")
-        found = join_lookup(found, self.by_section.toDF("section", "of_section"), "section", "left")
         ranked = F.concat(F.coalesce("of_page", none), F.coalesce("of_section", none), F.lit(self.overall))
         predicted = F.slice(F.array_remove(F.array_distinct(ranked), F.col("from_page")), 1, CHOICES)
         return found.select(*rows.columns, predicted.alias("predicted"))
@@ -61,19 +61,26 @@ class NextPageModel:
 
 def numbered(moves: DataFrame) -> DataFrame:
     """The moves with their `move_number`, counted from 1 within each session."""
-    in_order = Timeline(SESSION, ["event_timestamp", "from_page"])
-    return in_order.with_running_sum(moves, F.lit(1), "move_number").select(*SESSION, "move_number", "from_page", "to_page")
+    counted = Timeline(SESSION, ["event_timestamp", "from_page"]).with_running_sum(moves, F.lit(1), "move_number")
+    return counted.select(*SESSION, "move_number", "from_page", "to_page")
 
 
 def _section() -> Column:
-    return F.regexp_extract("from_page", r"(?s)\A(.*)/", 1).alias("section")
+    return F.regexp_extract("from_page", r"(?s)\A(.*)/", 1)
+
+
+def _section_shares(edges: DataFrame) -> DataFrame:
+    """Each target's `share` of the moves from a section's pages."""
+    per_target = edges.groupBy("section", "to_page").agg(*sums("moves"))
+    totals = edges.groupBy("section").agg(F.sum("moves").alias("total"))
+    return join_lookup(per_target, totals, "section").selectExpr("section", "to_page", "moves / total AS share")
 
 
-def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
+def _best_targets(rows: DataFrame, key: str, score: Column, count: int) -> DataFrame:
     """The `targets` with the highest scores per key. Spark cuts each key down to `count` rows before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "to_page"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(score.desc(), "to_page"))
     return (
-        scored.withColumn("place", place)
+        rows.withColumn("place", place)
         .where(F.col("place") <= count)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("place", "to_page")))["to_page"].alias("targets"))

@@ -32,7 +32,8 @@ def odds_ratios(sessions: DataFrame, penalty: float = 1.0) -> DataFrame:
     rows = []
     if 0 < successes.sum() < trials.sum():
         coefficients = _fit(design, trials, successes, np.array([penalty] * len(flags) + [0.0]))
-        rows = list(zip([*FEATURES, "intercept"], (trials @ design).astype(int).tolist(), np.exp(coefficients).tolist()))
+        with_feature = (trials @ design).astype(int)
+        rows = list(zip([*FEATURES, "intercept"], with_feature.tolist(), np.exp(coefficients).tolist()))
     return few_rows(sessions.sparkSession, rows, record(feature=TEXT, sessions=INTEGER, odds_ratio=REAL))
 
 

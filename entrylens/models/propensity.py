@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import first_hit, purchase_time
 from entrylens.functions.times import SECOND
+from entrylens.operators.joins import spread
 from entrylens.operators.sessions import SESSION, UNIVERSE, by_session
-from entrylens.runtime import stage
+from entrylens.runtime import stage_and_measure
 
 FEATURES = ["device", "logged", "device_and_login", "universe", "page_type", "intent", "tracked", "progressed"]
 
@@ -58,11 +59,9 @@ def train(sessions: DataFrame, model_path: str, penalty: float = 2.0) -> None:
     counted = sessions.groupBy(*FEATURES, "is_converted").agg(F.count("*").alias("weight"))
     # One featureless session of each outcome is a weak prior; it keeps the fit finite if an outcome is missing.
     prior = sessions.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS is_converted", "1L AS weight")
-    examples = counted.unionByName(prior, allowMissingColumns=True)
-    examples = stage(examples.withColumn("label", F.col("is_converted").cast("double")).hint("rebalance"), "examples")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=penalty / examples.agg(F.sum("weight")).first()[0], standardization=False, tol=1e-5
-    )
+    examples = counted.unionByName(prior, allowMissingColumns=True).withColumn("label", F.expr("double(is_converted)"))
+    examples, (total,) = stage_and_measure(spread(examples), "examples", F.sum("weight"))
+    regression = LogisticRegression(weightCol="weight", regParam=penalty / total, standardization=False, maxIter=40)
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 

@@ -44,9 +44,10 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _grid_summary(points: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One real point per occupied cell, weighted by the cell's sessions; at least `count` points if there are as many."""
+    """One real point per occupied cell, weighted by its sessions; at least `count` points if there are as many."""
     bounds = points.agg(*(F.array(F.min(axis), F.max(axis) - F.min(axis)) for axis in _SCALES)).first()
-    cell = [F.floor(F.try_divide((F.col(axis) - low) * GRID_STEPS, F.lit(span))) for axis, (low, span) in zip(_SCALES, bounds)]
+    shares = [F.try_divide(F.col(axis) - low, F.lit(span)) for axis, (low, span) in zip(_SCALES, bounds)]
+    cell = [F.floor(share * GRID_STEPS) for share in shares]
     cells = points.groupBy(*cell, *_FLAGS).agg(F.min(F.struct(*_AXES)).alias("point"), F.count("*").alias("sessions"))
     weights = {tuple(row.point): row.sessions for row in cells.collect()}
     if len(weights) < count:
@@ -66,7 +67,7 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> list[l
 def _weighted_kmeans(
     points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration until the cost stops falling. Missing centres, at the start or later, are drawn by k-means++."""
+    """Lloyd's iteration until the cost stops falling. Centres that are missing or unused are drawn by k-means++."""
     centres, cost = points[[random.choice(len(points), p=weights / weights.sum())]], np.inf
     while True:
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)

@@ -15,7 +15,8 @@ DIMENSIONS = ["entry_page", "id_tracking", "univers_affichage", "demande_intenti
 # Stands for a session's missing value, since null means that a segment leaves the dimension open.
 NO_VALUE = "(none)"
 
-_COUNTS = ["previous_sessions", "previous_converted", "sessions", "converted_sessions"]
+_DAY_COUNTS = ["sessions", "converted_sessions"]
+_COUNTS = ["previous_sessions", "previous_converted_sessions", *_DAY_COUNTS]
 
 
 def explain_shifts(sessions: DataFrame, places: int = 3, max_conditions: int = 3, min_sessions: int = 20) -> DataFrame:
@@ -51,9 +52,8 @@ def _paired_cells(sessions: DataFrame) -> DataFrame:
     return cells.withColumn("lag", F.explode(F.lit([0, 1]))).select(
         F.date_add("event_date", lag).alias("event_date"),
         *DIMENSIONS,
-        (F.col("sessions") * lag).alias("previous_sessions"),
-        (F.col("converted_sessions") * lag).alias("previous_converted"),
-        *((F.col(name) * (1 - lag)).alias(name) for name in ("sessions", "converted_sessions")),
+        *((F.col(name) * lag).alias(f"previous_{name}") for name in _DAY_COUNTS),
+        *((F.col(name) * (1 - lag)).alias(name) for name in _DAY_COUNTS),
     )
 
 
@@ -64,7 +64,7 @@ def _day_totals(cells: DataFrame) -> DataFrame:
         "double(sessions) AS size",
         "double(previous_sessions) AS previous_size",
         "converted_sessions / sessions AS rate",
-        "previous_converted / previous_sessions AS previous_rate",
+        "previous_converted_sessions / previous_sessions AS previous_rate",
     )
 
 
@@ -76,14 +76,14 @@ def _segments(cells: DataFrame, max_conditions: int) -> DataFrame:
 def _with_effects(segments: DataFrame) -> DataFrame:
     base, change = F.col("previous_rate"), F.col("rate") - F.col("previous_rate")
 
-    def excess(sessions: Column, converted: Column, size: Column, rate: Column) -> tuple[Column, Column]:
+    def excess(prefix: str) -> tuple[Column, Column]:
         """One day's term and its variance, which is at least that of as many sessions of the day's usual kind."""
+        sessions, converted, size, rate = (F.col(prefix + name) for name in (*_DAY_COUNTS, "size", "rate"))
         observed = converted * (1 - base) ** 2 + (sessions - converted) * base**2
         return (converted - base * sessions) / size, F.greatest(observed, sessions * rate * (1 - rate)) / size**2
 
-    now, variance_now = excess(*map(F.col, ["sessions", "converted_sessions", "size", "rate"]))
-    before, variance_before = excess(*map(F.col, ["previous_sessions", "previous_converted", "previous_size", "previous_rate"]))
-    own_base = F.coalesce(F.try_divide("previous_converted", "previous_sessions"), base)
+    (now, variance_now), (before, variance_before) = excess(""), excess("previous_")
+    own_base = F.coalesce(F.try_divide("previous_converted_sessions", "previous_sessions"), base)
     mix = (F.col("sessions") / F.col("size") - F.col("previous_sessions") / F.col("previous_size")) * (own_base - base)
     return segments.select(
         "event_date",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import matching, spread
 
 # Two deliveries are the same hit if they agree in these columns.
 IDENTITY = ["event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_params"]
@@ -25,17 +25,13 @@ def unseen_hits(incoming: DataFrame, stored: DataFrame, prefer: str) -> DataFram
     Stored hits far outnumber incoming ones, so only those with the time of an incoming hit are hashed and shuffled.
     """
     hit_id = digest(*IDENTITY).alias("hit_id")
-    candidates = join_lookup(stored, incoming.select("event_timestamp").distinct(), "event_timestamp", "left_semi")
+    candidates = matching(stored, incoming.select("event_timestamp").distinct(), "event_timestamp")
     copies = incoming.groupBy(hit_id).agg(F.min_by(F.struct(*incoming.columns), F.struct(prefer)).alias("hit"))
     return copies.join(candidates.select(hit_id).distinct(), "hit_id", "left_anti").select("hit.*")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write counted rows out again, numbered from 1 in `copy`. A large count is spread over tasks in blocks."""
-    block = F.col("_block")
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(F.lit(1), F.col(copies), F.lit(COPIES_PER_BLOCK))))
-        .hint("rebalance")
-        .withColumn("copy", F.explode(F.sequence(block, F.least(block + COPIES_PER_BLOCK - 1, F.col(copies)))))
-        .drop("_block")
-    )
+    first, last = F.col("_first"), F.least(F.col("_first") + COPIES_PER_BLOCK - 1, F.col(copies))
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(copies), F.lit(COPIES_PER_BLOCK))))
+    return spread(blocks).withColumn("copy", F.explode(F.sequence(first, last))).drop("_first")

@@ -1,15 +1,35 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+Nothing here is broadcast by decree. Spark broadcasts a side that it measures as small, and otherwise adaptive
+execution splits the hot partitions of the large side. But it splits them only if both sides come straight from a
+shuffle and nothing after the join relies on its partitioning. These helpers see to both.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+JoinKeys = str | Sequence[str] | Column
+
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a lookup that has few rows per key but any number of keys.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over tasks, whatever their keys.
 
-    Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the hot partitions of
-    `rows`, but only if both sides come straight from a shuffle. A lookup that was just aggregated by the join key
-    does not, so it is rebalanced first.
+    Needed between a join and a grouping by a finer key, which would otherwise stay in the join's hot partition.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.hint("rebalance")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a lookup that has few rows per key but any number of keys."""
+    return rows.join(spread(lookup), on, how)
+
+
+def matching(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
+    """The rows that have a match in the lookup."""
+    return join_lookup(rows, lookup, on, "left_semi")
+
+
+def not_matching(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
+    """The rows that have no match in the lookup."""
+    return join_lookup(rows, lookup, on, "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.functions.aggregates import sums
+from entrylens.functions.aggregates import commonest, sums
 from entrylens.operators.joins import join_lookup
 
 
@@ -51,7 +51,7 @@ def catalog(raw: DataFrame) -> DataFrame:
     per_key = per_text.groupBy(*parameter).agg(
         *sums("entries", "hits", "repeating_hits", "string_entries", "int_entries"),
         F.count("text").alias("distinct_strings"),
-        F.min(F.struct(-F.col("string_entries"), "text"))["text"].alias("top_string"),
+        commonest("text", "string_entries").alias("top_string"),
     )
     events = raw.groupBy("event_name").agg(F.count("*").alias("event_hits"))
     coverage = (F.col("hits") / F.col("event_hits")).alias("coverage")

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrylens.operators.joins import spread
 from entrylens.runtime import stage, stage_and_measure
 
 STEPS_PER_PASS = 8
@@ -124,7 +125,8 @@ def _network(nodes: DataFrame, edges: DataFrame, bypass: dict[str, str]) -> Iter
     numbered = nodes.select("node", "base", F.monotonically_increasing_id().alias("id"))
     nodes, (node_count,) = stage_and_measure(numbered, "nodes", F.count("*"))
     edges = (
-        edges.join(nodes.selectExpr("node AS source", "id"), "source")
+        spread(edges)
+        .join(nodes.selectExpr("node AS source", "id"), "source")
         .join(nodes.selectExpr("node AS target", "id AS target_id", "base"), "target")
         .select("id", "target_id", "weight", "base")
     )
@@ -155,12 +157,14 @@ def _shortened_chains(edges: DataFrame, bypass: dict[str, str]) -> DataFrame:
     Each pass doubles the stretch that an edge bypasses. `bypass` gives the `weight` of the longer edge and the `base`
     of its target, from those of the edge and of the edge into its source.
     """
-    chains = edges.groupBy("target_id").agg(F.count("*").alias("sources"), *(F.min(name).alias(name) for name in ("id", *bypass)))
-    chains, (size,) = stage_and_measure(chains.where("sources = 1").drop("sources"), "chains", F.count("*"))
-    longer = [f"if(source_id IS NULL, {name}, {formula}) AS {name}" for name, formula in {"id": "source_id", **bypass}.items()]
+    columns = {"id": "source_id", **bypass}
+    inward = edges.groupBy("target_id").agg(F.count("*").alias("edges"), *(F.min(name).alias(name) for name in columns))
+    chains, (size,) = stage_and_measure(inward.where("edges = 1").drop("edges"), "chains", F.count("*"))
+    longer = [f"if(source_id IS NULL, {name}, {formula}) AS {name}" for name, formula in columns.items()]
+    as_source = ["target_id AS id", *(f"{name} AS source_{name}" for name in columns)]
+    # A closed ring has no head, and would be extended for ever.
     for _ in range(size.bit_length()):
-        into_source = chains.selectExpr("target_id AS id", "id AS source_id", "weight AS source_weight", "base AS source_base")
-        joined = chains.join(into_source, "id", "left").selectExpr("target_id", *longer, "source_id")
+        joined = chains.join(chains.selectExpr(*as_source), "id", "left").selectExpr("target_id", *longer, "source_id")
         chains, (extended,) = stage_and_measure(joined, "chains", F.count("source_id"))
         chains = chains.drop("source_id")
         if not extended:

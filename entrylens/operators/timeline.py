@@ -29,7 +29,7 @@ class Timeline:
     def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         """Add `previous` and `following`: the value in the key's row before and after, null at either end."""
         inside = self._inside_slice()
-        rows = rows.withColumns(
+        rows = self._by_slice(rows).withColumns(
             {
                 "previous": F.lag(value).over(inside),
                 "following": F.lead(value).over(inside),
@@ -64,7 +64,7 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         inside = self._inside_slice()
-        rows = rows.withColumns(
+        rows = self._by_slice(rows).withColumns(
             {
                 "_own": aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
                 "_closes": F.lead(self.order[0]).over(inside).isNull(),
@@ -87,6 +87,10 @@ class Timeline:
     def _slice(self) -> Column:
         return floor_to(F.col(self.order[0]), self.slice_width)
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, Spark would not split rows that come partitioned by the key alone, as after a join."""
+        return rows.repartition(*self.keys, self._slice())
+
     def _inside_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, self._slice()).orderBy(*self.order)
 

@@ -15,7 +15,7 @@ from entrylens.sources.table import Table
 
 def hit_quarantine(spark: SparkSession, path: str) -> Table:
     """Nested hits that would stop a strict run, each with the reason."""
-    return Table(spark, path, record(HIT, reason=TEXT, shard=TEXT), "shard")
+    return Table(spark, path, record(HIT, reason=TEXT, shard=TEXT), "shard", few_files=True)
 
 
 def audit_export(spark: SparkSession, source: str, quarantine: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,7 +23,7 @@ def audit_export(spark: SparkSession, source: str, quarantine: str, settings: Se
     export, faulty = Export(spark, source), hit_quarantine(spark, quarantine)
     export.check()
     with_reason = export.read().withColumns({"reason": blocking_fault(settings), "shard": shard()})
-    faulty.replace(faulty.partitions(), with_reason.where(F.col("reason").isNotNull()))
+    faulty.overwrite(with_reason.where(F.col("reason").isNotNull()))
     return shard_findings(export.read(), settings)
 
 

@@ -60,7 +60,7 @@ def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Setti
 
 def change_table(spark: SparkSession, path: str) -> Table:
     """The corrections that were made to a report, for those who have copied its earlier figures."""
-    return Table(spark, path, CHANGE, "event_date")
+    return Table(spark, path, CHANGE, "event_date", few_files=True)
 
 
 def restate(funnel: Funnel, hits: Table, report: Table, change_log: Table, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from entrylens.sources.table import Table
 
 def report_table(spark: SparkSession, path: str) -> Table:
     """Open a report table, stored by day. One with other columns is refused."""
-    return Table(spark, path, REPORT, "event_date")
+    return Table(spark, path, REPORT, "event_date", few_files=True)
 
 
 def import_report(rows: DataFrame, path: str) -> Table:
@@ -36,6 +36,6 @@ def compact_report(report: DataFrame, target: str, removed_target: str) -> Table
     """Write the report without its double loads to `target`, and every other row to `removed_target`."""
     spark = report.sparkSession
     kept, removed = report_table(spark, target), report_table(spark, removed_target)
-    kept.replace(kept.partitions(), without_double_loads(report).drop("variant"))
-    removed.replace(removed.partitions(), report.select(*REPORT.names).exceptAll(kept.read()))
+    kept.overwrite(without_double_loads(report).drop("variant"))
+    removed.overwrite(report.select(*REPORT.names).exceptAll(kept.read()))
     return kept

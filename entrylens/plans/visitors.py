@@ -13,8 +13,6 @@ from entrylens.sources.export import Export
 from entrylens.sources.schemas import DATE, INTEGER, TEXT, record
 from entrylens.sources.table import Table
 
-BUCKETS = 16
-
 # The first page and the last code are stored with their times, so that loads may come in any order.
 STORED_VISITOR = record(
     user_pseudo_id=TEXT,
@@ -25,13 +23,12 @@ STORED_VISITOR = record(
     page_views=INTEGER,
     first_entry=record(start_time=INTEGER, entry_page=TEXT),
     last_tracking=record(start_time=INTEGER, id_tracking=TEXT),
-    bucket=INTEGER,
 )
 
 
 def visitor_table(spark: SparkSession, path: str) -> Table:
-    """Open the stored visitors, which are spread evenly over buckets by their id."""
-    return Table(spark, path, STORED_VISITOR, "bucket")
+    """Open the stored visitors."""
+    return Table(spark, path, STORED_VISITOR)
 
 
 def load_visitors(
@@ -50,7 +47,7 @@ def load_visitors(
     if days := sorted(export.days(first, last) - visitors.finished_days("sessions").keys()):
         sessions = all_sessions(dated_hits(export.read_days(days), settings))
         merged = _merge(visitors.read().unionByName(_as_visitors(sessions)))
-        visitors.replace(visitors.partitions(), merged, name=f"sessions/{days[0]}", days=days)
+        visitors.overwrite(merged, name=f"sessions/{days[0]}", days=days)
     return visitors
 
 
@@ -78,12 +75,11 @@ def _as_visitors(sessions: DataFrame) -> DataFrame:
         "page_views",
         F.when(F.col("entry_page").isNotNull(), F.struct("start_time", "entry_page")).alias("first_entry"),
         F.when(F.col("id_tracking").isNotNull(), F.struct("start_time", "id_tracking")).alias("last_tracking"),
-        F.pmod(F.xxhash64("user_pseudo_id"), F.lit(BUCKETS)).alias("bucket"),
     )
 
 
 def _merge(visitors: DataFrame) -> DataFrame:
-    return visitors.groupBy("user_pseudo_id", "bucket").agg(
+    return visitors.groupBy("user_pseudo_id").agg(
         *(F.min(name).alias(name) for name in ("first_date", "first_entry")),
         *(F.max(name).alias(name) for name in ("last_date", "last_tracking")),
         *sums("sessions", "converted_sessions", "page_views"),

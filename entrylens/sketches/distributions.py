@@ -9,14 +9,14 @@ MERGE_GROUPS = 256
 
 def session_quantiles(sessions: DataFrame) -> DataFrame:
     """Per day, the median and 95th percentile of session duration and page views, within 0.1% in rank."""
-    duration = F.col("end_time") - F.col("start_time")
-    quantiles = {
-        "micros": F.percentile_approx(duration, [0.5, 0.95], RANK_ACCURACY),
-        "pages": F.percentile_approx("page_views", [0.5, 0.95], RANK_ACCURACY),
-    }
+    durations = F.percentile_approx(F.col("end_time") - F.col("start_time"), [0.5, 0.95], RANK_ACCURACY)
+    pages = F.percentile_approx("page_views", [0.5, 0.95], RANK_ACCURACY)
     return sessions.groupBy("event_date").agg(
         F.count("*").alias("sessions"),
-        *(both[index].alias(f"{p}_{unit}") for unit, both in quantiles.items() for index, p in enumerate(["p50", "p95"])),
+        durations[0].alias("p50_micros"),
+        durations[1].alias("p95_micros"),
+        pages[0].alias("p50_pages"),
+        pages[1].alias("p95_pages"),
     )
 
 

@@ -27,7 +27,8 @@ def page_reach(hits: DataFrame) -> DataFrame:
 
 def audience_table(spark: SparkSession, path: str) -> Table:
     """One HyperLogLog sketch of visitors, 16 KB at most, per tracking code and day."""
-    return Table(spark, path, record(id_tracking=TEXT, event_date=DATE, visitors=BinaryType()), "event_date")
+    schema = record(id_tracking=TEXT, event_date=DATE, visitors=BinaryType())
+    return Table(spark, path, schema, "event_date", few_files=True)
 
 
 def load_audiences(audiences: Table, hits: DataFrame) -> None:

@@ -67,7 +67,7 @@ class Export:
         suffixes = [name.removeprefix(SHARD_PREFIX) for name in Location(spark, self.path).children(SHARD_PREFIX)]
         folders = [suffix for suffix in suffixes if suffix == INVALID_SHARD or _day_of(suffix)]
         self._shards = self._table.partitions() if self._table else folders
-        self._is_sharded = bool(self._table or folders)
+        self._is_sharded = bool(self._table or folders) or Location(spark, self.path).is_empty_folder()
 
     def read(self) -> DataFrame:
         """All hits, also those whose date is not valid."""

@@ -15,6 +15,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_empty_folder(self) -> bool:
+        return self._system.isDirectory(self._path) and not self._system.listStatusIterator(self._path).hasNext()
+
     def children(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`, without hidden ones; none if it is no folder."""
         found = self._system.globStatus(self._as_path(f"{self.path}/{prefix}*")) or []

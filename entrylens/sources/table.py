@@ -1,7 +1,7 @@
-"""Partitioned Parquet tables to which a job publishes all of its rows or none.
+"""Parquet tables to which a job publishes all of its rows or none.
 
 A plain Parquet append or overwrite that stops halfway leaves some files visible, and cannot tell a restart what
-was done. So each load is written by Spark into a folder of its own and counts once its receipt exists:
+was done. So Spark writes each load into a folder of its own, and the load counts once its receipt exists:
 
     report/load=00000001-5f3a9c1e/event_date=2024-04-07/part-...parquet
     report/_loads/00000001.json
@@ -9,8 +9,6 @@ was done. So each load is written by Spark into a folder of its own and counts o
 Nothing is overwritten or removed. `Table.retired_folders` lists what a retention job may clear away.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
 from collections.abc import Iterable
@@ -28,6 +26,7 @@ from entrylens.sources.schemas import check_columns
 Partition = str | int | date
 
 _LOAD_PREFIX = "load="
+_ONLY_PARTITION = "all"
 
 
 class ConcurrentLoad(RuntimeError):
@@ -44,56 +43,51 @@ class Load:
     written: list[str]  # partitions that got rows
     replaced: list[str]  # partitions whose earlier rows no longer count
     days: list[str]  # days of the source that the load accounts for, even if they gave no rows
-    schema: dict
-    partition_column: str
-
-
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a load was ever begun in this folder."""
-    return bool(Location(spark, path).children(_LOAD_PREFIX))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has published to, with the columns named in its receipts."""
-    loads = _receipts(spark, path)
-    if not loads:
-        raise FileNotFoundError(f"{path} holds no finished load")
-    return Table(spark, path, StructType.fromJson(loads[-1].schema), loads[-1].partition_column).read()
-
-
-def _receipts(spark: SparkSession, path: str) -> list[Load]:
-    names = Location(spark, f"{path}/_loads").children()
-    return [Load(**json.loads(Location(spark, f"{path}/_loads/{name}").read_text())) for name in names]
+    columns: str
+    partition_column: str | None
 
 
 class Table:
-    """A table as it stood when it was opened, plus the loads published through this object."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_column: str) -> None:
+    """A table as it stood when it was opened, plus the loads published through this object.
+
+    With `few_files`, rows are shuffled by partition before they are written, which suits small aggregates. Without
+    it each task writes the rows that it has, which spares bulky tables a shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_column: str | None = None,
+        *,
+        few_files: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
+        self.few_files = few_files
         root = Location(spark, self.path)
-        if root.is_file() or root.children() != root.children(_LOAD_PREFIX):
+        if root.is_file() or not all(name.startswith(_LOAD_PREFIX) for name in root.children()):
             raise ValueError(f"{path} holds files that are not loads of a table; import them into a new folder")
         self.loads = _receipts(spark, self.path)
         if self.loads:
-            check_columns(StructType.fromJson(self.loads[-1].schema), schema, path)
+            check_columns(StructType.fromDDL(self.loads[-1].columns), schema, path)
 
     def find(self, name: str | None) -> Load | None:
         """The finished load of this name, if there is one."""
-        return next((load for load in self.loads if load.name == name), None)
-
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._live_folders())
+        return next((load for load in reversed(self.loads) if load.name == name), None)
 
     def finished_days(self, job: str) -> dict[date, Load]:
         """The days of the source that the loads named `<job>/...` account for, each with its load."""
         loads = [load for load in self.loads if load.name.startswith(f"{job}/")]
         return {date.fromisoformat(day): load for load in loads for day in load.days}
 
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return sorted(self._live_folders())
+
     def retired_folders(self) -> list[str]:
         """Folders whose rows were replaced, and that no reader who opens the table from now on will touch."""
         live = {folder for folders in self._live_folders().values() for folder in folders}
@@ -113,6 +107,10 @@ class Table:
         """Add rows. A load with a `name` happens once, however often it is offered."""
         return self.replace([], rows, name=name, days=days)
 
+    def overwrite(self, rows: DataFrame, *, name: str | None = None, days: Iterable[date] = ()) -> Load:
+        """Put rows in the place of all stored ones."""
+        return self.replace(self.partitions(), rows, name=name, days=days)
+
     def replace(
         self, partitions: Iterable[Partition], rows: DataFrame, *, name: str | None = None, days: Iterable[date] = ()
     ) -> Load:
@@ -121,24 +119,15 @@ class Table:
             return finished
         check_columns(rows.schema, self.schema, f"the rows for {self.path}")
         folder = f"{_LOAD_PREFIX}{len(self.loads) + 1:08}-{uuid.uuid4().hex[:8]}"
-        counted = Observation()
-        (
-            rows.select(*self.schema.names)
-            # Gathers a small partition into one file and spreads a large one over many tasks.
-            .hint("rebalance", self.partition_column)
-            .observe(counted, F.count("*").alias("rows"))
-            .write.partitionBy(self.partition_column)
-            .parquet(f"{self.path}/{folder}")
-        )
-        written = [child.partition("=")[2] for child in self._location(folder).children()]
+        row_count, written = self._write(rows.select(*self.schema.names), f"{self.path}/{folder}")
         load = Load(
             name=name or folder,
             folder=folder,
-            row_count=counted.get["rows"] if written else 0,
+            row_count=row_count,
             written=written,
             replaced=sorted(map(str, partitions)),
             days=sorted(map(str, days)),
-            schema=self.schema.jsonValue(),
+            columns=self.schema.simpleString(),
             partition_column=self.partition_column,
         )
         self._publish(load)
@@ -147,12 +136,25 @@ class Table:
     def compact(self, max_loads: int) -> None:
         """Rewrite the partitions whose rows lie in more than `max_loads` folders, so that reading them stays cheap."""
         if scattered := [value for value, folders in self._live_folders().items() if len(folders) > max_loads]:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, self._gathered(self.read(scattered)))
+
+    def _write(self, rows: DataFrame, folder: str) -> tuple[int, list[str]]:
+        """Write to a new folder, and give the number of rows and the partitions that got some."""
+        counted = Observation()
+        rows = self._gathered(rows) if self.few_files else rows
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder, partitionBy=self.partition_column)
+        if not self.partition_column:
+            return counted.get["rows"], [_ONLY_PARTITION]
+        return counted.get["rows"], [name.partition("=")[2] for name in Location(self.spark, folder).children()]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring a small partition into one task, while a large one is still split among many."""
+        return rows.hint("rebalance", self.partition_column) if self.partition_column else rows.hint("rebalance")
 
     def _publish(self, load: Load) -> None:
-        draft = self._location(f"{load.folder}/_receipt.json")
+        draft = Location(self.spark, f"{self.path}/{load.folder}/_receipt.json")
         draft.write_text(json.dumps(asdict(load)))
-        self._location("_loads").make_folder()
+        Location(self.spark, f"{self.path}/_loads").make_folder()
         try:
             draft.move_to(f"{self.path}/_loads/{len(self.loads) + 1:08}.json")
         except FileExistsError as error:
@@ -168,14 +170,30 @@ class Table:
                 live.setdefault(value, []).append(self._folder(load, value))
         return live
 
+    def _folder(self, load: Load, value: str) -> str:
+        folder = f"{self.path}/{load.folder}"
+        return f"{folder}/{self.partition_column}={value}" if self.partition_column else folder
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _folder(self, load: Load, value: str) -> str:
-        return f"{self.path}/{load.folder}/{self.partition_column}={value}"
 
-    def _location(self, relative: str) -> Location:
-        return Location(self.spark, f"{self.path}/{relative}")
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a load was ever begun in this folder."""
+    return bool(Location(spark, path).children(_LOAD_PREFIX))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has published to, with the columns named in its receipts."""
+    loads = _receipts(spark, path)
+    if not loads:
+        raise FileNotFoundError(f"{path} holds no finished load")
+    return Table(spark, path, StructType.fromDDL(loads[-1].columns), loads[-1].partition_column).read()
+
+
+def _receipts(spark: SparkSession, path: str) -> list[Load]:
+    names = Location(spark, f"{path}/_loads").children()
+    return [Load(**json.loads(Location(spark, f"{path}/_loads/{name}").read_text())) for name in names]

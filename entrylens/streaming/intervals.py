@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import HOUR, MINUTE, epoch_day, floor_to, utc_micros
 from entrylens.operators.hits import FLAT_COLUMNS, contains_any
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import matching, not_matching, spread
 from entrylens.operators.timeline import Timeline
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.streaming.job import StreamJob
@@ -28,7 +28,7 @@ class _IntervalStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        no_signals = self._dated_signals(self.flat())
+        no_signals = self._dated_signals(self.no_hits())
         self.signals = self.open_table("signals", no_signals.schema, "day")
         self.rows = self.open_table("rows", self._dated_rows(no_signals).schema, "day")
 
@@ -41,26 +41,30 @@ class _IntervalStream(StreamJob):
         """The result for the signals of any number of batches."""
 
     def process(self, batch: DataFrame, name: str) -> None:
-        new = self.signals.read_load(self.signals.append(self._dated_signals(self.flat(batch)), name=name))
-        signal_time, row_time = F.col("event_timestamp"), F.col(self.time_column)
-        earliest, latest = signal_time - self.looks_ahead, signal_time + self.looks_back
-        reached_days = new.select(F.explode(F.array(epoch_day(earliest), epoch_day(latest)))).distinct()
-        days = sorted(row[0] for row in reached_days.collect())
-        spans = new.groupBy(F.col(self.key).alias("span_key")).agg(F.min(earliest).alias("since"), F.max(latest).alias("until"))
-
-        def within_span(time: Column, before: int = 0, after: int = 0) -> Column:
-            return (F.col(self.key) == F.col("span_key")) & time.between(F.col("since") - before, F.col("until") + after)
+        added = self.signals.append(self._dated_signals(self.flat(batch)), name=name)
+        days, spans = self._reach_of(self.signals.read_load(added))
+        same_key, since, until = F.col(self.key) == F.col("span_key"), F.col("since"), F.col("until")
+        is_affected = same_key & F.col(self.time_column).between(since, until)
+        is_needed = same_key & F.col("event_timestamp").between(since - self.looks_back, until + self.looks_ahead)
 
         nearby = self.signals.read(day + offset for day in days for offset in (-1, 0, 1))
-        context = join_lookup(nearby, spans, within_span(signal_time, self.looks_back, self.looks_ahead), "left_semi")
-        derived = self._dated_rows(context).where(F.col("day").isin(days))
-        fresh = join_lookup(derived, spans, within_span(row_time), "left_semi")
-        kept = join_lookup(self.rows.read(days), spans, within_span(row_time), "left_anti")
+        derived = self._dated_rows(spread(matching(nearby, spans, is_needed)))
+        fresh = matching(derived.where(F.col("day").isin(days)), spans, is_affected)
+        kept = not_matching(self.rows.read(days), spans, is_affected)
         self.rows.replace(days, kept.unionByName(fresh), name=name)
 
     def result(self) -> DataFrame:
         return self.rows.read().drop("day")
 
+    def _reach_of(self, signals: DataFrame) -> tuple[list[int], DataFrame]:
+        """The days whose rows the signals can affect, and for each key the span of time in which they can."""
+        time = F.col("event_timestamp")
+        since, until = time - self.looks_ahead, time + self.looks_back
+        days = signals.select(F.explode(F.array(epoch_day(since), epoch_day(until))).alias("day")).distinct()
+        by_key = signals.groupBy(F.col(self.key).alias("span_key"))
+        spans = by_key.agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        return sorted(row.day for row in days.collect()), spans
+
     def _dated_signals(self, hits: DataFrame) -> DataFrame:
         return self.signals_of(hits).withColumn("day", epoch_day(F.col("event_timestamp")))
 
@@ -146,7 +150,7 @@ class LiveTraffic(_IntervalStream):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.late_hits = self.open_table("late_hits", self._late(self.flat()).schema, "event_date")
+        self.late_hits = self.open_table("late_hits", self._late(self.no_hits()).schema, "event_date")
 
     def process(self, batch: DataFrame, name: str) -> None:
         super().process(batch, name)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from entrylens.operators.hits import dated_hits
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import not_matching
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import HIT
@@ -54,14 +54,19 @@ class StreamJob(ABC):
             .start()
         )
 
-    def open_table(self, name: str, schema: StructType, partition_column: str) -> Table:
+    def open_table(self, name: str, schema: StructType, partition_column: str, *, few_files: bool = False) -> Table:
         """One of the job's tables."""
-        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, partition_column))
-        return self._tables[-1]
+        table = Table(self.spark, f"{self.folder}/{name}", schema, partition_column, few_files=few_files)
+        self._tables.append(table)
+        return table
 
-    def flat(self, batch: DataFrame | None = None) -> DataFrame:
-        """The dated flat hits of a batch; without one, no rows, which serves to derive the schemas of tables."""
-        return dated_hits(no_rows(self.spark, HIT) if batch is None else batch, self.settings)
+    def flat(self, batch: DataFrame) -> DataFrame:
+        """The dated flat hits of a batch."""
+        return dated_hits(batch, self.settings)
+
+    def no_hits(self) -> DataFrame:
+        """Flat hits without rows. Running a transformation on them gives the schema of its table."""
+        return self.flat(no_rows(self.spark, HIT))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, f"batch/{batch_id}")
@@ -71,5 +76,5 @@ class StreamJob(ABC):
 
 def upsert(table: Table, partitions: Collection[Partition], keys: DataFrame, rows: DataFrame, name: str) -> Load:
     """Within some partitions, put `rows` in the place of the stored rows that have one of the `keys`."""
-    kept = join_lookup(table.read(partitions), keys, keys.columns, "left_anti")
+    kept = not_matching(table.read(partitions), keys, keys.columns)
     return table.replace(partitions, kept.unionByName(rows), name=name)

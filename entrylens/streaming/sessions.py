@@ -9,7 +9,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.funnels import tracked_funnel
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import matching, spread
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
 from entrylens.operators.tracked_sessions import finish_pieces, merge_pieces, session_pieces
@@ -21,7 +21,7 @@ from entrylens.streaming.job import StreamJob, upsert
 class _SessionStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        no_parts = self.parts_of(self.flat())
+        no_parts = self.parts_of(self.no_hits())
         self.parts = self.open_table("parts", no_parts.schema, "event_date")
         self.sessions = self.open_table("sessions", self.sessions_of(no_parts).schema, "event_date")
 
@@ -36,7 +36,7 @@ class _SessionStream(StreamJob):
     def process(self, batch: DataFrame, name: str) -> None:
         added = self.parts.append(self.parts_of(self.flat(batch)), name=name)
         touched = self.parts.read_load(added).select(*SESSION).distinct()
-        their_parts = join_lookup(self.parts.read(added.written), touched, SESSION, "left_semi")
+        their_parts = spread(matching(self.parts.read(added.written), touched, SESSION))
         upsert(self.sessions, added.written, touched, self.sessions_of(their_parts), name)
 
 
@@ -58,7 +58,7 @@ class TrackedFunnel(_SessionStream):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.report = self.open_table("report", REPORT, "event_date")
+        self.report = self.open_table("report", REPORT, "event_date", few_files=True)
 
     def parts_of(self, hits: DataFrame) -> DataFrame:
         return session_pieces(hits.where("is_tracked_event"))

@@ -1,7 +1,8 @@
 -- Each visitor's runs of hits without a pause of more than 30 minutes.
 -- uses: dated_hits
 WITH paused AS (
-    SELECT *, event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp) AS pause
+    SELECT *,
+        event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp) AS pause
     FROM dated_hits
     WHERE user_pseudo_id IS NOT NULL
 ), numbered AS (

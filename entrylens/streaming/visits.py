@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import DAY, MINUTE, epoch_day, floor_to
-from entrylens.operators.joins import join_lookup
+from entrylens.operators.joins import join_lookup, matching
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import FLAG, INTEGER, TEXT, record
 from entrylens.sources.table import Load
@@ -44,7 +44,7 @@ class InactivityVisits(StreamJob):
             earliest = new.agg(F.min("start_time")).first()[0]
             stored_days = [] if earliest is None else self.shares.partitions()
             days = [day for day in stored_days if int(day) >= (earliest - GAP) // DAY]
-            theirs = join_lookup(self.shares.read(days).drop("day"), visitors, "user_pseudo_id", "left_semi")
+            theirs = matching(self.shares.read(days).drop("day"), visitors, "user_pseudo_id")
             return upsert(self.shares, days, visitors, _join_up(theirs.unionByName(new)), name)
         finally:
             new.unpersist()

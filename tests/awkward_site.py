@@ -18,7 +18,9 @@ PAUSES = [0, 0, 0, 10, 10, 10, 20, 50, 60, 60, 600, 1790, 1800]
 DELAYS = [-5, 0, 3600, 3600.000001, 64_800, 200_000]
 URLS = [None, "", "?x", "/A", "/a/", "/b/c", "/b/d?x=1", "/b/d#e?utm_source=no", "/é", "/é", "/￮", "/😀"]
 URLS += ["/a?utm_source=&utm_medium=m?n&utm_source=z", "/a?xutm_source=1&utm_source=a=b\nc#utm_medium=f", "/a?"]
-PAGE_TYPES = [None, "", "liste", "Tunnel", "tunnel_panier", "avant_tunnel", "configurateur_offre", "configurateur_tunnel"]
+PAGE_TYPES = [None, "", "liste", "Tunnel", "tunnel_panier", "avant_tunnel", "configurateur_offre"]
+PAGE_TYPES += ["configurateur_tunnel"]
+DEVICES = [{"category": "desktop"}, {"category": "tablet"}, {}, None]
 CODES = [None, "", "C0", "c1", "c2", "c3", "￮", "😀"]
 EVENTS = ["page_view"] * 8 + ["debug", "debug", "purchase", "scroll", "add_to_cart", "session_start"]
 
@@ -81,14 +83,16 @@ class AwkwardSite:
             "user_properties": self.bag({"user_logged": self.mostly("non", ["oui", "Oui", None])}, ["oui", 1.5]),
             "ecommerce": ecommerce if name == "purchase" else self.mostly(None, [ecommerce, {}]),
             "user_id": account,
-            "device": self.mostly({"category": "mobile"}, [{"category": "desktop"}, {"category": "tablet"}, {}, None], 0.6),
+            "device": self.mostly({"category": "mobile"}, DEVICES, 0.6),
             "received_at": instant + timedelta(seconds=self.mostly(2, DELAYS, 0.2)),
         }
 
     def bag(self, values: dict, repeats: list) -> list | None:
-        entries = [entry(key, value) for key, value in values.items() if value is not None or self.random.random() < 0.3]
+        sent = {key: value for key, value in values.items() if value is not None or self.random.random() < 0.3}
+        entries = [entry(key, value) for key, value in sent.items()]
         repeated = entry(self.random.choice(list(values)), self.random.choice(repeats))
-        entries += self.mostly([], [[repeated], [None], [entry(None, "x")], [{"key": "f", "value": {"float_value": 0.5}}]])
+        single_precision = {"key": "f", "value": {"float_value": 0.5}}
+        entries += self.mostly([], [[repeated], [None], [entry(None, "x")], [single_precision]])
         self.random.shuffle(entries)
         return self.mostly(entries, [None, []], 0.02)
 
@@ -131,7 +135,7 @@ class AwkwardSite:
     @staticmethod
     def profiles() -> list[dict]:
         rows = [
-            ("standard", ["internet", "mobile"], ["fibre", "terminal"], ["tunnel"], "purchase", True, "id_tracking", 10),
+            ("usual", ["internet", "mobile"], ["fibre", "terminal"], ["tunnel"], "purchase", True, "id_tracking", 10),
             ("nulls", [None, "tv", "tv"], ["fibre", None], [None, "r_o"], "purchase", False, "absent", 1),
             ("any type", ["internet"], ["fibre", "adsl"], ["", "%"], "add_to_cart", True, "demande_intention", 0),
             ("nothing", [], ["fibre"], [], "purchase", True, "type_page", 1),

@@ -79,8 +79,9 @@ def crowd(sessions: int, converted: int = 1, label: str = "v", **options) -> lis
 def report_row(day: date = DAY, tracked: bool = True, **values) -> dict:
     counts = dict.fromkeys([field.name for field in REPORT if field.name.endswith("_sessions")], 1)
     dimensions = {"entry_page": "/old", "univers_affichage": "mobile", "sous_univers": "fibre", "id_tracking": "old"}
-    rates = {"progression_rate": 0.0, "conversion_rate": 0.0, "average_unique_pages_per_session": 1.0 if tracked else None}
-    return {"event_date": day} | dimensions | counts | rates | values
+    rates = {"progression_rate": 0.0, "conversion_rate": 0.0}
+    mark = {"average_unique_pages_per_session": 1.0 if tracked else None}
+    return {"event_date": day} | dimensions | counts | rates | mark | values
 
 
 def payload(row: dict) -> str:
@@ -91,7 +92,7 @@ def payload(row: dict) -> str:
 def feed_lines(payloads: Iterable[str | None], first_line: int = 0) -> list[dict]:
     arrival = datetime(2024, 4, 8)
     return [
-        {"line_id": line, "file_name": f"f{line % 3}", "received_at": arrival + timedelta(seconds=line), "payload": text}
+        dict(zip(FEED_LINE.names, (line, f"f{line % 3}", arrival + timedelta(seconds=line), text)))
         for line, text in enumerate(payloads, first_line)
     ]
 

@@ -27,7 +27,7 @@ class Site:
                 self._connection.read_parquet(str(path)).create_view(table)
 
     def table(self, sql: str) -> pa.Table:
-        return self._connection.execute(sql).to_arrow_table()
+        return self._connection.sql(sql).to_arrow_table()
 
     def expected(self, name: str) -> pa.Table:
         """The result of one of the library's SQL definitions."""

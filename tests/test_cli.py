@@ -18,7 +18,8 @@ def run(spark, tmp_path):
     """Run a command line in which `@name` stands for a path in the test's folder."""
     (tmp_path / "settings.json").write_text(json.dumps({"start_min_sessions": 2, "tracked_min_sessions": 2}))
     write(tmp_path / "web_hits.parquet", crowd(2))
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in f"--settings @settings.json {line}".split()])
+    prefix = f"{tmp_path}/"
+    return lambda line: main([word.replace("@", prefix) for word in f"--settings @settings.json {line}".split()])
 
 
 def test_the_module_lists_every_query_without_starting_spark():

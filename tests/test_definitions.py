@@ -42,7 +42,9 @@ DEFINITIONS = {
     "rolling_entry_page_conversion": "rolling_conversion",
     "top_entry_pages": "best_entry_pages",
     "revenue_by_entry_page": "entry_page_revenue",
+    "entry_page_spellings": "entry_page_spellings",
     "funnel_by_channel": "channel_funnel",
+    "tracking_register_gaps": "register_gaps",
     "tracking_first_vs_last": "first_and_last_codes",
     "entry_url_campaign_tags": "campaign_tags",
     "multi_touch_attribution": "touch_credits",
@@ -61,6 +63,7 @@ DEFINITIONS = {
     "repair_missing_session_ids": "repaired_sessions",
     "midnight_split_sessions": "midnight_splits",
     "robot_visitors": "robots",
+    "funnel_without_robots": "funnel_without_robots",
     "report_load_calendar": "load_calendar",
     "weekly_report_trend": "weekly_trend",
     "conversion_rate_alerts": "conversion_alerts",

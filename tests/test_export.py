@@ -55,12 +55,12 @@ def test_further_columns_do_no_harm_and_optional_ones_may_be_missing(spark, tmp_
 def test_the_audit_names_every_missing_or_mistyped_column(spark, tmp_path):
     raw = frame(spark, HITS).withColumn("event_timestamp", F.lit("noon")).drop("ecommerce")
     raw.write.parquet(str(tmp_path / "hits"))
-    with pytest.raises(ColumnMismatch, match="event_timestamp is string instead of bigint; ecommerce.transaction_id is"):
+    with pytest.raises(ColumnMismatch, match="event_timestamp is string instead of bigint; ecommerce.transaction_id"):
         audit_export(spark, str(tmp_path / "hits"), str(tmp_path / "quarantine"))
 
 
 def test_the_audit_quarantines_blocking_hits_once_with_their_reason(spark, tmp_path):
-    repeats = [{"event_params": [entry("ga_session_id", 1)] * 2}, {"user_properties": [entry("user_logged", "non")] * 2}]
+    repeats = [{"event_params": [entry("ga_session_id", 1)] * 2}, {"user_properties": [entry("user_logged", "")] * 2}]
     source = write(tmp_path / "hits.parquet", HITS + [hit(columns=columns) for columns in repeats])
     for _ in range(2):
         audit_export(spark, source, str(tmp_path / "quarantine"))

@@ -33,7 +33,9 @@ VERDICTS = {
         for time in ("null", "-1", "-0", "1.0", "1e3", "true", '""', '"17\\n"', '"+17"', '"１７"', "1" + "0" * 18, "[17]")
     ],
     "no_name": [line(name=name, more=',"event_params":1') for name in ('""', "null", "7", "{}")],
-    "bad_bag": [line(more=f',"{bag}":{value}') for bag in ("event_params", "user_properties") for value in ("{}", '"[]"')],
+    "bad_bag": [
+        line(more=f',"{bag}":{value}') for bag in ("event_params", "user_properties") for value in ("{}", '"[]"')
+    ],
 }
 
 
@@ -45,7 +47,8 @@ def test_each_line_gets_its_first_fault(spark):
 def test_a_hit_comes_back_unchanged_whether_integers_are_numbers_or_text(spark):
     sent = purchase(session=4242, url="/déménagement?q=\"😀\"", logged="oui", columns={"device": {"category": "tablet"}})
     sent["event_params"] += [entry("value", 0.1), None, entry("type_page", None), entry("type_page", "")]
-    as_text = payload(sent).replace("4242", '"4242"').replace(str(sent["event_timestamp"]), f'"{sent["event_timestamp"]}"')
+    time = str(sent["event_timestamp"])
+    as_text = payload(sent).replace("4242", '"4242"').replace(time, f'"{time}"')
     parsed = accepted_hits(judge_lines(feed(spark, [payload(sent), as_text]))).select(*SENT_HIT.names)
     assert parsed.collect() == frame(spark, [sent, sent]).select(*SENT_HIT.names).collect()
 

@@ -16,7 +16,8 @@ def evaluate(spark, function, inputs, kind="string"):
 
 
 def test_only_eight_digits_of_a_real_date_are_a_day(spark):
-    bad = ["20230229", "2024-02-29", "2024229", "202402290", " 20240229", "20240229\n", "+2024229", "00000101", "", None]
+    bad = ["20230229", "2024-02-29", "2024229", "202402290", " 20240229", "20240229\n", "+2024229", "00000101"]
+    bad += ["", None]
     assert evaluate(spark, parse_day, ["20240229", *bad]) == {"20240229": date(2024, 2, 29)} | dict.fromkeys(bad)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from entrylens import all_sessions
-from entrylens.analysis import attribution
+from entrylens.analysis import channel_paths
 from entrylens.analysis.queries import channel_removal_attribution, page_conversion_probability, page_importance
 from entrylens.operators import propagation
 from entrylens.operators.components import connected_components
@@ -125,10 +125,10 @@ def test_removal_effects_of_dead_ends_without_purchases_and_with_too_many_channe
     register = frame(spark, [{"id_tracking": "code", "valid_from": DAY, "channel": "email"}], TRACKING_CODE)
 
     def effects(hits):
-        return rows_of(attribution.removal_effects(all_sessions(flat(spark, hits)), register))
+        return rows_of(channel_paths.removal_effects(all_sessions(flat(spark, hits)), register))
 
     assert effects([tracking(), purchase(visitor="w")]) == [("email", 0.0, 0.0), ("untracked", 1.0, 1.0)]
     assert effects([tracking()]) == [("email", None, None)]
-    monkeypatch.setattr(attribution, "MAX_CHANNELS", 1)
+    monkeypatch.setattr(channel_paths, "MAX_CHANNELS", 1)
     with pytest.raises(ValueError, match="channels"):
         effects([tracking(), hit(visitor="w")])

@@ -27,7 +27,8 @@ def test_the_session_key_needs_a_visitor_and_an_integer_in_the_first_entry(spark
 
 def test_a_repeated_parameter_gives_its_greatest_text_by_code_point(spark):
     texts = ["a", "😀", None, "￮", 5]
-    assert rows_of(flat(spark, [with_bag(None, *(entry("type_page", text) for text in texts))]), "type_page") == [("😀",)]
+    hits = flat(spark, [with_bag(None, *(entry("type_page", text) for text in texts))])
+    assert rows_of(hits, "type_page") == [("😀",)]
 
 
 def test_null_and_empty_bags_give_null_parameters_and_false_flags(spark):

@@ -38,7 +38,9 @@ def stored(spark, target):
     return lambda: rows_of(with_variant(report_table(spark, target).read()), "event_date", "variant", "total_sessions")
 
 
-def test_a_daily_load_appends_all_or_nothing_and_again_on_every_run(spark, source, target, stored, stop_before_publishing):
+def test_a_daily_load_appends_all_or_nothing_and_again_on_every_run(
+    spark, source, target, stored, stop_before_publishing
+):
     import_report(frame(spark, [report_row(FRIDAY)], REPORT), target)
     stop_before_publishing("report")
     with pytest.raises(Stopped):
@@ -63,7 +65,9 @@ def test_nothing_is_written_to_a_target_with_other_columns(spark, source, target
     assert read_table(spark, target).count() == len(HITS)
 
 
-def test_a_night_that_is_killed_in_its_second_job_resumes_with_that_job(spark, source, target, stored, stop_before_publishing):
+def test_a_night_that_is_killed_in_its_second_job_resumes_with_that_job(
+    spark, source, target, stored, stop_before_publishing
+):
     stop_before_publishing("report", after_loads=1)
     with pytest.raises(Stopped):
         run_nightly(spark, source, target, RUN_DATE, settings=PAIRS)
@@ -84,7 +88,9 @@ def test_a_missing_shard_appends_nothing_and_is_loaded_once_it_arrives(spark, tm
     assert stored() == [(DAY, "start", 3)]
 
 
-def test_a_killed_backfill_keeps_finished_work_and_writes_no_day_twice(spark, source, target, stored, stop_before_publishing):
+def test_a_killed_backfill_keeps_finished_work_and_writes_no_day_twice(
+    spark, source, target, stored, stop_before_publishing
+):
     options = {"sessions_target": f"{target}-sessions", "settings": PAIRS}
     stop_before_publishing("report", after_loads=1)
     with pytest.raises(Stopped):
@@ -122,7 +128,8 @@ def test_compaction_keeps_whole_rows_and_accounts_for_all_others(spark, target):
 
 def test_late_hits_are_merged_once_and_restate_only_their_days(spark, tmp_path, target, stop_before_publishing):
     hits = late_hits.import_hits(frame(spark, HITS), str(tmp_path / "hits"))
-    backfill(spark, TRACKED, hits.path, target, settings=PAIRS).append(frame(spark, [report_row(FRIDAY, False)], REPORT))
+    import_report(frame(spark, [report_row(FRIDAY, False)], REPORT), target)
+    backfill(spark, TRACKED, hits.path, target, settings=PAIRS)
     late = [tracking("earlier", 0, visitor="v0", day=FRIDAY), *visit("new", day=SATURDAY), HITS[-1]]
     incoming = accepted_hits(judge_lines(feed(spark, map(payload, late * 2))))
     assert [late_hits.merge_hits(hits, incoming).row_count for _ in range(2)] == [4, 0]
@@ -152,4 +159,5 @@ def test_overlapping_and_killed_visitor_loads_count_each_day_once(spark, tmp_pat
     stop_before_publishing("visitors")
     with pytest.raises(Stopped):
         load_visitors(spark, source, target, SATURDAY)
-    assert rows_of(visitor_profiles(load_visitors(spark, source, target))) == [("v", FRIDAY, DAY, 3, 0, 2, "/first", "new")]
+    profiles = visitor_profiles(load_visitors(spark, source, target))
+    assert rows_of(profiles) == [("v", FRIDAY, DAY, 3, 0, 2, "/first", "new")]

@@ -128,9 +128,10 @@ def test_next_pages_are_found_more_often_than_by_a_pages_own_counts(spark, shop)
 
 def test_unseen_pages_get_the_targets_of_their_section_and_then_of_the_site(spark):
     seen = [("/tv/a", "/tv/b")] + [("/x", "/home")] * 5
-    model = NextPageModel.train(frame(spark, [{"a": a, "b": b} for a, b in seen], "a string, b string").toDF("from_page", "to_page"))
+    model = NextPageModel.train(spark.createDataFrame(seen, "from_page string, to_page string"))
     expected = {"/tv/new": ["/tv/b", "/home"], "/radio/new": ["/home", "/tv/b"], "/home": ["/tv/b"]}
-    assert dict(rows_of(model.predict(frame(spark, [{"from_page": page} for page in expected], "from_page string")))) == expected
+    asked = frame(spark, [{"from_page": page} for page in expected], "from_page string")
+    assert dict(rows_of(model.predict(asked))) == expected
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, site):
@@ -156,7 +157,7 @@ def test_segments_are_as_many_as_the_distinct_points_allow_however_close_they_li
     assert sorted(set(rows_of(segments(all_sessions(flat(spark, hits))), "segment"))) == [(n,) for n in range(expected)]
 
 
-def test_forecasts_are_about_as_good_as_weekday_means(spark, shop):
+def test_forecasts_beat_weekday_means(spark, shop):
     history, actual = defaultdict(list), {}
     for page, day, sessions, _ in rows_of(shop.expected("tracked_page_days")):
         history[page] += [(day.weekday(), sessions)] * (day < FIRST_FORECAST_DAY)
@@ -170,7 +171,7 @@ def test_forecasts_are_about_as_good_as_weekday_means(spark, shop):
         return mean([n for weekday, n in history[page] if weekday == day.weekday()] or [n for _, n in history[page]])
 
     judged = [row for row in result if row[2] is not None]
-    assert sum(abs(row[2] - row[3]) for row in judged) <= 1.05 * sum(abs(row[2] - baseline(*row[:2])) for row in judged)
+    assert sum(abs(row[2] - row[3]) for row in judged) < sum(abs(row[2] - baseline(*row[:2])) for row in judged)
 
 
 def test_forecasts_skip_unknown_days_and_ignore_the_future(spark):
@@ -187,7 +188,7 @@ def test_forecasts_skip_unknown_days_and_ignore_the_future(spark):
 
 
 def test_rates_stay_raw_if_the_larger_groups_show_no_spread(spark):
-    hits = crowd(10, 1, "a", url="/a") + crowd(30, 3, "b", url="/b") + crowd(20, 2, "c", url="/c") + crowd(2, 1, url="/d")
+    hits = [row for tens in (1, 2, 3) for row in crowd(10 * tens, tens, f"g{tens}-", url=f"/{tens}")] + crowd(2)
     assert rows_of(shrunk_rates(tracked_sessions(flat(spark, hits))), "shrunk_rate") == [(10.0,)] * 3 + [(50.0,)]
 
 
@@ -216,7 +217,8 @@ def test_explanations_hold_the_sessions_that_earlier_places_left_over(spark, awk
     sessions = awkward.select(
         """SELECT event_date, is_converted, [entry_page, id_tracking, univers_affichage, intent, device]
            FROM all_sessions LEFT JOIN (
-               SELECT session_key, event_date, first(demande_intention ORDER BY event_timestamp, demande_intention) AS intent
+               SELECT session_key, event_date,
+                      first(demande_intention ORDER BY event_timestamp, demande_intention) AS intent
                FROM session_hits WHERE demande_intention <> 'nr' GROUP BY ALL) USING (session_key, event_date)""",
         "session_hits",
         "all_sessions",
@@ -229,7 +231,8 @@ def test_explanations_hold_the_sessions_that_earlier_places_left_over(spark, awk
             labels = ["(none)" if value is None else value for value in values]
             if number not in taken[row.event_date] and all(row[n] in (None, v) for n, v in zip(DIMENSIONS, labels)):
                 taken[row.event_date].add(number)
-                counts.update({((row.event_date - day).days, "all"): 1, ((row.event_date - day).days, "won"): converted})
-        found = [row.sessions, row.converted_sessions, row.previous_sessions, row.previous_converted]
+                age = (row.event_date - day).days
+                counts.update({(age, "all"): 1, (age, "won"): converted})
+        found = [row.sessions, row.converted_sessions, row.previous_sessions, row.previous_converted_sessions]
         assert found == [counts[age, kind] for age in (0, 1) for kind in ("all", "won")]
         assert row.contribution * row.rate_change > 0

@@ -41,7 +41,8 @@ def test_step_times_agree_with_a_loop(spark):
         hits += [hit(at=at, session=session, type_page=fits) for at, fits in events]
         times, since = [], 0
         for letter in letters:
-            since = min((at for at, fits in events if letter in fits and since is not None and at >= since), default=None)
+            candidates = [at for at, fits in events if letter in fits and since is not None and at >= since]
+            since = min(candidates, default=None)
             times.append(None if since is None else micros(since))
         if times[0] is not None:
             expected[f"v-{session}"] = times

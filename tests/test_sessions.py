@@ -55,7 +55,8 @@ def test_a_stated_intent_wins_over_an_earlier_unstated_one(spark):
 
 def test_hits_out_of_scope_set_flags_and_count_only_for_the_start_funnel(spark):
     hits = [*OPENING, hit(logged="oui", type_page="tunnel_panier", sous_univers="adsl")]
-    assert both(spark, hits, "is_user_logged", "is_progressed", "page_views") == ([(True, True, 1)], [(False, False, 0)])
+    start, tracked = both(spark, hits, "is_user_logged", "is_progressed", "page_views")
+    assert (start, tracked) == ([(True, True, 1)], [(False, False, 0)])
 
 
 def test_page_views_are_null_or_zero_without_views_and_differ_without_urls(spark):

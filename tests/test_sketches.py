@@ -12,7 +12,7 @@ from tests.checking import rows_of
 
 
 def assert_close(estimates, counts, scales=None):
-    errors = [(abs(found - count), scale) for found, count, scale in zip(estimates, counts, scales or counts, strict=True)]
+    errors = [(abs(a - b), scale) for a, b, scale in zip(estimates, counts, scales or counts, strict=True)]
     assert errors and all(error <= max(0.15 * scale, 3) for error, scale in errors)
     assert sum(error <= max(0.05 * scale, 2) for error, scale in errors) >= 0.95 * len(errors)
 
@@ -20,7 +20,8 @@ def assert_close(estimates, counts, scales=None):
 def many_hits(spark, size, **columns):
     """Flat hits made from row numbers, enough to take the sketches past the sizes that they count exactly."""
     constants = {"is_page_view": F.lit(True), "is_tracking": F.lit(True), "event_date": F.lit(DAY)}
-    return spark.range(size, numPartitions=8).withColumns(constants | {name: F.expr(sql) for name, sql in columns.items()})
+    computed = {name: F.expr(sql) for name, sql in columns.items()}
+    return spark.range(size, numPartitions=8).withColumns(constants | computed)
 
 
 def test_page_reach(spark, site):
@@ -97,7 +98,8 @@ def test_overlap_of_large_audiences(spark):
 
 def test_session_quantiles(spark, site):
     days = site.select(
-        "SELECT event_date, list_sort(list(end_time - start_time)), list_sort(list(page_views)) FROM all_sessions GROUP BY 1",
+        """SELECT event_date, list_sort(list(end_time - start_time)), list_sort(list(page_views))
+           FROM all_sessions GROUP BY event_date""",
         "all_sessions",
     )
     result = rows_of(queries.approx_session_quantiles(spark, site.folder))
@@ -116,7 +118,8 @@ def assert_heavy_hitters(found: dict, exact: dict):
 
 
 def test_frequent_urls(spark, site):
-    exact = site.select("SELECT page_location, count(*) FROM dated_hits WHERE is_view AND page IS NOT NULL GROUP BY 1", "dated_hits")
+    counting = "SELECT page_location, count(*) FROM dated_hits WHERE is_view AND page IS NOT NULL GROUP BY ALL"
+    exact = site.select(counting, "dated_hits")
     assert_heavy_hitters(dict(rows_of(queries.approx_frequent_urls(spark, site.folder))), dict(exact))
 
 
@@ -144,6 +147,7 @@ def test_sampled_totals_lie_within_five_standard_errors(spark, site):
 
 def test_the_sample_holds_all_hits_of_about_a_tenth_of_the_visitors(spark, shop):
     raw = Dataset(spark, shop.folder).raw_hits()
-    everyone, drawn = (dict(rows_of(rows.groupBy("user_pseudo_id").count())) for rows in (raw, sampling.sample_visitors(raw)))
+    sample = sampling.sample_visitors(raw)
+    everyone, drawn = (dict(rows_of(rows.groupBy("user_pseudo_id").count())) for rows in (raw, sample))
     assert drawn.items() <= everyone.items() and None not in drawn
     assert 0.07 < len(drawn) / len(everyone) < 0.13

@@ -48,7 +48,7 @@ def deliver_with_a_stop(deliver, stop_before_publishing):
 
 def test_feed_lines_are_stored_once_when_the_job_dies_between_its_two_stores(deliver_with_a_stop):
     job = deliver_with_a_stop(FeedIngest, feed_lines([payload(hit()), None, payload(hit())]), "quarantine")
-    assert rows_of(job.result(), "file_name", "verdict", "line_count") == [("f0", "ok", 1), ("f1", "not_json", 1), ("f2", "ok", 1)]
+    assert rows_of(job.result()) == [("f0", "ok", 1, 0, 0), ("f1", "not_json", 1, 1, 1), ("f2", "ok", 1, 2, 2)]
 
 
 def test_hits_are_still_known_after_restarts_and_compaction(deliver, monkeypatch):
@@ -92,7 +92,7 @@ def test_live_windows_count_visitors_once_and_set_late_hits_aside(deliver, deliv
 def test_a_touch_that_arrives_after_its_purchase_counts_across_midnight(deliver, deliver_with_a_stop):
     job = deliver(PurchaseLastTouch, [purchase(MIDNIGHT + 800), purchase(MIDNIGHT + 801, "T2")])
     assert rows_of(job.result(), "transaction_id", "id_tracking") == [("T1", None), ("T2", None)]
-    job = deliver_with_a_stop(PurchaseLastTouch, [tracking("a", MIDNIGHT - 1000), tracking("b", MIDNIGHT - 1000)], "rows")
+    job = deliver_with_a_stop(PurchaseLastTouch, [tracking(code, MIDNIGHT - 1000) for code in "ab"], "rows")
     assert rows_of(job.result(), "transaction_id", "id_tracking") == [("T1", "b"), ("T2", None)]
 
 
