@@ -40,7 +40,7 @@ def repaired_sessions(hits: DataFrame, lookback: int = 30 * MINUTE) -> DataFrame
         .agg(F.max("session_key").alias("session_key"), F.count("*").alias("copies"))
     )
     timeline = Timeline(["user_pseudo_id"], ["event_timestamp", "orphan"])
-    orphans = timeline.with_running_max(instants, timed_record(~is_orphan, "session_key"), "latest").where(is_orphan)
+    orphans = timeline.as_of(instants, timed_record(~is_orphan, "session_key"), "latest", wanted=is_orphan)
     repaired = F.when(F.col("latest.event_timestamp") >= time - lookback, F.col("latest.session_key"))
     return repeat_rows(orphans, "copies").select(
         "user_pseudo_id", "event_timestamp", "orphan.*", repaired.alias("repaired_session_key")

@@ -20,4 +20,4 @@ def query_value(url: Column, name: str) -> Column:
 
 def canonical_page(page: Column) -> Column:
     """A page in lower case, without its fragment, surrounding spaces and trailing slashes."""
-    return F.rtrim(F.lower(F.trim(F.substring_index(page, "#", 1))), F.lit("/"))
+    return F.regexp_replace(F.lower(F.trim(F.substring_index(page, "#", 1))), r"(?<!/)/+\z", "")

@@ -1,12 +1,21 @@
 """Connected components of a graph of any size."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.runtime import stage, stage_and_measure
 
+# Arrow batches, of 10,000 edges by default, that a task holds at a time.
+BATCHES_PER_CHUNK = 20
+
+_ENDS = ["left", "right"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`left`, `right`) with a `component`, the id of one of its nodes.
@@ -17,28 +26,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joined to, never gathered, so a hub does no harm. Nodes without an edge to another node get no row.
     """
     renamings: list[DataFrame] = []
-    edges = stage(_distinct_edges(edges), "edges")
     for seed in count():
+        edges, (remaining,) = stage_and_measure(_shortened(_distinct_edges(edges), seed), "edges", F.count("*"))
+        if renamings and not remaining:
+            break
         names = stage(_smallest_neighbours(edges, seed), "components")
         renamings.append(names)
-        contracted = _distinct_edges(_rename(_rename(edges, "left", names), "right", names))
-        edges, (remaining,) = stage_and_measure(contracted, "edges", F.count("*"))
-        if not remaining:
-            break
+        edges = _rename(_rename(edges, "left", names), "right", names)
     components = renamings.pop()
     for earlier in reversed(renamings):
         components = _rename(earlier, "component", components)
     return components.select("node", "component")
 
 
+def _rank(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    ends = F.least(*_ENDS).alias("left"), F.greatest(*_ENDS).alias("right")
     return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
+def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+    """Turn what is connected within a chunk of edges into a star around its node of smallest rank.
+
+    That never adds edges, and it spares the many last passes in which only a few chains would be left.
+    """
+
+    # Nested, so that it travels to the executors by value and they need not have this package.
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
+            ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in chunk])
+            nodes = ends.take(ranks.argsort()).unique()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(root[leaves]), nodes.take(leaves)], names=_ENDS)
+
+    ranked = edges.withColumns({f"{end}_rank": _rank(end, seed) for end in _ENDS})
+    return ranked.mapInArrow(to_stars, edges.schema.toNullable())
+
+
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("left", "right"))
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("offer"))
+    offer = F.least(*(F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("id")) for end in _ENDS))
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.operators.joins import matching, spread
+from entrylens.operators.joins import spread
 
 # Two deliveries are the same hit if they agree in these columns.
 IDENTITY = ["event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_params"]
@@ -19,15 +19,16 @@ def digest(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def unseen_hits(incoming: DataFrame, stored: DataFrame, prefer: str) -> DataFrame:
-    """One copy of each incoming nested hit that is not stored yet: that with the smallest value in `prefer`.
+def with_hit_id(raw: DataFrame) -> DataFrame:
+    """Set `hit_id`, which all deliveries of one nested hit share."""
+    return raw.withColumn("hit_id", digest(*IDENTITY))
 
-    Stored hits far outnumber incoming ones, so only those with the time of an incoming hit are hashed and shuffled.
-    """
-    hit_id = digest(*IDENTITY).alias("hit_id")
-    candidates = matching(stored, incoming.select("event_timestamp").distinct(), "event_timestamp")
-    copies = incoming.groupBy(hit_id).agg(F.min_by(F.struct(*incoming.columns), F.struct(prefer)).alias("hit"))
-    return copies.join(candidates.select(hit_id).distinct(), "hit_id", "left_anti").select("hit.*")
+
+def unseen_hits(incoming: DataFrame, known: DataFrame, prefer: str) -> DataFrame:
+    """One copy of each incoming hit whose `hit_id` is not known: that with the smallest value in `prefer`."""
+    first_copy = F.min_by(F.struct(*incoming.columns), F.struct(prefer)).alias("hit")
+    distinct_hits = incoming.groupBy("hit_id").agg(first_copy)
+    return distinct_hits.join(known.select("hit_id").distinct(), "hit_id", "left_anti").select("hit.*")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def tracked_funnel(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return _with_rates(groups, digits=2).select(*REPORT.names)
 
 
+@cache
 def traffic_measures() -> list[Column]:
     """Aggregates over all sessions of a group. Each session is one row, so no count needs to be distinct."""
     return [
@@ -65,6 +67,7 @@ def traffic_measures() -> list[Column]:
     ]
 
 
+@cache
 def conversion_measures(pages_column: str) -> list[Column]:
     """Aggregates over the converted sessions of a group."""
     converted, logged = F.col("is_converted"), F.col("is_user_logged")

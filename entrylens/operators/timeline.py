@@ -48,41 +48,42 @@ class Timeline:
 
     def with_running_sum(self, rows: DataFrame, value: Column, name: str, total: str | None = None) -> DataFrame:
         """Add the sum of a non-null value up to and including each row and, if named, the key's `total`."""
-        return self._accumulate(rows, value, name, total, F.sum, lambda own, carried: F.coalesce(own + carried, own))
-
-    def with_running_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the greatest non-null value so far. With timed records as values, this is an as-of join."""
-        return self._accumulate(rows, value, name, None, F.max, F.greatest)
-
-    def _accumulate(
-        self,
-        rows: DataFrame,
-        value: Column,
-        name: str,
-        total: str | None,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
+        summed = self._across_slices(self._within_slices(rows, F.sum(value)), F.sum)
+        results = [F.coalesce(F.col("_carried") + F.col("_own"), "_own").alias(name)]
+        if total:
+            results.append(F.col("_total").alias(total))
+        return summed.select(*rows.columns, *results)
+
+    def as_of(self, rows: DataFrame, record: Column, name: str, wanted: Column) -> DataFrame:
+        """The `wanted` rows, each with the greatest non-null record up to it; for timed records that is the latest.
+
+        This is an as-of join of a key's rows with each other. Other rows are dropped once their slice is summed up.
+        """
+        needed = self._within_slices(rows, F.max(record)).where(wanted | F.col("_closes"))
+        latest = F.greatest("_carried", "_own").alias(name)
+        return self._across_slices(needed, F.max).where(wanted).select(*rows.columns, latest)
+
+    def _within_slices(self, rows: DataFrame, aggregate: Column) -> DataFrame:
+        """Add `_own`, the running aggregate within the slice, and `_closes`, which marks the slice's last row."""
         inside = self._inside_slice()
-        rows = self._by_slice(rows).withColumns(
+        return self._by_slice(rows).withColumns(
             {
-                "_own": aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "_own": aggregate.over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
                 "_closes": F.lead(self.order[0]).over(inside).isNull(),
             }
         )
+
+    def _across_slices(self, rows: DataFrame, aggregate: Callable[[Column], Column]) -> DataFrame:
+        """Add the aggregate of the earlier slices, `_carried`, and of all, `_total`: to last rows, then to the rest."""
         of_slices = aggregate(F.when(F.col("_closes"), F.col("_own")))
-        borders = self._among(F.col("_closes"))
-        rows = rows.withColumns(
-            {
-                "_carried": of_slices.over(borders.rowsBetween(Window.unboundedPreceding, -1)),
-                "_total": of_slices.over(borders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
+        last_rows = self._among(F.col("_closes"))
+        frames = {
+            "_carried": last_rows.rowsBetween(Window.unboundedPreceding, -1),
+            "_total": last_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
         whole_slice = Window.partitionBy(*self.keys, self._slice())
-        results = {name: combine(F.col("_own"), F.max("_carried").over(whole_slice))}
-        if total:
-            results[total] = F.max("_total").over(whole_slice)
-        return rows.withColumns(results).drop("_own", "_closes", "_carried", "_total")
+        rows = rows.withColumns({name: of_slices.over(frame) for name, frame in frames.items()})
+        return rows.withColumns({name: F.max(name).over(whole_slice) for name in frames})
 
     def _slice(self) -> Column:
         return floor_to(F.col(self.order[0]), self.slice_width)

@@ -11,6 +11,8 @@ session into three kinds of pieces, and copies of a piece collapse before the sh
 The pieces are folded per minute and then per session, so no task holds more than a minute of a session's moments.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,35 +40,9 @@ def described_tracked_sessions(hits: DataFrame) -> DataFrame:
 
 def session_pieces(hits: DataFrame) -> DataFrame:
     """The pieces of each session, whether or not it qualifies yet."""
-    counts = F.col("is_tracked_event") & F.col("in_scope")
-    is_view = F.col("is_page_view") & F.col("in_scope")
-    kinds = F.array(
-        F.lit("summary"),
-        F.when(is_view | F.col("is_converting"), "moment"),
-        F.when(is_view & F.col("page_location").isNotNull(), "url"),
-    )
-    summary, moment, url = (F.col("kind") == kind for kind in ("summary", "moment", "url"))
-    has_intent = F.col("is_tracked_event") & F.col("demande_intention").isNotNull()
-    intent = F.struct((~F.col("states_intent")).alias("is_unstated"), "event_timestamp", "demande_intention")
-    single_hits = (
-        in_sessions(hits)
-        .withColumn("kind", F.explode(kinds))
-        .where(F.col("kind").isNotNull())
-        .select(
-            *SESSION,
-            F.when(moment, F.col("event_timestamp")).alias("moment"),
-            F.when(url, F.col("page_location")).alias("url"),
-            timed_record(summary & counts, "page", *UNIVERSE, "type_page").alias("entry"),
-            timed_record(summary & F.col("is_tracking"), "id_tracking", "page").alias("tracking"),
-            timed_record(summary & F.col("device").isNotNull(), "device").alias("first_device"),
-            F.when(summary & has_intent, intent).alias("intent"),
-            F.when(moment & F.col("is_converting"), F.col("event_timestamp")).alias("purchase_time"),
-            (counts & F.col("is_logged")).alias("is_user_logged"),
-            (counts & F.col("is_progress")).alias("is_progressed"),
-            (moment & is_view).cast("bigint").alias("page_views"),
-        )
-    )
-    return merge_pieces(single_hits)
+    kinds, columns = _pieces_of_a_hit()
+    with_kinds = in_sessions(hits).withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
+    return merge_pieces(with_kinds.select(*SESSION, *columns))
 
 
 def merge_pieces(pieces: DataFrame) -> DataFrame:
@@ -108,6 +84,34 @@ def finish_pieces(pieces: DataFrame, *more_columns: Column) -> DataFrame:
     )
 
 
+@cache
+def _pieces_of_a_hit() -> tuple[Column, list[Column]]:
+    """The kinds of piece that a hit gives, and the columns of its piece of one `kind`."""
+    counts = F.col("is_tracked_event") & F.col("in_scope")
+    is_view = F.col("is_page_view") & F.col("in_scope")
+    kinds = F.array(
+        F.lit("summary"),
+        F.when(is_view | F.col("is_converting"), "moment"),
+        F.when(is_view & F.col("page_location").isNotNull(), "url"),
+    )
+    summary, moment, url = (F.col("kind") == kind for kind in ("summary", "moment", "url"))
+    has_intent = F.col("is_tracked_event") & F.col("demande_intention").isNotNull()
+    intent = F.struct((~F.col("states_intent")).alias("is_unstated"), "event_timestamp", "demande_intention")
+    return kinds, [
+        F.when(moment, F.col("event_timestamp")).alias("moment"),
+        F.when(url, F.col("page_location")).alias("url"),
+        timed_record(summary & counts, "page", *UNIVERSE, "type_page").alias("entry"),
+        timed_record(summary & F.col("is_tracking"), "id_tracking", "page").alias("tracking"),
+        timed_record(summary & F.col("device").isNotNull(), "device").alias("first_device"),
+        F.when(summary & has_intent, intent).alias("intent"),
+        F.when(moment & F.col("is_converting"), F.col("event_timestamp")).alias("purchase_time"),
+        (counts & F.col("is_logged")).alias("is_user_logged"),
+        (counts & F.col("is_progress")).alias("is_progressed"),
+        (moment & is_view).cast("bigint").alias("page_views"),
+    ]
+
+
+@cache
 def _merged_columns() -> list[Column]:
     return [
         *(F.min(name).alias(name) for name in ("entry", "tracking", "first_device", "intent", "purchase_time")),

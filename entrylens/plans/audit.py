@@ -21,7 +21,7 @@ def hit_quarantine(spark: SparkSession, path: str) -> Table:
 def audit_export(spark: SparkSession, source: str, quarantine: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the source's columns, put this audit's faulty hits in the quarantine and return `shard_findings`."""
     export, faulty = Export(spark, source), hit_quarantine(spark, quarantine)
-    export.check()
+    export.check(optional=HIT)
     with_reason = export.read().withColumns({"reason": blocking_fault(settings), "shard": shard()})
     faulty.overwrite(with_reason.where(F.col("reason").isNotNull()))
     return shard_findings(export.read(), settings)

@@ -33,7 +33,7 @@ def backfill(
     max_loads: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> Table:
-    """Add the funnel of each day from `first` to `last`, by default the source's, that the target does not have yet.
+    """Add the funnel of each day from `first` to `last`, by default the source's, that is not recorded as done.
 
     Days are published a few at a time, so a stop costs one load at most; `max_loads` stops on purpose, to fit a
     maintenance window. Days whose hits give no rows are recorded as finished too. A day without hits is passed over,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums
-from entrylens.operators.duplicates import unseen_hits
+from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.operators.funnels import Funnel, variant
 from entrylens.operators.hits import session_key
+from entrylens.operators.joins import matching
 from entrylens.plans.report_table import with_variant
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import INVALID_SHARD, as_stored, hit_table, shard
@@ -26,13 +27,19 @@ def import_hits(raw: DataFrame, path: str) -> Table:
     return table
 
 
-def merge_hits(hits: Table, incoming: DataFrame, prefer: str = "line_id", name: str | None = None) -> Load:
-    """Add the incoming nested hits that the table does not hold; of several copies, that with the smallest `prefer`.
+def merge_hits(hits: Table, incoming: DataFrame) -> Load:
+    """Add the feed's nested hits that the table does not hold; of several copies, that from the earliest line.
 
-    Only the shards of the incoming days are read, and new hits go into new files, so no stored day is rewritten.
+    New hits go into new files, so no stored day is rewritten.
     """
+    known = with_hit_id(possible_copies(hits, incoming))
+    return hits.append(unseen_hits(with_hit_id(as_stored(incoming)), known, prefer="line_id"))
+
+
+def possible_copies(hits: Table, incoming: DataFrame) -> DataFrame:
+    """The stored hits that have the time of an incoming hit, read from the shards of the incoming days only."""
     shards = [row[0] for row in incoming.select(shard()).distinct().collect()]
-    return hits.append(unseen_hits(as_stored(incoming), hits.read(shards), prefer), name=name)
+    return matching(hits.read(shards), incoming.select("event_timestamp").distinct(), "event_timestamp")
 
 
 def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,6 +22,8 @@ from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_ta
 from entrylens.runtime import scratch_folder
 from entrylens.sources.dataset import Dataset
 from entrylens.sources.export import Export, write_shards
+from entrylens.sources.frames import over_all_cores
+from entrylens.sources.table import Table
 
 RUN_DATE = date(2024, 4, 8)
 
@@ -78,7 +80,7 @@ def shard_hits_and_scan_range(
 ) -> DataFrame:
     """What a range of shards holds, after the export was laid out as one folder per day."""
     shards = scratch_folder(spark, "shards")
-    write_shards(Dataset(spark, folder).raw_hits(), shards)
+    write_shards(over_all_cores(Dataset(spark, folder).raw_hits()), shards)
     return shard_contents(Export(spark, shards).read_range(first, last))
 
 
@@ -114,14 +116,14 @@ def ingest_hit_feed(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The balance of each day after the feed's hits were merged into a copy of the export."""
     data = Dataset(spark, folder)
-    hits, incoming = late_hits.import_hits(data.raw_hits(), scratch_folder(spark, "hits")), _feed_hits(data)
+    hits, incoming = _stored_hits(data), _feed_hits(data)
     return late_hits.merge_balance(hits, late_hits.merge_hits(hits, incoming), incoming)
 
 
 def restate_funnel_after_late_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that the feed's hits make to a stored tracked funnel."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "restatement")
-    hits = late_hits.import_hits(data.raw_hits(), f"{work}/hits")
+    hits = _stored_hits(data)
     report = backfill(spark, TRACKED, hits.path, f"{work}/report", days_per_load=31)
     late_hits.merge_hits(hits, _feed_hits(data))
     changes = late_hits.restate(TRACKED, hits, report, late_hits.change_table(spark, f"{work}/changes"))
@@ -149,5 +151,9 @@ def _daily_load(data: Dataset, funnel: Funnel, run_date: date) -> DataFrame:
     return load_day(data.spark, funnel, data.export_path, report.path, run_date)
 
 
+def _stored_hits(data: Dataset) -> Table:
+    return late_hits.import_hits(over_all_cores(data.raw_hits()), scratch_folder(data.spark, "hits"))
+
+
 def _feed_hits(data: Dataset) -> DataFrame:
     return feed_hits(data.feed(), scratch_folder(data.spark, "quarantine"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Split even small files by row group; decoding nested hits costs far more than opening a file.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task writes to the folders of several days at once, instead of sorting its bulky rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streams and iterations run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression makes building a plan several times slower.
@@ -65,9 +68,18 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs one re-read. Unlike a checkpoint it also tells Spark the true
     size of the rows, which decides whether a later join may broadcast them.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stage` the rows for the length of a block, so that a job that runs for months leaves nothing behind."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _written(rows, folder)
+    finally:
+        _scratch_folders.remove(folder)
+        Location(rows.sparkSession, folder).remove()
 
 
 def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
@@ -75,3 +87,8 @@ def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple
     observation, names = Observation(), [f"value_{index}" for index in range(len(aggregates))]
     staged = stage(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))), label)
     return staged, tuple(observation.get[name] for name in names)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import all_sessions
-from entrylens.plans.late_hits import import_hits
 from entrylens.runtime import scratch_folder
 from entrylens.sketches import distributions, reach, sampling
 from entrylens.sources.dataset import Dataset
+from entrylens.sources.export import Export, write_shards
 
 
 def approx_page_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,5 +39,6 @@ def approx_frequent_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_funnel_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel's totals, estimated from a stored tenth of the visitors."""
-    sample = import_hits(sampling.sample_visitors(Dataset(spark, folder).raw_hits()), scratch_folder(spark, "sample"))
-    return sampling.estimate_totals(all_sessions(dated_hits(sample.read())))
+    sample = scratch_folder(spark, "sample")
+    write_shards(sampling.sample_visitors(Dataset(spark, folder).raw_hits()), sample)
+    return sampling.estimate_totals(all_sessions(dated_hits(Export(spark, sample).read())))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from entrylens.operators.sessions import SESSION
-from entrylens.sources.schemas import DATE, TEXT, record
+from entrylens.runtime import staged_briefly
+from entrylens.sources.schemas import BYTES, DATE, TEXT, record
 from entrylens.sources.table import Table
 
 # 2^14 registers or entries: a standard error of 0.8%. Small sets are stored sparsely, and counted almost exactly.
@@ -27,7 +27,7 @@ def page_reach(hits: DataFrame) -> DataFrame:
 
 def audience_table(spark: SparkSession, path: str) -> Table:
     """One HyperLogLog sketch of visitors, 16 KB at most, per tracking code and day."""
-    schema = record(id_tracking=TEXT, event_date=DATE, visitors=BinaryType())
+    schema = record(id_tracking=TEXT, event_date=DATE, visitors=BYTES)
     return Table(spark, path, schema, "event_date", few_files=True)
 
 
@@ -35,13 +35,10 @@ def load_audiences(audiences: Table, hits: DataFrame) -> None:
     """Merge the visitors of tracking hits into the stored sketches. Loading hits again changes no estimate."""
     code_day = ["id_tracking", "event_date"]
     sketch = F.hll_sketch_agg(_member("user_pseudo_id"), PRECISION).alias("visitors")
-    new = _tracking_hits(hits).groupBy(*code_day).agg(sketch).persist()
-    try:
+    with staged_briefly(_tracking_hits(hits).groupBy(*code_day).agg(sketch), "audiences") as new:
         days = [row.event_date for row in new.select("event_date").distinct().collect()]
         both = audiences.read(days).unionByName(new)
         audiences.replace(days, both.groupBy(*code_day).agg(F.hll_union_agg("visitors").alias("visitors")))
-    finally:
-        new.unpersist()
 
 
 def rolling_reach(audiences: Table, days: int = 7) -> DataFrame:

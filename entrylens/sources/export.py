@@ -1,24 +1,23 @@
 """The nested hit export, read day by day with a declared schema."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entrylens.functions.times import day_suffix, parse_day
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
-from entrylens.sources.schemas import HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
+from entrylens.sources.schemas import BYTES, HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
 from entrylens.sources.table import Table, is_table
 
 SHARD_PREFIX = "events_"
 INVALID_SHARD = "invalid"
 
-# A hit as this library stores it. Hits that came through the feed remember their line and file.
-STORED_HIT = record(HIT, line_id=INTEGER, file_name=TEXT, shard=TEXT)
+# A hit as this library stores it. Hits of the feed have their line and file, and deduplicated ones their id.
+STORED_HIT = record(HIT, line_id=INTEGER, file_name=TEXT, hit_id=BYTES, shard=TEXT)
 
 
 def shard() -> Column:
@@ -40,7 +39,7 @@ def as_stored(raw: DataFrame) -> DataFrame:
 def write_shards(raw: DataFrame, target: str) -> None:
     """Lay nested hits out in a new folder, unchanged, with one `events_yyyyMMdd` folder per day."""
     spark = raw.sparkSession
-    raw.withColumn("shard", shard()).hint("rebalance", "shard").write.partitionBy("shard").parquet(target)
+    raw.withColumn("shard", shard()).write.partitionBy("shard").parquet(target)
     for name in Location(spark, target).children():
         Location(spark, f"{target}/{name}").move_to(f"{target}/{SHARD_PREFIX}{name.partition('=')[2]}")
 
@@ -90,20 +89,23 @@ class Export:
         suffixes = self._shards if self._is_sharded else self._suffixes_in_rows(first, last)
         return sorted(day for day in map(_day_of, suffixes) if day and first <= day <= last)
 
-    def check(self, days: Iterable[date] | None = None) -> None:
-        """Raise `ColumnMismatch` unless the files, of all or of some days, have the columns that funnels need."""
+    def check(self, days: Iterable[date] | None = None, optional: StructType = REQUIRED_HIT) -> None:
+        """Raise `ColumnMismatch` unless the files, of all or of some days, have the columns that funnels need.
+
+        A job that reads more columns names them in `optional`: they may be missing, but not of another type.
+        """
         if self._table:
             return
         if self._is_sharded:
             wanted = self._shards if days is None else set(map(day_suffix, days)).intersection(self._shards)
             for folder in self._folders(wanted):
-                check_columns(self.spark.read.parquet(folder).schema, REQUIRED_HIT, folder, allow_extra=True)
+                check_columns(self.spark.read.parquet(folder).schema, REQUIRED_HIT, folder, optional)
             return
         files = self.spark.read.parquet(self.path)
         if Location(self.spark, self.path).children("event_date="):
             # Spark takes eight digits in a folder's name for a number.
             files = files.withColumn("event_date", F.col("event_date").cast("string"))
-        check_columns(files.schema, REQUIRED_HIT, self.path, allow_extra=True)
+        check_columns(files.schema, REQUIRED_HIT, self.path, optional)
 
     def _suffixes_in_rows(self, first: date, last: date) -> list[str]:
         """At most one value per calendar day, since only valid dates are read."""

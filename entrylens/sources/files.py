@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
@@ -13,21 +15,31 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:
+        """Whether it exists and is no folder."""
         return self._system.isFile(self._path)
 
     def is_empty_folder(self) -> bool:
-        return self._system.isDirectory(self._path) and not self._system.listStatusIterator(self._path).hasNext()
+        """Whether it is a folder that holds nothing, or only hidden files."""
+        if not self._system.isDirectory(self._path):
+            return False
+        statuses = self._system.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if not statuses.next().getPath().getName().startswith(_HIDDEN):
+                return False
+        return True
 
     def children(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`, without hidden ones; none if it is no folder."""
         found = self._system.globStatus(self._as_path(f"{self.path}/{prefix}*")) or []
         names = (status.getPath().getName() for status in found)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, where they are missing."""
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,4 +63,5 @@ class Location:
             raise OSError(f"cannot rename {self.path} to {path}")
 
     def remove(self) -> None:
+        """Delete it with all that it holds. This is only for scratch folders that the same run has made."""
         self._system.delete(self._path, True)

@@ -1,4 +1,4 @@
-"""DataFrames of no or few rows, made so that the optimizer knows their size and no Python worker is started."""
+"""DataFrames of no or few rows."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -6,12 +6,18 @@ from pyspark.sql.types import StructType
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty relation."""
+    """An empty relation that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
 def few_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
-    """A relation of some rows, such as the coefficients of a model."""
+    """A relation of some rows, such as the coefficients of a model, made without starting a Python worker."""
     if not rows:
         return no_rows(spark, schema)
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=schema.names), schema)
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, spread a scan that is too small to be split among all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

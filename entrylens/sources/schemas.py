@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INTEGER, REAL, FLAG, DATE = StringType(), LongType(), DoubleType(), BooleanType(), DateType()
-TIMESTAMP = TimestampNTZType()
+TIMESTAMP, BYTES = TimestampNTZType(), BinaryType()
 
 
 class ColumnMismatch(ValueError):
@@ -110,15 +111,20 @@ def _leaves(kind: DataType, path: str = "") -> Iterator[tuple[str, str]]:
         yield path, kind.simpleString()
 
 
-def check_columns(actual: StructType, expected: StructType, subject: str, *, allow_extra: bool = False) -> None:
-    """Raise `ColumnMismatch`, naming every field, nested ones too, that is missing, mistyped or unexpected."""
+def check_columns(actual: StructType, expected: StructType, subject: str, optional: StructType | None = None) -> None:
+    """Raise `ColumnMismatch`, naming every field, nested ones too, that is missing, mistyped or unexpected.
+
+    With `optional`, further fields are allowed, but those that it lists must have its types.
+    """
     found, wanted = dict(_leaves(actual)), dict(_leaves(expected))
+    if optional is not None:
+        wanted |= {path: kind for path, kind in _leaves(optional) if path in found}
     problems = [
         f"{path} is {found[path]} instead of {kind}" if path in found else f"{path} is missing"
         for path, kind in wanted.items()
         if found.get(path) != kind
     ]
-    if not allow_extra:
+    if optional is None:
         problems += [f"{path} is unexpected" for path in found if path not in wanted]
     if problems:
         raise ColumnMismatch(f"the columns of {subject} do not fit: {'; '.join(problems)}")

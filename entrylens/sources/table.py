@@ -25,6 +25,9 @@ from entrylens.sources.schemas import check_columns
 
 Partition = str | int | date
 
+# A stream leaves a receipt per batch; more than these are read in parallel.
+MAX_SERIAL_RECEIPTS = 200
+
 _LOAD_PREFIX = "load="
 _ONLY_PARTITION = "all"
 
@@ -195,5 +198,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _receipts(spark: SparkSession, path: str) -> list[Load]:
-    names = Location(spark, f"{path}/_loads").children()
-    return [Load(**json.loads(Location(spark, f"{path}/_loads/{name}").read_text())) for name in names]
+    folder = f"{path}/_loads"
+    names = Location(spark, folder).children()
+    if len(names) <= MAX_SERIAL_RECEIPTS:
+        texts = [Location(spark, f"{folder}/{name}").read_text() for name in names]
+    else:
+        texts = [row.value for row in spark.read.text(f"{folder}/*.json").collect()]
+    return sorted((Load(**json.loads(text)) for text in texts), key=lambda load: load.folder)

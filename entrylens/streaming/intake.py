@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.plans.late_hits import merge_hits
+from entrylens.operators.duplicates import unseen_hits, with_hit_id
+from entrylens.plans.late_hits import possible_copies
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import STORED_HIT, as_stored
 from entrylens.sources.feed import ACCEPTED, REJECTED_LINE, accepted_hits, judge_lines, rejected_lines
@@ -51,7 +52,9 @@ class Deduplication(StreamJob):
         self.hits = self.open_table("hits", STORED_HIT, "shard")
 
     def process(self, batch: DataFrame, name: str) -> None:
-        merge_hits(self.hits, batch, prefer="received_at", name=name)
+        # Every hit here is stored with its id, so a batch never has to read the stored bags.
+        new = unseen_hits(with_hit_id(as_stored(batch)), possible_copies(self.hits, batch), prefer="received_at")
+        self.hits.append(new, name=name)
 
     def result(self) -> DataFrame:
         """The nested hits, each once."""

@@ -94,8 +94,7 @@ class PurchaseLastTouch(_IntervalStream):
         recent = F.when(F.col("touch.event_timestamp") >= F.col("event_timestamp") - self.looks_back, F.col("touch"))
         return (
             Timeline(["session_key"], order)
-            .with_running_max(instants, touch, "touch")
-            .where(F.col("transaction_id").isNotNull())
+            .as_of(instants, touch, "touch", wanted=F.col("transaction_id").isNotNull())
             .select(
                 "session_key",
                 F.col("event_timestamp").alias("purchase_time"),

@@ -9,6 +9,7 @@ from entrylens.functions.times import utc_micros
 from entrylens.runtime import scratch_folder
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.files import Location
+from entrylens.sources.frames import over_all_cores
 from entrylens.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -39,4 +40,4 @@ def _write_deliveries(rows: DataFrame, deliveries: int, folder: str) -> None:
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0]
     delivery = sum((arrival > cut).cast("int") for cut in cuts)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    over_all_cores(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)

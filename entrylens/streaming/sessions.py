@@ -9,13 +9,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.funnels import tracked_funnel
-from entrylens.operators.joins import matching, spread
+from entrylens.operators.joins import matching, not_matching, spread
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
 from entrylens.operators.tracked_sessions import finish_pieces, merge_pieces, session_pieces
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import REPORT
-from entrylens.streaming.job import StreamJob, upsert
+from entrylens.streaming.job import StreamJob
 
 
 class _SessionStream(StreamJob):
@@ -37,7 +37,8 @@ class _SessionStream(StreamJob):
         added = self.parts.append(self.parts_of(self.flat(batch)), name=name)
         touched = self.parts.read_load(added).select(*SESSION).distinct()
         their_parts = spread(matching(self.parts.read(added.written), touched, SESSION))
-        upsert(self.sessions, added.written, touched, self.sessions_of(their_parts), name)
+        kept = not_matching(self.sessions.read(added.written), touched, SESSION)
+        self.sessions.replace(added.written, kept.unionByName(self.sessions_of(their_parts)), name=name)
 
 
 class StartSessions(_SessionStream):

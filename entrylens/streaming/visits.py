@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entrylens.functions.times import DAY, MINUTE, epoch_day, floor_to
-from entrylens.operators.joins import join_lookup, matching
+from entrylens.functions.times import MINUTE, epoch_day, floor_to
+from entrylens.operators.joins import join_lookup, matching, not_matching
+from entrylens.runtime import staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import FLAG, INTEGER, TEXT, record
 from entrylens.sources.table import Load
-from entrylens.streaming.job import StreamJob, upsert
+from entrylens.streaming.job import StreamJob
 
 GAP = 30 * MINUTE
 
@@ -38,16 +39,18 @@ class InactivityVisits(StreamJob):
         return self.visits.read().drop("day")
 
     def _add_shares(self, batch: DataFrame, name: str) -> Load:
-        new = _shares(self.flat(batch)).persist()
-        try:
-            visitors = new.select("user_pseudo_id").distinct()
-            earliest = new.agg(F.min("start_time")).first()[0]
-            stored_days = [] if earliest is None else self.shares.partitions()
-            days = [day for day in stored_days if int(day) >= (earliest - GAP) // DAY]
-            theirs = matching(self.shares.read(days).drop("day"), visitors, "user_pseudo_id")
-            return upsert(self.shares, days, visitors, _join_up(theirs.unionByName(new)), name)
-        finally:
-            new.unpersist()
+        with staged_briefly(_shares(self.flat(batch)), "shares") as new:
+            reach = new.groupBy(F.col("user_pseudo_id").alias("visitor")).agg(
+                (F.min("start_time") - GAP).alias("since"), (F.max("end_time") + GAP).alias("until")
+            )
+            within_reach = F.expr("user_pseudo_id = visitor AND end_time >= since AND start_time <= until")
+            first_day = new.agg(epoch_day(F.min("start_time") - GAP)).first()[0]
+            open_days = [day for day in self.shares.partitions() if first_day is not None and int(day) >= first_day]
+            with staged_briefly(matching(self.shares.read(open_days), reach, within_reach), "shares") as affected:
+                days = [row.day for row in affected.select("day").distinct().collect()]
+                kept = not_matching(self.shares.read(days), reach, within_reach)
+                joined = _join_up(affected.drop("day").unionByName(new))
+                return self.shares.replace(days, kept.unionByName(joined), name=name)
 
 
 def _shares(hits: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ def test_further_columns_do_no_harm_and_optional_ones_may_be_missing(spark, tmp_
 
 
 def test_the_audit_names_every_missing_or_mistyped_column(spark, tmp_path):
-    raw = frame(spark, HITS).withColumn("event_timestamp", F.lit("noon")).drop("ecommerce")
+    raw = frame(spark, HITS).withColumns({"event_timestamp": F.lit("noon"), "user_id": F.lit(7)}).drop("ecommerce")
     raw.write.parquet(str(tmp_path / "hits"))
-    with pytest.raises(ColumnMismatch, match="event_timestamp is string instead of bigint; ecommerce.transaction_id"):
+    with pytest.raises(ColumnMismatch, match="event_timestamp is string.*transaction_id is missing; user_id is int"):
         audit_export(spark, str(tmp_path / "hits"), str(tmp_path / "quarantine"))
 
 

@@ -36,7 +36,9 @@ def chances_to_buy(steps: Counter) -> dict:
     return dict(zip(index, np.linalg.solve(matrix, buys)))
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, set_conf, edges_per_batch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     names = Random(1).sample(range(10_000), 900)
     chain, star, ring, loner = names[:600], names[600:880], names[880:899], names[899]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring * 2), (loner, loner), (loner, None)]

@@ -81,6 +81,8 @@ def test_a_night_that_is_killed_in_its_second_job_resumes_with_that_job(
 
 def test_a_missing_shard_appends_nothing_and_is_loaded_once_it_arrives(spark, tmp_path, target, stored):
     shards = tmp_path / "shards"
+    shards.mkdir()
+    assert run_nightly(spark, str(shards), target, RUN_DATE) == []
     write(shards / "events_20240405" / "hits.parquet", crowd(2, day=FRIDAY))
     assert run_nightly(spark, str(shards), target, RUN_DATE, [START], PAIRS) == [] and stored() == []
     write(shards / "events_20240407" / "hits.parquet", crowd(3))

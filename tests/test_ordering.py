@@ -30,8 +30,10 @@ def test_timeline_agrees_with_a_loop_for_any_slice_width(spark, slice_width):
     timeline = Timeline(["key"], ["time", "tie"], slice_width)
     result = timeline.with_neighbours(frame(spark, rows, "key string, time bigint, tie int, value bigint"), "value")
     result = timeline.with_running_sum(result, F.coalesce("value", F.lit(0)), "sum", total="total")
-    result = timeline.with_running_max(result, F.col("value"), "greatest")
-    assert {row[:3]: row[4:] for row in rows_of(result)} == expected
+    for ties in ([None, 1, 2, 3], [2]):
+        wanted = F.coalesce("tie", F.lit(0)).isin([tie or 0 for tie in ties])
+        found = rows_of(timeline.as_of(result, F.col("value"), "greatest", wanted))
+        assert {row[:3]: row[4:] for row in found} == {key: row for key, row in expected.items() if key[2] in ties}
 
 
 def test_step_times_agree_with_a_loop(spark):

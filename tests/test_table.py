@@ -70,6 +70,14 @@ def test_compaction_keeps_the_rows_in_fewer_files(open_table, rows):
     assert len(table.read().inputFiles()) == 2 and table.loads[-1].replaced == ["2024-04-01"]
 
 
+def test_a_long_history_is_read_in_order(open_table, rows, monkeypatch):
+    table = open_table()
+    for number in range(3):
+        table.overwrite(rows((MONDAY, number)), name="x" * (3 - number))
+    monkeypatch.setattr("entrylens.sources.table.MAX_SERIAL_RECEIPTS", 2)
+    assert open_table().loads == table.loads
+
+
 def test_other_columns_and_foreign_files_are_refused(spark, tmp_path, open_table, rows):
     table = open_table()
     table.append(rows((MONDAY, 1)))
