@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums
 from entrylens.operators.funnels import FUNNELS, TRACKED
-from entrylens.plans.report_table import with_variant, without_double_loads
+from entrylens.operators.report import with_variant, without_double_loads
 from entrylens.sources.schemas import REPORT_DIMENSIONS, REPORT_MEASURES
 
 

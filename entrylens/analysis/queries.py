@@ -16,10 +16,10 @@ from entrylens.analysis import (
     people,
     reconciliation,
 )
+from entrylens.dataset import Dataset
 from entrylens.operators.funnels import tracked_funnel
 from entrylens.operators.queries import session_facts, start_session_facts, tracked_session_facts
 from entrylens.operators.tracked_sessions import tracked_sessions
-from entrylens.sources.dataset import Dataset
 
 
 def start_session_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entrylens.analysis.monitoring import tracked_page_days
 from entrylens.analysis.pages import moves
+from entrylens.dataset import Dataset
 from entrylens.functions.aggregates import first_value
 from entrylens.functions.times import day_before
 from entrylens.models import propensity
@@ -21,7 +22,6 @@ from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import SESSION, all_sessions
 from entrylens.operators.tracked_sessions import described_tracked_sessions, tracked_sessions
 from entrylens.runtime import scratch_folder, stage
-from entrylens.sources.dataset import Dataset
 from entrylens.sources.export import Export
 
 FIRST_SCORED_DAY = date(2024, 4, 5)

@@ -87,11 +87,6 @@ def busiest_first(report: DataFrame) -> DataFrame:
     return report.orderBy("event_date", F.desc("total_sessions"))
 
 
-def variant() -> Column:
-    """The funnel that wrote a row of the shared report: only the tracked one counts unique pages."""
-    return F.when(F.col("average_unique_pages_per_session").isNull(), START.name).otherwise(TRACKED.name)
-
-
 def _with_rates(groups: DataFrame, digits: int) -> DataFrame:
     return groups.withColumns(
         {

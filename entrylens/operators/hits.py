@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions import bags
+from entrylens.functions.texts import contains_any, is_one_of
 from entrylens.functions.times import parse_day
 from entrylens.functions.urls import without_query
 from entrylens.settings import DEFAULTS, Settings
@@ -83,27 +84,31 @@ def blocking_fault(settings: Settings = DEFAULTS) -> Column:
     return F.coalesce(*(F.when(found, name) for name, found in blocking_faults(settings).items()))
 
 
-def contains_any(text: Column, markers: tuple[str, ...]) -> Column:
-    """Whether the text contains one of the markers, taken literally; never null."""
-    found = F.lit(False)
-    for marker in markers:
-        found |= text.contains(marker)
-    return text.isNotNull() & found
+def is_test_visitor(settings: Settings = DEFAULTS) -> Column:
+    """Whether a hit is test traffic; never null. With an empty prefix, none is."""
+    visitor, prefix = F.col("user_pseudo_id"), settings.test_visitor_prefix
+    return visitor.isNotNull() & visitor.startswith(prefix) if prefix else F.lit(False)
 
 
-def is_one_of(text: Column, values: tuple[str, ...]) -> Column:
-    """Whether the text equals one of the values; never null."""
-    return text.isNotNull() & text.isin(*values)
+def is_in_scope(universes: Sequence[str], sub_universes: Sequence[str]) -> Column:
+    """Whether a flat hit belongs to one of the universes and to one of the sub-universes; never null."""
+    return is_one_of(F.col("univers_affichage"), universes) & is_one_of(F.col("sous_univers"), sub_universes)
 
 
 @cache
 def _layers(settings: Settings) -> list[list[Column]]:
     """Projections that each build on the one before. Streams flatten every batch, so they are built once."""
-    keys, event, everything = settings.keys, F.col("event_name"), F.col("*")
-    tracked_events = (settings.tracking_event, settings.page_event, settings.purchase_event)
-    unpacked = [
+    texts, everything = F.col("texts"), F.col("*")
+    # Spark copies an expression into every filter on it, but not through a generator. This one runs them once a hit.
+    computed_once = [F.expr("* EXCEPT (costly)"), F.inline(F.array("costly"))]
+    parameters = [bags.greatest_text(texts, getattr(settings.keys, name)).alias(name) for name in TEXT_PARAMETERS]
+    return [_unpacked(settings), computed_once, [everything, *parameters], [everything, *_derived(settings)]]
+
+
+def _unpacked(settings: Settings) -> list[Column]:
+    return [
         *map(F.col, ["user_pseudo_id", "user_id", "event_timestamp", "event_name", "received_at"]),
-        bags.first_text(F.col("user_properties"), keys.user_logged).alias("user_logged"),
+        bags.first_text(F.col("user_properties"), settings.keys.user_logged).alias("user_logged"),
         F.col("ecommerce.transaction_id"),
         F.col("ecommerce.purchase_revenue"),
         F.col("device.category").alias("device"),
@@ -113,28 +118,23 @@ def _layers(settings: Settings) -> list[list[Column]]:
             bags.sorted_texts(F.col("event_params")).alias("texts"),
         ).alias("costly"),
     ]
-    # Spark copies an expression into every filter on it, but not through a generator. This one runs them once a hit.
-    computed_once = [F.expr("* EXCEPT (costly)"), F.inline(F.array("costly"))]
-    parameters = [bags.greatest_text(F.col("texts"), getattr(keys, name)).alias(name) for name in TEXT_PARAMETERS]
 
-    intent = F.col("demande_intention")
-    in_universe = is_one_of(F.col("univers_affichage"), settings.universes)
-    in_scope = in_universe & is_one_of(F.col("sous_univers"), settings.sub_universes)
+
+def _derived(settings: Settings) -> list[Column]:
+    event, intent = F.col("event_name"), F.col("demande_intention")
+    in_scope = is_in_scope(settings.universes, settings.sub_universes)
     has_code = F.col("is_id_tracking").eqNullSafe(settings.tracking_value) & F.col("id_tracking").isNotNull()
-    visitor = F.col("user_pseudo_id")
-    derived = [
-        without_query(F.col("page_location")).alias("page"),
-        in_scope.alias("in_scope"),
-        (event.eqNullSafe(settings.tracking_event) & has_code).alias("is_tracking"),
-        F.col("user_logged").eqNullSafe(settings.logged_value).alias("is_logged"),
-        contains_any(F.col("type_page"), settings.progress_markers).alias("is_progress"),
-        (event.eqNullSafe(settings.purchase_event) & F.col("transaction_id").isNotNull() & in_scope).alias(
-            "is_converting"
-        ),
-        event.eqNullSafe(settings.page_event).alias("is_page_view"),
-        event.eqNullSafe(settings.start_event).alias("is_start"),
-        is_one_of(event, tracked_events).alias("is_tracked_event"),
-        (visitor.isNotNull() & visitor.startswith(settings.test_visitor_prefix)).alias("is_test"),
-        (intent.isNotNull() & (intent != settings.unstated_intent)).alias("states_intent"),
-    ]
-    return [unpacked, computed_once, [everything, *parameters], [everything, *derived]]
+    columns = {
+        "page": without_query(F.col("page_location")),
+        "in_scope": in_scope,
+        "is_tracking": event.eqNullSafe(settings.tracking_event) & has_code,
+        "is_logged": F.col("user_logged").eqNullSafe(settings.logged_value),
+        "is_progress": contains_any(F.col("type_page"), settings.progress_markers),
+        "is_converting": event.eqNullSafe(settings.purchase_event) & F.col("transaction_id").isNotNull() & in_scope,
+        "is_page_view": event.eqNullSafe(settings.page_event),
+        "is_start": event.eqNullSafe(settings.start_event),
+        "is_tracked_event": is_one_of(event, (settings.tracking_event, settings.page_event, settings.purchase_event)),
+        "is_test": is_test_visitor(settings),
+        "states_intent": intent.isNotNull() & (intent != settings.unstated_intent),
+    }
+    return [value.alias(name) for name, value in columns.items()]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from entrylens.functions.aggregates import first_value
 from entrylens.functions.bags import greatest_text
 from entrylens.functions.ratios import percent
-from entrylens.operators.hits import contains_any, is_one_of
+from entrylens.functions.texts import contains_any
+from entrylens.operators.hits import is_in_scope
 from entrylens.operators.sessions import by_session
 from entrylens.sources.frames import no_rows
 
@@ -55,8 +56,7 @@ def _session_as_seen_by(profile: Row, split: str) -> Column:
     def listed(name: str) -> tuple[str, ...]:
         return tuple(value for value in profile[name] if value is not None)
 
-    in_universe = is_one_of(F.col("univers_affichage"), listed("universes"))
-    matches = in_universe & is_one_of(F.col("sous_univers"), listed("sub_universes"))
+    matches = is_in_scope(listed("universes"), listed("sub_universes"))
     converts = matches & F.col("event_name").eqNullSafe(profile.conversion_event)
     if profile.needs_transaction:
         converts &= F.col("transaction_id").isNotNull()

@@ -1,34 +1,24 @@
-"""Values that spread along the edges of a directed graph until they settle: linear systems and distances.
-
-Edges and values stay distributed. Each step is one join and one aggregation; several steps make up one pass, after
-which the values are written to the shared folder. A crawler's trail through pages that nobody else opens would cost
-one step per page, so such chains are cut short beforehand.
-"""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+"""Values that spread along the edges of a directed graph until they settle: distances and linear systems."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.operators.joins import spread
-from entrylens.runtime import stage, stage_and_measure
-
-STEPS_PER_PASS = 8
-EDGES_PER_LANE = 200_000
-BROADCAST_NODES = 500_000
+from entrylens.operators.network import STEPS_PER_PASS, own, prepared_network
+from entrylens.runtime import stage_and_measure
 
 
 def hop_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The `distance` of each `node`: the fewest edges (`source`, `target`) from a node that `is_origin`, else null."""
-    nodes = nodes.select("node", F.when(F.col("is_origin"), 0.0).alias("base"))
-    bypass = {"base": "least(base, weight + source_base)", "weight": "weight + source_weight"}
     nearest = F.min(F.col("distance") + F.col("weight"))
-    step = [nearest.alias("distance"), (~nearest.eqNullSafe(_own("distance"))).alias("has_changed")]
-    with _network(nodes, edges.withColumn("weight", F.lit(1.0)), bypass) as network:
-        state, changes = network.nodes.selectExpr("id", "lanes", "base AS distance"), network.node_count
+    step = [nearest.alias("distance"), (~nearest.eqNullSafe(own("distance"))).alias("has_changed")]
+    with prepared_network(
+        nodes.withColumn("base", F.when(F.col("is_origin"), 0.0)),
+        edges.withColumn("weight", F.lit(1.0)),
+        base=F.expr("least(base, weight + source_base)"),
+        weight=F.expr("weight + source_weight"),
+    ) as network:
+        state, changes = network.first_state(F.col("base").alias("distance")), network.node_count
         while changes:
             state, (changes,) = stage_and_measure(network.run_pass(state, step), "distances", F.count_if("has_changed"))
         return network.named(state, F.col("distance").cast("int"))
@@ -44,10 +34,12 @@ def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -
     changes = [f"change_{age}" for age in range(STEPS_PER_PASS, -1, -1)]
     newest = changes[-1]
     # Each step shifts the changes along by one, so all steps are the same plan and share their generated code.
-    shifted = [_own(newer).alias(older) for older, newer in zip(changes, changes[1:])]
-    step = [_own("value").alias("value"), *shifted, F.sum(F.col("weight") * F.col(newest)).alias(newest)]
-    with _network(nodes, edges, {"base": "base + weight * source_base", "weight": "weight * source_weight"}) as network:
-        state = network.nodes.selectExpr("id", "lanes", "0D AS value", *(f"base AS {change}" for change in changes))
+    shifted = [own(newer).alias(older) for older, newer in zip(changes, changes[1:])]
+    step = [own("value").alias("value"), *shifted, F.sum(F.col("weight") * F.col(newest)).alias(newest)]
+    with prepared_network(
+        nodes, edges, base=F.expr("base + weight * source_base"), weight=F.expr("weight * source_weight")
+    ) as network:
+        state = network.first_state(F.lit(0.0).alias("value"), *(F.col("base").alias(change) for change in changes))
         error = np.inf if network.node_count else 0.0
         while error > tolerance:
             state, error = _extrapolate(network.run_pass(state, step), changes)
@@ -85,88 +77,3 @@ def _extra_amounts(gram: np.ndarray) -> tuple[np.ndarray, float]:
     # The correction shows how much error a residual stands for. Normal equations vouch for a hundredfold gain at most.
     correction = np.append(extra.cumsum(), extra.sum())
     return extra, float(np.sqrt(max(correction @ gram @ correction, before) * max(after / before, 1e-4)))
-
-
-@dataclass(frozen=True)
-class _Network:
-    """A graph with integer ids, laid out once so that its edges never move again.
-
-    The edges of a hub are dealt into several lanes, and the hub's state is sent to each. Every node also has a link
-    to itself, marked `is_own` and weighing nothing, which carries its state from step to step.
-    """
-
-    nodes: DataFrame
-    links: DataFrame
-    node_count: int
-
-    def run_pass(self, state: DataFrame, aggregates: list[Column]) -> DataFrame:
-        """Several times over, send each node's state along its links and aggregate what arrives at each node."""
-        receiver, lanes = F.col("target_id").alias("id"), _own("lanes").alias("lanes")
-        for _ in range(STEPS_PER_PASS):
-            state = self._send(state).groupBy(receiver).agg(lanes, *aggregates)
-        return state
-
-    def named(self, state: DataFrame, result: Column) -> DataFrame:
-        return self.nodes.select("id", "node").join(state, "id").select("node", result)
-
-    def _send(self, state: DataFrame) -> DataFrame:
-        if self.node_count <= BROADCAST_NODES:
-            return self.links.join(F.broadcast(state), "id")
-        per_lane = state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-        return self.links.join(per_lane.hint("shuffle_hash"), ["id", "lane"])
-
-
-def _own(column: str) -> Column:
-    return F.max(F.when(F.col("is_own"), F.col(column)))
-
-
-@contextmanager
-def _network(nodes: DataFrame, edges: DataFrame, bypass: dict[str, str]) -> Iterator[_Network]:
-    numbered = nodes.select("node", "base", F.monotonically_increasing_id().alias("id"))
-    nodes, (node_count,) = stage_and_measure(numbered, "nodes", F.count("*"))
-    edges = (
-        spread(edges)
-        .join(nodes.selectExpr("node AS source", "id"), "source")
-        .join(nodes.selectExpr("node AS target", "id AS target_id", "base"), "target")
-        .select("id", "target_id", "weight", "base")
-    )
-    edges, (edge_count,) = stage_and_measure(edges, "edges", F.count("*"))
-
-    chains = _shortened_chains(edges, bypass)
-    edges = edges.join(chains, "target_id", "left_anti").unionByName(chains)
-    lanes = edges.groupBy("id").agg(F.ceil(F.count("*") / EDGES_PER_LANE).cast("int").alias("lanes"))
-    nodes = stage(
-        nodes.join(chains.selectExpr("target_id AS id", "base AS new_base"), "id", "left")
-        .join(lanes, "id", "left")
-        .selectExpr("node", "id", "coalesce(new_base, base) AS base", "coalesce(lanes, 1) AS lanes"),
-        "nodes",
-    )
-    own = nodes.selectExpr("id", "0 AS lane", "id AS target_id", "0D AS weight", "true AS is_own")
-    others = edges.join(nodes, "id").selectExpr("id", "pmod(hash(target_id), lanes)", "target_id", "weight", "false")
-    links = own.union(others).repartition(1 + (node_count + edge_count) // EDGES_PER_LANE, "id", "lane").persist()
-    try:
-        links.count()
-        yield _Network(nodes, links, node_count)
-    finally:
-        links.unpersist()
-
-
-def _shortened_chains(edges: DataFrame, bypass: dict[str, str]) -> DataFrame:
-    """New edges for the nodes that have a single source, leading straight from the head of their chain.
-
-    Each pass doubles the stretch that an edge bypasses. `bypass` gives the `weight` of the longer edge and the `base`
-    of its target, from those of the edge and of the edge into its source.
-    """
-    columns = {"id": "source_id", **bypass}
-    inward = edges.groupBy("target_id").agg(F.count("*").alias("edges"), *(F.min(name).alias(name) for name in columns))
-    chains, (size,) = stage_and_measure(inward.where("edges = 1").drop("edges"), "chains", F.count("*"))
-    longer = [f"if(source_id IS NULL, {name}, {formula}) AS {name}" for name, formula in columns.items()]
-    as_source = ["target_id AS id", *(f"{name} AS source_{name}" for name in columns)]
-    # A closed ring has no head, and would be extended for ever.
-    for _ in range(size.bit_length()):
-        joined = chains.join(chains.selectExpr(*as_source), "id", "left").selectExpr("target_id", *longer, "source_id")
-        chains, (extended,) = stage_and_measure(joined, "chains", F.count("source_id"))
-        chains = chains.drop("source_id")
-        if not extended:
-            break
-    return chains

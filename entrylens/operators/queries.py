@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrylens.dataset import Dataset
 from entrylens.operators import parameters
 from entrylens.operators.funnels import busiest_first, start_funnel, tracked_funnel
 from entrylens.operators.hits import FLAT_COLUMNS, flatten
@@ -9,7 +10,6 @@ from entrylens.operators.profiles import funnel_per_profile
 from entrylens.operators.sessions import all_sessions, first_in_scope_hits
 from entrylens.operators.start_sessions import start_sessions
 from entrylens.operators.tracked_sessions import tracked_sessions
-from entrylens.sources.dataset import Dataset
 
 
 def flatten_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from entrylens.functions import bags
 from entrylens.functions.times import parse_day
 from entrylens.operators.duplicates import digest
-from entrylens.operators.hits import blocking_fault, blocking_faults
+from entrylens.operators.hits import blocking_fault, blocking_faults, is_test_visitor
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, shard
 from entrylens.sources.schemas import HIT, SENT_HIT, TEXT, record
@@ -29,11 +29,11 @@ def audit_export(spark: SparkSession, source: str, quarantine: str, settings: Se
 
 def shard_findings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each date text: what would stop the funnel jobs, what they would silently lose, and whether it `passes`."""
-    faults, visitor = blocking_faults(settings), F.col("user_pseudo_id")
+    faults = blocking_faults(settings)
     is_purchase = F.col("event_name") == settings.purchase_event
     findings = {
-        "no_visitor": visitor.isNull(),
-        "test_hits": visitor.startswith(settings.test_visitor_prefix),
+        "no_visitor": F.col("user_pseudo_id").isNull(),
+        "test_hits": is_test_visitor(settings),
         "no_session_id": bags.first_integer(F.col("event_params"), settings.keys.session_id).isNull(),
         "repeated_session_id": faults["repeated_session_id"],
         "repeated_login": faults["repeated_login"],

@@ -7,8 +7,9 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.operators.funnels import Funnel, variant
+from entrylens.operators.funnels import Funnel
 from entrylens.operators.hits import dated_hits
+from entrylens.operators.report import variant
 from entrylens.plans.report_table import report_table
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums
 from entrylens.operators.duplicates import unseen_hits, with_hit_id
-from entrylens.operators.funnels import Funnel, variant
+from entrylens.operators.funnels import Funnel
 from entrylens.operators.hits import session_key
 from entrylens.operators.joins import matching
-from entrylens.plans.report_table import with_variant
+from entrylens.operators.report import variant, with_variant
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import INVALID_SHARD, as_stored, hit_table, shard
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS, REPORT_MEASURES, TEXT, record

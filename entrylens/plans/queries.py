@@ -9,18 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrylens.dataset import Dataset
 from entrylens.functions.bags import entry_count
 from entrylens.operators.funnels import START, TRACKED, Funnel, busiest_first
 from entrylens.operators.hits import flatten
+from entrylens.operators.report import with_variant
 from entrylens.plans import late_hits
 from entrylens.plans.audit import audit_export, shard_contents
 from entrylens.plans.backfill import backfill, reload_days
 from entrylens.plans.daily import load_day, run_nightly
 from entrylens.plans.ingest import feed_hits, ingest_feed, validate_feed
-from entrylens.plans.report_table import compact_report, import_report, with_variant
+from entrylens.plans.report_table import compact_report, import_report
 from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_table
 from entrylens.runtime import scratch_folder
-from entrylens.sources.dataset import Dataset
 from entrylens.sources.export import Export, write_shards
 from entrylens.sources.frames import over_all_cores
 from entrylens.sources.table import Table

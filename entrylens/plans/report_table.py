@@ -1,10 +1,9 @@
 """The report table that both funnels share: opening it, importing history and clearing out double loads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from entrylens.operators.funnels import variant
-from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS, REPORT_MEASURES
+from entrylens.operators.report import without_double_loads
+from entrylens.sources.schemas import REPORT
 from entrylens.sources.table import Table
 
 
@@ -20,18 +19,6 @@ def import_report(rows: DataFrame, path: str) -> Table:
     return table
 
 
-def with_variant(report: DataFrame) -> DataFrame:
-    """Put the name of the funnel that wrote each row in front of its columns."""
-    return report.select(variant().alias("variant"), *REPORT.names)
-
-
-def without_double_loads(report: DataFrame) -> DataFrame:
-    """One whole row per funnel and group: that with the most sessions, then the greatest other measures."""
-    group = ["variant", *REPORT_DIMENSIONS.names]
-    fullest = F.max(F.struct(*REPORT_MEASURES.names)).alias("measures")
-    return with_variant(report).groupBy(*group).agg(fullest).select(*group, "measures.*")
-
-
 def compact_report(report: DataFrame, target: str, removed_target: str) -> Table:
     """Write the report without its double loads to `target`, and every other row to `removed_target`."""
     spark = report.sparkSession

@@ -1,7 +1,5 @@
 """The Spark session, and intermediate results that survive the loss of executors."""
 
-from __future__ import annotations
-
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrylens.dataset import Dataset
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import all_sessions
 from entrylens.runtime import scratch_folder
 from entrylens.sketches import distributions, reach, sampling
-from entrylens.sources.dataset import Dataset
 from entrylens.sources.export import Export, write_shards
 
 

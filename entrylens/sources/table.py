@@ -92,9 +92,12 @@ class Table:
         return sorted(self._live_folders())
 
     def retired_folders(self) -> list[str]:
-        """Folders whose rows were replaced, and that no reader who opens the table from now on will touch."""
+        """Folders that no reader will open from now on: of replaced rows, and of stopped loads that were overtaken."""
         live = {folder for folders in self._live_folders().values() for folder in folders}
-        return sorted({self._folder(load, value) for load in self.loads for value in load.written} - live)
+        replaced = {self._folder(load, value) for load in self.loads for value in load.written} - live
+        unpublished = set(Location(self.spark, self.path).children()) - {load.folder for load in self.loads}
+        overtaken = {f"{self.path}/{name}" for name in unpublished if name < _LOAD_PREFIX + self._next_number()}
+        return sorted(replaced | overtaken)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of all or of the given partitions; other folders are not even listed."""
@@ -121,7 +124,7 @@ class Table:
         if finished := self.find(name):
             return finished
         check_columns(rows.schema, self.schema, f"the rows for {self.path}")
-        folder = f"{_LOAD_PREFIX}{len(self.loads) + 1:08}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_LOAD_PREFIX}{self._next_number()}-{uuid.uuid4().hex[:8]}"
         row_count, written = self._write(rows.select(*self.schema.names), f"{self.path}/{folder}")
         load = Load(
             name=name or folder,
@@ -159,11 +162,14 @@ class Table:
         draft.write_text(json.dumps(asdict(load)))
         Location(self.spark, f"{self.path}/_loads").make_folder()
         try:
-            draft.move_to(f"{self.path}/_loads/{len(self.loads) + 1:08}.json")
+            draft.move_to(f"{self.path}/_loads/{self._next_number()}.json")
         except FileExistsError as error:
             raise ConcurrentLoad(f"{self.path} changed while {load.name} was being written") from error
         self.loads.append(load)
 
+    def _next_number(self) -> str:
+        return f"{len(self.loads) + 1:08}"
+
     def _live_folders(self) -> dict[str, list[str]]:
         live: dict[str, list[str]] = {}
         for load in self.loads:

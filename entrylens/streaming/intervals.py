@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums, timed_record
+from entrylens.functions.texts import contains_any
 from entrylens.functions.times import HOUR, MINUTE, epoch_day, floor_to, utc_micros
-from entrylens.operators.hits import FLAT_COLUMNS, contains_any
+from entrylens.operators.hits import FLAT_COLUMNS
 from entrylens.operators.joins import matching, not_matching, spread
 from entrylens.operators.timeline import Timeline
 from entrylens.settings import DEFAULTS, Settings
@@ -42,12 +43,20 @@ class _IntervalStream(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         added = self.signals.append(self._dated_signals(self.flat(batch)), name=name)
-        days, spans = self._reach_of(self.signals.read_load(added))
-        same_key, since, until = F.col(self.key) == F.col("span_key"), F.col("since"), F.col("until")
+        if not added.row_count:
+            return
+        time, since, until = F.col("event_timestamp"), F.col("since"), F.col("until")
+        reach = self.signals.read_load(added).select(
+            F.col(self.key).alias("span_key"),
+            (time - self.looks_ahead).alias("since"),
+            (time + self.looks_back).alias("until"),
+        )
+        spans = reach.groupBy("span_key").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        same_key = F.col(self.key) == F.col("span_key")
         is_affected = same_key & F.col(self.time_column).between(since, until)
-        is_needed = same_key & F.col("event_timestamp").between(since - self.looks_back, until + self.looks_ahead)
+        is_needed = same_key & time.between(since - self.looks_back, until + self.looks_ahead)
 
-        nearby = self.signals.read(day + offset for day in days for offset in (-1, 0, 1))
+        days, nearby = self._surroundings(reach)
         derived = self._dated_rows(spread(matching(nearby, spans, is_needed)))
         fresh = matching(derived.where(F.col("day").isin(days)), spans, is_affected)
         kept = not_matching(self.rows.read(days), spans, is_affected)
@@ -56,14 +65,12 @@ class _IntervalStream(StreamJob):
     def result(self) -> DataFrame:
         return self.rows.read().drop("day")
 
-    def _reach_of(self, signals: DataFrame) -> tuple[list[int], DataFrame]:
-        """The days whose rows the signals can affect, and for each key the span of time in which they can."""
-        time = F.col("event_timestamp")
-        since, until = time - self.looks_ahead, time + self.looks_back
-        days = signals.select(F.explode(F.array(epoch_day(since), epoch_day(until))).alias("day")).distinct()
-        by_key = signals.groupBy(F.col(self.key).alias("span_key"))
-        spans = by_key.agg(F.min(since).alias("since"), F.max(until).alias("until"))
-        return sorted(row.day for row in days.collect()), spans
+    def _surroundings(self, reach: DataFrame) -> tuple[list[int], DataFrame]:
+        """The days that new signals reach, and the stored signals around them. Files of other hours are skipped."""
+        ends = reach.select(F.explode(F.array("since", "until")).alias("end"))
+        days, first, last = zip(*ends.groupBy(epoch_day(F.col("end"))).agg(F.min("end"), F.max("end")).collect())
+        is_near = F.col("event_timestamp").between(min(first) - self.looks_back, max(last) + self.looks_ahead)
+        return sorted(days), self.signals.read(day + offset for day in days for offset in (-1, 0, 1)).where(is_near)
 
     def _dated_signals(self, hits: DataFrame) -> DataFrame:
         return self.signals_of(hits).withColumn("day", epoch_day(F.col("event_timestamp")))

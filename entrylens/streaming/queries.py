@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrylens.dataset import Dataset
 from entrylens.operators.hits import flatten
-from entrylens.sources.dataset import Dataset
 from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.replay import replay

@@ -10,7 +10,7 @@ import pytest
 from entrylens import all_sessions
 from entrylens.analysis import channel_paths
 from entrylens.analysis.queries import channel_removal_attribution, page_conversion_probability, page_importance
-from entrylens.operators import propagation
+from entrylens.operators import network, propagation
 from entrylens.operators.components import connected_components
 from entrylens.sources.schemas import TRACKING_CODE
 from tests.builders import DAY, flat, frame, hit, purchase, tracking
@@ -62,8 +62,8 @@ def test_distances_along_a_long_chain_a_ladder_and_an_unreachable_ring(spark):
 
 
 def test_linear_system_with_a_hub_a_long_chain_and_a_nearly_closed_loop_without_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(propagation, "BROADCAST_NODES", 0)
-    monkeypatch.setattr(propagation, "EDGES_PER_LANE", 150)
+    monkeypatch.setattr(network, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(network, "EDGES_PER_LANE", 150)
     edges = [(0, 1, 1.0), (1, 0, 0.5), (0, 0, 0.49999), (2, 1, 0.5)]
     edges += [(0, leaf, 0.001) for leaf in range(3, 400)] + [(node, node + 1, 1.0) for node in range(399, 699)]
     base, matrix = np.random.default_rng(1).random(700) / 1e5, np.eye(700)

@@ -1,20 +1,23 @@
 """What the batch jobs leave in their tables when they are run again, or killed and restarted."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from entrylens import Settings
 from entrylens.operators.funnels import START, TRACKED
+from entrylens.operators.report import with_variant
 from entrylens.plans import late_hits
 from entrylens.plans.backfill import backfill, reload_days
 from entrylens.plans.daily import load_day, run_nightly
-from entrylens.plans.report_table import compact_report, import_report, report_table, with_variant
+from entrylens.plans.report_table import compact_report, import_report, report_table
 from entrylens.plans.visitors import load_visitors, visitor_profiles
 from entrylens.sources.feed import accepted_hits, judge_lines
 from entrylens.sources.schemas import REPORT, ColumnMismatch
 from entrylens.sources.table import read_table
-from tests.builders import DAY, RUN_DATE, crowd, feed, frame, hit, payload, report_row, tracking, visit, write
+from tests.builders import DAY, RUN_DATE, crowd, entry, feed, frame, hit, payload, report_row, tracking, visit, write
 from tests.checking import Stopped, assert_same_rows, rows_of
 
 PAIRS = Settings(start_min_sessions=2, tracked_min_sessions=2)
@@ -58,6 +61,15 @@ def test_a_daily_load_takes_yesterday_in_utc_by_default(spark, tmp_path, target)
     assert loaded + timedelta(days=1) in (today, datetime.now(timezone.utc).date())
 
 
+def test_a_strict_load_fails_only_on_faults_of_its_own_day(spark, tmp_path, target, stored):
+    faulty = hit(day=SATURDAY, columns={"event_params": [entry("ga_session_id", 1)] * 2})
+    source, strict = write(tmp_path / "hits.parquet", [*HITS, faulty]), replace(PAIRS, strict=True)
+    load_day(spark, START, source, target, RUN_DATE, strict)
+    with pytest.raises(SparkRuntimeException, match="repeated_session_id"):
+        load_day(spark, START, source, target, DAY, strict)
+    assert stored() == [(DAY, "start", 3)]
+
+
 def test_nothing_is_written_to_a_target_with_other_columns(spark, source, target):
     late_hits.import_hits(frame(spark, HITS), target)
     with pytest.raises(ColumnMismatch, match="entry_page is missing"):

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from entrylens import all_sessions, start_sessions, tracked_sessions
+from entrylens import Settings, all_sessions, start_sessions, tracked_sessions
 from tests.builders import DAY, flat, hit, purchase, tracking, visit
 from tests.checking import rows_of
 
@@ -78,6 +78,7 @@ def test_pages_before_purchase_end_with_the_first_purchases_instant(spark):
 def test_test_visitors_are_dropped_by_the_start_funnel_only(spark):
     start, tracked = both(spark, visit("000001") + visit("u00000") + visit(None), "session_key")
     assert (start, tracked) == ([("u00000-1",)], [("000001-1",), ("u00000-1",)])
+    assert start_sessions(flat(spark, visit("000001"), Settings(test_visitor_prefix=""))).count() == 1
 
 
 def test_a_session_that_crosses_midnight_must_qualify_on_each_day(spark):

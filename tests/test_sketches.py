@@ -5,8 +5,8 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from entrylens.dataset import Dataset
 from entrylens.sketches import distributions, queries, reach, sampling
-from entrylens.sources.dataset import Dataset
 from tests.builders import DAY, flat, hit
 from tests.checking import rows_of
 

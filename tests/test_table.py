@@ -46,9 +46,9 @@ def test_a_stopped_load_shows_nothing_and_loses_nothing(open_table, rows, stop_b
     stop_before_publishing("numbers")
     with pytest.raises(Stopped):
         open_table().replace([MONDAY], rows((MONDAY, 2), (TUESDAY, 3)), name="second")
-    assert rows_of(open_table().read()) == [(MONDAY, 1)]
+    assert rows_of(open_table().read()) == [(MONDAY, 1)] and open_table().retired_folders() == []
     open_table().replace([MONDAY], rows((MONDAY, 2), (TUESDAY, 3)), name="second")
-    assert rows_of(open_table().read()) == [(MONDAY, 2), (TUESDAY, 3)]
+    assert rows_of(open_table().read()) == [(MONDAY, 2), (TUESDAY, 3)] and len(open_table().retired_folders()) == 2
 
 
 def test_a_job_that_read_an_outdated_table_cannot_publish(open_table, rows):
