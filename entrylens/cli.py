@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -22,7 +22,7 @@ from entrylens.runtime import build_session, release_scratch
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, hit_table, write_shards
 from entrylens.sources.schemas import FEED_LINE, ColumnMismatch
-from entrylens.sources.table import ConcurrentLoad, read_table
+from entrylens.sources.table import ConcurrentLoad, NotATable, read_table
 
 log = logging.getLogger("entrylens")
 
@@ -33,7 +33,10 @@ class AuditFailed(RuntimeError):
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, and 1 if the data or the target was refused."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.settings != DEFAULTS:
+        parser.error("named queries use the default settings; call their functions from Python for others")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if options.command == "list":
@@ -42,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         options.run(spark, options)
-    except (AuditFailed, ColumnMismatch, ConcurrentLoad) as refusal:
+    except (AuditFailed, ColumnMismatch, ConcurrentLoad, FileNotFoundError, NotATable) as refusal:
         log.error("%s", refusal)
         return 1
     finally:
@@ -102,7 +105,10 @@ def build_parser() -> ArgumentParser:
 
 
 def _settings_file(path: str) -> Settings:
-    return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:

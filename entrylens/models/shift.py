@@ -83,10 +83,13 @@ def _with_effects(segments: DataFrame) -> DataFrame:
         return (converted - base * sessions) / size, F.greatest(observed, sessions * rate * (1 - rate)) / size**2
 
     (now, variance_now), (before, variance_before) = excess(""), excess("previous_")
-    own_base = F.coalesce(F.try_divide("previous_converted_sessions", "previous_sessions"), base)
+    # A new segment has no earlier rate to differ from, so all of its contribution is mix.
+    own_rates = (F.try_divide(f"{day}converted_sessions", f"{day}sessions") for day in ("previous_", ""))
+    own_base = F.coalesce(*own_rates)
     mix = (F.col("sessions") / F.col("size") - F.col("previous_sessions") / F.col("previous_size")) * (own_base - base)
     return segments.select(
         "event_date",
+        F.concat_ws(" and ", *(F.concat(F.lit(f"{name} = "), name) for name in DIMENSIONS)).alias("segment"),
         *DIMENSIONS,
         *_COUNTS,
         (100 * change).alias("rate_change"),

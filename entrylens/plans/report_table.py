@@ -20,9 +20,12 @@ def import_report(rows: DataFrame, path: str) -> Table:
 
 
 def compact_report(report: DataFrame, target: str, removed_target: str) -> Table:
-    """Write the report without its double loads to `target`, and every other row to `removed_target`."""
-    spark = report.sparkSession
-    kept, removed = report_table(spark, target), report_table(spark, removed_target)
-    kept.overwrite(without_double_loads(report).drop("variant"))
-    removed.overwrite(report.select(*REPORT.names).exceptAll(kept.read()))
+    """Write the report without its double loads to `target`, and every other row to `removed_target`.
+
+    The target may be the table that the report is read from, so the removed rows are made safe first.
+    """
+    kept, removed = (report_table(report.sparkSession, path) for path in (target, removed_target))
+    fullest = without_double_loads(report).drop("variant")
+    removed.overwrite(report.select(*REPORT.names).exceptAll(fullest))
+    kept.overwrite(fullest)
     return kept

@@ -45,6 +45,7 @@ def load_visitors(
     """
     export, visitors = Export(spark, source), visitor_table(spark, target)
     if days := sorted(export.days(first, last) - visitors.finished_days("sessions").keys()):
+        export.check(days)
         sessions = all_sessions(dated_hits(export.read_days(days), settings))
         merged = _merge(visitors.read().unionByName(_as_visitors(sessions)))
         visitors.overwrite(merged, name=f"sessions/{days[0]}", days=days)

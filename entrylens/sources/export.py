@@ -37,11 +37,16 @@ def as_stored(raw: DataFrame) -> DataFrame:
 
 
 def write_shards(raw: DataFrame, target: str) -> None:
-    """Lay nested hits out in a new folder, unchanged, with one `events_yyyyMMdd` folder per day."""
-    spark = raw.sparkSession
-    raw.withColumn("shard", shard()).write.partitionBy("shard").parquet(target)
-    for name in Location(spark, target).children():
-        Location(spark, f"{target}/{name}").move_to(f"{target}/{SHARD_PREFIX}{name.partition('=')[2]}")
+    """Lay nested hits out in a new folder, unchanged, with one `events_yyyyMMdd` folder per day.
+
+    Spark writes partitions, which are then renamed. A run that stopped among the renames is finished by the next.
+    """
+    spark, written_as = raw.sparkSession, "shard="
+    root = Location(spark, target)
+    if not (root.children(written_as) and Location(spark, f"{target}/_SUCCESS").is_file()):
+        raw.withColumn("shard", shard()).write.partitionBy("shard").parquet(target)
+    for name in root.children(written_as):
+        Location(spark, f"{target}/{name}").move_to(f"{target}/{SHARD_PREFIX}{name.removeprefix(written_as)}")
 
 
 def _day_of(suffix: str) -> date | None:
@@ -62,11 +67,14 @@ class Export:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        root = Location(spark, self.path)
+        if not root.exists():
+            raise FileNotFoundError(f"there are no hits at {path}")
         self._table = hit_table(spark, path) if is_table(spark, path) else None
-        suffixes = [name.removeprefix(SHARD_PREFIX) for name in Location(spark, self.path).children(SHARD_PREFIX)]
+        suffixes = [name.removeprefix(SHARD_PREFIX) for name in root.children(SHARD_PREFIX)]
         folders = [suffix for suffix in suffixes if suffix == INVALID_SHARD or _day_of(suffix)]
         self._shards = self._table.partitions() if self._table else folders
-        self._is_sharded = bool(self._table or folders) or Location(spark, self.path).is_empty_folder()
+        self._is_sharded = bool(self._table or folders) or root.is_empty_folder()
 
     def read(self) -> DataFrame:
         """All hits, also those whose date is not valid."""

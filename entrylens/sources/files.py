@@ -14,6 +14,10 @@ class Location:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything matches the path, which may hold wildcards."""
+        return bool(self._system.globStatus(self._path))
+
     def is_file(self) -> bool:
         """Whether it exists and is no folder."""
         return self._system.isFile(self._path)

@@ -32,6 +32,10 @@ _LOAD_PREFIX = "load="
 _ONLY_PARTITION = "all"
 
 
+class NotATable(ValueError):
+    """A path that should be a table, or free for one, holds other files."""
+
+
 class ConcurrentLoad(RuntimeError):
     """Another job published to the table after this one opened it. Running this job again is safe."""
 
@@ -73,7 +77,7 @@ class Table:
         self.few_files = few_files
         root = Location(spark, self.path)
         if root.is_file() or not all(name.startswith(_LOAD_PREFIX) for name in root.children()):
-            raise ValueError(f"{path} holds files that are not loads of a table; import them into a new folder")
+            raise NotATable(f"{path} holds files that are not loads of a table; import them into a new folder")
         self.loads = _receipts(spark, self.path)
         if self.loads:
             check_columns(StructType.fromDDL(self.loads[-1].columns), schema, path)

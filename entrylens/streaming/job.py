@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from entrylens.operators.hits import dated_hits
 from entrylens.settings import DEFAULTS, Settings
+from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import HIT
 from entrylens.sources.table import Table
@@ -40,6 +41,9 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None, max_batch_bytes: int = 64 * 2**30) -> StreamingQuery:
         """Follow the Parquet files that arrive below `landing`. Without an `interval`, stop after catching up."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if any(table.loads for table in self._tables) and not Location(self.spark, checkpoint).exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for stored ones")
         files = self.spark.readStream.schema(self.input_schema).options(
             recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
         )
@@ -47,7 +51,7 @@ class StreamJob(ABC):
         return (
             files.parquet(landing)
             .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

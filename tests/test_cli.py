@@ -56,7 +56,7 @@ def test_correcting_a_report_after_late_hits(spark, tmp_path, run):
 
 def test_queries_and_streams_write_where_they_are_told(spark, tmp_path, run):
     write(tmp_path / "landing" / "hits.parquet", [hit(), hit()])
-    assert run("query session_facts --source @ --target @facts") == 0
+    assert main(["query", "session_facts", "--source", str(tmp_path), "--target", str(tmp_path / "facts")]) == 0
     assert run("stream deduplication --source @landing --target @job") == 0
     assert spark.read.parquet(str(tmp_path / "facts")).count() == 2
     assert read_table(spark, str(tmp_path / "job" / "hits")).count() == 1
@@ -67,3 +67,11 @@ def test_refused_data_gives_a_failing_exit_status(tmp_path, run, capsys):
     assert run("audit --source @bad.parquet --quarantine @quarantine") == 1
     assert json.loads(capsys.readouterr().out)["valid_date"] is False
     assert run("import-report --source @bad.parquet --target @report") == 1
+    assert run("nightly --source @nowhere --target @report") == 1
+    assert run("nightly --source @web_hits.parquet --target @bad.parquet") == 1
+
+
+@pytest.mark.parametrize("line", ["--settings @missing.json list", "query session_facts --source @"])
+def test_settings_are_never_silently_ignored(run, line):
+    with pytest.raises(SystemExit, match="2"):
+        run(line)

@@ -98,3 +98,8 @@ def test_time_zone_and_ansi_mode_do_not_matter(spark, awkward, set_conf, name):
     set_conf("spark.sql.session.timeZone", "Europe/Paris")
     set_conf("spark.sql.ansi.enabled", "false")
     assert_same_rows(QUERIES[name](spark, awkward.folder), awkward.expected(DEFINITIONS[name]))
+
+
+def test_profiles_give_the_same_funnels_when_they_take_several_scans(spark, awkward, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.profiles.PROFILES_PER_SCAN", 2)
+    assert_same_rows(QUERIES["funnel_per_settings"](spark, awkward.folder), awkward.expected("funnel_per_profile"))

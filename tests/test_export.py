@@ -44,6 +44,14 @@ def test_shards_outside_the_range_are_never_opened(spark, tmp_path):
     assert export.read_range(DAYS[0], DAYS[1]).count() == 3
 
 
+def test_sharding_that_stopped_among_its_renames_is_finished_by_the_next_run(spark, tmp_path):
+    raw, target = frame(spark, HITS), tmp_path / "shards"
+    write_shards(raw, str(target))
+    (target / "events_20240402").rename(target / "shard=20240402")
+    write_shards(raw, str(target))
+    assert Export(spark, str(target)).read().count() == len(HITS)
+
+
 def test_further_columns_do_no_harm_and_optional_ones_may_be_missing(spark, tmp_path):
     raw = frame(spark, HITS).drop("device", "user_id").withColumn("country", F.lit("FR"))
     raw.withColumn("ecommerce", F.col("ecommerce").withField("tax", F.lit(0.2))).write.parquet(str(tmp_path / "hits"))

@@ -74,8 +74,8 @@ def test_linear_system_with_a_hub_a_long_chain_and_a_nearly_closed_loop_without_
     assert values == pytest.approx(np.linalg.solve(matrix, base), abs=1e-9)
 
 
-def test_page_importance_is_the_exact_pagerank(spark, shop):
-    edges = rows_of(shop.expected("transitions"), "from_page", "to_page", "share")
+def test_page_importance_is_the_exact_pagerank(spark, site):
+    edges = rows_of(site.expected("transitions"), "from_page", "to_page", "share")
     index = {page: number for number, page in enumerate({page for edge in edges for page in edge[:2]})}
     size = len(index)
     flow = np.zeros((size, size))
@@ -83,7 +83,7 @@ def test_page_importance_is_the_exact_pagerank(spark, shop):
         flow[index[target], index[source]] = share
     flow[:, flow.sum(axis=0) == 0] = 1 / size
     exact = np.linalg.solve(np.eye(size) - 0.85 * flow, np.full(size, 0.15 / size))
-    assert dict(rows_of(page_importance(spark, shop.folder))) == pytest.approx(dict(zip(index, exact)), rel=1e-8)
+    assert dict(rows_of(page_importance(spark, site.folder))) == pytest.approx(dict(zip(index, exact)), rel=1e-8)
 
 
 def test_conversion_probability_solves_the_chain_of_observed_steps(spark, awkward):

@@ -33,8 +33,8 @@ def commonest(counts: Counter):
     return min(counts, key=lambda label: (-counts[label], label))
 
 
-def test_propensity_ranks_later_sessions_no_worse_than_device_and_login_alone(spark, shop):
-    sessions = shop.select(
+def test_propensity_ranks_later_sessions_no_worse_than_device_and_login_alone(spark, site):
+    sessions = site.select(
         """SELECT session_key, event_date, is_converted,
                   (first(h.device ORDER BY event_timestamp, h.device) FILTER (h.device IS NOT NULL), bool_or(is_logged))
            FROM session_hits h JOIN all_sessions USING (session_key, event_date)
@@ -46,7 +46,7 @@ def test_propensity_ranks_later_sessions_no_worse_than_device_and_login_alone(sp
     history, later = defaultdict(list), sorted(row for row in sessions if row[1] >= FIRST_SCORED_DAY)
     for _, day, converted, group in sessions:
         history[group] += [converted] * (day < FIRST_SCORED_DAY)
-    result = rows_of(queries.conversion_propensity(spark, shop.folder))
+    result = rows_of(queries.conversion_propensity(spark, site.folder))
     assert [row[:3] for row in result] == [row[:3] for row in later]
     *_, outcomes, scores = zip(*result)
     baseline = area_under_curve(outcomes, [mean(history[group] or [0]) for *_, group in later])
@@ -109,13 +109,13 @@ def test_no_intent_is_predicted_without_training_sessions(spark):
     assert rows_of(IntentModel.train(sessions.limit(0)).predict(sessions), "predicted_intent") == [(None,)]
 
 
-def test_next_pages_are_found_more_often_than_by_a_pages_own_counts(spark, shop):
-    moves, own, overall = rows_of(shop.expected("page_moves")), defaultdict(Counter), Counter()
+def test_next_pages_are_found_more_often_than_by_a_pages_own_counts(spark, site):
+    moves, own, overall = rows_of(site.expected("page_moves")), defaultdict(Counter), Counter()
     for _, day, _, source, target in moves:
         if day < FIRST_SCORED_DAY:
             own[source][target] += 1
             overall[target] += 1
-    result = rows_of(queries.next_page_prediction(spark, shop.folder))
+    result = rows_of(queries.next_page_prediction(spark, site.folder))
     assert [row[:5] for row in result] == [move for move in moves if move[1] >= FIRST_SCORED_DAY]
     for *_, source, _, predicted in result:
         assert len(predicted) == len((overall.keys() & predicted) - {source}) == 3
@@ -157,13 +157,13 @@ def test_segments_are_as_many_as_the_distinct_points_allow_however_close_they_li
     assert sorted(set(rows_of(segments(all_sessions(flat(spark, hits))), "segment"))) == [(n,) for n in range(expected)]
 
 
-def test_forecasts_beat_weekday_means(spark, shop):
+def test_forecasts_beat_weekday_means(spark, site):
     history, actual = defaultdict(list), {}
-    for page, day, sessions, _ in rows_of(shop.expected("tracked_page_days")):
+    for page, day, sessions, _ in rows_of(site.expected("tracked_page_days")):
         history[page] += [(day.weekday(), sessions)] * (day < FIRST_FORECAST_DAY)
         actual[page, day] = sessions
     week = [FIRST_FORECAST_DAY + timedelta(days) for days in range(7)]
-    result = rows_of(queries.forecast_entry_page_sessions(spark, shop.folder))
+    result = rows_of(queries.forecast_entry_page_sessions(spark, site.folder))
     pages = sorted(page for page, known in history.items() if len(known) >= 14)
     assert [row[:3] for row in result] == [(page, day, actual.get((page, day))) for page in pages for day in week]
 
@@ -202,6 +202,7 @@ def test_a_planted_collapse_is_the_first_explanation_of_its_day(spark):
     sessions = frame(spark, rows, " string, ".join([*DIMENSIONS, "event_date date, is_converted boolean"]))
     first, *others = explain_shifts(sessions).collect()
     assert [first[name] for name in ["event_date", "place", *DIMENSIONS]] == [DAY, 1, "a", None, None, None, "(none)"]
+    assert first.segment == "entry_page = a and device = (none)"
     assert first.z_score > 10 and all(row.z_score < 4 and row.event_date == DAY for row in others)
 
     rates = dict(rows_of(sessions.groupBy("event_date").agg(F.avg(F.col("is_converted").cast("int")))))

@@ -12,7 +12,7 @@ from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.sessions import StartSessions, TrackedFunnel
 from entrylens.streaming.visits import InactivityVisits
-from tests.builders import DAY, EPOCH, crowd, feed_lines, hit, micros, payload, purchase, tracking, write
+from tests.builders import DAY, EPOCH, crowd, feed_lines, frame, hit, micros, payload, purchase, tracking, write
 from tests.checking import rows_of
 
 MIDNIGHT = 14 * 3600
@@ -61,6 +61,12 @@ def test_hits_are_still_known_after_restarts_and_compaction(deliver, monkeypatch
     assert len(job.result().inputFiles()) == 2
 
 
+def test_a_job_with_tables_but_no_checkpoint_refuses_to_start(spark, tmp_path, deliver):
+    Deduplication(spark, str(tmp_path / "job")).process(frame(spark, [hit()]), "batch/0")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        deliver(Deduplication, [hit(at=1)])
+
+
 def test_a_session_counts_hits_from_before_it_qualified_and_takes_an_earlier_start(deliver, deliver_with_a_stop):
     assert deliver(StartSessions, [hit(at=9), hit(at=9)]).result().count() == 0
     job = deliver_with_a_stop(StartSessions, [hit("session_start", 5, url="/b"), hit(at=7)], "sessions")

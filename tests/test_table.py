@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from entrylens.sources.schemas import DATE, INTEGER, TEXT, ColumnMismatch, record
-from entrylens.sources.table import ConcurrentLoad, Table, read_table
+from entrylens.sources.table import ConcurrentLoad, NotATable, Table, read_table
 from tests.builders import frame, write
 from tests.checking import Stopped, files_below, rows_of
 
@@ -87,5 +87,5 @@ def test_other_columns_and_foreign_files_are_refused(spark, tmp_path, open_table
         Table(spark, table.path, record(day=DATE, number=TEXT), "day")
     plain_file = write(tmp_path / "plain" / "rows.parquet", [], SCHEMA)
     for path in (plain_file, str(tmp_path / "plain")):
-        with pytest.raises(ValueError, match="not loads of a table"):
+        with pytest.raises(NotATable):
             Table(spark, path, SCHEMA, "day")
