@@ -1,6 +1,7 @@
 """Entry-page conversion funnels and clickstream analysis on Apache Spark."""
 
 from entrylens.operators.funnels import start_funnel, tracked_funnel
+from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits, flatten
 from entrylens.operators.sessions import all_sessions
 from entrylens.operators.start_sessions import start_sessions
@@ -17,6 +18,7 @@ __all__ = [
     "build_session",
     "dated_hits",
     "flatten",
+    "heavy_visitors",
     "start_funnel",
     "start_sessions",
     "tracked_funnel",

@@ -204,7 +204,8 @@ def robot_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_without_robots(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked funnel as it would be without the visitors who are too fast for a person."""
-    return tracked_funnel(tracked_sessions(data_quality.without_robots(Dataset(spark, folder).hits())))
+    data = Dataset(spark, folder)
+    return tracked_funnel(tracked_sessions(data_quality.without_robots(data.hits()), data.heavy_visitors()))
 
 
 def report_load_calendar(spark: SparkSession, folder: str) -> DataFrame:

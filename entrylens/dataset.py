@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits
 from entrylens.sources import schemas
 
@@ -28,6 +29,10 @@ class Dataset:
         """The flat hits that have a valid date."""
         return dated_hits(self.raw_hits())
 
+    def heavy_visitors(self) -> DataFrame | None:
+        """The relays and crawlers of the export, if it is large enough to be worth looking for them."""
+        return heavy_visitors(self.raw_hits())
+
     def feed(self) -> DataFrame:
         """Raw JSON lines that were delivered after the export was cut."""
         return self._read("hit_feed", schemas.FEED_LINE)

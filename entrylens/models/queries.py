@@ -19,8 +19,9 @@ from entrylens.models.segments import segments
 from entrylens.models.shift import explain_shifts
 from entrylens.models.shrinkage import shrunk_rates
 from entrylens.operators.hits import dated_hits
+from entrylens.operators.queries import tracked_session_facts
 from entrylens.operators.sessions import SESSION, all_sessions
-from entrylens.operators.tracked_sessions import described_tracked_sessions, tracked_sessions
+from entrylens.operators.tracked_sessions import described_tracked_sessions
 from entrylens.runtime import scratch_folder, stage
 from entrylens.sources.export import Export
 
@@ -38,12 +39,15 @@ def conversion_propensity(spark: SparkSession, folder: str, first_day: date = FI
 
 def conversion_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How login, device, universe and stated intent each change the odds of conversion."""
-    return odds_ratios(described_tracked_sessions(Dataset(spark, folder).hits()))
+    data = Dataset(spark, folder)
+    return odds_ratios(described_tracked_sessions(data.hits(), data.heavy_visitors()))
 
 
 def intent_imputation(spark: SparkSession, folder: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """A predicted intent for the sessions that state none and, as a check, for the later ones that do."""
-    sessions = stage(described_tracked_sessions(Dataset(spark, folder).hits().where("is_tracked_event")), "sessions")
+    data = Dataset(spark, folder)
+    hits = data.hits().where("is_tracked_event")
+    sessions = stage(described_tracked_sessions(hits, data.heavy_visitors()), "sessions")
     trains = F.col("states_intent") & (F.col("event_date") < first_day)
     predicted = IntentModel.train(sessions.where(trains)).predict(sessions.where(~trains))
     return predicted.select(*SESSION, "demande_intention", "predicted_intent")
@@ -67,7 +71,7 @@ def forecast_entry_page_sessions(spark: SparkSession, folder: str, first_day: da
 
 def shrunk_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """A usable conversion rate for every entry page and tracking code, however small."""
-    return shrunk_rates(tracked_sessions(Dataset(spark, folder).hits()))
+    return shrunk_rates(tracked_session_facts(spark, folder))
 
 
 def explain_conversion_shift(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions.ratios import percent, rounded_mean
+from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import UNIVERSE
 from entrylens.operators.start_sessions import start_sessions
@@ -101,15 +102,25 @@ class Funnel:
     """One definition of the funnel, as the jobs run it. Each day stands alone, so any days can be run together."""
 
     name: str
-    sessions: Callable[[DataFrame], DataFrame]
+    sessions: Callable[[DataFrame, Settings], DataFrame]  # from nested hits
     rollup: Callable[[DataFrame, Settings], DataFrame]
     columns: list[str]
 
     def report(self, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The funnel of nested hits with all columns of the shared report; those that it lacks are null."""
-        return self.rollup(self.sessions(dated_hits(raw, settings)), settings).to(REPORT)
-
-
-START = Funnel("start", start_sessions, start_funnel, START_COLUMNS)
-TRACKED = Funnel("tracked", tracked_sessions, tracked_funnel, REPORT.names)
+        return self.rollup(self.sessions(raw, settings), settings).to(REPORT)
+
+
+START = Funnel(
+    name="start",
+    sessions=lambda raw, settings: start_sessions(dated_hits(raw, settings)),
+    rollup=start_funnel,
+    columns=START_COLUMNS,
+)
+TRACKED = Funnel(
+    name="tracked",
+    sessions=lambda raw, settings: tracked_sessions(dated_hits(raw, settings), heavy_visitors(raw)),
+    rollup=tracked_funnel,
+    columns=REPORT.names,
+)
 FUNNELS = {funnel.name: funnel for funnel in (START, TRACKED)}

@@ -44,7 +44,8 @@ def start_session_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tracked_session_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The session table behind the tracked funnel."""
-    return tracked_sessions(Dataset(spark, folder).hits())
+    data = Dataset(spark, folder)
+    return tracked_sessions(data.hits(), data.heavy_visitors())
 
 
 def start_entry_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sessions as the tracked funnel sees them: entered at their first in-scope hit, with depth up to the purchase.
 
-Two measures have no summary of fixed size: the distinct URLs, and the page views up to the first purchase. A window
-over the session would give both, but would sort all hits of a relay or crawler in one task. So one scan breaks each
-session into three kinds of pieces, and copies of a piece collapse before the shuffle:
+Two measures have no summary of fixed size: the distinct URLs, and the page views up to the first purchase. For a
+visitor who is known to have few hits, one aggregation collects both and gives the *whole* session. That would put
+all hits of a relay or crawler in one task, so the same aggregation breaks other sessions into pieces:
 
 * one *summary*, with the first records and the flags;
 * one *moment* per instant with a page view or a purchase;
@@ -18,70 +18,54 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import MINUTE, floor_to
+from entrylens.operators.heavy_visitors import with_is_heavy
 from entrylens.operators.sessions import SESSION, UNIVERSE, in_sessions
 
 URL_SLICES = 1024
 
+_PIECE = [*SESSION, "moment", "url"]
 
-def tracked_sessions(hits: DataFrame) -> DataFrame:
+
+def tracked_sessions(hits: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """One row per session with a tracking hit and an in-scope hit among its tracking, page and purchase events.
 
     The tracking code and the intent may come from hits out of scope; a stated intent wins over an earlier unstated
     one. The entry, the flags and the page counts use in-scope hits only. Test visitors stay.
+
+    Given the `heavy_visitors` of these hits, only their sessions are broken up: the same rows, for far less shuffle.
     """
-    return finish_pieces(session_pieces(hits.where("is_tracked_event")))
+    return _session_table(_folded_sessions(hits.where("is_tracked_event"), heavy))
 
 
-def described_tracked_sessions(hits: DataFrame) -> DataFrame:
+def described_tracked_sessions(hits: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """The tracked sessions with their first known `device`, which any event may tell, and `states_intent`."""
     states_intent = F.col("intent.is_unstated").eqNullSafe(False).alias("states_intent")
-    return finish_pieces(session_pieces(hits), F.col("first_device.device"), states_intent)
+    return _session_table(_folded_sessions(hits, heavy), F.col("first_device.device"), states_intent)
 
 
 def session_pieces(hits: DataFrame) -> DataFrame:
-    """The pieces of each session, whether or not it qualifies yet."""
-    kinds, columns = _pieces_of_a_hit()
-    with_kinds = in_sessions(hits).withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
-    return merge_pieces(with_kinds.select(*SESSION, *columns))
+    """The pieces of each session, whether or not it qualifies yet: what a stream must remember of a batch."""
+    return _single_pieces(hits.withColumn("is_heavy", F.lit(True))).groupBy(*_PIECE).agg(*_merged_columns())
 
 
-def merge_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge the pieces made from different parts of the hits into those of the whole."""
-    return pieces.groupBy(*SESSION, "moment", "url").agg(*_merged_columns())
+def sessions_from_pieces(pieces: DataFrame) -> DataFrame:
+    """The tracked sessions, from the `session_pieces` of all parts of their hits."""
+    return _session_table(_fold_all(_measured(pieces.groupBy(*_PIECE).agg(*_merged_columns()))))
 
 
-def finish_pieces(pieces: DataFrame, *more_columns: Column) -> DataFrame:
-    """The session table of merged pieces."""
-    url_slice = F.pmod(F.xxhash64("url"), F.lit(URL_SLICES))
-    pieces = pieces.withColumns(
-        {
-            "slice": F.coalesce(floor_to(F.col("moment"), MINUTE), url_slice),
-            "unique_page_views": F.col("url").isNotNull().cast("bigint"),
-            "early_views": F.col("page_views"),
-        }
-    )
-    is_converted = F.col("purchase_time").isNotNull()
-    return (
-        _fold(_fold(pieces, [*SESSION, "slice"]), SESSION)
-        .where("entry IS NOT NULL AND tracking IS NOT NULL")
-        .select(
-            *SESSION,
-            F.col("entry.page").alias("entry_page"),
-            "entry.univers_affichage",
-            "entry.sous_univers",
-            "entry.type_page",
-            "tracking.id_tracking",
-            F.col("tracking.page").alias("id_tracking_page"),
-            "intent.demande_intention",
-            "is_user_logged",
-            "is_progressed",
-            is_converted.alias("is_converted"),
-            "page_views",
-            "unique_page_views",
-            F.when(is_converted, F.col("early_views")).otherwise(0).alias("pages_before_purchase"),
-            *more_columns,
-        )
-    )
+def _folded_sessions(hits: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    if heavy is None:
+        return _fold_all(_measured(session_pieces(hits)))
+    pieces = _single_pieces(with_is_heavy(hits, heavy)).groupBy(*_PIECE).agg(*_merged_columns(), *_whole_or_piece())
+    # Both branches read the one shuffle of this aggregation.
+    folded = _fold_all(pieces.where("is_heavy"))
+    return folded.unionByName(pieces.where("NOT is_heavy").select(*folded.columns))
+
+
+def _single_pieces(hits: DataFrame) -> DataFrame:
+    kinds, columns = _pieces_of_a_hit()
+    with_kinds = in_sessions(hits).withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
+    return with_kinds.select(*SESSION, "is_heavy", *columns)
 
 
 @cache
@@ -89,25 +73,29 @@ def _pieces_of_a_hit() -> tuple[Column, list[Column]]:
     """The kinds of piece that a hit gives, and the columns of its piece of one `kind`."""
     counts = F.col("is_tracked_event") & F.col("in_scope")
     is_view = F.col("is_page_view") & F.col("in_scope")
-    kinds = F.array(
+    broken_up = F.array(
         F.lit("summary"),
         F.when(is_view | F.col("is_converting"), "moment"),
         F.when(is_view & F.col("page_location").isNotNull(), "url"),
     )
-    summary, moment, url = (F.col("kind") == kind for kind in ("summary", "moment", "url"))
+    kind, time = F.col("kind"), F.col("event_timestamp")
+    whole = ~F.col("is_heavy")
+    summary, moment = whole | (kind == "summary"), whole | (kind == "moment")
     has_intent = F.col("is_tracked_event") & F.col("demande_intention").isNotNull()
-    intent = F.struct((~F.col("states_intent")).alias("is_unstated"), "event_timestamp", "demande_intention")
-    return kinds, [
-        F.when(moment, F.col("event_timestamp")).alias("moment"),
-        F.when(url, F.col("page_location")).alias("url"),
+    intent = F.struct((~F.col("states_intent")).alias("is_unstated"), time, "demande_intention")
+    return F.when(whole, F.lit(["whole"])).otherwise(broken_up), [
+        F.when(kind == "moment", time).alias("moment"),
+        F.when(kind == "url", F.col("page_location")).alias("url"),
         timed_record(summary & counts, "page", *UNIVERSE, "type_page").alias("entry"),
         timed_record(summary & F.col("is_tracking"), "id_tracking", "page").alias("tracking"),
         timed_record(summary & F.col("device").isNotNull(), "device").alias("first_device"),
         F.when(summary & has_intent, intent).alias("intent"),
-        F.when(moment & F.col("is_converting"), F.col("event_timestamp")).alias("purchase_time"),
+        F.when(moment & F.col("is_converting"), time).alias("purchase_time"),
         (counts & F.col("is_logged")).alias("is_user_logged"),
         (counts & F.col("is_progress")).alias("is_progressed"),
         (moment & is_view).cast("bigint").alias("page_views"),
+        F.when(whole & is_view, time).alias("view_time"),
+        F.when(whole & is_view, F.col("page_location")).alias("view_url"),
     ]
 
 
@@ -120,8 +108,31 @@ def _merged_columns() -> list[Column]:
     ]
 
 
+def _measured(pieces: DataFrame) -> DataFrame:
+    """Add each piece's distinct URLs and its `early_views`, those that are not after its first purchase."""
+    return pieces.selectExpr("*", "bigint(url IS NOT NULL) AS unique_page_views", "page_views AS early_views")
+
+
+@cache
+def _whole_or_piece() -> list[Column]:
+    """The columns of `_measured` as aggregates that also suit whole sessions. The lists are empty for pieces."""
+    purchase = F.min("purchase_time")
+    latest_first = F.sort_array(F.array_append(F.collect_list("view_time"), purchase), asc=False)
+    later_views = F.coalesce(F.array_position(latest_first, purchase) - 1, F.lit(0))
+    return [
+        F.max("is_heavy").alias("is_heavy"),
+        (F.col("url").isNotNull().cast("bigint") + F.size(F.collect_set("view_url"))).alias("unique_page_views"),
+        (F.sum("page_views") - later_views).alias("early_views"),
+    ]
+
+
+def _fold_all(pieces: DataFrame) -> DataFrame:
+    minute_or_url = F.coalesce(floor_to(F.col("moment"), MINUTE), F.pmod(F.xxhash64("url"), F.lit(URL_SLICES)))
+    return _fold(_fold(pieces.withColumn("slice", minute_or_url), [*SESSION, "slice"]), SESSION)
+
+
 def _fold(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Join pieces that do not overlap in time. `early_views` are those not after a piece's first purchase."""
+    """Join pieces that do not overlap in time; those that begin after the first purchase add no early views."""
     first_purchase = F.min("purchase_time").over(Window.partitionBy(*keys))
     early_views = F.when(F.col("moment") > first_purchase, 0).otherwise(F.col("early_views"))
     return (
@@ -129,3 +140,24 @@ def _fold(pieces: DataFrame, keys: list[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(*_merged_columns(), F.min("moment").alias("moment"), *sums("unique_page_views", "early_views"))
     )
+
+
+def _session_table(sessions: DataFrame, *more_columns: Column) -> DataFrame:
+    is_converted = F.col("purchase_time").isNotNull()
+    return sessions.where("entry IS NOT NULL AND tracking IS NOT NULL").select(
+        *SESSION,
+        F.col("entry.page").alias("entry_page"),
+        "entry.univers_affichage",
+        "entry.sous_univers",
+        "entry.type_page",
+        "tracking.id_tracking",
+        F.col("tracking.page").alias("id_tracking_page"),
+        "intent.demande_intention",
+        "is_user_logged",
+        "is_progressed",
+        is_converted.alias("is_converted"),
+        "page_views",
+        "unique_page_views",
+        F.when(is_converted, F.col("early_views")).otherwise(0).alias("pages_before_purchase"),
+        *more_columns,
+    )

@@ -8,7 +8,6 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.funnels import Funnel
-from entrylens.operators.hits import dated_hits
 from entrylens.operators.report import variant
 from entrylens.plans.report_table import report_table
 from entrylens.settings import DEFAULTS, Settings
@@ -47,7 +46,7 @@ def backfill(
         if sessions_target:
             sessions = _stored_sessions(export, funnel, some_days, sessions_target, settings)
         else:
-            sessions = funnel.sessions(dated_hits(export.read_days(some_days), settings))
+            sessions = funnel.sessions(export.read_days(some_days), settings)
         rows = funnel.rollup(sessions, settings).to(REPORT)
         load = report.append(rows, name=f"{funnel.name}/{some_days[0]}", days=some_days)
         log.info("loaded %s to %s, with %d rows", some_days[0], some_days[-1], load.row_count)
@@ -84,7 +83,7 @@ def _stored_sessions(export: Export, funnel: Funnel, days: list[date], path: str
     """The sessions of the days, read from their table after adding those that an earlier run did not get to."""
 
     def sessions_of(wanted: list[date]) -> DataFrame:
-        return funnel.sessions(dated_hits(export.read_days(wanted), settings))
+        return funnel.sessions(export.read_days(wanted), settings)
 
     table = Table(export.spark, path, sessions_of([]).schema, "event_date")
     if missing := sorted(days - table.finished_days(funnel.name).keys()):

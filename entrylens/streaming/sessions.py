@@ -12,7 +12,7 @@ from entrylens.operators.funnels import tracked_funnel
 from entrylens.operators.joins import matching, not_matching, spread
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
-from entrylens.operators.tracked_sessions import finish_pieces, merge_pieces, session_pieces
+from entrylens.operators.tracked_sessions import session_pieces, sessions_from_pieces
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import REPORT
 from entrylens.streaming.job import StreamJob
@@ -65,7 +65,7 @@ class TrackedFunnel(_SessionStream):
         return session_pieces(hits.where("is_tracked_event"))
 
     def sessions_of(self, parts: DataFrame) -> DataFrame:
-        return finish_pieces(merge_pieces(parts))
+        return sessions_from_pieces(parts)
 
     def process(self, batch: DataFrame, name: str) -> None:
         super().process(batch, name)

@@ -63,7 +63,7 @@ def files_below(folder: Path | str) -> set[Path]:
 def final_plan(result: DataFrame) -> str:
     """Run the query, and give the plan that adaptive execution settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _exact_values_first(row: tuple) -> tuple:

@@ -103,3 +103,13 @@ def test_time_zone_and_ansi_mode_do_not_matter(spark, awkward, set_conf, name):
 def test_profiles_give_the_same_funnels_when_they_take_several_scans(spark, awkward, monkeypatch):
     monkeypatch.setattr("entrylens.operators.profiles.PROFILES_PER_SCAN", 2)
     assert_same_rows(QUERIES["funnel_per_settings"](spark, awkward.folder), awkward.expected("funnel_per_profile"))
+
+
+@pytest.mark.parametrize(("max_ordinary_hits", "max_heavy_visitors"), [(30, 1000), (10**6, 1000), (30, 3)])
+def test_tracked_sessions_are_the_same_whether_some_none_or_all_visitors_count_as_heavy(
+    spark, awkward, monkeypatch, max_ordinary_hits, max_heavy_visitors
+):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", max_ordinary_hits)
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_HEAVY_VISITORS", max_heavy_visitors)
+    assert_same_rows(QUERIES["tracked_session_facts"](spark, awkward.folder), awkward.expected("tracked_sessions"))

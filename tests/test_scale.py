@@ -10,9 +10,10 @@ from entrylens import Export, dated_hits, start_sessions, tracked_sessions
 from entrylens.analysis import conversion, data_quality, journeys, pages
 from entrylens.functions.times import HOUR
 from entrylens.operators.funnels import START, TRACKED
+from entrylens.operators.heavy_visitors import heavy_visitors, with_is_heavy
 from entrylens.operators.joins import matching, spread
 from tests.builders import DAY, frame, hit, micros
-from tests.checking import final_plan
+from tests.checking import final_plan, rows_of
 
 ROWS = 90_000
 
@@ -90,6 +91,25 @@ def test_a_funnel_scans_once_only_its_day_and_fields_and_stays_in_the_jvm(spark,
     assert not re.search("Join|Cartesian|Python|lambdafunction", plan)
 
 
+def test_looking_for_heavy_visitors_adds_only_a_scan_of_their_ids(spark, shop, set_conf, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    plan = final_plan(TRACKED.report(Export(spark, f"{shop.folder}/web_hits.parquet").read()))
+    fields = re.findall(r"FileScan .*ReadSchema: (.*)", plan)
+    assert "ReusedExchange" in plan and "struct<user_pseudo_id:string>" in fields
+    assert sum("event_params" in scanned for scanned in fields) == 1
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(2, ["a", "a-", "b"]), (1, ["a", "a-", "b", "c"])])
+def test_everyone_counts_as_heavy_if_the_heavy_are_too_many_to_broadcast(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 1)
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_HEAVY_VISITORS", limit)
+    raw = frame(spark, [hit(visitor=visitor) for visitor in ("a", "a-", "b", "b", "c")])
+    marked = rows_of(with_is_heavy(raw, heavy_visitors(raw)), "user_pseudo_id", "is_heavy")
+    assert len(marked) == 5 and sorted({visitor for visitor, is_heavy in marked if is_heavy}) == expected
+
+
 def test_a_join_that_is_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
