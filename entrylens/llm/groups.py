@@ -1,0 +1,69 @@
+"""Grouping, joining and numbering where one key may hold a large share of all rows."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from entrylens.runtime import stage
+
+# One bit of a long for each.
+SALTS = 64
+
+# monotonically_increasing_id holds the partition above these bits and the row's place within it below.
+_ROW_BITS = 33
+
+
+class SaltedGroups:
+    """Rows grouped by a key, for aggregating each group and handing the result back to its rows.
+
+    Rows are salted by the columns `spread_by`. Aggregation is partial before the shuffle and notes which salts a
+    group has; its result is repeated for just these. So a hot key is joined in many tasks, which adaptive execution
+    may split further, while a rare key costs no extra rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, *spread_by: str) -> None:
+        self._key = key
+        self._rows = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+
+    def aggregate(self, *aggregates: Column) -> DataFrame:
+        """One row per key. It may be filtered or given more columns before it is passed to `join`."""
+        return self._rows.groupBy(self._key).agg(F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"), *aggregates)
+
+    def join(self, totals: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the columns that `totals` has for their key."""
+        salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+        per_salt = totals.withColumn("salt", F.explode(salts))
+        return self._rows.join(per_salt, [self._key, "salt"], how).drop("salt", "salts")
+
+    def annotate(self, *aggregates: Column) -> DataFrame:
+        """All rows, each with the aggregates of its group."""
+        return self.join(self.aggregate(*aggregates))
+
+
+def ranked(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Add numbers that rise, with gaps, in a total order of the rows. They hold still only once they are staged."""
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, name: str, *order: str) -> tuple[DataFrame, int]:
+    """Number the rows from 0 in a total order, by a distributed sort. Also gives their count."""
+    staged = stage(ranked(rows, name, *order), "numbered")
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(staged.groupBy(partition).count().collect())
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
+    number = F.lit(firsts).cast("array<long>")[partition] + F.col(name) % (1 << _ROW_BITS)
+    return staged.withColumn(name, number), firsts[-1]
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows: those whose `count` is above the lowest threshold that lets no more through.
+
+    Only the distinct counts are collected, of which a total of n allows fewer than the square root of 2n.
+    """
+    taken = 0
+    for count, rows in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        taken += rows
+        if taken > limit:
+            return counts.where(F.col("count") > count)
+    return counts
