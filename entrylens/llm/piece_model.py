@@ -2,6 +2,7 @@
 
 import struct
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
@@ -58,8 +59,11 @@ class PieceModel:
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1):
             raise ValueError("only unigram and BPE models that mark the start of words are supported")
+        pieces = [_piece(_last_values(piece)) for piece in model[_PIECES]]
+        if not any(piece.kind == Kind.UNKNOWN for piece in pieces) or not model[_TRAINER]:
+            raise ValueError("not a whole SentencePiece model")
         return cls(
-            pieces=[_piece(_last_values(piece)) for piece in model[_PIECES]],
+            pieces=pieces,
             is_unigram=model_type == _UNIGRAM,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),
@@ -78,7 +82,11 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """An encoder of normalised text. It adds no dummy prefix, so that it serves for parts of a text too."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(METASPACE, prepend_scheme="never", split=False)
+        steps = [pre_tokenizers.Metaspace(METASPACE, prepend_scheme="never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            # Otherwise the text <0x41> would be taken for the byte of that name.
+            steps.append(pre_tokenizers.Split(Regex("<0(?=x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole])
         return tokenizer
@@ -94,6 +102,15 @@ class PieceModel:
         special = {Kind.CONTROL: b"", Kind.UNKNOWN: self.unknown_surface}
         return special.get(piece.kind, piece.text.replace(METASPACE, " ").encode())
 
+    def dummy_spaces(self, ids: Iterable[int]) -> int:
+        """How many spaces at the start of these ids' surfaces are not part of the text."""
+        count = 0
+        for piece in (self.pieces[number] for number in ids if number < len(self.pieces)):
+            count += (self.dummy_prefix or self.squeezes_spaces) and piece.text.startswith(METASPACE)
+            if piece.kind != Kind.CONTROL and not (self.squeezes_spaces and piece.text == METASPACE):
+                break
+        return count
+
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from entrylens.llm.arrays import to_binaries, to_bytes, to_structs
 from entrylens.llm.piece_model import METASPACE, NO_NORMALISING, PieceModel
-from entrylens.llm.word_cache import CutTexts, WordCache
+from entrylens.llm.word_cache import CACHED_WORDS, CutTexts, WordCache
 from entrylens.llm.workers import over_slices, ship_package
 
 _SPACE = 0x20
@@ -71,17 +71,21 @@ class PieceCodec:
         self._normaliser, self._tokenizer = self._model.normaliser(), self._model.tokenizer()
         self._by_word = self._model.keeps_words_apart()
         self._surfaces = pa.array([*map(self._model.surface, self._model.pieces), b""])
-        capacity = {} if self._by_word else {"capacity": 0}
-        self._plain, self._verified = WordCache(self._encode_words, **capacity), WordCache(self._verify_words, **capacity)
+        capacity = CACHED_WORDS if self._by_word else 0
+        self._plain, self._verified = WordCache(self._encode_words, capacity), WordCache(self._verify_words, capacity)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._plain.encode(self._cut(texts))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat, skipped = ids.values.fill_null(-1).to_numpy(), len(self._surfaces) - 1
-        content, offsets = to_bytes(self._surfaces.take(np.where((flat >= 0) & (flat < skipped), flat, skipped)))
-        texts = map(self._text_of, to_binaries(content, offsets[ids.offsets.to_numpy()]).to_pylist())
-        return pa.array(list(texts), pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+        flat, borders = np.where((flat >= 0) & (flat < skipped), flat, skipped), ids.offsets.to_numpy()
+        content, offsets = to_bytes(self._surfaces.take(flat))
+        texts = [
+            _text_of(text[self._model.dummy_spaces(flat[start:end]) :])
+            for text, start, end in zip(to_binaries(content, offsets[borders]).to_pylist(), borders, borders[1:])
+        ]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def encode_verified(self, texts: pa.Array) -> pa.StructArray:
         marked = self._verified.encode(self._cut(texts))
@@ -120,13 +124,13 @@ class PieceCodec:
         pairs = zip(self._encode_words(words), self._original.encode(words, num_threads=self._threads))
         return [ids if ids == expected else [~number for number in ids] for ids, expected in pairs]
 
-    def _text_of(self, content: bytes) -> str:
-        if self._model.dummy_prefix or self._model.squeezes_spaces:
-            content = content.removeprefix(b" ")
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+
+def _text_of(content: bytes) -> str:
+    """SentencePiece replaces each broken byte, where Python would replace a broken sequence as a whole."""
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
 
 
 @lru_cache(maxsize=1)
