@@ -2,15 +2,23 @@
 
 Nothing here is broadcast by decree. Spark broadcasts a side that it measures as small, and otherwise adaptive
 execution splits the hot partitions of the large side. But it splits them only if both sides come straight from a
-shuffle and nothing after the join relies on its partitioning. These helpers see to both.
+shuffle and nothing after the join relies on its partitioning; the functions see to both. It also judges by
+compressed bytes, and so overlooks a flood of equal rows; the two classes salt their keys instead.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from entrylens.runtime import stage
 
 JoinKeys = str | Sequence[str] | Column
 
+# One bit of a long for each.
+SALTS = 64
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows evenly over tasks, whatever their keys.
@@ -33,3 +41,58 @@ def matching(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
 def not_matching(rows: DataFrame, lookup: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows that have no match in the lookup."""
     return join_lookup(rows, lookup, on, "left_anti")
+
+
+def side_by_side(keys: Sequence[str], values: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Each key of any side, with one struct of `values` per side, null where it lacks the key. Null keys match."""
+    stacked = (rows.select(*keys, F.struct(*values).alias(name)) for name, rows in sides.items())
+    together = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stacked)
+    return together.groupBy(*keys).agg(*(F.max(name).alias(name) for name in sides))
+
+
+class SaltedLookup:
+    """A list of exceptional keys, such as robots, stored once per salt so that Spark sees its true size.
+
+    Rows take their salt from their position, so even copies of one row, or rows with a null key, spread out.
+    """
+
+    def __init__(self, lookup: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        per_salt = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        self._lookup = stage(self._salted(per_salt, F.col("salt")), "lookup")
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows to the list. Filter them first, since Spark moves no filter past the salt."""
+        salted = self._salted(rows, F.monotonically_increasing_id() % SALTS)
+        return salted.join(self._lookup, [*self._keys, "salt"], how).drop("salt")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Hashed with the key, the copies of a row do not compress to nothing."""
+        return rows.withColumn("salt", F.xxhash64(*self._keys, salt.cast("int")))
+
+
+class SaltedGroups:
+    """Rows grouped by a key, for aggregating each group and handing the result back to its rows.
+
+    Rows are salted by the values `spread_by`. Aggregation is partial before the shuffle and notes which salts a
+    group has; its result is repeated for just these. So a hot key is joined in many tasks, which adaptive execution
+    may split further, while a rare key costs no extra rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], *spread_by: str | Column) -> None:
+        self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._rows = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+
+    def aggregate(self, *aggregates: Column) -> DataFrame:
+        """One row per key. It may be filtered or given more columns before it is passed to `join`."""
+        return self._rows.groupBy(*self._keys).agg(F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"), *aggregates)
+
+    def join(self, totals: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the columns that `totals` has for their key."""
+        salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+        per_salt = totals.withColumn("salt", F.explode(salts))
+        return self._rows.join(per_salt, [*self._keys, "salt"], how).drop("salt", "salts")
+
+    def annotate(self, *aggregates: Column) -> DataFrame:
+        """All rows, each with the aggregates of its group."""
+        return self.join(self.aggregate(*aggregates))
