@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.llm.groups import SaltedGroups
 from entrylens.llm.warc_source import read_warc, write_warc
+from entrylens.operators.joins import SaltedGroups
 from entrylens.runtime import stage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,8 +74,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
             F.col("target_uri").alias("url"),
         )
 
-    responses = read_warc(spark, path).where(F.col("record_type") == "response").withColumn("sha1", F.sha1("payload"))
-    revisits = read_warc(spark, path, payloads=False).where(F.col("record_type") == "revisit")
+    responses = read_warc(spark, path, "record_type = 'response'").withColumn("sha1", F.sha1("payload"))
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     return pages(responses, F.length("payload"), _base32(F.col("sha1"))).unionByName(
         pages(revisits, own_header(_PAYLOAD_LENGTH), F.substring_index("payload_digest", ":", -1))
     )

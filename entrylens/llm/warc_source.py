@@ -15,8 +15,9 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,19 +58,26 @@ _PARTITION_BYTES, _FILE_BYTES = 16 << 20, 128 << 20
 _registered_sessions: WeakSet[SparkSession] = WeakSet()
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options: object) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True, **options: object
+) -> DataFrame:
     """One row per record of a file, or of the `.warc` and `.warc.gz` files below a folder.
 
     The columns are those of `HEADER_NAMES` (null where a header is missing), `file`, `content_length`, and
     `other_headers` by lower-case name. With `payloads` the block follows, as `http_headers` and `payload`.
 
-    Filters on the header columns run in the source, before a block is read. Spark keeps them with the DataFrame that
-    this returns, so call it anew for each scan. Options: `partition_bytes`, up to which files share a task; and
-    `skip_damaged`, to keep a damaged file's records up to the damage instead of failing. No files give no rows.
+    Spark pushes what `where` asks of the header columns into the source, which tests it before reading a block.
+    Options: `partition_bytes`, up to which files share a task; and `skip_damaged`, to keep a damaged file's records up
+    to the damage instead of failing. No files give no rows.
     """
     _register(spark)
     fields = {name: kind for name, kind in _FIELDS.items() if payloads or name not in _BLOCK_FIELDS}
-    return spark.read.format("warc").schema(from_arrow_schema(pa.schema(fields))).options(**options).load(path)
+    reader = spark.read.format("warc").schema(from_arrow_schema(pa.schema(fields))).options(**options)
+    if where is None:
+        return reader.load(path)
+    # Spark 4.1 applies the filters that it pushed last to every scan of one `load`. No later filter gets past a
+    # generator, so all scans push the same ones.
+    return reader.option("push_filters", True).load(path).where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
@@ -92,8 +100,8 @@ class WarcDataSource(api.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partition_bytes", _PARTITION_BYTES))
-        skip_damaged = self.options.get("skip_damaged", "false").lower() == "true"
-        return WarcReader(_absolute(self.options["path"]), to_arrow_schema(schema), partition_bytes, skip_damaged)
+        flags = (self.options.get(name, "false").lower() == "true" for name in ("skip_damaged", "push_filters"))
+        return WarcReader(_absolute(self.options["path"]), to_arrow_schema(schema), partition_bytes, *flags)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -108,11 +116,12 @@ class WarcReader(api.DataSourceReader):
     schema: pa.Schema
     partition_bytes: int
     skip_damaged: bool
+    takes_filters: bool
     filters: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.filters = tuple(filter(_tests_header, filters))
-        return [condition for condition in filters if not _tests_header(condition)]
+        self.filters = tuple(filter(_tests_header, filters)) if self.takes_filters else ()
+        return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[api.InputPartition]:
         """Whole files, largest first, with small ones sharing a partition."""
