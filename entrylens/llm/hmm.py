@@ -22,9 +22,13 @@ class Hmm:
 
     @classmethod
     def untrained(cls, symbol_counts: np.ndarray, states: int, random: np.random.Generator) -> "Hmm":
-        """States that emit randomly skewed versions of the symbols' frequencies, and tend to last."""
+        """States that emit randomly skewed versions of the symbols' frequencies.
+
+        Every second state tends to last, and so finds languages and topics. The others are free to learn word order.
+        """
         emissions = (symbol_counts[:, None] + 1) * random.lognormal(0, 1, (len(symbol_counts), states))
-        return cls.from_counts(np.vstack([np.ones(states), 1 + 4 * states * np.eye(states), emissions]))
+        transitions = random.lognormal(0, 1, (states, states)) + np.diag(np.arange(states) % 2 * 6 * states)
+        return cls.from_counts(np.vstack([np.ones(states), transitions, emissions]))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "Hmm":

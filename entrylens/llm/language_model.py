@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.llm import arrays
-from entrylens.llm.groups import most_frequent
+from entrylens.llm.frequent import most_frequent
 from entrylens.llm.hmm import Hmm
 from entrylens.llm.workers import over_slices, ship_package
 from entrylens.runtime import stage, stage_and_measure, staged_briefly
@@ -95,7 +95,7 @@ class LanguageModel:
 
 def fit_language_model(
     documents: DataFrame,
-    states: int = 8,
+    states: int = 12,
     iterations: int = 6,
     max_symbols: int = 32_768,
     max_broadcast_tokens: int = 400_000,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrylens.llm.columns import WORD, document_key, worded_lines
-from entrylens.llm.groups import SaltedGroups, ranked
 from entrylens.llm.suffix_array import earlier_repeats, suffix_array
 from entrylens.llm.workers import over_slices
+from entrylens.operators.joins import SaltedGroups
+from entrylens.operators.numbering import ranked
 from entrylens.runtime import stage
 
 MIN_RUN_CHARS = 50

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrylens.llm.arrays import owners_of, ranges, slices, to_bytes
-from entrylens.llm.groups import most_frequent
+from entrylens.llm.frequent import most_frequent
 from entrylens.llm.workers import ship_package
 from entrylens.runtime import stage
 

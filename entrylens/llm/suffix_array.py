@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entrylens.llm.groups import SaltedGroups, numbered, ranked
 from entrylens.llm.workers import ship_package
+from entrylens.operators.joins import SaltedGroups
+from entrylens.operators.numbering import numbered, ranked
 from entrylens.runtime import stage, stage_and_measure
 
 # So many blocks hand what they could not settle to one task of the next pass.
