@@ -1,16 +1,18 @@
 """Crediting conversions to channels by what would be lost without each of them."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.analysis.campaigns import with_channel
+from entrylens.functions.aggregates import sums
+from entrylens.operators.numbering import numbered
+from entrylens.operators.propagation import solve_linear
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.timeline import Timeline
-from entrylens.sources.frames import few_rows
-from entrylens.sources.schemas import REAL, TEXT, record
+from entrylens.runtime import stage
 
-MAX_CHANNELS = 500
+# In the place of a channel that a purchase must follow, this stands for any purchase.
+_ANY = -1
 
 
 def channel_steps(sessions: DataFrame, register: DataFrame) -> DataFrame:
@@ -32,35 +34,44 @@ def channel_steps(sessions: DataFrame, register: DataFrame) -> DataFrame:
 def removal_effects(sessions: DataFrame, register: DataFrame) -> DataFrame:
     """Per channel, the share of conversions lost if visitors left on meeting it, and its part of all conversions.
 
-    Paths are counted in Spark. The first-order Markov chain made from the counts has one state per channel of the
-    register, so it is solved exactly as a small matrix, after a check of its size.
+    The steps make a first-order Markov chain. Removing a channel loses the purchases made after meeting it, whose
+    chance is a linear system per channel. Spark solves all of them as one, for any number of channels.
     """
-    most_steps = MAX_CHANNELS * (MAX_CHANNELS + 1)
-    steps = channel_steps(sessions, register).limit(most_steps + 1).collect()
-    channels = sorted({step.channel for step in steps})
-    if len(steps) > most_steps or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"the register names more than {MAX_CHANNELS} channels; group them first")
-    rows = [(channel, None, None) for channel in channels]
-    if purchases := sum(step.purchases for step in steps):
-        effects = _removal_effects(steps, channels)
-        rows = list(zip(channels, effects.tolist(), (purchases * effects / effects.sum()).tolist()))
-    return few_rows(sessions.sparkSession, rows, record(channel=TEXT, removal_effect=REAL, attributed_conversions=REAL))
+    steps = stage(channel_steps(sessions, register), "steps")
+    channels, count = numbered(steps.groupBy("channel").agg(*sums("steps", "purchases")), "number", "channel")
+    chances = solve_linear(*_purchase_equations(steps, channels, count), tolerance=1e-13).select("node.*", "value")
+    starts = steps.where("previous IS NULL").join(channels.selectExpr("channel", "number AS at"), "channel")
+    buyers = chances.join(starts, "at").groupBy("after").agg(F.sum(F.col("steps") * F.col("value")).alias("buyers"))
+    lost = channels.join(buyers, F.col("number") == F.col("after"))
+    lost = stage(lost.withColumn("buyers", F.greatest("buyers", F.lit(0.0))), "removal")
+    # In the chain as a whole, as many walks end in a purchase as paths did.
+    purchases, all_lost = lost.agg(F.sum("purchases"), F.sum("buyers")).first()
+    return lost.select(
+        "channel",
+        F.try_divide("buyers", F.lit(purchases)).alias("removal_effect"),
+        (F.try_divide("buyers", F.lit(all_lost)) * purchases).alias("attributed_conversions"),
+    )
+
 
+def _purchase_equations(steps: DataFrame, channels: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges for the chance that a visitor who is `at` one channel buys `after` meeting another.
 
-def _removal_effects(steps: list[Row], channels: list[str]) -> np.ndarray:
-    """Removing a channel loses the purchases made after meeting it: P(meet it) * P(buy from it) / P(buy)."""
-    index = {channel: position for position, channel in enumerate([*channels, None])}
-    moves, purchases = np.zeros((len(index), len(channels))), np.zeros(len(channels))
-    for step in steps:
-        moves[index[step.previous], index[step.channel]] = step.steps
-        purchases[index[step.channel]] += step.purchases
-    arrivals = moves.sum(axis=0)
-    start, onward = moves[-1] / moves[-1].sum(), moves[:-1] / arrivals[:, None]
+    At that other channel itself, it is the chance of any purchase.
+    """
 
-    leads_to_purchase = purchases > 0
-    for _ in channels:
-        leads_to_purchase |= (onward > 0) @ leads_to_purchase
-    visits = np.linalg.inv(np.eye(len(channels)) - onward)
-    buys = np.where(leads_to_purchase, visits @ (purchases / arrivals), 0.0)
-    meets = start @ visits / np.diag(visits)
-    return meets * buys / (start @ buys)
+    def node(after: str | Column, at: str) -> Column:
+        return F.named_struct(F.lit("after"), after, F.lit("at"), at)
+
+    any_channel = F.lit(_ANY).cast("bigint")
+    each_channel = F.explode(F.sequence(any_channel, F.lit(count - 1)))
+    buys_at_once = F.when(F.col("after") == _ANY, F.col("purchases") / F.col("steps")).otherwise(0.0)
+    nodes = channels.withColumn("after", each_channel).select(node("after", "number"), buys_at_once)
+    moves = (
+        steps.join(channels.selectExpr("channel AS previous", "number AS origin", "steps AS arrivals"), "previous")
+        .join(channels.select("channel", "number"), "channel")
+        .withColumn("after", each_channel)
+        .where(F.col("after") != F.col("origin"))
+        .select(node("after", "number"), node("after", "origin"), F.col("steps") / F.col("arrivals"))
+    )
+    meetings = channels.select(node(any_channel, "number"), node("number", "number"), F.lit(1.0))
+    return nodes.toDF("node", "base"), moves.union(meetings).toDF("source", "target", "weight")

@@ -1,25 +1,30 @@
 """Kinds of session behaviour, by k-means on depth, duration, login and progress."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import json
+from itertools import groupby
+from math import inf
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import MINUTE
 from entrylens.operators.sessions import SESSION
 from entrylens.runtime import stage
 
-GRID_STEPS = 64
-RESTARTS = 24
+RESTARTS = 16
+MAX_PASSES = 30
+MIN_GAIN = 0.005
+
+_AXES = ["depth", "duration", "logged", "progressed"]
 
-_SCALES, _FLAGS = ["depth", "duration"], ["logged", "progressed"]
-_AXES = [*_SCALES, *_FLAGS]
+Centres = list[list[float]]
 
 
 def segments(sessions: DataFrame, count: int = 5) -> DataFrame:
     """Each session's `segment` and its squared distance to the segment's mean. Conversion plays no part in it.
 
-    Spark sums the sessions up on a grid of at most 4 * 65 * 65 cells, on which many restarts cost next to nothing.
-    It then assigns every session and takes the exact means: a few passes in all, not one per iteration and restart.
+    Centres are drawn by k-means++ and moved by Lloyd's passes, each an aggregation over all distinct points weighted
+    by their sessions. All restarts share these passes, and the best one wins.
     """
     points = sessions.select(
         *SESSION,
@@ -30,54 +35,59 @@ def segments(sessions: DataFrame, count: int = 5) -> DataFrame:
         "is_converted",
     )
     points = stage(points, "points")
-    centres = _best_centres(*_grid_summary(points, count), count)
-    distances = F.array(*(_squared_distance(F.lit(centre)) for centre in centres)).cast("array<double>")
-    assigned = points.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    weighted = stage(points.groupBy(*_AXES).agg(F.count("*").alias("weight")), "points")
+    assigned = _assigned(points, [_best_centres(weighted, _seeds(weighted, count))], count)
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, _AXES)).alias("mean"))
     return assigned.join(F.broadcast(means), "segment").select(
-        *SESSION, "segment", _squared_distance(F.col("mean")).alias("squared_distance"), "is_converted"
+        *SESSION, "segment", F.expr(_squared_distance("mean")).alias("squared_distance"), "is_converted"
     )
 
 
-def _squared_distance(centre: Column) -> Column:
-    return sum((F.col(axis) - centre[index]) ** 2 for index, axis in enumerate(_AXES))
-
-
-def _grid_summary(points: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One real point per occupied cell, weighted by its sessions; at least `count` points if there are as many."""
-    bounds = points.agg(*(F.array(F.min(axis), F.max(axis) - F.min(axis)) for axis in _SCALES)).first()
-    shares = [F.try_divide(F.col(axis) - low, F.lit(span)) for axis, (low, span) in zip(_SCALES, bounds)]
-    cell = [F.floor(share * GRID_STEPS) for share in shares]
-    cells = points.groupBy(*cell, *_FLAGS).agg(F.min(F.struct(*_AXES)).alias("point"), F.count("*").alias("sessions"))
-    weights = {tuple(row.point): row.sessions for row in cells.collect()}
-    if len(weights) < count:
-        weights = {tuple(row): 1 for row in points.select(*_AXES).distinct().orderBy(*_AXES).take(count)} | weights
-    ordered = sorted(weights)
-    return np.array(ordered), np.array([weights[point] for point in ordered], dtype=float)
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> list[list[float]]:
-    """The best of several runs. Each centre is the nearest one to some real point, so no segment stays empty."""
-    if len(points) <= count:
-        return points.tolist()
-    runs = [_weighted_kmeans(points, weights, count, np.random.default_rng(seed)) for seed in range(RESTARTS)]
-    return sorted(min(runs, key=lambda run: run[0])[1].tolist())
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration until the cost stops falling. Centres that are missing or unused are drawn by k-means++."""
-    centres, cost = points[[random.choice(len(points), p=weights / weights.sum())]], np.inf
-    while True:
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        nearest, costs = distances.argmin(axis=1), weights * distances.min(axis=1)
-        used = np.unique(nearest)
-        if len(used) < count:
-            centres = np.vstack([centres[used], points[random.choice(len(points), p=costs / costs.sum())]])
-        elif costs.sum() < cost * (1 - 1e-6):
-            cost = costs.sum()
-            members = (nearest == used[:, None]) * weights
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        else:
-            return costs.sum(), centres
+def _squared_distance(centre: str) -> str:
+    gaps = [f"({axis} - {centre}[{index}])" for index, axis in enumerate(_AXES)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _assigned(points: DataFrame, runs: list[Centres], count: int) -> DataFrame:
+    """Each point once per `run`, with its nearest `segment` of at most `count` and the squared `distance` to it.
+
+    The centres are one constant, so that all passes share their generated code.
+    """
+    centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    distances = f"array({', '.join(_squared_distance(f'get(centres, {index})') for index in range(count))})"
+    return (
+        points.select("*", F.posexplode(centres).alias("run", "centres"))
+        .selectExpr("*", f"{distances} AS distances", "array_min(distances) AS distance")
+        .selectExpr("*", "int(array_position(distances, distance) - 1) AS segment")
+    )
+
+
+def _seeds(points: DataFrame, count: int) -> list[Centres]:
+    """Draw distinct points, in proportion to weight and squared distance, by a race of exponential waiting times."""
+    runs: list[Centres] = [[] for _ in range(RESTARTS)]
+    for draw in range(count):
+        uniform = (F.pmod(F.xxhash64(F.lit(draw), "run", *_AXES), F.lit(2**52)) + 0.5) / 2**52
+        rate = F.col("weight") * F.coalesce("distance", F.lit(1.0))
+        candidates = _assigned(points, runs, count).where(rate > 0)
+        for run, point in candidates.groupBy("run").agg(F.min_by(F.array(*_AXES), -F.log(uniform) / rate)).collect():
+            runs[run].append(point)
+    return runs
+
+
+def _best_centres(points: DataFrame, runs: list[Centres]) -> Centres:
+    """The cheapest centres met that are all nearest to some point, as the seeds are, so that no segment is empty."""
+    count, weight = len(runs[0]), F.col("weight")
+    mean = F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in _AXES)).alias("mean")
+    best, lowest = runs[0], inf
+    for _ in range(MAX_PASSES if count else 0):
+        cells = _assigned(points, runs, count).groupBy("run", "segment")
+        cells = cells.agg(mean, F.sum(weight * F.col("distance")).alias("cost"))
+        before = lowest
+        for run, own in groupby(sorted(cells.collect()), lambda cell: cell.run):
+            _, _, means, costs = zip(*own)
+            if len(means) == count and sum(costs) < lowest:
+                best, lowest = runs[run], sum(costs)
+            runs[run] = list(means)
+        if lowest >= before * (1 - MIN_GAIN):
+            break
+    return best
