@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.functions.aggregates import first_value, last_value, session_counts, sums
+from entrylens.functions.aggregates import first_value, last_value, purchase_time, session_counts, sums
 from entrylens.functions.ratios import percent
+from entrylens.functions.times import MINUTE, floor_to
 from entrylens.operators.duplicates import repeat_rows
-from entrylens.operators.joins import matching, spread
-from entrylens.operators.sessions import SESSION, all_sessions, by_session
+from entrylens.operators.joins import SaltedGroups, matching
+from entrylens.operators.sessions import SESSION, by_session, in_sessions
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
 
@@ -17,16 +18,17 @@ from entrylens.runtime import stage
 def converted_trails(hits: DataFrame) -> DataFrame:
     """Every hit of every converted session, numbered, with the session's entry page.
 
-    Equal hits are counted, numbered as one block and only then written out again, so a flood of copies is cheap.
+    Equal hits are counted before anything else, numbered as one block and only then written out again, so a flood of
+    copies is cheap. A long session meets its summary minute by minute, in many tasks.
     """
-    order = ["event_timestamp", "event_name", "page"]
-    converted = all_sessions(hits.where("is_page_view OR is_converting")).where("is_converted")
-    converted = stage(converted.select(*SESSION, "entry_page", "purchase_time"), "converted")
-    up_to_purchase = (F.col("event_timestamp") <= F.col("purchase_time")).alias("up_to_purchase")
+    order, minute = ["event_timestamp", "event_name", "page"], floor_to(F.col("event_timestamp"), MINUTE)
+    entry_page = first_value(F.col("is_page_view") & F.col("page").isNotNull(), "page").alias("entry_page")
+    summaries = SaltedGroups(in_sessions(hits), SESSION, minute).aggregate(entry_page, purchase_time())
+    converted = stage(summaries.where(F.col("purchase_time").isNotNull()), "converted")
     distinct_hits = (
-        spread(hits.select(*SESSION, *order).join(converted, SESSION))
-        .groupBy(*SESSION, *order, "entry_page", up_to_purchase)
-        .agg(F.count("*").alias("copies"))
+        SaltedGroups(by_session(hits, *order).agg(F.count("*").alias("copies")), SESSION, minute)
+        .join(converted)
+        .withColumn("up_to_purchase", F.col("event_timestamp") <= F.col("purchase_time"))
     )
     numbered = Timeline(SESSION, order).with_running_sum(distinct_hits, F.col("copies"), "last_number")
     hit_number = (F.col("last_number") - F.col("copies") + F.col("copy")).alias("hit_number")

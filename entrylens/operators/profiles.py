@@ -1,8 +1,5 @@
 """The entry-page funnel for several teams at once, each with its own definitions."""
 
-from functools import reduce
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,8 +11,6 @@ from entrylens.operators.hits import is_in_scope
 from entrylens.operators.sessions import by_session
 from entrylens.sources.frames import no_rows
 
-PROFILES_PER_SCAN = 8
-
 _GROUP = ["profile", "event_date", "entry_page", "split_value"]
 _PROFILE_SESSION = (
     "event_date date, profile string, min_sessions bigint, entry_page string, split_value string,"
@@ -27,11 +22,10 @@ def funnel_per_profile(hits: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each profile's funnel by day, entry page and the value of its own parameter.
 
     Profiles are configuration, so they become columns of one aggregation by session: hits are not multiplied by a
-    join, and each profile adds a few values to the shuffle. A long list is taken a few profiles at a time.
+    join, and each profile adds a few values to the shuffle.
     """
-    rows = profiles.toLocalIterator()
-    scans = [_sessions(hits, some) for some in iter(lambda: list(islice(rows, PROFILES_PER_SCAN)), [])]
-    sessions = reduce(DataFrame.unionByName, scans, no_rows(hits.sparkSession, _PROFILE_SESSION))
+    rows = profiles.collect()
+    sessions = _sessions(hits, rows) if rows else no_rows(hits.sparkSession, _PROFILE_SESSION)
     return (
         sessions.where(F.col("entry_page").isNotNull())
         .groupBy(*_GROUP, "min_sessions")
