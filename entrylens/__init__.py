@@ -1,5 +1,6 @@
 """Entry-page conversion funnels and clickstream analysis on Apache Spark."""
 
+from entrylens.dataset import Inputs
 from entrylens.operators.funnels import start_funnel, tracked_funnel
 from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits, flatten
@@ -7,12 +8,14 @@ from entrylens.operators.sessions import all_sessions
 from entrylens.operators.start_sessions import start_sessions
 from entrylens.operators.tracked_sessions import tracked_sessions
 from entrylens.runtime import build_session
-from entrylens.settings import ParameterKeys, Settings
+from entrylens.settings import ParameterKeys, QueryDates, Settings
 from entrylens.sources.export import Export
 
 __all__ = [
     "Export",
+    "Inputs",
     "ParameterKeys",
+    "QueryDates",
     "Settings",
     "all_sessions",
     "build_session",

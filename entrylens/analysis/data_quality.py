@@ -1,13 +1,25 @@
 """What distorts the funnels: late hits, missing session ids, midnight and robots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import DAY, HOUR, MINUTE, floor_to, utc_micros
 from entrylens.operators.duplicates import repeat_rows
+from entrylens.operators.funnels import start_funnel, tracked_funnel
+from entrylens.operators.hits import FLAT_COLUMNS
+from entrylens.operators.joins import SaltedLookup, side_by_side
+from entrylens.operators.report import GROUP, with_variant
+from entrylens.operators.start_sessions import start_sessions
 from entrylens.operators.timeline import Timeline
+from entrylens.operators.tracked_sessions import tracked_sessions
 from entrylens.runtime import stage
+from entrylens.settings import DEFAULTS, Settings
+from entrylens.sources.schemas import REPORT, REPORT_MEASURES
+
+_FUNNEL_INPUT = [*FLAT_COLUMNS, "device", "is_page_view", "is_start", "is_tracked_event", "is_test", "states_intent"]
 
 
 def late_arrivals(hits: DataFrame, load_hour: int = 4) -> DataFrame:
@@ -29,11 +41,13 @@ def late_arrivals(hits: DataFrame, load_hour: int = 4) -> DataFrame:
     )
 
 
-def repaired_sessions(hits: DataFrame, lookback: int = 30 * MINUTE) -> DataFrame:
+def repaired_sessions(
+    hits: DataFrame, lookback: int = 30 * MINUTE, keep: Sequence[str] = ("event_name", "is_converting")
+) -> DataFrame:
     """Each hit that has a visitor but no session id, with the visitor's latest session key within the lookback."""
     is_orphan, time = F.col("session_key").isNull(), F.col("event_timestamp")
     # Hits with a key have a null `orphan`: they collapse to one row per instant, which sorts before the orphans.
-    orphan = F.when(is_orphan, F.struct("event_name", "is_converting")).alias("orphan")
+    orphan = F.when(is_orphan, F.struct(*keep)).alias("orphan")
     instants = (
         hits.where(F.col("user_pseudo_id").isNotNull())
         .groupBy("user_pseudo_id", "event_timestamp", orphan)
@@ -47,6 +61,21 @@ def repaired_sessions(hits: DataFrame, lookback: int = 30 * MINUTE) -> DataFrame
     )
 
 
+def funnels_after_repair(hits: DataFrame, heavy: SaltedLookup, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each measure of both funnels as `published_`, and as `repaired_` once recovered hits join their sessions."""
+    keep = [name for name in _FUNNEL_INPUT if name not in ("user_pseudo_id", "event_timestamp", "session_key")]
+    recovered = repaired_sessions(hits, keep=keep).withColumnRenamed("repaired_session_key", "session_key")
+    recovered = stage(recovered.where(F.col("session_key").isNotNull()), "recovered")
+
+    def both_funnels(some_hits: DataFrame) -> DataFrame:
+        start = start_funnel(start_sessions(some_hits), settings).to(REPORT)
+        return with_variant(start.unionByName(tracked_funnel(tracked_sessions(some_hits, heavy), settings)))
+
+    sides = {"published": both_funnels(hits), "repaired": both_funnels(hits[_FUNNEL_INPUT].unionByName(recovered))}
+    measures = (F.col(side)[name].alias(f"{side}_{name}") for name in REPORT_MEASURES.names for side in sides)
+    return side_by_side(GROUP, REPORT_MEASURES.names, **sides).select(*GROUP, *measures)
+
+
 def midnight_splits(sessions: DataFrame) -> DataFrame:
     """Session keys that span several days, and their conversions that lose a tracking code of an earlier day."""
     day, is_tracked = F.col("event_date"), F.col("id_tracking").isNotNull()
@@ -103,4 +132,4 @@ def robots(hits: DataFrame, min_burst: int = 20, span: int = MINUTE) -> DataFram
 def without_robots(hits: DataFrame) -> DataFrame:
     """The hits that remain when each of the `robots` is taken out for the day on which it was too fast."""
     visitor_day = ["user_pseudo_id", "event_date"]
-    return hits.join(stage(robots(hits).select(*visitor_day), "robots"), visitor_day, "left_anti")
+    return SaltedLookup(robots(hits).select(*visitor_day), visitor_day).join(hits, "left_anti")

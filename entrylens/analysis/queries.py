@@ -1,4 +1,4 @@
-"""Named queries for the exact analyses. Each takes a session and the folder of a `Dataset`."""
+"""Named queries for the exact analyses. Each takes a session and a `Source`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,208 +16,217 @@ from entrylens.analysis import (
     people,
     reconciliation,
 )
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Source
 from entrylens.operators.funnels import tracked_funnel
 from entrylens.operators.queries import session_facts, start_session_facts, tracked_session_facts
 from entrylens.operators.tracked_sessions import tracked_sessions
 
 
-def start_session_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def start_session_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel's traffic in full, with the groups that its report hides."""
-    return reconciliation.traffic_rollup(start_session_facts(spark, folder))
+    return reconciliation.traffic_rollup(start_session_facts(spark, source))
 
 
-def start_conversion_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def start_conversion_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel's conversions over the whole period, with and without login."""
-    return reconciliation.conversion_rollup(start_session_facts(spark, folder))
+    return reconciliation.conversion_rollup(start_session_facts(spark, source))
 
 
-def session_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
+def session_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """How many sessions and conversions each rule of the start funnel drops."""
-    return reconciliation.exclusion_reasons(Dataset(spark, folder).hits())
+    data = Dataset(spark, source)
+    return reconciliation.exclusion_reasons(data.hits(), data.settings)
 
 
-def funnel_variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_variant_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Where the two funnel definitions disagree, session by session."""
-    return reconciliation.compare_variants(start_session_facts(spark, folder), tracked_session_facts(spark, folder))
+    return reconciliation.compare_variants(start_session_facts(spark, source), tracked_session_facts(spark, source))
 
 
-def ordered_step_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def ordered_step_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The loss and the wait at each step from first page to purchase."""
-    return conversion.step_funnel(Dataset(spark, folder).hits())
+    data = Dataset(spark, source)
+    return conversion.step_funnel(data.hits(), data.settings)
 
 
-def pages_to_conversion_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def pages_to_conversion_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The whole distribution of pages seen up to the first purchase."""
-    return conversion.pages_to_conversion(tracked_session_facts(spark, folder))
+    return conversion.pages_to_conversion(tracked_session_facts(spark, source))
 
 
-def time_to_conversion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_conversion_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact quantiles of the time to purchase, by universe and device."""
-    return conversion.wait_quantiles(session_facts(spark, folder))
+    return conversion.wait_quantiles(session_facts(spark, source))
 
 
-def universe_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
+def universe_cross_sell(spark: SparkSession, source: Source) -> DataFrame:
     """How often sessions buy in another universe than the one they entered."""
-    return conversion.cross_sell(Dataset(spark, folder).hits())
+    return conversion.cross_sell(Dataset(spark, source).hits())
 
 
-def funnel_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel for every dashboard filter on day, universe and device."""
-    return conversion.subtotals(session_facts(spark, folder))
+    return conversion.subtotals(session_facts(spark, source))
 
 
-def rolling_entry_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_entry_page_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry page's conversion rate and visitors over seven days."""
-    return entry_pages.rolling_conversion(session_facts(spark, folder))
+    return entry_pages.rolling_conversion(session_facts(spark, source))
 
 
-def top_entry_pages(spark: SparkSession, folder: str) -> DataFrame:
+def top_entry_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best entry pages of each universe, by a cautious conversion rate."""
-    return entry_pages.best_entry_pages(tracked_session_facts(spark, folder))
+    return entry_pages.best_entry_pages(tracked_session_facts(spark, source))
 
 
-def revenue_by_entry_page(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_entry_page(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and revenue per entry page, counting each order once."""
-    return entry_pages.revenue(Dataset(spark, folder).hits())
+    return entry_pages.revenue(Dataset(spark, source).hits())
 
 
-def entry_page_spellings(spark: SparkSession, folder: str) -> DataFrame:
+def entry_page_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Entry pages whose sessions are split over spellings that differ in case, fragment or a last slash."""
-    return entry_pages.spellings(session_facts(spark, folder))
+    return entry_pages.spellings(session_facts(spark, source))
 
 
-def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per marketing channel, by the register as it stood on each day."""
-    return campaigns.channel_funnel(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
+    return campaigns.channel_funnel(session_facts(spark, source), Dataset(spark, source).tracking_codes())
 
 
-def tracking_register_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def tracking_register_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The tracking codes in use that the register gives no channel, and why."""
-    return campaigns.register_gaps(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
+    return campaigns.register_gaps(session_facts(spark, source), Dataset(spark, source).tracking_codes())
 
 
-def tracking_first_vs_last(spark: SparkSession, folder: str) -> DataFrame:
+def tracking_first_vs_last(spark: SparkSession, source: Source) -> DataFrame:
     """The later tracking codes that the first-touch rule hides within sessions."""
-    return campaigns.first_and_last_codes(Dataset(spark, folder).hits())
+    return campaigns.first_and_last_codes(Dataset(spark, source).hits())
 
 
-def entry_url_campaign_tags(spark: SparkSession, folder: str) -> DataFrame:
+def entry_url_campaign_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions by the campaign tags of their entry URL, and those whose tracking hit is missing."""
-    return campaigns.campaign_tags(start_session_facts(spark, folder))
+    return campaigns.campaign_tags(start_session_facts(spark, source))
 
 
-def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Conversions per tracking code by first touch, last touch and equal shares."""
-    return attribution.touch_credits(Dataset(spark, folder).hits())
+    return attribution.touch_credits(Dataset(spark, source).hits())
 
 
-def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Conversions per channel, by how many would be lost without it."""
-    return channel_paths.removal_effects(session_facts(spark, folder), Dataset(spark, folder).tracking_codes())
+    return channel_paths.removal_effects(session_facts(spark, source), Dataset(spark, source).tracking_codes())
 
 
-def converted_session_hits(spark: SparkSession, folder: str) -> DataFrame:
+def converted_session_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The numbered hit trail of every converted session."""
-    return journeys.converted_trails(Dataset(spark, folder).hits())
+    return journeys.converted_trails(Dataset(spark, source).hits())
 
 
-def session_journeys(spark: SparkSession, folder: str) -> DataFrame:
+def session_journeys(spark: SparkSession, source: Source) -> DataFrame:
     """The page types that each session saw, in order of first view."""
-    return journeys.journeys(Dataset(spark, folder).hits())
+    return journeys.journeys(Dataset(spark, source).hits())
 
 
-def frequent_converting_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_converting_sequences(spark: SparkSession, source: Source) -> DataFrame:
     """The orders of page types that converted sessions often share."""
-    return journeys.converting_sequences(session_journeys(spark, folder))
+    return journeys.converting_sequences(session_journeys(spark, source))
 
 
-def intent_changes(spark: SparkSession, folder: str) -> DataFrame:
+def intent_changes(spark: SparkSession, source: Source) -> DataFrame:
     """How the stated intent develops within sessions."""
-    return journeys.intent_paths(Dataset(spark, folder).hits())
+    return journeys.intent_paths(Dataset(spark, source).hits())
 
 
-def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def page_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Where sessions go next from each page."""
-    return pages.transitions(Dataset(spark, folder).hits())
+    return pages.transitions(Dataset(spark, source).hits())
 
 
-def page_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def page_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Views, entrances, exits, bounces and time spent for every page."""
-    return pages.engagement(Dataset(spark, folder).hits())
+    return pages.engagement(Dataset(spark, source).hits())
 
 
-def page_conversion_lift(spark: SparkSession, folder: str) -> DataFrame:
+def page_conversion_lift(spark: SparkSession, source: Source) -> DataFrame:
     """The pages that assist conversion anywhere in a session."""
-    return pages.conversion_lift(Dataset(spark, folder).hits())
+    return pages.conversion_lift(Dataset(spark, source).hits())
 
 
-def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+def page_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Each page's weight in the flow of real navigation."""
-    return navigation.importance(Dataset(spark, folder).hits())
+    return navigation.importance(Dataset(spark, source).hits())
 
 
-def page_conversion_probability(spark: SparkSession, folder: str) -> DataFrame:
+def page_conversion_probability(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that navigation from each page ends in a purchase."""
-    return navigation.purchase_probability(Dataset(spark, folder).hits())
+    return navigation.purchase_probability(Dataset(spark, source).hits())
 
 
-def clicks_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+def clicks_to_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """The fewest observed moves from each page to one where purchases happen."""
-    return navigation.purchase_distances(Dataset(spark, folder).hits())
+    return navigation.purchase_distances(Dataset(spark, source).hits())
 
 
-def stitch_identities(spark: SparkSession, folder: str) -> DataFrame:
+def stitch_identities(spark: SparkSession, source: Source) -> DataFrame:
     """Browsers joined into persons through the accounts that they logged in to."""
-    return people.persons(Dataset(spark, folder).raw_hits())
+    return people.persons(Dataset(spark, source).raw_hits())
 
 
-def cross_device_conversions(spark: SparkSession, folder: str) -> DataFrame:
+def cross_device_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """Where persons start, where they buy, and after how many sessions."""
-    return people.cross_device(session_facts(spark, folder), stitch_identities(spark, folder))
+    return people.cross_device(session_facts(spark, source), stitch_identities(spark, source))
 
 
-def visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def visitor_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many visitors return and convert, by the day of their first visit."""
-    return people.cohorts(session_facts(spark, folder))
+    return people.cohorts(session_facts(spark, source))
 
 
-def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     """What the morning jobs miss through late hits."""
-    return data_quality.late_arrivals(Dataset(spark, folder).hits())
+    return data_quality.late_arrivals(Dataset(spark, source).hits())
 
 
-def repair_missing_session_ids(spark: SparkSession, folder: str) -> DataFrame:
+def repair_missing_session_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Hits without a session id, attached to their visitor's latest session."""
-    return data_quality.repaired_sessions(Dataset(spark, folder).hits())
+    return data_quality.repaired_sessions(Dataset(spark, source).hits())
 
 
-def midnight_split_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_after_session_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """Both funnels with the hits recovered for lack of a session id, next to the published figures."""
+    data = Dataset(spark, source)
+    return data_quality.funnels_after_repair(data.hits(), data.heavy_visitors(), data.settings)
+
+
+def midnight_split_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions that daily runs cut at midnight, and the conversions that lose their code that way."""
-    return data_quality.midnight_splits(session_facts(spark, folder))
+    return data_quality.midnight_splits(session_facts(spark, source))
 
 
-def robot_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def robot_visitors(spark: SparkSession, source: Source) -> DataFrame:
     """Visitors who open pages too fast for a person."""
-    return data_quality.robots(Dataset(spark, folder).hits())
+    return data_quality.robots(Dataset(spark, source).hits())
 
 
-def funnel_without_robots(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_without_robots(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked funnel as it would be without the visitors who are too fast for a person."""
-    data = Dataset(spark, folder)
-    return tracked_funnel(tracked_sessions(data_quality.without_robots(data.hits()), data.heavy_visitors()))
+    data = Dataset(spark, source)
+    human_hits = data_quality.without_robots(data.hits().where("is_tracked_event"))
+    return tracked_funnel(tracked_sessions(human_hits, data.heavy_visitors()), data.settings)
 
 
-def report_load_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def report_load_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each day's load of each funnel is missing, doubled or sound."""
-    return monitoring.load_calendar(Dataset(spark, folder).report())
+    return monitoring.load_calendar(Dataset(spark, source).report())
 
 
-def weekly_report_trend(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_report_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The stored report rolled up to weeks, next to the week before."""
-    return monitoring.weekly_trend(Dataset(spark, folder).report())
+    return monitoring.weekly_trend(Dataset(spark, source).report())
 
 
-def conversion_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_rate_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which an entry page's conversions break away from its previous two weeks."""
-    return monitoring.conversion_alerts(Dataset(spark, folder).report())
+    return monitoring.conversion_alerts(Dataset(spark, source).report())

@@ -2,10 +2,12 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrylens.dataset import Source
 from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.job import StreamJob
@@ -14,14 +16,6 @@ from entrylens.streaming.visits import InactivityVisits
 
 _PACKAGES = ("operators", "plans", "analysis", "streaming", "sketches", "models")
 
-# Every public function of a package's `queries` module is a named query.
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (import_module(f"entrylens.{package}.queries") for package in _PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "feed-ingest": FeedIngest,
     "deduplication": Deduplication,
@@ -32,3 +26,14 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "abandoned-tunnels": AbandonedTunnels,
     "inactivity-visits": InactivityVisits,
 }
+
+
+@cache
+def named_queries() -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+    """Every public function of a package's `queries` module, by its name."""
+    return {
+        name: function
+        for module in (import_module(f"entrylens.{package}.queries") for package in _PACKAGES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,20 +9,22 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from entrylens.catalog import QUERIES, STREAM_JOBS
+from entrylens.catalog import STREAM_JOBS, named_queries
+from entrylens.dataset import Inputs
 from entrylens.operators.funnels import FUNNELS
-from entrylens.plans import late_hits
+from entrylens.plans import late_hits, privacy
+from entrylens.plans.analyses import run_analyses
 from entrylens.plans.audit import audit_export
 from entrylens.plans.backfill import DAYS_PER_LOAD, backfill, reload_days
-from entrylens.plans.daily import load_day, run_nightly
+from entrylens.plans.daily import append_funnels, load_day, run_nightly
 from entrylens.plans.ingest import feed_hits, ingest_feed
-from entrylens.plans.report_table import compact_report, import_report, report_table
-from entrylens.plans.visitors import load_visitors
+from entrylens.plans.report_table import compact_report, report_folder
+from entrylens.plans.visitors import fold_visitors, load_visitors, visitor_table
 from entrylens.runtime import build_session, release_scratch
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, hit_table, write_shards
 from entrylens.sources.schemas import FEED_LINE, ColumnMismatch
-from entrylens.sources.table import ConcurrentLoad, NotATable, read_table
+from entrylens.sources.table import UnsuitableTable
 
 log = logging.getLogger("entrylens")
 
@@ -35,17 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, and 1 if the data or the target was refused."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if options.command == "query" and options.settings != DEFAULTS:
-        parser.error("named queries use the default settings; call their functions from Python for others")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if options.command == "list":
-        print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items()))
         return 0
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         options.run(spark, options)
-    except (AuditFailed, ColumnMismatch, ConcurrentLoad, FileNotFoundError, NotATable) as refusal:
+    except (AuditFailed, ColumnMismatch, FileExistsError, FileNotFoundError, UnsuitableTable) as refusal:
         log.error("%s", refusal)
         return 1
     finally:
@@ -68,10 +68,12 @@ def build_parser() -> ArgumentParser:
             added.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
         return added
 
-    hits, report, lines = "the nested hits", "the report table", "Parquet files of raw feed lines"
-    daily = command("daily", _daily, source=hits, target=report)
-    nightly = command("nightly", _nightly, source=hits, target=report)
-    history = command("backfill", _backfill, source=hits, target=report)
+    hits, report, lines = "the nested hits", "the report's folder", "Parquet files of raw feed lines"
+    any_report = "the report's folder or, without a slash, its name in the catalog"
+    daily = command("daily", _daily, source=hits, target=any_report)
+    nightly = command("nightly", _nightly, source=hits, target=any_report)
+    append = command("append", _append, source=hits, target=any_report)
+    history = command("backfill", _backfill, source=hits, target=any_report)
     reload = command("reload", _reload, source=hits, target=report)
     restate = command("restate", _restate, source="the hit table", target=report, changes="table of the corrections")
     visitors = command("visitors", _visitors, source=hits, target="the visitor table")
@@ -80,27 +82,31 @@ def build_parser() -> ArgumentParser:
     command("import-hits", _import_hits, source=hits, target="the hit table")
     command("ingest", _ingest, source=lines, target="the hit table", quarantine="table of the rejected lines")
     command("merge", _merge, source=lines, target="the hit table", quarantine="table of the rejected lines")
-    command("import-report", _import_report, source="Parquet files of report rows", target=report)
     command("compact-report", _compact_report, source=report, target="table of kept rows", removed="table of the rest")
-    command("export", _export, source="any table", target="a new folder")
+    command("erase", _erase, requests="the visitors", hits="the hit table", visitors="their table", report=report)
+    expire = command("expire", _expire, source="the daily shards", target="folder of the two session archives")
     stream = command("stream", _stream, source="where Parquet files arrive", target="folder of the job's tables")
     query = command("query", _query, source="folder of the input tables")
 
     for some in (daily, history, reload, restate):
         some.add_argument("--funnel", required=True, choices=FUNNELS)
-    for some in (daily, nightly):
-        some.add_argument("--run-date", type=date.fromisoformat, help="the day before is loaded; default: today, UTC")
-    for some in (history, reload, visitors):
+    for some in (daily, nightly, expire):
+        some.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+    for some in (append, history, reload, visitors, query):
         some.add_argument("--first", type=date.fromisoformat, default=date.min, help="default: the source's first day")
         some.add_argument("--last", type=date.fromisoformat, default=date.max, help="default: the source's last day")
-    nightly.add_argument("--funnels", nargs="+", choices=FUNNELS, default=list(FUNNELS))
+    for some in (nightly, append):
+        some.add_argument("--funnels", nargs="+", choices=FUNNELS, default=list(FUNNELS))
+    visitors.add_argument("--fold", action="store_true", help="then store one row per visitor")
     history.add_argument("--sessions", metavar="PATH", help="also keep the sessions in this table")
     history.add_argument("--days-per-load", type=int, default=DAYS_PER_LOAD)
     history.add_argument("--max-loads", type=int, help="stop after this many loads; a later run goes on")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop after catching up")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
-    query.add_argument("--target", metavar="PATH", help="a new folder; without it, the first rows are shown")
+    stream.add_argument("--snapshot", metavar="PATH", help="a new folder for the result as it stands at the end")
+    query.add_argument("names", nargs="+", choices=named_queries(), metavar="name", help="see the command 'list'")
+    query.add_argument("--hits", metavar="PATH", help="the nested hits, if they are not in the source folder")
+    query.add_argument("--target", metavar="PATH", help="gets a folder per name; without it, the first rows are shown")
     return parser
 
 
@@ -122,6 +128,12 @@ def _nightly(spark: SparkSession, options: Namespace) -> None:
     run_nightly(spark, options.source, options.target, options.run_date, funnels, options.settings)
 
 
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Append the funnels of a range of days to the report, on every run."""
+    funnels = [FUNNELS[name] for name in options.funnels]
+    append_funnels(spark, options.source, options.target, options.first, options.last, funnels, options.settings)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Build one funnel for a range of days, going on where an earlier run stopped."""
     backfill(
@@ -146,14 +158,16 @@ def _reload(spark: SparkSession, options: Namespace) -> None:
 
 def _restate(spark: SparkSession, options: Namespace) -> None:
     """Correct one funnel on the days that have gained hits."""
-    hits, report = hit_table(spark, options.source), report_table(spark, options.target)
+    hits, report = hit_table(spark, options.source), report_folder(spark, options.target)
     changes = late_hits.change_table(spark, options.changes)
     late_hits.restate(FUNNELS[options.funnel], hits, report, changes, options.settings)
 
 
 def _visitors(spark: SparkSession, options: Namespace) -> None:
     """Merge the sessions of a range of days into the visitor table."""
-    load_visitors(spark, options.source, options.target, options.first, options.last, options.settings)
+    visitors = load_visitors(spark, options.source, options.target, options.first, options.last, options.settings)
+    if options.fold:
+        fold_visitors(visitors)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
@@ -187,31 +201,38 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     log.info("inserted %d hits", late_hits.merge_hits(hit_table(spark, options.target), incoming).row_count)
 
 
-def _import_report(spark: SparkSession, options: Namespace) -> None:
-    """Start a report table from plain Parquet files."""
-    import_report(spark.read.parquet(options.source), options.target)
+def _compact_report(spark: SparkSession, options: Namespace) -> None:
+    """Clear the double loads out of a report."""
+    compact_report(spark, options.source, options.target, options.removed)
 
 
-def _compact_report(spark: SparkSession, options: Namespace) -> None:
-    """Clear the double loads out of a report table."""
-    compact_report(read_table(spark, options.source), options.target, options.removed)
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Take visitors out of three tables, and print the folders of old files that you must delete to finish."""
+    hits, visitors = hit_table(spark, options.hits), visitor_table(spark, options.visitors)
+    requests, report = spark.read.parquet(options.requests), report_folder(spark, options.report)
+    print(*privacy.erase_visitors(requests, hits, visitors, report, options.settings), sep="\n")
 
 
-def _export(spark: SparkSession, options: Namespace) -> None:
-    """Write a table's current rows as plain Parquet files."""
-    read_table(spark, options.source).write.parquet(options.target)
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Archive the sessions of shards past their retention, and print the shards that you can now delete."""
+    archives = (f"{options.target}/{name}" for name in FUNNELS)
+    expired = privacy.archive_expired_shards(spark, options.source, *archives, options.run_date, options.settings)
+    print(*expired, sep="\n")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, going on from its checkpoint."""
     job = STREAM_JOBS[options.job](spark, options.target, options.settings)
     job.start(options.source, options.interval).awaitTermination()
+    if options.snapshot:
+        job.result().write.parquet(options.snapshot)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query, with the default settings."""
-    result = QUERIES[options.name](spark, options.source)
+    """Run named queries, on all days or on a range of them."""
+    inputs = Inputs(options.source, options.hits, options.first, options.last, options.settings)
     if options.target:
-        result.write.parquet(options.target)
+        run_analyses(spark, options.names, inputs, options.target)
     else:
-        result.show(truncate=60)
+        for name in options.names:
+            named_queries()[name](spark, inputs).show(truncate=60)

@@ -1,36 +1,60 @@
-"""A folder that holds a site's tables under their usual names."""
+"""The input of the named queries: a site's tables, the days to look at, and the site's settings."""
 
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits
+from entrylens.operators.joins import SaltedLookup
+from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources import schemas
+from entrylens.sources.export import Export
 
 
 @dataclass(frozen=True)
-class Dataset:
-    """The input of the named queries: one Parquet file or folder, `<name>.parquet`, per table."""
+class Inputs:
+    """A `folder` with one Parquet file or folder, `<name>.parquet`, per table.
+
+    The hits may lie elsewhere, in any layout that `Export` reads. Only those from `first` to `last` are read.
+    """
 
-    spark: SparkSession
     folder: str
+    hits: str | None = None
+    first: date = date.min
+    last: date = date.max
+    settings: Settings = DEFAULTS
+
 
-    @property
-    def export_path(self) -> str:
-        return self._path("web_hits")
+# A plain path stands for all of a folder's days, with the default settings.
+Source = str | Inputs
+
+
+class Dataset:
+    """The tables of a `Source`."""
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self.spark = spark
+        self.inputs = source if isinstance(source, Inputs) else Inputs(str(source))
+        self.settings = self.inputs.settings
+
+    @cached_property
+    def export(self) -> Export:
+        return Export(self.spark, self.inputs.hits or self.path("web_hits"), self.inputs.first, self.inputs.last)
 
     def raw_hits(self) -> DataFrame:
         """The nested export, one row per hit."""
-        return self._read("web_hits", schemas.HIT)
+        return self.export.read()
 
     def hits(self) -> DataFrame:
         """The flat hits that have a valid date."""
-        return dated_hits(self.raw_hits())
+        return dated_hits(self.raw_hits(), self.settings)
 
-    def heavy_visitors(self) -> DataFrame | None:
-        """The relays and crawlers of the export, if it is large enough to be worth looking for them."""
+    def heavy_visitors(self) -> SaltedLookup:
+        """The relays and crawlers of the export."""
         return heavy_visitors(self.raw_hits())
 
     def feed(self) -> DataFrame:
@@ -49,8 +73,12 @@ class Dataset:
         """The funnel's constants as each team has adapted them."""
         return self._read("funnel_settings", schemas.FUNNEL_PROFILE)
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def erasure_requests(self) -> DataFrame:
+        """The visitors who have asked to have their data erased."""
+        return self._read("erasure_requests", schemas.ERASURE_REQUEST)
+
+    def path(self, table: str) -> str:
+        return f"{self.inputs.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table))

@@ -1,13 +1,11 @@
 """Named queries that train each model on a `Dataset` and, where it predicts, apply it to later days."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.analysis.monitoring import tracked_page_days
 from entrylens.analysis.pages import moves
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Source
 from entrylens.functions.aggregates import first_value
 from entrylens.functions.times import day_before
 from entrylens.models import propensity
@@ -23,63 +21,62 @@ from entrylens.operators.queries import tracked_session_facts
 from entrylens.operators.sessions import SESSION, all_sessions
 from entrylens.operators.tracked_sessions import described_tracked_sessions
 from entrylens.runtime import scratch_folder, stage
-from entrylens.sources.export import Export
-
-FIRST_SCORED_DAY = date(2024, 4, 5)
-FIRST_FORECAST_DAY = date(2024, 3, 18)
 
 
-def conversion_propensity(spark: SparkSession, folder: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def conversion_propensity(spark: SparkSession, source: Source) -> DataFrame:
     """Each later session's chance to convert, from its first ten seconds and a saved model of the earlier days."""
-    earlier, later = _split_hits(Dataset(spark, folder), first_day)
+    earlier, later = _split_hits(Dataset(spark, source))
     model_path = scratch_folder(spark, "model")
     propensity.train(propensity.early_features(earlier), model_path)
     return propensity.score(propensity.early_features(later), model_path)
 
 
-def conversion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """How login, device, universe and stated intent each change the odds of conversion."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return odds_ratios(described_tracked_sessions(data.hits(), data.heavy_visitors()))
 
 
-def intent_imputation(spark: SparkSession, folder: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def intent_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """A predicted intent for the sessions that state none and, as a check, for the later ones that do."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     hits = data.hits().where("is_tracked_event")
     sessions = stage(described_tracked_sessions(hits, data.heavy_visitors()), "sessions")
-    trains = F.col("states_intent") & (F.col("event_date") < first_day)
+    trains = F.col("states_intent") & (F.col("event_date") < data.settings.dates.first_scored_day)
     predicted = IntentModel.train(sessions.where(trains)).predict(sessions.where(~trains))
     return predicted.select(*SESSION, "demande_intention", "predicted_intent")
 
 
-def session_segments(spark: SparkSession, folder: str) -> DataFrame:
+def session_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions clustered into five kinds of behaviour."""
-    return segments(all_sessions(Dataset(spark, folder).hits()))
+    return segments(all_sessions(Dataset(spark, source).hits()))
 
 
-def next_page_prediction(spark: SparkSession, folder: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def next_page_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Each later move, with the three targets that the earlier days make most likely."""
-    earlier, later = _split_hits(Dataset(spark, folder), first_day)
+    earlier, later = _split_hits(Dataset(spark, source))
     return NextPageModel.train(moves(earlier)).predict(numbered(moves(later)))
 
 
-def forecast_entry_page_sessions(spark: SparkSession, folder: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+def forecast_entry_page_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """A week of daily sessions for every entry page, forecast from the stored report."""
-    return forecast_sessions(stage(tracked_page_days(Dataset(spark, folder).report()), "page-days"), first_day)
+    data = Dataset(spark, source)
+    page_days = stage(tracked_page_days(data.report()), "page-days")
+    return forecast_sessions(page_days, data.settings.dates.first_forecast_day)
 
 
-def shrunk_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+def shrunk_conversion_rates(spark: SparkSession, source: Source) -> DataFrame:
     """A usable conversion rate for every entry page and tracking code, however small."""
-    return shrunk_rates(tracked_session_facts(spark, folder))
+    return shrunk_rates(tracked_session_facts(spark, source))
 
 
-def explain_conversion_shift(spark: SparkSession, folder: str) -> DataFrame:
+def explain_conversion_shift(spark: SparkSession, source: Source) -> DataFrame:
     """For each day, the three segments that best explain its change in conversion rate."""
     intent = first_value(F.col("states_intent"), "demande_intention").alias("demande_intention")
-    return explain_shifts(all_sessions(Dataset(spark, folder).hits(), intent))
+    return explain_shifts(all_sessions(Dataset(spark, source).hits(), intent))
 
 
-def _split_hits(data: Dataset, first_day: date) -> tuple[DataFrame, DataFrame]:
-    export = Export(data.spark, data.export_path)
-    return dated_hits(export.read_range(last=day_before(first_day))), dated_hits(export.read_range(first_day))
+def _split_hits(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    first_day = data.settings.dates.first_scored_day
+    earlier, later = data.export.read_range(last=day_before(first_day)), data.export.read_range(first_day)
+    return dated_hits(earlier, data.settings), dated_hits(later, data.settings)

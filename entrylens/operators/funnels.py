@@ -7,7 +7,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.functions.ratios import percent, rounded_mean
+from entrylens.functions.aggregates import sums
+from entrylens.functions.ratios import percent, rounded_mean, rounded_ratio
 from entrylens.operators.heavy_visitors import heavy_visitors
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import UNIVERSE
@@ -56,6 +57,52 @@ def tracked_funnel(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return _with_rates(groups, digits=2).select(*REPORT.names)
 
 
+def tally_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What replacing some tracked sessions by their new versions adds to, or takes off, the sums of their groups.
+
+    Sessions are tallied by their flags and pages to purchase, so that a minimum or maximum can be taken back too.
+    """
+    kind = [*REPORT_DIMENSIONS.names, "is_user_logged", "is_progressed", "is_converted", "pages_before_purchase"]
+    amounts = {"sessions": F.lit(1), "page_views": F.col("page_views"), "unique_page_views": F.col("unique_page_views")}
+
+    def signed(sessions: DataFrame, sign: int) -> DataFrame:
+        reported = sessions.where(F.col("entry_page").isNotNull())
+        return reported.select(*kind, *((sign * amount).alias(name) for name, amount in amounts.items()))
+
+    changes = signed(old, -1).union(signed(new, 1)).groupBy(*kind).agg(*sums(*amounts))
+    return changes.where(" OR ".join(f"{name} != 0" for name in amounts))
+
+
+def funnel_of_tallies(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `tracked_funnel` of the sessions that some `tally_changes` add up to."""
+    logged, converted = F.col("is_user_logged"), F.col("is_converted")
+    pages = F.when(converted, F.col("pages_before_purchase"))
+
+    def sessions(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("sessions")).otherwise(0))
+
+    groups = (
+        tallies.groupBy(*REPORT_DIMENSIONS.names, logged, "is_progressed", converted, "pages_before_purchase")
+        .agg(*sums("sessions", "page_views", "unique_page_views"))
+        .where(F.col("sessions") > 0)
+        .groupBy(*REPORT_DIMENSIONS.names)
+        .agg(
+            F.sum("sessions").alias("total_sessions"),
+            sessions(logged).alias("logged_sessions"),
+            sessions(F.col("is_progressed")).alias("progressed_sessions"),
+            sessions(converted).alias("converted_sessions"),
+            sessions(converted & logged).alias("logged_converted_sessions"),
+            rounded_ratio(F.sum("page_views"), F.sum("sessions")).alias("average_pages_per_session"),
+            rounded_ratio(F.sum("unique_page_views"), F.sum("sessions")).alias("average_unique_pages_per_session"),
+            F.min(pages).alias("min_pages_to_conversion"),
+            F.max(pages).alias("max_pages_to_conversion"),
+            rounded_ratio(F.sum(pages * F.col("sessions")), sessions(converted)).alias("avg_pages_to_conversion"),
+        )
+        .where(F.col("total_sessions") >= settings.tracked_min_sessions)
+    )
+    return _with_rates(groups, digits=2).select(*REPORT.names)
+
+
 @cache
 def traffic_measures() -> list[Column]:
     """Aggregates over all sessions of a group. Each session is one row, so no count needs to be distinct."""

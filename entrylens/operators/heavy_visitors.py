@@ -3,34 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrylens.sources.frames import estimated_bytes
+from entrylens.functions.times import parse_day
+from entrylens.operators.joins import SaltedLookup
+from entrylens.sources.schemas import DATE
 
 MAX_ORDINARY_HITS = 2_000
-MAX_HEAVY_VISITORS = 1_000_000
 
-# Below this size, treating every visitor as heavy costs less than the pass that finds the real ones.
-MIN_INPUT_BYTES = 64 * 2**20
+_VISITOR_DAY = ["visitor_hash", "event_date"]
 
 
-def heavy_visitors(raw: DataFrame) -> DataFrame | None:
-    """The visitors with more than `MAX_ORDINARY_HITS` nested hits, as hashes; None if the input is too small to care.
+def heavy_visitors(hits: DataFrame) -> SaltedLookup:
+    """The visitors and days with more than `MAX_ORDINARY_HITS` hits.
 
-    Only the visitor column is read.
+    The hits may be flat, but nested ones are cheaper: only their two columns of visitor and date are read.
     """
-    if estimated_bytes(raw) < MIN_INPUT_BYTES:
-        return None
-    counts = raw.groupBy(_visitor_hash().alias("heavy_hash")).count()
-    return counts.where(F.col("count") > MAX_ORDINARY_HITS).select("heavy_hash")
+    counts = hits.groupBy(_visitor_hash().alias("visitor_hash"), "event_date").count()
+    heavy = counts.where(F.col("count") > MAX_ORDINARY_HITS).select(*_VISITOR_DAY, F.lit(True).alias("is_heavy"))
+    if hits.schema["event_date"].dataType != DATE:
+        heavy = heavy.withColumn("event_date", parse_day(F.col("event_date")))
+    return SaltedLookup(heavy, _VISITOR_DAY)
 
 
-def with_is_heavy(hits: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Add `is_heavy`, which is false only for visitors who are known to have few hits.
-
-    At most `MAX_HEAVY_VISITORS` hashes are broadcast. If there are more, every visitor counts as heavy.
-    """
-    too_many = heavy.agg(F.count("*") > MAX_HEAVY_VISITORS).scalar()
-    marked = hits.join(F.broadcast(heavy.where(~too_many)), _visitor_hash() == F.col("heavy_hash"), "left")
-    return marked.withColumn("is_heavy", too_many | F.col("heavy_hash").isNotNull()).drop("heavy_hash")
+def with_is_heavy(hits: DataFrame, heavy: SaltedLookup | None = None) -> DataFrame:
+    """Add `is_heavy` to flat hits, from their `heavy_visitors`, which are looked for here if they are not given."""
+    marked = (heavy or heavy_visitors(hits)).join(hits.withColumn("visitor_hash", _visitor_hash()), "left")
+    return marked.withColumn("is_heavy", F.col("is_heavy").isNotNull()).drop("visitor_hash")
 
 
 def _visitor_hash() -> Column:

@@ -1,8 +1,8 @@
-"""Named queries for hits, sessions and funnels. Each takes a session and the folder of a `Dataset`."""
+"""Named queries for hits, sessions and funnels. Each takes a session and a `Source`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Source
 from entrylens.operators import parameters
 from entrylens.operators.funnels import busiest_first, start_funnel, tracked_funnel
 from entrylens.operators.hits import FLAT_COLUMNS, flatten
@@ -12,53 +12,54 @@ from entrylens.operators.start_sessions import start_sessions
 from entrylens.operators.tracked_sessions import tracked_sessions
 
 
-def flatten_hits(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_hits(spark: SparkSession, source: Source) -> DataFrame:
     """Every hit as a flat row with its session key, parameters and funnel flags."""
-    return flatten(Dataset(spark, folder).raw_hits()).select(*FLAT_COLUMNS)
+    data = Dataset(spark, source)
+    return flatten(data.raw_hits(), data.settings).select(*FLAT_COLUMNS)
 
 
-def unnest_parameters(spark: SparkSession, folder: str) -> DataFrame:
+def unnest_parameters(spark: SparkSession, source: Source) -> DataFrame:
     """Both key/value bags as one long table."""
-    return parameters.parameter_rows(Dataset(spark, folder).raw_hits())
+    return parameters.parameter_rows(Dataset(spark, source).raw_hits())
 
 
-def parameter_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def parameter_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """The parameters that each event carries, with types and commonest value."""
-    return parameters.catalog(Dataset(spark, folder).raw_hits())
+    return parameters.catalog(Dataset(spark, source).raw_hits())
 
 
-def session_facts(spark: SparkSession, folder: str) -> DataFrame:
+def session_facts(spark: SparkSession, source: Source) -> DataFrame:
     """All sessions, as the base for further analysis."""
-    return all_sessions(Dataset(spark, folder).hits())
+    return all_sessions(Dataset(spark, source).hits())
 
 
-def first_in_scope_hit(spark: SparkSession, folder: str) -> DataFrame:
+def first_in_scope_hit(spark: SparkSession, source: Source) -> DataFrame:
     """Each session's first in-scope hit as a whole record."""
-    return first_in_scope_hits(Dataset(spark, folder).hits())
+    return first_in_scope_hits(Dataset(spark, source).hits())
 
 
-def start_session_facts(spark: SparkSession, folder: str) -> DataFrame:
+def start_session_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The session table behind the start funnel."""
-    return start_sessions(Dataset(spark, folder).hits())
+    return start_sessions(Dataset(spark, source).hits())
 
 
-def tracked_session_facts(spark: SparkSession, folder: str) -> DataFrame:
+def tracked_session_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The session table behind the tracked funnel."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return tracked_sessions(data.hits(), data.heavy_visitors())
 
 
-def start_entry_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def start_entry_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel of every day, computed on demand and stored nowhere."""
-    return start_funnel(start_session_facts(spark, folder))
+    return start_funnel(start_session_facts(spark, source), Dataset(spark, source).settings)
 
 
-def tracked_entry_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def tracked_entry_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked funnel of every day, computed on demand and stored nowhere."""
-    return busiest_first(tracked_funnel(tracked_session_facts(spark, folder)))
+    return busiest_first(tracked_funnel(tracked_session_facts(spark, source), Dataset(spark, source).settings))
 
 
-def funnel_per_settings(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_per_settings(spark: SparkSession, source: Source) -> DataFrame:
     """The entry-page funnel of every team's profile."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return funnel_per_profile(data.hits(), data.profiles())

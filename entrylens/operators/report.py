@@ -1,14 +1,20 @@
 """Rows of the report that both funnels share: which funnel wrote them, and which of several loads counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.operators.funnels import START, TRACKED
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS, REPORT_MEASURES
 
+GROUP = ["variant", *REPORT_DIMENSIONS.names]
+
 
-def variant() -> Column:
-    """The funnel that wrote a row of the shared report: only the tracked one counts unique pages."""
+def variant(columns: Sequence[str] = REPORT.names) -> Column:
+    """The funnel that wrote a row of a report with these columns: only the tracked one counts unique pages."""
+    if "average_unique_pages_per_session" not in map(str.lower, columns):
+        return F.lit(START.name)
     return F.when(F.col("average_unique_pages_per_session").isNull(), START.name).otherwise(TRACKED.name)
 
 
@@ -19,6 +25,5 @@ def with_variant(report: DataFrame) -> DataFrame:
 
 def without_double_loads(report: DataFrame) -> DataFrame:
     """One whole row per funnel and group: that with the most sessions, then the greatest other measures."""
-    group = ["variant", *REPORT_DIMENSIONS.names]
     fullest = F.max(F.struct(*REPORT_MEASURES.names)).alias("measures")
-    return with_variant(report).groupBy(*group).agg(fullest).select(*group, "measures.*")
+    return with_variant(report).groupBy(*GROUP).agg(fullest).select(*GROUP, "measures.*")

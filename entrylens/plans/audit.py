@@ -8,22 +8,24 @@ from entrylens.functions.times import parse_day
 from entrylens.operators.duplicates import digest
 from entrylens.operators.hits import blocking_fault, blocking_faults, is_test_visitor
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.export import Export, shard
+from entrylens.sources.export import Export, as_export, shard
 from entrylens.sources.schemas import HIT, SENT_HIT, TEXT, record
 from entrylens.sources.table import Table
 
 
 def hit_quarantine(spark: SparkSession, path: str) -> Table:
     """Nested hits that would stop a strict run, each with the reason."""
-    return Table(spark, path, record(HIT, reason=TEXT, shard=TEXT), "shard", few_files=True)
+    return Table(spark, path, record(HIT, reason=TEXT, shard=TEXT), "shard")
 
 
-def audit_export(spark: SparkSession, source: str, quarantine: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_export(
+    spark: SparkSession, source: str | Export, quarantine: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check the source's columns, put this audit's faulty hits in the quarantine and return `shard_findings`."""
-    export, faulty = Export(spark, source), hit_quarantine(spark, quarantine)
+    export, faulty = as_export(spark, source), hit_quarantine(spark, quarantine)
     export.check(optional=HIT)
     with_reason = export.read().withColumns({"reason": blocking_fault(settings), "shard": shard()})
-    faulty.overwrite(with_reason.where(F.col("reason").isNotNull()))
+    faulty.replace(faulty.partitions(), with_reason.where(F.col("reason").isNotNull()))
     return shard_findings(export.read(), settings)
 
 

@@ -1,19 +1,17 @@
 """Funnels over many days: building the history, and replacing days that were loaded before."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import date
-from itertools import islice
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.funnels import Funnel
-from entrylens.operators.report import variant
-from entrylens.plans.report_table import report_table
+from entrylens.plans.report_table import Report, finish_days, open_report, replace_rows, report_folder
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.export import Export
-from entrylens.sources.schemas import REPORT
-from entrylens.sources.table import Table
+from entrylens.sources.export import Export, as_export
+from entrylens.sources.table import Table, day_markers, unfinished_days
 
 DAYS_PER_LOAD = 7
 
@@ -23,7 +21,7 @@ log = logging.getLogger(__name__)
 def backfill(
     spark: SparkSession,
     funnel: Funnel,
-    source: str,
+    source: str | Export,
     target: str,
     first: date = date.min,
     last: date = date.max,
@@ -32,23 +30,21 @@ def backfill(
     days_per_load: int = DAYS_PER_LOAD,
     max_loads: int | None = None,
     settings: Settings = DEFAULTS,
-) -> Table:
+) -> Report:
     """Add the funnel of each day from `first` to `last`, by default the source's, that is not recorded as done.
 
     Days are published a few at a time, so a stop costs one load at most; `max_loads` stops on purpose, to fit a
     maintenance window. Days whose hits give no rows are recorded as finished too. A day without hits is passed over,
     so a later run picks it up if its shard arrives. With `sessions_target` the sessions are kept as a second table.
     """
-    export, report = Export(spark, source), report_table(spark, target)
-    days = sorted(export.days(first, last) - report.finished_days(funnel.name).keys())
+    export, report = as_export(spark, source), open_report(spark, target, [funnel])
+    days = unfinished_days(report, funnel.name, export.days(first, last))
     export.check(days)
-    for some_days in islice(_in_loads(days, days_per_load), max_loads):
+    for some_days in islice(batched(days, days_per_load), max_loads):
+        sessions = funnel.sessions(export.read_days(some_days), settings)
         if sessions_target:
-            sessions = _stored_sessions(export, funnel, some_days, sessions_target, settings)
-        else:
-            sessions = funnel.sessions(export.read_days(some_days), settings)
-        rows = funnel.rollup(sessions, settings).to(REPORT)
-        load = report.append(rows, name=f"{funnel.name}/{some_days[0]}", days=some_days)
+            sessions = _stored(sessions, funnel, some_days, sessions_target)
+        load = finish_days(report, funnel, some_days, funnel.rollup(sessions, settings))
         log.info("loaded %s to %s, with %d rows", some_days[0], some_days[-1], load.row_count)
     return report
 
@@ -56,7 +52,7 @@ def backfill(
 def reload_days(
     spark: SparkSession,
     funnel: Funnel,
-    source: str,
+    source: str | Export,
     target: str,
     first: date = date.min,
     last: date = date.max,
@@ -65,27 +61,18 @@ def reload_days(
     """Replace one funnel's rows on each day that has hits, even if no new row takes their place.
 
     The other funnel's rows of those days are carried over in the same load, and other days are not touched. So a
-    stop loses nothing, and running it again gives the same table.
+    stop loses nothing, and running it again gives the same table. The days count as finished afterwards.
     """
-    export, report = Export(spark, source), report_table(spark, target)
+    export, report = as_export(spark, source), report_folder(spark, target)
     days = export.days(first, last)
     export.check(days)
-    others = report.read(days).where(variant() != funnel.name)
-    report.replace(days, others.unionByName(funnel.report(export.read_days(days), settings)))
+    replace_rows(report, funnel, days, funnel.report(export.read_days(days), settings), day_markers(funnel.name, days))
     return report
 
 
-def _in_loads(days: list[date], size: int) -> Iterator[list[date]]:
-    return (days[start : start + size] for start in range(0, len(days), size))
-
-
-def _stored_sessions(export: Export, funnel: Funnel, days: list[date], path: str, settings: Settings) -> DataFrame:
+def _stored(sessions: DataFrame, funnel: Funnel, days: Sequence[date], path: str) -> DataFrame:
     """The sessions of the days, read from their table after adding those that an earlier run did not get to."""
-
-    def sessions_of(wanted: list[date]) -> DataFrame:
-        return funnel.sessions(export.read_days(wanted), settings)
-
-    table = Table(export.spark, path, sessions_of([]).schema, "event_date")
-    if missing := sorted(days - table.finished_days(funnel.name).keys()):
-        table.append(sessions_of(missing), name=f"{funnel.name}/{missing[0]}", days=missing)
+    table = Table(sessions.sparkSession, path, sessions.schema, "event_date")
+    if missing := unfinished_days(table, funnel.name, days):
+        table.append(sessions.where(sessions.event_date.isin(missing)), day_markers(funnel.name, missing))
     return table.read(days)

@@ -4,64 +4,81 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from entrylens.functions.times import day_before
 from entrylens.operators.funnels import START, TRACKED, Funnel
-from entrylens.plans.report_table import report_table
+from entrylens.plans.report_table import finish_days, open_report, provisional
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.export import Export
+from entrylens.sources.export import Export, as_export
 from entrylens.sources.table import Load
 
 log = logging.getLogger(__name__)
 
 
+def append_funnels(
+    spark: SparkSession,
+    source: str | Export,
+    target: str,
+    first: date = date.min,
+    last: date = date.max,
+    funnels: Sequence[Funnel] = (START, TRACKED),
+    settings: Settings = DEFAULTS,
+) -> list[Load]:
+    """Append the funnels of a range of days to a report, given by its path or its name, and leave its rows alone.
+
+    After a stop, a funnel's new rows of a day are all there or none. Every finished run appends, so two of them store
+    a day twice; `run_nightly`, `backfill` and `reload_days` are the forms that can be repeated.
+    """
+    export, report = as_export(spark, source), open_report(spark, target, funnels)
+    days = [first] if first == last else export.days(first, last)
+    export.check(days)
+    loads = []
+    for funnel in funnels:
+        rows = funnel.report(export.read_range(first, last), settings)
+        loads.append(report.append(rows.to(report.schema), provisional(funnel, days)))
+        log.info("appended %d rows of the %s funnel", loads[-1].row_count, funnel.name)
+    return loads
+
+
 def load_day(
     spark: SparkSession,
     funnel: Funnel,
-    source: str,
+    source: str | Export,
     target: str,
     run_date: date | None = None,
     settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Append one funnel of the day before `run_date`, by default today in UTC, and return the rows as stored.
-
-    A stopped run appends nothing. Every finished run appends, so two of them store the day twice; `run_nightly` and
-    `reload_days` are the forms that can be repeated.
-    """
+) -> Load:
+    """Append one funnel of the day before `run_date`, by default today in UTC, as `append_funnels` does."""
     day = day_before(run_date)
-    export, report = Export(spark, source), report_table(spark, target)
-    export.check([day])
-    load = report.append(funnel.report(export.read_days([day]), settings))
-    log.info("appended %d rows of the %s funnel for %s", load.row_count, funnel.name, day)
-    return report.read_load(load).select(*funnel.columns)
+    return append_funnels(spark, source, target, day, day, [funnel], settings)[0]
 
 
 def run_nightly(
     spark: SparkSession,
-    source: str,
+    source: str | Export,
     target: str,
     run_date: date | None = None,
     funnels: Sequence[Funnel] = (START, TRACKED),
     settings: Settings = DEFAULTS,
 ) -> list[Load]:
-    """Append each funnel of the day before `run_date` exactly once, and return their receipts.
+    """Add each funnel of the day before `run_date` exactly once, and return their loads.
 
-    A receipt names the funnel, the day and the row count, and appears together with the rows, so a restart runs only
-    what is unfinished. If the day has no hits yet, nothing is appended or recorded, and a later run will load it.
+    Each is recorded with its day and row count, so a restart runs only what is unfinished. If the day has no hits
+    yet, nothing is appended or recorded, and a later run will load it.
     """
     day = day_before(run_date)
-    export, report = Export(spark, source), report_table(spark, target)
+    export, report = as_export(spark, source), open_report(spark, target, funnels)
     export.check([day])
     raw = export.read_days([day])
     if raw.isEmpty():
-        log.warning("%s has no hits for %s; nothing is appended", source, day)
+        log.warning("%s has no hits for %s; nothing is appended", export.path, day)
         return []
     loads = []
     for funnel in funnels:
-        load = report.finished_days(funnel.name).get(day)
+        load = report.finished(f"{funnel.name}/{day}")
         if not load:
-            load = report.append(funnel.report(raw, settings), name=f"{funnel.name}/{day}", days=[day])
-            log.info("appended %d rows of the %s funnel for %s", load.row_count, funnel.name, day)
+            load = finish_days(report, funnel, [day], funnel.report(raw, settings))
+            log.info("wrote %d rows for the %s funnel of %s", load.row_count, funnel.name, day)
         loads.append(load)
     return loads

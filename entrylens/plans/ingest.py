@@ -1,27 +1,36 @@
 """From the raw feed to daily shards of nested hits, with a quarantine for the lines that cannot become one."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.runtime import stage
-from entrylens.sources.export import as_stored, hit_table
-from entrylens.sources.feed import ACCEPTED, REJECTED_LINE, accepted_hits, judge_lines, rejected_lines
+from entrylens.sources.export import DELIVERY, as_stored, hit_table
+from entrylens.sources.feed import (
+    ACCEPTED,
+    REJECTED_LINE,
+    accepted_hits,
+    judge_lines,
+    rejected_lines,
+    repeated_fields_allowed,
+)
 from entrylens.sources.table import Table
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Table:
-    """Rejected lines with their unchanged payload, stored by verdict."""
-    return Table(spark, path, REJECTED_LINE, "verdict")
+    """Rejected lines with their unchanged payload, stored by their day of arrival."""
+    return Table(spark, path, REJECTED_LINE, "arrival_date")
 
 
 def validate_feed(lines: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the bad lines that are not there yet, and return the verdict of every line."""
-    return _set_aside_rejected(judge_lines(lines).drop("hit"), quarantine).select("line_id", "file_name", "verdict")
+    return _judged(lines, quarantine, "hit").select("line_id", "file_name", "verdict")
 
 
 def feed_hits(lines: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the bad lines that are not there yet, and return the nested hits of the others."""
-    return accepted_hits(_set_aside_rejected(judge_lines(lines), quarantine))
+    return accepted_hits(_judged(lines, quarantine))
 
 
 def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> Table:
@@ -31,17 +40,19 @@ def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> Table:
     return hits
 
 
-def _set_aside_rejected(judged: DataFrame, quarantine: str) -> DataFrame:
+def _judged(lines: DataFrame, quarantine: str, *unneeded: str) -> DataFrame:
     """Lines are parsed once for all outputs; the payload is kept only where the quarantine needs it."""
-    judged = stage(judged.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))), "judged")
+    with repeated_fields_allowed(lines.sparkSession):
+        judged = judge_lines(lines).drop(*unneeded)
+        judged = stage(judged.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))), "judged")
     _append_new_lines(line_quarantine(judged.sparkSession, quarantine), rejected_lines(judged))
     return judged
 
 
 def _append_new_lines(table: Table, rows: DataFrame) -> None:
     stored = table.read().select("line_id")
-    if table.loads:
+    if table.partitions():
         # Line numbers rise over time, so this range skips nearly all stored files by their footers.
         first, last = rows.agg(F.min("line_id"), F.max("line_id")).first()
         stored = stored.where(F.col("line_id").between(first, last))
-    table.append(rows.join(stored, "line_id", "left_anti"))
+    table.append(rows.join(stored, "line_id", "left_anti"), [f"{DELIVERY}/{uuid.uuid4().hex}"])

@@ -1,29 +1,32 @@
 """Hits that arrive after their day was loaded: merging them into the shards and correcting the report."""
 
-from datetime import date
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums
+from entrylens.functions.ranges import near_values
+from entrylens.functions.times import DAY, HOUR, floor_to
 from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.operators.funnels import Funnel
 from entrylens.operators.hits import session_key
-from entrylens.operators.joins import matching
-from entrylens.operators.report import variant, with_variant
+from entrylens.operators.joins import matching, side_by_side
+from entrylens.operators.report import GROUP, variant, with_variant
+from entrylens.plans.report_table import provisional
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.export import INVALID_SHARD, as_stored, hit_table, shard
+from entrylens.sources.export import DELIVERY, as_stored, days_of, hit_table, shard
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS, REPORT_MEASURES, TEXT, record
 from entrylens.sources.table import Load, Table
 
 CHANGE = record(REPORT_DIMENSIONS, variant=TEXT, change_type=TEXT, old=REPORT_MEASURES, new=REPORT_MEASURES)
-_GROUP = ["variant", *REPORT_DIMENSIONS.names]
 
 
 def import_hits(raw: DataFrame, path: str) -> Table:
     """Start a hit table from an export, repeats included. Importing again changes nothing."""
     table = hit_table(raw.sparkSession, path)
-    table.append(as_stored(raw), name="import")
+    table.append_once(as_stored(raw), "import/export")
     return table
 
 
@@ -33,13 +36,16 @@ def merge_hits(hits: Table, incoming: DataFrame) -> Load:
     New hits go into new files, so no stored day is rewritten.
     """
     known = with_hit_id(possible_copies(hits, incoming))
-    return hits.append(unseen_hits(with_hit_id(as_stored(incoming)), known, prefer="line_id"))
+    new = unseen_hits(with_hit_id(as_stored(incoming)), known, prefer="line_id")
+    return hits.append(new, [f"{DELIVERY}/{uuid.uuid4().hex}"])
 
 
 def possible_copies(hits: Table, incoming: DataFrame) -> DataFrame:
-    """The stored hits that have the time of an incoming hit, read from the shards of the incoming days only."""
+    """The stored hits that have the time of an incoming hit. Other days, and files of other hours, are skipped."""
     shards = [row[0] for row in incoming.select(shard()).distinct().collect()]
-    return matching(hits.read(shards), incoming.select("event_timestamp").distinct(), "event_timestamp")
+    hour_of_day = floor_to(F.pmod("event_timestamp", F.lit(DAY)), HOUR)
+    nearby = hits.read(shards).where(near_values(incoming, "event_timestamp", shard(), hour_of_day))
+    return matching(nearby, incoming.select("event_timestamp").distinct(), "event_timestamp")
 
 
 def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,51 +73,40 @@ def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Setti
 
 def change_table(spark: SparkSession, path: str) -> Table:
     """The corrections that were made to a report, for those who have copied its earlier figures."""
-    return Table(spark, path, CHANGE, "event_date", few_files=True)
+    return Table(spark, path, CHANGE, "event_date", single_files=True)
 
 
 def restate(funnel: Funnel, hits: Table, report: Table, change_log: Table, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the days that gained hits since the last restatement, correct the report and return the changes.
 
     The changes are stored before they are applied. A restart, or a second run, finds them and applies them once.
+    A day that no other job has finished may still lack hits, so the nightly run or a backfill will replace its rows.
     """
-
-    def name_after(hit_loads: int) -> str:
-        return f"restate/{funnel.name}/{hit_loads}"
-
-    name = name_after(len(hits.loads))
-    handled = next((count for count in range(len(hits.loads), 0, -1) if report.find(name_after(count))), 0)
-    merges = [load for load in hits.loads[handled:] if load.name != "import"]
-    shards = sorted({suffix for load in merges for suffix in load.written} - {INVALID_SHARD})
-    days = [date.fromisoformat(suffix) for suffix in shards]
-    old = report.read(days).where(variant() == funnel.name)
-    logged = change_log.append(report_changes(old, funnel.report(hits.read(shards), settings)), name=name)
+    job, deliveries = f"restate-{funnel.name}", hits.finished_keys(DELIVERY)
+    unhandled = deliveries - report.finished_keys(job)
+    shards = {suffix for key in unhandled for suffix in hits.finished(f"{DELIVERY}/{key}").written}
+    old = report.read(days_of(shards)).to(REPORT).where(variant() == funnel.name)
+    state = hashlib.sha256(" ".join(sorted(deliveries)).encode()).hexdigest()
+    logged = change_log.append_once(report_changes(old, funnel.report(hits.read(shards), settings)), f"{job}/{state}")
     changes = change_log.read_load(logged)
-    report.replace(logged.written, with_changes(report.read(logged.written), changes), name=name)
+    if unhandled:
+        markers = [*(f"{job}/{key}" for key in unhandled), *provisional(funnel, logged.written)]
+        report.replace(logged.written, with_changes(report.read(logged.written), changes), markers)
     return changes
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The groups to 'insert', 'update' or 'delete' to get from one report to another, with both sets of measures."""
-
-    def measures_as(side: str, report: DataFrame) -> DataFrame:
-        return with_variant(report).select(*_GROUP, F.struct(*REPORT_MEASURES.names).alias(side))
-
     before, after = F.col("old"), F.col("new")
     change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return (
-        measures_as("old", old)
-        .unionByName(measures_as("new", new), allowMissingColumns=True)
-        .groupBy(*_GROUP)
-        .agg(F.max(before).alias("old"), F.max(after).alias("new"))
-        .where(~before.eqNullSafe(after))
-        .withColumn("change_type", change_type)
-    )
+    both = side_by_side(GROUP, REPORT_MEASURES.names, old=with_variant(old), new=with_variant(new))
+    return both.where(~before.eqNullSafe(after)).withColumn("change_type", change_type)
 
 
 def with_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     """The report after the changes. Applying them to the result alters nothing."""
-    stored = with_variant(report).alias("stored")
-    same_group = [F.col(f"stored.{name}").eqNullSafe(F.col(f"change.{name}")) for name in _GROUP]
-    untouched = stored.join(changes.alias("change"), same_group, "left_anti").select(*REPORT.names)
-    return untouched.unionByName(changes.where(F.col("new").isNotNull()).select(*REPORT_DIMENSIONS.names, "new.*"))
+    stored = report.withColumn("variant", variant()).alias("stored")
+    same_group = [F.col(f"stored.{name}").eqNullSafe(F.col(f"change.{name}")) for name in GROUP]
+    untouched = stored.join(changes.alias("change"), same_group, "left_anti").drop("variant")
+    changed = changes.where(F.col("new").isNotNull()).select(*REPORT_DIMENSIONS.names, "new.*")
+    return untouched.unionByName(changed.to(untouched.schema))

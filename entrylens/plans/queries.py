@@ -1,106 +1,154 @@
 """Named queries that rehearse each batch job from end to end, with a stop or a rerun where that matters.
 
-Each takes a session and the folder of a `Dataset`, writes its tables to a new scratch folder and reads them back.
+Each takes a session and a `Source`, writes its tables to a new scratch folder and reads them back.
 """
 
+import uuid
+from calendar import monthrange
+from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Inputs, Source
+from entrylens.functions.aggregates import sums
 from entrylens.functions.bags import entry_count
 from entrylens.operators.funnels import START, TRACKED, Funnel, busiest_first
 from entrylens.operators.hits import flatten
-from entrylens.operators.report import with_variant
-from entrylens.plans import late_hits
+from entrylens.operators.report import variant, with_variant
+from entrylens.plans import late_hits, privacy
+from entrylens.plans.analyses import run_analyses
 from entrylens.plans.audit import audit_export, shard_contents
 from entrylens.plans.backfill import backfill, reload_days
-from entrylens.plans.daily import load_day, run_nightly
+from entrylens.plans.daily import append_funnels, load_day, run_nightly
 from entrylens.plans.ingest import feed_hits, ingest_feed, validate_feed
-from entrylens.plans.report_table import compact_report, import_report
+from entrylens.plans.report_table import compact_report, report_folder
 from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_table
-from entrylens.runtime import scratch_folder
-from entrylens.sources.export import Export, write_shards
-from entrylens.sources.frames import over_all_cores
+from entrylens.runtime import remove_from_scratch, scratch_folder, stage
+from entrylens.sources.export import Export, is_dated_between, write_shards
+from entrylens.sources.frames import no_rows, over_all_cores
+from entrylens.sources.schemas import REPORT
 from entrylens.sources.table import Table
 
-RUN_DATE = date(2024, 4, 8)
+_MONTHLY_ANALYSES = ("top_entry_pages", "funnel_by_channel")
+_MONTHLY_RESULT = (
+    "first_day date, analysis string, univers_affichage string, sous_univers string, place int, entry_page string,"
+    " event_date date, channel string, sessions bigint, progressed_sessions bigint, converted_sessions bigint,"
+    " lower_bound double, conversion_rate double"
+)
 
+_stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
-def daily_start_funnel_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+
+def daily_start_funnel_load(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that the start funnel's morning job appends to a copy of the report."""
-    return _daily_load(Dataset(spark, folder), START, run_date)
+    return _daily_load(Dataset(spark, source), START)
 
 
-def daily_tracked_funnel_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_tracked_funnel_load(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that the tracked funnel's morning job appends to a copy of the report."""
-    return busiest_first(_daily_load(Dataset(spark, folder), TRACKED, run_date))
+    return busiest_first(_daily_load(Dataset(spark, source), TRACKED))
 
 
-def nightly_funnel_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def nightly_funnel_run(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that a night adds to a copy of the report, when it stops after the first funnel and is resumed."""
-    data, target = Dataset(spark, folder), scratch_folder(spark, "report")
-    report = import_report(data.report(), target)
-    run_nightly(spark, data.export_path, target, run_date, funnels=[START])
-    loads = run_nightly(spark, data.export_path, target, run_date)
-    return with_variant(reduce(DataFrame.unionByName, map(report.read_load, loads), report.read([])))
-
-
-def backfill_start_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    data = Dataset(spark, source)
+    target = _report_copy(data)
+    for funnels in ([START], [START, TRACKED]):
+        loads = run_nightly(spark, data.export, target, data.settings.dates.run_date, funnels, data.settings)
+    report = report_folder(spark, target)
+    return with_variant(_stacked([report.read([]), *map(report.read_load, loads)]))
+
+
+def append_to_existing_table(spark: SparkSession, source: Source) -> DataFrame:
+    """Two copies of the report, a plain folder and a catalog table of another layout, with both funnels appended."""
+    data = Dataset(spark, source)
+    folder, name = _report_copy(data), f"entrylens_report_{uuid.uuid4().hex}"
+    other_layout = [*(F.col(column).alias(column.upper()) for column in REPORT.names[::-1]), F.lit("old").alias("note")]
+    data.report().select(*other_layout).write.saveAsTable(name, "parquet", path=scratch_folder(spark, "report"))
+    for target in (folder, name):
+        append_funnels(spark, data.export, target, settings=data.settings)
+    tables = {"folder": spark.read.parquet(folder), "catalog": spark.table(name)}
+    both = _stacked(rows.withColumn("target", F.lit(target)) for target, rows in tables.items())
+    return both.select("target", *REPORT.names, "note")
+
+
+def backfill_start_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel of the whole history, from a run that stops after its first load and is resumed."""
-    source, target = Dataset(spark, folder).export_path, scratch_folder(spark, "report")
-    backfill(spark, START, source, target, max_loads=1)
-    return backfill(spark, START, source, target).read().select(*START.columns)
+    data = Dataset(spark, source)
+    run = partial(backfill, spark, START, data.export, scratch_folder(spark, "report"), settings=data.settings)
+    run(max_loads=1)
+    return run().read().select(*START.columns)
 
 
-def backfill_tracked_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_tracked_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked funnel of the whole history, built with its session table, with one stop and restart."""
-    source, work = Dataset(spark, folder).export_path, scratch_folder(spark, "backfill")
-    backfill(spark, TRACKED, source, f"{work}/report", sessions_target=f"{work}/sessions", max_loads=1)
-    return busiest_first(backfill(spark, TRACKED, source, f"{work}/report", sessions_target=f"{work}/sessions").read())
+    data, work = Dataset(spark, source), scratch_folder(spark, "backfill")
+    options = {"sessions_target": f"{work}/sessions", "settings": data.settings}
+    run = partial(backfill, spark, TRACKED, data.export, f"{work}/report", **options)
+    run(max_loads=1)
+    return busiest_first(run().read())
 
 
-def reload_report_days(spark: SparkSession, folder: str) -> DataFrame:
+def reload_report_days(spark: SparkSession, source: Source) -> DataFrame:
     """A copy of the report after the tracked rows of all days with hits were replaced, twice over."""
-    data, target = Dataset(spark, folder), scratch_folder(spark, "report")
-    import_report(data.report(), target)
-    reload_days(spark, TRACKED, data.export_path, target)
-    return reload_days(spark, TRACKED, data.export_path, target).read()
+    data = Dataset(spark, source)
+    run = partial(reload_days, spark, TRACKED, data.export, _report_copy(data), settings=data.settings)
+    run()
+    return run().read()
 
 
-def compact_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
+def compact_funnel_report(spark: SparkSession, source: Source) -> DataFrame:
     """The report without its double loads, each row marked with the funnel that wrote it."""
-    work = scratch_folder(spark, "compaction")
-    return with_variant(compact_report(Dataset(spark, folder).report(), f"{work}/kept", f"{work}/removed").read())
+    report, work = Dataset(spark, source).path("funnel_report"), scratch_folder(spark, "compaction")
+    return with_variant(compact_report(spark, report, f"{work}/kept", f"{work}/removed").read())
 
 
-def shard_hits_and_scan_range(
-    spark: SparkSession, folder: str, first: date = date(2024, 3, 29), last: date = date(2024, 4, 2)
-) -> DataFrame:
+def shard_hits_and_scan_range(spark: SparkSession, source: Source) -> DataFrame:
     """What a range of shards holds, after the export was laid out as one folder per day."""
-    shards = scratch_folder(spark, "shards")
-    write_shards(over_all_cores(Dataset(spark, folder).raw_hits()), shards)
-    return shard_contents(Export(spark, shards).read_range(first, last))
-
-
-def audit_hit_shards(spark: SparkSession, folder: str) -> DataFrame:
+    data = Dataset(spark, source)
+    return shard_contents(_shards(data).read_range(data.settings.dates.scan_first, data.settings.dates.scan_last))
+
+
+def run_analyses_on_shards(spark: SparkSession, source: Source) -> DataFrame:
+    """The best referring pages and the channels' funnel over all product lines, run month by month on daily shards."""
+    data, work = Dataset(spark, source), scratch_folder(spark, "analyses")
+    settings = replace(
+        data.settings,
+        keys=replace(data.settings.keys, page_location="page_referrer"),
+        universes=("internet", "mobile", "tv"),
+        sub_universes=("fibre", "terminal", "forfait", "bouquet"),
+    )
+    shards, results = _shards(data), [no_rows(spark, _MONTHLY_RESULT)]
+    for first in sorted({day.replace(day=1) for day in shards.days()}):
+        last = first.replace(day=monthrange(first.year, first.month)[1])
+        month = Inputs(data.inputs.folder, shards.path, first, last, settings)
+        run_analyses(spark, _MONTHLY_ANALYSES, month, f"{work}/{first}")
+        for name in _MONTHLY_ANALYSES:
+            written = spark.read.parquet(f"{work}/{first}/{name}")
+            results.append(written.withColumns({"first_day": F.lit(first), "analysis": F.lit(name)}))
+    return _stacked(results)
+
+
+def audit_hit_shards(spark: SparkSession, source: Source) -> DataFrame:
     """The faults and losses of each daily shard; blocking hits go to a quarantine."""
-    return audit_export(spark, Dataset(spark, folder).export_path, scratch_folder(spark, "quarantine"))
+    data = Dataset(spark, source)
+    return audit_export(spark, data.export, scratch_folder(spark, "quarantine"), data.settings)
 
 
-def validate_hit_feed(spark: SparkSession, folder: str) -> DataFrame:
+def validate_hit_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The verdict on each raw line of the feed; rejected lines go to a quarantine."""
-    return validate_feed(Dataset(spark, folder).feed(), scratch_folder(spark, "quarantine"))
+    return validate_feed(Dataset(spark, source).feed(), scratch_folder(spark, "quarantine"))
 
 
-def ingest_hit_feed(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_hit_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The main fields of each hit that the feed adds to a new set of daily shards."""
-    work = scratch_folder(spark, "ingest")
-    stored = ingest_feed(Dataset(spark, folder).feed(), f"{work}/hits", f"{work}/quarantine").read()
+    data, work = Dataset(spark, source), scratch_folder(spark, "ingest")
+    stored = ingest_feed(data.feed(), f"{work}/hits", f"{work}/quarantine").read()
     counted = stored.withColumn("param_entries", entry_count(F.col("event_params.key")))
-    return flatten(counted, keep=["line_id", "param_entries"]).select(
+    return flatten(counted, data.settings, keep=["line_id", "param_entries"]).select(
         "line_id",
         "event_date",
         "event_timestamp",
@@ -114,20 +162,20 @@ def ingest_hit_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_late_hits(spark: SparkSession, folder: str) -> DataFrame:
+def merge_late_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The balance of each day after the feed's hits were merged into a copy of the export."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     hits, incoming = _stored_hits(data), _feed_hits(data)
-    return late_hits.merge_balance(hits, late_hits.merge_hits(hits, incoming), incoming)
+    return late_hits.merge_balance(hits, late_hits.merge_hits(hits, incoming), incoming, data.settings)
 
 
-def restate_funnel_after_late_hits(spark: SparkSession, folder: str) -> DataFrame:
+def restate_funnel_after_late_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The changes that the feed's hits make to a stored tracked funnel."""
-    data, work = Dataset(spark, folder), scratch_folder(spark, "restatement")
+    data, work = Dataset(spark, source), scratch_folder(spark, "restatement")
     hits = _stored_hits(data)
-    report = backfill(spark, TRACKED, hits.path, f"{work}/report", days_per_load=31)
+    report = backfill(spark, TRACKED, hits.path, f"{work}/report", days_per_load=31, settings=data.settings)
     late_hits.merge_hits(hits, _feed_hits(data))
-    changes = late_hits.restate(TRACKED, hits, report, late_hits.change_table(spark, f"{work}/changes"))
+    changes = late_hits.restate(TRACKED, hits, report, late_hits.change_table(spark, f"{work}/changes"), data.settings)
     headline = {
         f"{side}_{measure}": F.col(side)[measure]
         for measure in ("total_sessions", "converted_sessions", "conversion_rate")
@@ -136,20 +184,97 @@ def restate_funnel_after_late_hits(spark: SparkSession, folder: str) -> DataFram
     return changes.withColumns(headline).drop("variant", "old", "new")
 
 
-def upsert_visitor_profiles(
-    spark: SparkSession, folder: str, gap_first: date = date(2024, 4, 1), gap_last: date = date(2024, 4, 6)
-) -> DataFrame:
+def upsert_visitor_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The visitor table after loading the days before a gap, those after it, and then the gap twice."""
-    source, target, day = Dataset(spark, folder).export_path, scratch_folder(spark, "visitors"), timedelta(days=1)
-    gap = (gap_first, gap_last)
-    for first, last in [(date.min, gap_first - day), (gap_last + day, date.max), gap, gap]:
-        load_visitors(spark, source, target, first, last)
+    data, target, day = Dataset(spark, source), scratch_folder(spark, "visitors"), timedelta(days=1)
+    gap = (data.settings.dates.gap_first, data.settings.dates.gap_last)
+    for first, last in [(date.min, gap[0] - day), (gap[1] + day, date.max), gap, gap]:
+        load_visitors(spark, data.export, target, first, last, data.settings)
     return visitor_profiles(visitor_table(spark, target))
 
 
-def _daily_load(data: Dataset, funnel: Funnel, run_date: date) -> DataFrame:
-    report = import_report(data.report(), scratch_folder(data.spark, "report"))
-    return load_day(data.spark, funnel, data.export_path, report.path, run_date)
+def erase_visitors(spark: SparkSession, source: Source) -> DataFrame:
+    """What each day has lost and kept of its hits, visitors and report rows after the requested erasures."""
+    data, work = Dataset(spark, source), scratch_folder(spark, "erasure")
+    hits = _stored_hits(data)
+    visitors = load_visitors(spark, hits.path, f"{work}/visitors", settings=data.settings)
+    append_funnels(spark, hits.path, f"{work}/report", settings=data.settings)
+    report = report_folder(spark, f"{work}/report")
+
+    def stored(prefix: str) -> list[DataFrame]:
+        profiles = visitor_profiles(visitors).selectExpr(_as_text("first_date"), f"1 AS {prefix}profiles")
+        return [hits.read().selectExpr("event_date", f"1 AS {prefix}hits"), profiles]
+
+    before = stage(_daily_sums(*stored("erased_")), "balance")
+    for folder in privacy.erase_visitors(data.erasure_requests(), hits, visitors, report, data.settings):
+        remove_from_scratch(spark, folder)
+    funnels = [
+        report.read()
+        .where(variant() == name)
+        .selectExpr(_as_text("event_date"), "1", "total_sessions", "converted_sessions")
+        .toDF("event_date", f"{name}_groups", f"{name}_sessions", f"{name}_converted")
+        for name in (START.name, TRACKED.name)
+    ]
+    return _daily_sums(before, *stored(""), *funnels).selectExpr(
+        "event_date",
+        "erased_hits - hits AS erased_hits",
+        "hits",
+        "erased_profiles - profiles AS erased_profiles",
+        "profiles",
+        *(name for funnel in funnels for name in funnel.columns[1:]),
+    )
+
+
+def expire_hit_shards(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's hits and archived sessions, after the shards past their retention were archived and deleted."""
+    data, work = Dataset(spark, source), scratch_folder(spark, "archives")
+    shards, paths = _shards(data), [f"{work}/start", f"{work}/tracked"]
+    before = stage(_daily_sums(shards.read().selectExpr("event_date", "1 AS stored")), "balance")
+    for folder in privacy.archive_expired_shards(spark, shards, *paths, data.settings.dates.run_date, data.settings):
+        remove_from_scratch(spark, folder)
+    archives = [
+        privacy.session_archive(shards, funnel, path)
+        .read()
+        .selectExpr(_as_text("event_date"), "1", "int(is_converted)")
+        .toDF("event_date", f"{funnel.name}_sessions", f"{funnel.name}_converted")
+        for funnel, path in zip((START, TRACKED), paths)
+    ]
+    left = Export(spark, shards.path).read().selectExpr("event_date", "1 AS hits")
+    return _daily_sums(before, left, *archives).selectExpr(
+        "event_date",
+        "hits = 0 AS expired",
+        "stored - hits AS deleted_hits",
+        "hits",
+        *(name for archive in archives for name in archive.columns[1:]),
+    )
+
+
+def _as_text(day_column: str) -> str:
+    return f"replace(string({day_column}), '-', '') AS event_date"
+
+
+def _daily_sums(*parts: DataFrame) -> DataFrame:
+    stacked = _stacked(parts)
+    return stacked.groupBy("event_date").agg(*sums(*stacked.columns[1:])).fillna(0)
+
+
+def _report_copy(data: Dataset) -> str:
+    folder = scratch_folder(data.spark, "report")
+    cores = data.spark.sparkContext.defaultParallelism
+    data.report().repartition(cores, "event_date").write.parquet(folder, partitionBy="event_date")
+    return folder
+
+
+def _daily_load(data: Dataset, funnel: Funnel) -> DataFrame:
+    target = _report_copy(data)
+    load = load_day(data.spark, funnel, data.export, target, data.settings.dates.run_date, data.settings)
+    return report_folder(data.spark, target).read_load(load).select(*funnel.columns)
+
+
+def _shards(data: Dataset) -> Export:
+    folder = scratch_folder(data.spark, "shards")
+    write_shards(over_all_cores(data.raw_hits()), folder)
+    return Export(data.spark, folder)
 
 
 def _stored_hits(data: Dataset) -> Table:
@@ -157,4 +282,5 @@ def _stored_hits(data: Dataset) -> Table:
 
 
 def _feed_hits(data: Dataset) -> DataFrame:
-    return feed_hits(data.feed(), scratch_folder(data.spark, "quarantine"))
+    hits = feed_hits(data.feed(), scratch_folder(data.spark, "quarantine"))
+    return hits.where(is_dated_between(data.inputs.first, data.inputs.last))

@@ -1,31 +1,76 @@
-"""The report table that both funnels share: opening it, importing history and clearing out double loads."""
+"""The report table that both funnels share: opening it, putting a funnel's days in, and clearing out double loads."""
+
+import hashlib
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.operators.report import without_double_loads
-from entrylens.sources.schemas import REPORT
-from entrylens.sources.table import Table
+from entrylens.operators.funnels import FUNNELS, Funnel
+from entrylens.operators.report import variant, without_double_loads
+from entrylens.sources.schemas import REPORT, check_columns, check_holds
+from entrylens.sources.table import CatalogTable, Load, Partition, Table, UnsuitableTable, day_markers
+
+Report = Table | CatalogTable
+
+
+def open_report(spark: SparkSession, target: str, funnels: Iterable[Funnel] = FUNNELS.values()) -> Report:
+    """A Parquet folder by day, which need not exist yet, or a table of the catalog if `target` has no slash.
+
+    It is refused unless it can hold the funnels' columns. These match by name, in any case and order, and further
+    columns get null.
+    """
+    if "/" in target:
+        report = Table(spark, target, REPORT, "event_date", single_files=True)
+    else:
+        report = CatalogTable(spark, target, "event_date")
+    for funnel in funnels:
+        check_holds(report.schema, [REPORT[name] for name in funnel.columns], target)
+    return report
+
+
+def report_folder(spark: SparkSession, path: str) -> Table:
+    """Open a report for a job that replaces days, which it cannot do in a table of the catalog."""
+    if "/" not in path:
+        raise UnsuitableTable(f"this job replaces days, so it needs the path of a folder, such as ./{path}")
+    return open_report(spark, path)
+
+
+def provisional(funnel: Funnel, days: Iterable[Partition]) -> list[str]:
+    """Markers for rows that are written for days without finishing them. `finish_days` will replace such rows."""
+    return day_markers(f"{funnel.name}-provisional", days)
 
 
-def report_table(spark: SparkSession, path: str) -> Table:
-    """Open a report table, stored by day. One with other columns is refused."""
-    return Table(spark, path, REPORT, "event_date", few_files=True)
+def finish_days(report: Report, funnel: Funnel, days: Sequence[date], rows: DataFrame) -> Load:
+    """Add a funnel's rows of some days and record them as finished, without doubling what other jobs wrote before."""
+    markers = day_markers(funnel.name, days)
+    if isinstance(report, CatalogTable):
+        # Its markers follow its rows, so a stopped run may have left rows without them.
+        return report.append(rows.to(report.schema).exceptAll(report.read(days)), markers)
+    begun = [day for day, marker in zip(days, provisional(funnel, days)) if report.finished(marker)]
+    return replace_rows(report, funnel, begun, rows, markers)
 
 
-def import_report(rows: DataFrame, path: str) -> Table:
-    """Start a report table from rows that were kept elsewhere. Importing again changes nothing."""
-    table = report_table(rows.sparkSession, path)
-    table.append(rows, name="import")
-    return table
+def replace_rows(report: Table, funnel: Funnel, days: Sequence[Partition], rows: DataFrame, markers: list[str]) -> Load:
+    """Add `rows` in the place of a funnel's stored ones of some days. The other funnel's are carried over."""
+    rows = rows.to(report.schema)
+    if days:
+        stored = report.read(days)
+        rows = rows.unionByName(stored.where(variant(stored.columns) != funnel.name))
+    return report.replace(days, rows, markers)
 
 
-def compact_report(report: DataFrame, target: str, removed_target: str) -> Table:
-    """Write the report without its double loads to `target`, and every other row to `removed_target`.
+def compact_report(spark: SparkSession, source: str, target: str, removed_target: str) -> Table:
+    """Write the report at `source` without its double loads to `target`, and add all other rows to `removed_target`.
 
-    The target may be the table that the report is read from, so the removed rows are made safe first.
+    The target may be the source, so the removed rows are made safe first. Rows that earlier runs removed stay there,
+    and compacting the same files again adds none.
     """
-    kept, removed = (report_table(report.sparkSession, path) for path in (target, removed_target))
+    kept, removed = (report_folder(spark, path) for path in (target, removed_target))
+    report = spark.read.parquet(source)
+    check_columns(report.schema, REPORT, source)
     fullest = without_double_loads(report).drop("variant")
-    removed.overwrite(report.select(*REPORT.names).exceptAll(fullest))
-    kept.overwrite(fullest)
+    files = hashlib.sha256("\n".join(sorted(report.inputFiles())).encode()).hexdigest()
+    removed.append_once(report.select(*REPORT.names).exceptAll(fullest), f"compaction/{files}")
+    kept.replace(kept.partitions(), fullest)
     return kept

@@ -1,4 +1,8 @@
-"""A table with one row per visitor, kept up to date load by load."""
+"""Visitor profiles, kept up to date load by load.
+
+Summaries of a visitor merge in any order. So a load stores only the summaries of its own days, and costs nothing for
+visitors who were not there. They are merged when the profiles are read, and for good by `fold_visitors`.
+"""
 
 from datetime import date
 
@@ -9,9 +13,9 @@ from entrylens.functions.aggregates import sums
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import all_sessions
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.export import Export
+from entrylens.sources.export import Export, as_export
 from entrylens.sources.schemas import DATE, INTEGER, TEXT, record
-from entrylens.sources.table import Table
+from entrylens.sources.table import Table, day_markers, unfinished_days
 
 # The first page and the last code are stored with their times, so that loads may come in any order.
 STORED_VISITOR = record(
@@ -23,17 +27,18 @@ STORED_VISITOR = record(
     page_views=INTEGER,
     first_entry=record(start_time=INTEGER, entry_page=TEXT),
     last_tracking=record(start_time=INTEGER, id_tracking=TEXT),
+    load=DATE,
 )
 
 
 def visitor_table(spark: SparkSession, path: str) -> Table:
-    """Open the stored visitors."""
-    return Table(spark, path, STORED_VISITOR)
+    """Open the stored summaries, which are partitioned by the first day of their load."""
+    return Table(spark, path, STORED_VISITOR, "load")
 
 
 def load_visitors(
     spark: SparkSession,
-    source: str,
+    source: str | Export,
     target: str,
     first: date = date.min,
     last: date = date.max,
@@ -43,18 +48,23 @@ def load_visitors(
 
     Each day is merged once: it is recorded together with its effect, and left out of any later, overlapping load.
     """
-    export, visitors = Export(spark, source), visitor_table(spark, target)
-    if days := sorted(export.days(first, last) - visitors.finished_days("sessions").keys()):
+    export, visitors = as_export(spark, source), visitor_table(spark, target)
+    if days := unfinished_days(visitors, "sessions", export.days(first, last)):
         export.check(days)
         sessions = all_sessions(dated_hits(export.read_days(days), settings))
-        merged = _merge(visitors.read().unionByName(_as_visitors(sessions)))
-        visitors.overwrite(merged, name=f"sessions/{days[0]}", days=days)
+        summaries = _merge(_as_visitors(sessions).withColumn("load", F.lit(days[0])))
+        visitors.append(summaries, day_markers("sessions", days))
     return visitors
 
 
+def fold_visitors(visitors: Table) -> None:
+    """Store one summary per visitor in the place of all. Doing so now and then keeps reading cheap."""
+    visitors.replace(visitors.partitions(), _merge(visitors.read()).hint("rebalance", "load"))
+
+
 def visitor_profiles(visitors: Table) -> DataFrame:
     """Each visitor's first and last day, totals, first entry page and last tracking code."""
-    return visitors.read().select(
+    return _merge(visitors.read()).select(
         "user_pseudo_id",
         "first_date",
         "last_date",
@@ -81,7 +91,7 @@ def _as_visitors(sessions: DataFrame) -> DataFrame:
 
 def _merge(visitors: DataFrame) -> DataFrame:
     return visitors.groupBy("user_pseudo_id").agg(
-        *(F.min(name).alias(name) for name in ("first_date", "first_entry")),
+        *(F.min(name).alias(name) for name in ("first_date", "first_entry", "load")),
         *(F.max(name).alias(name) for name in ("last_date", "last_tracking")),
         *sums("sessions", "converted_sessions", "page_views"),
     )

@@ -36,6 +36,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -60,6 +71,13 @@ def release_scratch(spark: SparkSession) -> None:
         Location(spark, _scratch_folders.pop()).remove()
 
 
+def remove_from_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a part of a scratch folder that this process made. Any other path is refused."""
+    if ".." in path.split("/") or not any(path.startswith(f"{folder}/") for folder in _scratch_folders):
+        raise ValueError(f"{path} is not inside a scratch folder of this run")
+    Location(spark, path).remove()
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from datetime import date
 from typing import Any
 
 
@@ -22,11 +23,27 @@ class ParameterKeys:
     user_logged: str = "user_logged"
 
 
+@dataclass(frozen=True)
+class QueryDates:
+    """The days that some named queries work with. Jobs take theirs as arguments."""
+
+    run_date: date = date(2024, 4, 8)
+    first_scored_day: date = date(2024, 4, 5)
+    first_forecast_day: date = date(2024, 3, 18)
+
+    # The range that is read back from new shards, and the one that the visitor table is given last.
+    scan_first: date = date(2024, 3, 29)
+    scan_last: date = date(2024, 4, 2)
+    gap_first: date = date(2024, 4, 1)
+    gap_last: date = date(2024, 4, 6)
+
+
 @dataclass(frozen=True)
 class Settings:
     """The vocabulary of a site's tags and the rules of its two funnels. Text always compares exactly."""
 
     keys: ParameterKeys = ParameterKeys()
+    dates: QueryDates = QueryDates()
 
     # Event names.
     start_event: str = "session_start"
@@ -52,6 +69,9 @@ class Settings:
     tracked_min_sessions: int = 10
     keep_unconverted_groups: bool = False
 
+    # How long raw hits are kept.
+    retention_days: int = 7
+
     # Fail on a bad date or a repeated session or login entry, instead of working around it.
     strict: bool = False
 
@@ -64,11 +84,14 @@ class Settings:
             expected = type(field.default)
             if not isinstance(value, expected):
                 raise TypeError(f"setting {field.name} must be of type {expected.__name__}, not {value!r}")
+        if self.retention_days < 0:
+            raise ValueError("setting retention_days must not be negative")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from parsed JSON. What is left out keeps its default; unknown names are an error."""
-        return cls(**{**values, "keys": ParameterKeys(**values.get("keys", {}))})
+        dates = {name: date.fromisoformat(day) for name, day in dict(values.get("dates", {})).items()}
+        return cls(**{**values, "keys": ParameterKeys(**values.get("keys", {})), "dates": QueryDates(**dates)})
 
 
 DEFAULTS = Settings()

@@ -1,8 +1,8 @@
-"""Named queries for the estimates. Each takes a session and the folder of a `Dataset`."""
+"""Named queries for the estimates. Each takes a session and a `Source`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Source
 from entrylens.operators.hits import dated_hits
 from entrylens.operators.sessions import all_sessions
 from entrylens.runtime import scratch_folder
@@ -10,35 +10,35 @@ from entrylens.sketches import distributions, reach, sampling
 from entrylens.sources.export import Export, write_shards
 
 
-def approx_page_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_page_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct visitors and sessions of every page."""
-    return reach.page_reach(Dataset(spark, folder).hits())
+    return reach.page_reach(Dataset(spark, source).hits())
 
 
-def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Each tracking code's visitors over a day, a week and to date, from stored daily sketches."""
     audiences = reach.audience_table(spark, scratch_folder(spark, "audiences"))
-    reach.load_audiences(audiences, Dataset(spark, folder).hits())
+    reach.load_audiences(audiences, Dataset(spark, source).hits())
     return reach.rolling_reach(audiences)
 
 
-def approx_tracking_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_tracking_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The visitors that each two of the twenty biggest tracking codes have in common."""
-    return reach.audience_overlap(Dataset(spark, folder).hits())
+    return reach.audience_overlap(Dataset(spark, source).hits())
 
 
-def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and long sessions per day, which crawlers cannot distort as they do means."""
-    return distributions.session_quantiles(all_sessions(Dataset(spark, folder).hits()))
+    return distributions.session_quantiles(all_sessions(Dataset(spark, source).hits()))
 
 
-def approx_frequent_urls(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_urls(spark: SparkSession, source: Source) -> DataFrame:
     """The most viewed full URLs."""
-    return distributions.frequent_urls(Dataset(spark, folder).hits())
+    return distributions.frequent_urls(Dataset(spark, source).hits())
 
 
-def sampled_funnel_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def sampled_funnel_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel's totals, estimated from a stored tenth of the visitors."""
-    sample = scratch_folder(spark, "sample")
-    write_shards(sampling.sample_visitors(Dataset(spark, folder).raw_hits()), sample)
-    return sampling.estimate_totals(all_sessions(dated_hits(Export(spark, sample).read())))
+    data, sample = Dataset(spark, source), scratch_folder(spark, "sample")
+    write_shards(sampling.sample_visitors(data.raw_hits()), sample)
+    return sampling.estimate_totals(all_sessions(dated_hits(Export(spark, sample).read(), data.settings)))

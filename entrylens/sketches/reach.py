@@ -28,7 +28,7 @@ def page_reach(hits: DataFrame) -> DataFrame:
 def audience_table(spark: SparkSession, path: str) -> Table:
     """One HyperLogLog sketch of visitors, 16 KB at most, per tracking code and day."""
     schema = record(id_tracking=TEXT, event_date=DATE, visitors=BYTES)
-    return Table(spark, path, schema, "event_date", few_files=True)
+    return Table(spark, path, schema, "event_date", single_files=True)
 
 
 def load_audiences(audiences: Table, hits: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """The nested hit export, read day by day with a declared schema."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,16 @@ from entrylens.functions.times import day_suffix, parse_day
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import BYTES, HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
-from entrylens.sources.table import Table, is_table
+from entrylens.sources.table import Table, UnsuitableTable
 
 SHARD_PREFIX = "events_"
 INVALID_SHARD = "invalid"
 
+# The job in the markers of loads that bring new hits, by which a restatement finds the days that have gained some.
+DELIVERY = "delivery"
+
+_PARTITION_PREFIX = "shard="
+
 # A hit as this library stores it. Hits of the feed have their line and file, and deduplicated ones their id.
 STORED_HIT = record(HIT, line_id=INTEGER, file_name=TEXT, hit_id=BYTES, shard=TEXT)
 
@@ -26,9 +31,17 @@ def shard() -> Column:
     return F.when(parse_day(text).isNotNull(), text).otherwise(INVALID_SHARD)
 
 
+def is_dated_between(first: date, last: date) -> Column:
+    """Whether a nested hit has a valid date in the range."""
+    text = F.col("event_date")
+    return text.between(day_suffix(first), day_suffix(last)) & parse_day(text).isNotNull()
+
+
 def hit_table(spark: SparkSession, path: str) -> Table:
     """Nested hits stored by day. The funnel jobs accept such a table as their source."""
-    return Table(spark, path, STORED_HIT, "shard")
+    table = Table(spark, path, STORED_HIT, "shard")
+    check_columns(table.schema, STORED_HIT, path)
+    return table
 
 
 def as_stored(raw: DataFrame) -> DataFrame:
@@ -41,12 +54,16 @@ def write_shards(raw: DataFrame, target: str) -> None:
 
     Spark writes partitions, which are then renamed. A run that stopped among the renames is finished by the next.
     """
-    spark, written_as = raw.sparkSession, "shard="
-    root = Location(spark, target)
-    if not (root.children(written_as) and Location(spark, f"{target}/_SUCCESS").is_file()):
+    root = Location(raw.sparkSession, target)
+    if not (root.children(_PARTITION_PREFIX) and (root / "_SUCCESS").is_file()):
         raw.withColumn("shard", shard()).write.partitionBy("shard").parquet(target)
-    for name in root.children(written_as):
-        Location(spark, f"{target}/{name}").move_to(f"{target}/{SHARD_PREFIX}{name.removeprefix(written_as)}")
+    for name in root.children(_PARTITION_PREFIX):
+        (root / name).move_to(f"{target}/{SHARD_PREFIX}{name.removeprefix(_PARTITION_PREFIX)}")
+
+
+def days_of(suffixes: Iterable[str]) -> list[date]:
+    """The days of some shards, in order and without the invalid one."""
+    return sorted(filter(None, map(_day_of, suffixes)))
 
 
 def _day_of(suffix: str) -> date | None:
@@ -58,55 +75,61 @@ def _day_of(suffix: str) -> date | None:
 
 
 class Export:
-    """Nested hits at a path, in any of three layouts.
+    """Nested hits at a path, in any of three layouts, as if it held only those from `first` to `last`.
 
     * One `events_yyyyMMdd` folder per day, or a `hit_table`: only the folders of the wanted days are opened.
     * Any other Parquet file or folder: the days are a filter on `event_date`, which skips partitions or row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, first: date = date.min, last: date = date.max) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.first, self.last = first, last
         root = Location(spark, self.path)
         if not root.exists():
             raise FileNotFoundError(f"there are no hits at {path}")
-        self._table = hit_table(spark, path) if is_table(spark, path) else None
-        suffixes = [name.removeprefix(SHARD_PREFIX) for name in root.children(SHARD_PREFIX)]
-        folders = [suffix for suffix in suffixes if suffix == INVALID_SHARD or _day_of(suffix)]
-        self._shards = self._table.partitions() if self._table else folders
-        self._is_sharded = bool(self._table or folders) or root.is_empty_folder()
+        self._folders = {
+            suffix: f"{self.path}/{name}"
+            for prefix in (SHARD_PREFIX, _PARTITION_PREFIX)
+            for name in root.children(prefix)
+            if (suffix := name.removeprefix(prefix)) == INVALID_SHARD or _day_of(suffix)
+        }
+        self._is_sharded = bool(self._folders) or root.is_empty_folder()
 
     def read(self) -> DataFrame:
-        """All hits, also those whose date is not valid."""
-        return self._scan(self._shards)
+        """All hits. Those whose date is not valid are among them unless the days are limited."""
+        is_limited = (self.first, self.last) != (date.min, date.max)
+        return self.read_range() if is_limited else self._scan(list(self._folders.values()))
 
     def read_range(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The hits from one day to another, both included. A day without hits is no error."""
-        text = F.col("event_date")
-        in_range = text.between(day_suffix(first), day_suffix(last)) & parse_day(text).isNotNull()
-        return self._scan(self._shards_of(lambda day: first <= day <= last)).where(in_range)
+        first, last = max(first, self.first), min(last, self.last)
+        days = [day for day in days_of(self._folders) if first <= day <= last]
+        return self._scan(self._known_folders(days)).where(is_dated_between(first, last))
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The hits of the given days. A day without hits is no error."""
-        wanted = set(days)
-        on_those_days = F.col("event_date").isin(sorted(map(day_suffix, wanted)))
-        return self._scan(self._shards_of(lambda day: day in wanted)).where(on_those_days)
+        wanted = sorted(day for day in days if self.first <= day <= self.last)
+        return self._scan(self._known_folders(wanted)).where(F.col("event_date").isin(list(map(day_suffix, wanted))))
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days with hits, in order. They come from folder names where the layout allows it."""
-        suffixes = self._shards if self._is_sharded else self._suffixes_in_rows(first, last)
-        return sorted(day for day in map(_day_of, suffixes) if day and first <= day <= last)
+        suffixes = self._folders if self._is_sharded else self._suffixes_in_rows(first, last)
+        return [day for day in days_of(suffixes) if max(first, self.first) <= day <= min(last, self.last)]
+
+    def folders_of(self, days: Iterable[date]) -> list[str]:
+        """The folders that hold the hits of some days and nothing else."""
+        if not self._is_sharded:
+            raise UnsuitableTable(f"{self.path} does not have one folder per day")
+        return self._known_folders(days)
 
     def check(self, days: Iterable[date] | None = None, optional: StructType = REQUIRED_HIT) -> None:
         """Raise `ColumnMismatch` unless the files, of all or of some days, have the columns that funnels need.
 
         A job that reads more columns names them in `optional`: they may be missing, but not of another type.
         """
-        if self._table:
-            return
         if self._is_sharded:
-            wanted = self._shards if days is None else set(map(day_suffix, days)).intersection(self._shards)
-            for folder in self._folders(wanted):
+            for folder in self._known_folders(days_of(self._folders) if days is None else days):
                 check_columns(self.spark.read.parquet(folder).schema, REQUIRED_HIT, folder, optional)
             return
         files = self.spark.read.parquet(self.path)
@@ -119,14 +142,15 @@ class Export:
         """At most one value per calendar day, since only valid dates are read."""
         return [row.event_date for row in self.read_range(first, last).select("event_date").distinct().collect()]
 
-    def _shards_of(self, is_wanted: Callable[[date], bool]) -> list[str]:
-        return [suffix for suffix in self._shards if (day := _day_of(suffix)) and is_wanted(day)]
+    def _known_folders(self, days: Iterable[date]) -> list[str]:
+        suffixes = {day_suffix(day) for day in days if self.first <= day <= self.last}
+        return [self._folders[suffix] for suffix in sorted(suffixes & self._folders.keys())]
 
-    def _folders(self, suffixes: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{SHARD_PREFIX}{suffix}" for suffix in sorted(suffixes)]
-
-    def _scan(self, suffixes: list[str]) -> DataFrame:
-        if self._table:
-            return self._table.read(suffixes).select(*HIT.names)
-        paths = self._folders(suffixes) if self._is_sharded else [self.path]
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = folders if self._is_sharded else [self.path]
         return self.spark.read.schema(HIT).parquet(*paths) if paths else no_rows(self.spark, HIT)
+
+
+def as_export(spark: SparkSession, source: str | Export) -> Export:
+    """The hits that a job is given, by their path or already opened."""
+    return source if isinstance(source, Export) else Export(spark, source)

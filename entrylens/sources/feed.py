@@ -1,13 +1,21 @@
 """Raw JSON lines from the collectors: judged, and turned into nested hits."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import parse_day
-from entrylens.sources.schemas import FEED_LINE, SENT_HIT, TEXT, record
+from entrylens.runtime import session_setting
+from entrylens.sources.schemas import DATE, FEED_LINE, SENT_HIT, TEXT, record
 
 ACCEPTED = "ok"
-REJECTED_LINE = record(FEED_LINE, verdict=TEXT)
+REJECTED_LINE = record(FEED_LINE, verdict=TEXT, arrival_date=DATE)
+
+
+def repeated_fields_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, an object that repeats a field name is still JSON; the last value counts."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -15,9 +23,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Each payload is parsed once, to a variant. That keeps the JSON types that the verdict depends on, and casts to the
     declared schema whether integers come as numbers or as text. A mistyped optional value becomes null.
+
+    Call this, and run its result, within `repeated_fields_allowed`; otherwise a repeated field name is no JSON.
     """
-    # An object that repeats a field name is still JSON; the last value counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = lines.select("*", F.explode(F.array(_parse_with_end_mark(F.col("payload")))).alias("parsed"))
     values = F.col("parsed")
 
@@ -34,8 +42,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     is_whole = F.try_variant_get(values, "$[1]", "bigint") == F.xxhash64("payload")
     is_object = F.try_variant_get(values, "$[0]", "struct<event_name:string>").isNotNull()
     digits = field("event_timestamp", "string")
-    # The parser drops the sign of the number -0.
-    is_minus_zero = (digits == "0") & F.col("payload").rlike(r'"event_timestamp"\s*:\s*-0')
+    # The parser drops the sign of the number -0, so such a line is parsed again with -1 in its place.
+    signed = F.try_parse_json(F.replace("payload", F.lit("-0"), F.lit("-1")))
+    is_minus_zero = F.when(digits == "0", F.try_variant_get(signed, "$.event_timestamp", "int") < 0).eqNullSafe(True)
     is_integer = is_a("STRING", "event_timestamp") | (is_a("BIGINT", "event_timestamp") & ~is_minus_zero)
     requirements = {
         "not_json": is_whole & is_object,
@@ -59,8 +68,9 @@ def accepted_hits(judged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The other lines, unchanged, with their verdict."""
-    return judged.where(F.col("verdict") != ACCEPTED).select(*REJECTED_LINE.names)
+    """The other lines, unchanged, with their verdict and the day on which they arrived."""
+    rejected = judged.where(F.col("verdict") != ACCEPTED)
+    return rejected.withColumn("arrival_date", F.col("received_at").cast("date")).select(*REJECTED_LINE.names)
 
 
 def _parse_with_end_mark(payload: Column) -> Column:

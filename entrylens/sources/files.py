@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -14,6 +16,12 @@ class Location:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Location":
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._as_path(child.path)
+        return child
+
     def exists(self) -> bool:
         """Whether anything matches the path, which may hold wildcards."""
         return bool(self._system.globStatus(self._path))
@@ -34,9 +42,11 @@ class Location:
 
     def children(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`, without hidden ones; none if it is no folder."""
-        found = self._system.globStatus(self._as_path(f"{self.path}/{prefix}*")) or []
-        names = (status.getPath().getName() for status in found)
-        return sorted(name for name in names if not name.startswith(_HIDDEN))
+        return sorted(self._visible(prefix))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in the folder that is not hidden."""
+        return {name: status.getLen() for name, status in self._visible("").items()}
 
     def make_folder(self) -> None:
         """Create the folder and its parents, where they are missing."""
@@ -51,25 +61,29 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; an existing one is an error."""
+        """Make this the content of the file."""
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
-        """Create the file; an existing one is an error."""
-        stream = self._system.create(self._path, False)
+        """Make this the content of the file."""
+        stream = self._system.create(self._path)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def move_to(self, path: str) -> None:
-        """Rename within the file system, never onto something that exists."""
+        """Rename within the file system, never onto something that exists. Missing parents are created."""
         target = self._as_path(path)
         if self._system.exists(target):
             raise FileExistsError(path)
-        if not self._system.rename(self._path, target):
+        if not (self._system.mkdirs(target.getParent()) and self._system.rename(self._path, target)):
             raise OSError(f"cannot rename {self.path} to {path}")
 
     def remove(self) -> None:
         """Delete it with all that it holds. This is only for scratch folders that the same run has made."""
         self._system.delete(self._path, True)
+
+    def _visible(self, prefix: str) -> dict:
+        found = self._system.globStatus(self._as_path(f"{self.path}/{prefix}*")) or []
+        return {name: status for status in found if not (name := status.getPath().getName()).startswith(_HIDDEN)}

@@ -1,4 +1,4 @@
-"""Small DataFrames: making them, and recognising them."""
+"""Small DataFrames: making them, and spreading them."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,6 @@ def few_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> Data
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=schema.names), schema)
 
 
-def estimated_bytes(scan: DataFrame) -> int:
-    """The optimizer's estimate of a relation's size; for a scan, that of its files."""
-    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Ahead of costly work on each row, spread a scan that is too small to be split among all cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,6 @@
 """Declared schemas of the input and report tables, and checks against them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql.types import (
     ArrayType,
@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -89,6 +90,8 @@ REPORT = record(REPORT_DIMENSIONS, REPORT_MEASURES)
 
 TRACKING_CODE = record(id_tracking=TEXT, valid_from=DATE, channel=TEXT, campaign=TEXT)
 
+ERASURE_REQUEST = record(request_id=INTEGER, user_pseudo_id=TEXT, requested_at=TIMESTAMP)
+
 FUNNEL_PROFILE = record(
     profile=TEXT,
     universes=ArrayType(TEXT),
@@ -128,3 +131,20 @@ def check_columns(actual: StructType, expected: StructType, subject: str, option
         problems += [f"{path} is unexpected" for path in found if path not in wanted]
     if problems:
         raise ColumnMismatch(f"the columns of {subject} do not fit: {'; '.join(problems)}")
+
+
+def check_holds(actual: StructType, needed: Iterable[StructField], subject: str) -> None:
+    """Raise `ColumnMismatch` unless each needed field has a column, named in any case, that can hold all its values."""
+    found = {field.name.lower(): field.dataType for field in actual}
+    problems = [
+        f"{field.name} is missing" if kind is None else f"{field.name} is {kind.simpleString()}"
+        for field in needed
+        if not _holds(kind := found.get(field.name), field.dataType)
+    ]
+    if problems:
+        raise ColumnMismatch(f"{subject} cannot hold the rows: {'; '.join(problems)}")
+
+
+def _holds(column: DataType | None, values: DataType) -> bool:
+    is_wide_decimal = isinstance(column, DecimalType) and column.precision - column.scale >= len(str(2**63))
+    return column == values or (values == INTEGER and is_wide_decimal)

@@ -1,17 +1,19 @@
-"""Parquet tables to which a job publishes all of its rows or none.
+"""Ordinary partitioned Parquet folders, written so that a job can be stopped at any time.
 
-A plain Parquet append or overwrite that stops halfway leaves some files visible, and cannot tell a restart what
-was done. So Spark writes each load into a folder of its own, and the load counts once its receipt exists:
+    report/event_date=2024-04-07/part-...parquet    the table, which any Parquet reader can read
+    report/_done/tracked/2024-04-07                 a marker of finished work
+    report/_work/, report/_replaced/                files that are not yet, or no longer, part of the table
 
-    report/load=00000001-5f3a9c1e/event_date=2024-04-07/part-...parquet
-    report/_loads/00000001.json
-
-Nothing is overwritten or removed. `Table.retired_folders` lists what a retention job may clear away.
+Spark writes new rows under `_work`. They are then renamed into place, and renames that a stop interrupted are
+finished by the next job that opens the table. One job at a time may write to a table. Replaced files are set aside
+and never deleted.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -25,193 +27,195 @@ from entrylens.sources.schemas import check_columns
 
 Partition = str | int | date
 
-# A stream leaves a receipt per batch; more than these are read in parallel.
-MAX_SERIAL_RECEIPTS = 200
-
-_LOAD_PREFIX = "load="
-_ONLY_PARTITION = "all"
-
-
-class NotATable(ValueError):
-    """A path that should be a table, or free for one, holds other files."""
+SMALL_FILE_BYTES = 32 * 2**20
+FILES_PER_MERGE = 32
 
 
-class ConcurrentLoad(RuntimeError):
-    """Another job published to the table after this one opened it. Running this job again is safe."""
+class UnsuitableTable(ValueError):
+    """A target is not laid out as a job needs it."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """The receipt of one finished write."""
+    """One finished write."""
 
-    name: str
-    folder: str
     row_count: int
-    written: list[str]  # partitions that got rows
-    replaced: list[str]  # partitions whose earlier rows no longer count
-    days: list[str]  # days of the source that the load accounts for, even if they gave no rows
-    columns: str
-    partition_column: str | None
+    written: Sequence[str] = ()  # partitions that got rows
+    replaced: Sequence[str] = ()  # partitions that lost files
+    stamp: str = ""  # what Spark put in the names of all its files
 
 
 class Table:
-    """A table as it stood when it was opened, plus the loads published through this object.
+    """A Parquet folder that is partitioned by one column, or a path that is free for one.
 
-    With `few_files`, rows are shuffled by partition before they are written, which suits small aggregates. Without
-    it each task writes the rows that it has, which spares bulky tables a shuffle.
+    With `single_files` a write gives one file per partition, so a reader sees all of its rows there or none. That
+    suits aggregates. Without it each task writes the rows that it has, which spares bulky tables a shuffle.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_column: str | None = None,
-        *,
-        few_files: bool = False,
+        self, spark: SparkSession, path: str, schema: StructType, partition_column: str, *, single_files: bool = False
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_column = partition_column
-        self.few_files = few_files
-        root = Location(spark, self.path)
-        if root.is_file() or not all(name.startswith(_LOAD_PREFIX) for name in root.children()):
-            raise NotATable(f"{path} holds files that are not loads of a table; import them into a new folder")
-        self.loads = _receipts(spark, self.path)
-        if self.loads:
-            check_columns(StructType.fromDDL(self.loads[-1].columns), schema, path)
-
-    def find(self, name: str | None) -> Load | None:
-        """The finished load of this name, if there is one."""
-        return next((load for load in reversed(self.loads) if load.name == name), None)
-
-    def finished_days(self, job: str) -> dict[date, Load]:
-        """The days of the source that the loads named `<job>/...` account for, each with its load."""
-        loads = [load for load in self.loads if load.name.startswith(f"{job}/")]
-        return {date.fromisoformat(day): load for load in loads for day in load.days}
+        self.single_files = single_files
+        self._root = Location(spark, self.path)
+        self._finish_renames()
+        folders = self._root.children()
+        if self._root.is_file() or not all(name.lower().startswith(f"{partition_column}=") for name in folders):
+            raise UnsuitableTable(f"{path} is no Parquet folder that is partitioned by {partition_column}")
+        # A table that exists keeps its own columns.
+        self.partition_column, self.schema = partition_column, schema
+        if folders:
+            self.partition_column = folders[-1].partition("=")[0]
+            stored = spark.read.parquet(f"{self.path}/{folders[-1]}").schema
+            fields = stored.add(self.partition_column, schema[partition_column].dataType)
+            places = {name: place for place, name in enumerate(schema.names)}
+            self.schema = StructType(sorted(fields, key=lambda field: places.get(field.name, len(places))))
+
+    def finished(self, marker: str) -> Load | None:
+        """The load that left the marker `<job>/<key>`, if there was one."""
+        file = self._root / f"_done/{marker}"
+        return Load(**json.loads(file.read_text())) if file.is_file() else None
+
+    def finished_keys(self, job: str) -> set[str]:
+        """The keys of a job's markers."""
+        return set((self._root / f"_done/{job}").children())
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._live_folders())
+        return [_value_of(name) for name in self._root.children()]
 
-    def retired_folders(self) -> list[str]:
-        """Folders that no reader will open from now on: of replaced rows, and of stopped loads that were overtaken."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        replaced = {self._folder(load, value) for load in self.loads for value in load.written} - live
-        unpublished = set(Location(self.spark, self.path).children()) - {load.folder for load in self.loads}
-        overtaken = {f"{self.path}/{name}" for name in unpublished if name < _LOAD_PREFIX + self._next_number()}
-        return sorted(replaced | overtaken)
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced files and of stopped writes. Their owner may delete them while no job is writing."""
+        return [f"{self.path}/{name}" for name in ("_replaced", "_work") if (self._root / name).children()]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of all or of the given partitions; other folders are not even listed."""
-        live = self._live_folders()
-        wanted = live if partitions is None else set(map(str, partitions))
-        return self._scan([folder for value in sorted(wanted) for folder in live.get(value, [])])
+        """The rows of all or of the given partitions; the files of others are not even listed."""
+        return self._scan(self._root.children() if partitions is None else self._existing_folders(partitions))
 
     def read_load(self, load: Load) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._scan([self._folder(load, value) for value in load.written])
-
-    def append(self, rows: DataFrame, *, name: str | None = None, days: Iterable[date] = ()) -> Load:
-        """Add rows. A load with a `name` happens once, however often it is offered."""
-        return self.replace([], rows, name=name, days=days)
-
-    def overwrite(self, rows: DataFrame, *, name: str | None = None, days: Iterable[date] = ()) -> Load:
-        """Put rows in the place of all stored ones."""
-        return self.replace(self.partitions(), rows, name=name, days=days)
-
-    def replace(
-        self, partitions: Iterable[Partition], rows: DataFrame, *, name: str | None = None, days: Iterable[date] = ()
-    ) -> Load:
-        """Retire the stored rows of `partitions` and add `rows`, which may be computed from them, in one step."""
-        if finished := self.find(name):
-            return finished
+        """The rows that one load wrote, as long as its files have not been replaced."""
+        return self._scan([f"{self.partition_column}={value}/*{load.stamp}*" for value in load.written])
+
+    def append(self, rows: DataFrame, markers: Iterable[str] = ()) -> Load:
+        """Add rows, and leave markers together with them."""
+        return self._publish(rows, [], markers)
+
+    def append_once(self, rows: DataFrame, marker: str) -> Load:
+        """Add rows unless the marker shows that this was done before."""
+        return self.finished(marker) or self.append(rows, [marker])
+
+    def replace(self, partitions: Iterable[Partition], rows: DataFrame, markers: Iterable[str] = ()) -> Load:
+        """Set the stored rows of `partitions` aside and add `rows`, which may be computed from them."""
+        return self._publish(rows, self._existing_folders(partitions), markers)
+
+    def merge_small_files(self, partitions: Iterable[Partition], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite small files where many are of similar size. So a row is rewritten only a few times in all."""
+        alike = defaultdict(list)
+        for folder in self._existing_folders(partitions):
+            for name, size in (self._root / folder).sizes().items():
+                if size < SMALL_FILE_BYTES:
+                    alike[folder, size.bit_length() // 3].append(f"{folder}/{name}")
+        if files := [file for some in alike.values() if len(some) >= FILES_PER_MERGE for file in some]:
+            self._publish(merge(self._scan(files)), files, [])
+
+    def _publish(self, rows: DataFrame, outgoing: list[str], markers: Iterable[str]) -> Load:
         check_columns(rows.schema, self.schema, f"the rows for {self.path}")
-        folder = f"{_LOAD_PREFIX}{self._next_number()}-{uuid.uuid4().hex[:8]}"
-        row_count, written = self._write(rows.select(*self.schema.names), f"{self.path}/{folder}")
-        load = Load(
-            name=name or folder,
-            folder=folder,
-            row_count=row_count,
-            written=written,
-            replaced=sorted(map(str, partitions)),
-            days=sorted(map(str, days)),
-            columns=self.schema.simpleString(),
-            partition_column=self.partition_column,
-        )
-        self._publish(load)
+        name, counted = uuid.uuid4().hex, Observation()
+        work = self._root / f"_work/{name}"
+        rows = rows.repartition(self.partition_column) if self.single_files else rows
+        rows = rows.select(*self.schema.names).observe(counted, F.count("*").alias("rows"))
+        rows.write.parquet(work.path, partitionBy=self.partition_column)
+        folders = work.children()
+        stamp = re.match(r"part-\d+-([\w-]+)", (work / folders[0]).children()[0])[1] if folders else ""
+        load = Load(counted.get["rows"], list(map(_value_of, folders)), sorted(set(map(_value_of, outgoing))), stamp)
+        self._commit(work, {"name": name, "outgoing": outgoing, "markers": list(markers), "load": asdict(load)})
+        self._finish_renames()
+        work.remove()
         return load
 
-    def compact(self, max_loads: int) -> None:
-        """Rewrite the partitions whose rows lie in more than `max_loads` folders, so that reading them stays cheap."""
-        if scattered := [value for value, folders in self._live_folders().items() if len(folders) > max_loads]:
-            self.replace(scattered, self._gathered(self.read(scattered)))
-
-    def _write(self, rows: DataFrame, folder: str) -> tuple[int, list[str]]:
-        """Write to a new folder, and give the number of rows and the partitions that got some."""
-        counted = Observation()
-        rows = self._gathered(rows) if self.few_files else rows
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder, partitionBy=self.partition_column)
-        if not self.partition_column:
-            return counted.get["rows"], [_ONLY_PARTITION]
-        return counted.get["rows"], [name.partition("=")[2] for name in Location(self.spark, folder).children()]
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring a small partition into one task, while a large one is still split among many."""
-        return rows.hint("rebalance", self.partition_column) if self.partition_column else rows.hint("rebalance")
-
-    def _publish(self, load: Load) -> None:
-        draft = Location(self.spark, f"{self.path}/{load.folder}/_receipt.json")
-        draft.write_text(json.dumps(asdict(load)))
-        Location(self.spark, f"{self.path}/_loads").make_folder()
-        try:
-            draft.move_to(f"{self.path}/_loads/{self._next_number()}.json")
-        except FileExistsError as error:
-            raise ConcurrentLoad(f"{self.path} changed while {load.name} was being written") from error
-        self.loads.append(load)
-
-    def _next_number(self) -> str:
-        return f"{len(self.loads) + 1:08}"
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        live: dict[str, list[str]] = {}
-        for load in self.loads:
-            for value in load.replaced:
-                live.pop(value, None)
-            for value in load.written:
-                live.setdefault(value, []).append(self._folder(load, value))
-        return live
-
-    def _folder(self, load: Load, value: str) -> str:
-        folder = f"{self.path}/{load.folder}"
-        return f"{folder}/{self.partition_column}={value}" if self.partition_column else folder
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _commit(self, work: Location, renames: dict) -> None:
+        """From here on the write counts, even if another job has to finish it."""
+        (work / "_renames").write_text(json.dumps(renames))
+        (work / "_renames").move_to(f"{self.path}/_renames")
+
+    def _finish_renames(self) -> None:
+        """Partition by partition, move the old files out and the new ones in. Any step can be repeated."""
+        pending = self._root / "_renames"
+        if not pending.is_file():
+            return
+        renames = json.loads(pending.read_text())
+        work, aside = (self._root / f"{folder}/{renames['name']}" for folder in ("_work", "_replaced"))
+        incoming, outgoing = set(work.children()), defaultdict(list)
+        for path in renames["outgoing"]:
+            outgoing[path.partition("/")[0]].append(path)
+        for folder in sorted(incoming | outgoing.keys()):
+            for path in outgoing[folder]:
+                if not (aside / path).exists():
+                    (self._root / path).move_to((aside / path).path)
+            if folder in incoming:
+                is_new = not (self._root / folder).exists()
+                for path in [folder] if is_new else [f"{folder}/{name}" for name in (work / folder).children()]:
+                    (work / path).move_to(f"{self.path}/{path}")
+        for marker in renames["markers"]:
+            (self._root / f"_done/{marker}").write_text(json.dumps(renames["load"]))
+        pending.move_to(f"{work.path}/_renames")
+
+    def _existing_folders(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = set(map(str, partitions))
+        return [name for name in self._root.children() if _value_of(name) in wanted] if wanted else []
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths)).select(*self.schema.names)
+
+
+class CatalogTable:
+    """A table in the session's catalog that jobs append to. Its markers are table properties."""
+
+    def __init__(self, spark: SparkSession, name: str, partition_column: str) -> None:
+        if not spark.catalog.tableExists(name):
+            raise UnsuitableTable(f"the catalog has no table {name}; write ./{name} if you mean a folder")
+        self.spark, self.name, self.partition_column = spark, name, partition_column
+        self.schema = spark.table(name).schema
+
+    def finished(self, marker: str) -> Load | None:
+        count = self._markers().get(marker)
+        return None if count is None else Load(int(count))
+
+    def finished_keys(self, job: str) -> set[str]:
+        return {marker.removeprefix(f"{job}/") for marker in self._markers() if marker.startswith(f"{job}/")}
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
+
+    def append(self, rows: DataFrame, markers: Iterable[str] = ()) -> Load:
+        """Add rows, those of one partition in one file, and then leave markers."""
+        counted = Observation()
+        rows = rows.repartition(self.partition_column).to(self.schema)
+        rows.observe(counted, F.count("*").alias("rows")).write.insertInto(self.name)
+        if properties := ", ".join(f"'entrylens.{marker}' = '{counted.get['rows']}'" for marker in markers):
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({properties})", {"name": self.name})
+        return Load(counted.get["rows"])
+
+    def _markers(self) -> dict[str, str]:
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name}).collect()
+        return {key.removeprefix("entrylens."): value for key, value in properties if key.startswith("entrylens.")}
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a load was ever begun in this folder."""
-    return bool(Location(spark, path).children(_LOAD_PREFIX))
+def day_markers(job: str, days: Iterable[Partition]) -> list[str]:
+    """The markers by which a job records days as finished."""
+    return [f"{job}/{day}" for day in days]
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has published to, with the columns named in its receipts."""
-    loads = _receipts(spark, path)
-    if not loads:
-        raise FileNotFoundError(f"{path} holds no finished load")
-    return Table(spark, path, StructType.fromDDL(loads[-1].columns), loads[-1].partition_column).read()
+def unfinished_days(table: Table | CatalogTable, job: str, days: Iterable[date]) -> list[date]:
+    """Those of the days that a job has not recorded, in order."""
+    finished = table.finished_keys(job)
+    return sorted(day for day in days if str(day) not in finished)
 
 
-def _receipts(spark: SparkSession, path: str) -> list[Load]:
-    folder = f"{path}/_loads"
-    names = Location(spark, folder).children()
-    if len(names) <= MAX_SERIAL_RECEIPTS:
-        texts = [Location(spark, f"{folder}/{name}").read_text() for name in names]
-    else:
-        texts = [row.value for row in spark.read.text(f"{folder}/*.json").collect()]
-    return sorted((Load(**json.loads(text)) for text in texts), key=lambda load: load.folder)
+def _value_of(path: str) -> str:
+    return path.partition("/")[0].partition("=")[2]

@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.plans.late_hits import possible_copies
+from entrylens.runtime import staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import STORED_HIT, as_stored
-from entrylens.sources.feed import ACCEPTED, REJECTED_LINE, accepted_hits, judge_lines, rejected_lines
+from entrylens.sources.feed import (
+    ACCEPTED,
+    REJECTED_LINE,
+    accepted_hits,
+    judge_lines,
+    rejected_lines,
+    repeated_fields_allowed,
+)
 from entrylens.sources.schemas import FEED_LINE
 from entrylens.streaming.job import StreamJob
+from entrylens.streaming.state import BatchLog
 
 
 class FeedIngest(StreamJob):
@@ -19,22 +28,19 @@ class FeedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.hits = self.open_table("hits", STORED_HIT, "shard")
-        self.quarantine = self.open_table("quarantine", REJECTED_LINE, "verdict")
+        self.hits = self.open(BatchLog, "hits", STORED_HIT, "shard")
+        self.quarantine = self.open(BatchLog, "quarantine", REJECTED_LINE, "arrival_date")
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        judged = judge_lines(batch).persist()
-        try:
-            self.hits.append(as_stored(accepted_hits(judged)), name=name)
-            self.quarantine.append(rejected_lines(judged), name=name)
-        finally:
-            judged.unpersist()
+    def process(self, batch: DataFrame, number: int) -> None:
+        with repeated_fields_allowed(batch.sparkSession), staged_briefly(judge_lines(batch), "judged") as judged:
+            self.hits.append(as_stored(accepted_hits(judged)), number)
+            self.quarantine.append(rejected_lines(judged), number)
 
     def result(self) -> DataFrame:
         """The stored lines per file and verdict."""
-        accepted = self.hits.read().select("file_name", F.lit(ACCEPTED).alias("verdict"), "line_id")
+        accepted = self.hits.table.read().select("file_name", F.lit(ACCEPTED).alias("verdict"), "line_id")
         return (
-            accepted.unionByName(self.quarantine.read().select(*accepted.columns))
+            accepted.unionByName(self.quarantine.table.read().select(*accepted.columns))
             .groupBy("file_name", "verdict")
             .agg(
                 F.count("*").alias("line_count"),
@@ -49,13 +55,13 @@ class Deduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.hits = self.open_table("hits", STORED_HIT, "shard")
+        self.hits = self.open(BatchLog, "hits", STORED_HIT, "shard")
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        # Every hit here is stored with its id, so a batch never has to read the stored bags.
-        new = unseen_hits(with_hit_id(as_stored(batch)), possible_copies(self.hits, batch), prefer="received_at")
-        self.hits.append(new, name=name)
+    def process(self, batch: DataFrame, number: int) -> None:
+        # Every hit here is stored with its id, and in order of time, so a batch reads no bags and few pages.
+        new = unseen_hits(with_hit_id(as_stored(batch)), possible_copies(self.hits.table, batch), prefer="received_at")
+        self.hits.append(new.sortWithinPartitions("shard", "event_timestamp"), number)
 
     def result(self) -> DataFrame:
         """The nested hits, each once."""
-        return self.hits.read()
+        return self.hits.table.read()

@@ -9,29 +9,32 @@ from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.texts import contains_any
 from entrylens.functions.times import HOUR, MINUTE, epoch_day, floor_to, utc_micros
 from entrylens.operators.hits import FLAT_COLUMNS
-from entrylens.operators.joins import matching, not_matching, spread
+from entrylens.operators.joins import matching, spread
 from entrylens.operators.timeline import Timeline
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.streaming.job import StreamJob
+from entrylens.streaming.state import BatchLog, KeyedLog, Touched, VersionedLog
 
 
 class _IntervalStream(StreamJob):
     """A row at time t follows from its key's signals between t - `looks_back` and t + `looks_ahead`, under a day.
 
-    Each batch is reduced to signals, which are stored by day. The rows within reach of new signals are derived again
-    and replace the stored ones, so a late hit can add, change or withdraw a row.
+    Each batch is reduced to signals, which are stored by day. The rows within reach of new signals are derived again,
+    and those that differ from the stored ones are written, so a late hit can add, change or withdraw a row.
     """
 
     key: str
     time_column: str
+    tie_breakers: tuple[str, ...] = ()
     looks_back = 0
     looks_ahead = 0
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         no_signals = self._dated_signals(self.no_hits())
-        self.signals = self.open_table("signals", no_signals.schema, "day")
-        self.rows = self.open_table("rows", self._dated_rows(no_signals).schema, "day")
+        rows, identity = self._dated_rows(no_signals).schema, [self.time_column, *self.tie_breakers]
+        self.signals = self.open(KeyedLog, "signals", no_signals.schema, "day", [self.key])
+        self.rows = self.open(VersionedLog, "rows", rows, "day", [self.key], identity)
 
     @abstractmethod
     def signals_of(self, hits: DataFrame) -> DataFrame:
@@ -41,12 +44,12 @@ class _IntervalStream(StreamJob):
     def rows_of(self, signals: DataFrame) -> DataFrame:
         """The result for the signals of any number of batches."""
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        added = self.signals.append(self._dated_signals(self.flat(batch)), name=name)
-        if not added.row_count:
+    def process(self, batch: DataFrame, number: int) -> None:
+        added = self.signals.add(self._dated_signals(self.flat(batch)), number)
+        if not added.days:
             return
         time, since, until = F.col("event_timestamp"), F.col("since"), F.col("until")
-        reach = self.signals.read_load(added).select(
+        reach = added.rows.select(
             F.col(self.key).alias("span_key"),
             (time - self.looks_ahead).alias("since"),
             (time + self.looks_back).alias("until"),
@@ -56,21 +59,21 @@ class _IntervalStream(StreamJob):
         is_affected = same_key & F.col(self.time_column).between(since, until)
         is_needed = same_key & time.between(since - self.looks_back, until + self.looks_ahead)
 
-        days, nearby = self._surroundings(reach)
+        days, nearby = self._surroundings(added, reach)
         derived = self._dated_rows(spread(matching(nearby, spans, is_needed)))
-        fresh = matching(derived.where(F.col("day").isin(days)), spans, is_affected)
-        kept = not_matching(self.rows.read(days), spans, is_affected)
-        self.rows.replace(days, kept.unionByName(fresh), name=name)
+        stored = self.rows.before(matching(self.rows.near(added, days), spans, is_affected), number)
+        self.rows.change(stored, matching(derived.where(F.col("day").isin(days)), spans, is_affected), number)
 
     def result(self) -> DataFrame:
-        return self.rows.read().drop("day")
+        return self.rows.current().drop("day")
 
-    def _surroundings(self, reach: DataFrame) -> tuple[list[int], DataFrame]:
+    def _surroundings(self, added: Touched, reach: DataFrame) -> tuple[list[int], DataFrame]:
         """The days that new signals reach, and the stored signals around them. Files of other hours are skipped."""
         ends = reach.select(F.explode(F.array("since", "until")).alias("end"))
         days, first, last = zip(*ends.groupBy(epoch_day(F.col("end"))).agg(F.min("end"), F.max("end")).collect())
         is_near = F.col("event_timestamp").between(min(first) - self.looks_back, max(last) + self.looks_ahead)
-        return sorted(days), self.signals.read(day + offset for day in days for offset in (-1, 0, 1)).where(is_near)
+        nearby_days = {day + offset for day in days for offset in (-1, 0, 1)}
+        return sorted(days), self.signals.near(added, nearby_days).where(is_near)
 
     def _dated_signals(self, hits: DataFrame) -> DataFrame:
         return self.signals_of(hits).withColumn("day", epoch_day(F.col("event_timestamp")))
@@ -83,6 +86,7 @@ class PurchaseLastTouch(_IntervalStream):
     """Each purchase with the tracking code that its session key saw last in the 30 minutes up to it."""
 
     key, time_column, looks_back = "session_key", "purchase_time", 30 * MINUTE
+    tie_breakers = ("transaction_id",)
 
     def signals_of(self, hits: DataFrame) -> DataFrame:
         signals = hits.where("session_key IS NOT NULL AND (is_tracking OR is_converting)").select(
@@ -156,11 +160,11 @@ class LiveTraffic(_IntervalStream):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.late_hits = self.open_table("late_hits", self._late(self.no_hits()).schema, "event_date")
+        self.late_hits = self.open(BatchLog, "late_hits", self._late(self.no_hits()).schema, "event_date")
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        super().process(batch, name)
-        self.late_hits.append(self._late(self.flat(batch)), name=name)
+    def process(self, batch: DataFrame, number: int) -> None:
+        super().process(batch, number)
+        self.late_hits.append(self._late(self.flat(batch)), number)
 
     def signals_of(self, hits: DataFrame) -> DataFrame:
         slot = floor_to(F.col("event_timestamp"), self.slide).alias("event_timestamp")

@@ -1,10 +1,11 @@
 """What all streaming jobs share: a file source, a checkpoint, and tables to which each batch is published once.
 
 Hits arrive days late and all of them must count, so no watermark could ever clear a state store. State is kept in
-tables stored by day instead: a batch reads only the days that it touches, and older days cost nothing.
+tables stored by day instead: a batch looks up the keys that it touches and appends what it changes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +13,11 @@ from pyspark.sql.types import StructType
 
 from entrylens.operators.hits import dated_hits
 from entrylens.settings import DEFAULTS, Settings
+from entrylens.sources.export import DELIVERY
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import HIT
-from entrylens.sources.table import Table
-
-MAX_LOADS_PER_PARTITION = 32
+from entrylens.streaming.state import BatchLog
 
 
 class StreamJob(ABC):
@@ -29,11 +29,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.settings = settings
-        self._tables: list[Table] = []
+        self.logs: list[BatchLog] = []
 
     @abstractmethod
-    def process(self, batch: DataFrame, name: str) -> None:
-        """Apply a batch. Every load takes the batch's `name`, so a batch replayed after a stop counts once."""
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch. Every write takes the batch's `number`, so a batch replayed after a stop counts once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -42,7 +42,8 @@ class StreamJob(ABC):
     def start(self, landing: str, interval: str | None = None, max_batch_bytes: int = 64 * 2**30) -> StreamingQuery:
         """Follow the Parquet files that arrive below `landing`. Without an `interval`, stop after catching up."""
         checkpoint = f"{self.folder}/checkpoint"
-        if any(table.loads for table in self._tables) and not Location(self.spark, checkpoint).exists():
+        has_begun = any(log.table.finished(f"{DELIVERY}/0") for log in self.logs)
+        if has_begun and not Location(self.spark, checkpoint).exists():
             raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for stored ones")
         files = self.spark.readStream.schema(self.input_schema).options(
             recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
@@ -56,11 +57,12 @@ class StreamJob(ABC):
             .start()
         )
 
-    def open_table(self, name: str, schema: StructType, partition_column: str, *, few_files: bool = False) -> Table:
+    def open[Log: BatchLog](
+        self, kind: type[Log], name: str, schema: StructType, day_column: str, *keys: Sequence[str]
+    ) -> Log:
         """One of the job's tables."""
-        table = Table(self.spark, f"{self.folder}/{name}", schema, partition_column, few_files=few_files)
-        self._tables.append(table)
-        return table
+        self.logs.append(kind(self.spark, f"{self.folder}/{name}", schema, day_column, *keys))
+        return self.logs[-1]
 
     def flat(self, batch: DataFrame) -> DataFrame:
         """The dated flat hits of a batch."""
@@ -71,6 +73,6 @@ class StreamJob(ABC):
         return self.flat(no_rows(self.spark, HIT))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, f"batch/{batch_id}")
-        for table in self._tables:
-            table.compact(MAX_LOADS_PER_PARTITION)
+        self.process(batch, batch_id)
+        for log in self.logs:
+            log.tidy()

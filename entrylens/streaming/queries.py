@@ -3,53 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.dataset import Dataset
+from entrylens.dataset import Dataset, Source
 from entrylens.operators.hits import flatten
 from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
+from entrylens.streaming.job import StreamJob
 from entrylens.streaming.replay import replay
 from entrylens.streaming.sessions import StartSessions, TrackedFunnel
 from entrylens.streaming.visits import InactivityVisits
 
 
-def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The good and bad lines per file that continuous ingestion has stored."""
-    return replay(FeedIngest, Dataset(spark, folder).feed()).result()
+    return replay(FeedIngest, Dataset(spark, source).feed()).result()
 
 
-def stream_dedupe_hits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The hits that remain when redelivered ones are dropped from the stream."""
-    kept = replay(Deduplication, Dataset(spark, folder).raw_hits()).result()
-    return flatten(kept.withColumn("date_text", F.col("event_date")), keep=["date_text"]).selectExpr(
+    data = Dataset(spark, source)
+    kept = _replayed(Deduplication, data).withColumn("date_text", F.col("event_date"))
+    return flatten(kept, data.settings, keep=["date_text"]).selectExpr(
         "date_text AS event_date", "user_pseudo_id", "event_timestamp", "event_name", "session_key", "page_location"
     )
 
 
-def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel's session table, upserted batch by batch."""
-    return replay(StartSessions, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(StartSessions, Dataset(spark, source))
 
 
-def stream_tracked_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tracked_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked funnel, refreshed after each batch."""
-    return replay(TrackedFunnel, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(TrackedFunnel, Dataset(spark, source))
 
 
-def stream_live_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Visitors, page views and purchases per universe in sliding windows of 30 minutes."""
-    return replay(LiveTraffic, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(LiveTraffic, Dataset(spark, source))
 
 
-def stream_purchase_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+def stream_purchase_last_touch(spark: SparkSession, source: Source) -> DataFrame:
     """Each purchase with the tracking code seen last before it."""
-    return replay(PurchaseLastTouch, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(PurchaseLastTouch, Dataset(spark, source))
 
 
-def stream_abandoned_tunnels(spark: SparkSession, folder: str) -> DataFrame:
+def stream_abandoned_tunnels(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions that entered the purchase tunnel and left without buying."""
-    return replay(AbandonedTunnels, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(AbandonedTunnels, Dataset(spark, source))
 
 
-def stream_inactivity_visits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_inactivity_visits(spark: SparkSession, source: Source) -> DataFrame:
     """The stream cut into visits by 30 minutes of inactivity."""
-    return replay(InactivityVisits, Dataset(spark, folder).raw_hits()).result()
+    return _replayed(InactivityVisits, Dataset(spark, source))
+
+
+def _replayed(job_type: type[StreamJob], data: Dataset) -> DataFrame:
+    return replay(job_type, data.raw_hits(), settings=data.settings).result()

@@ -8,22 +8,22 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrylens.operators.funnels import tracked_funnel
-from entrylens.operators.joins import matching, not_matching, spread
-from entrylens.operators.sessions import SESSION
+from entrylens.operators.funnels import funnel_of_tallies, tally_changes
+from entrylens.operators.joins import spread
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
 from entrylens.operators.tracked_sessions import session_pieces, sessions_from_pieces
 from entrylens.settings import DEFAULTS, Settings
-from entrylens.sources.schemas import REPORT
+from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS
 from entrylens.streaming.job import StreamJob
+from entrylens.streaming.state import KeyedLog, Touched, VersionedLog
 
 
 class _SessionStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        no_parts = self.parts_of(self.no_hits())
-        self.parts = self.open_table("parts", no_parts.schema, "event_date")
-        self.sessions = self.open_table("sessions", self.sessions_of(no_parts).schema, "event_date")
+        no_parts, key = self.parts_of(self.no_hits()), ["session_key"]
+        self.parts = self.open(KeyedLog, "parts", no_parts.schema, "event_date", key)
+        self.sessions = self.open(VersionedLog, "sessions", self.sessions_of(no_parts).schema, "event_date", key)
 
     @abstractmethod
     def parts_of(self, hits: DataFrame) -> DataFrame:
@@ -33,12 +33,10 @@ class _SessionStream(StreamJob):
     def sessions_of(self, parts: DataFrame) -> DataFrame:
         """The sessions that follow from their parts of all batches."""
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        added = self.parts.append(self.parts_of(self.flat(batch)), name=name)
-        touched = self.parts.read_load(added).select(*SESSION).distinct()
-        their_parts = spread(matching(self.parts.read(added.written), touched, SESSION))
-        kept = not_matching(self.sessions.read(added.written), touched, SESSION)
-        self.sessions.replace(added.written, kept.unionByName(self.sessions_of(their_parts)), name=name)
+    def update_sessions(self, batch: DataFrame, number: int) -> Touched:
+        """Store the touched sessions anew. None is ever removed, since more hits cannot disqualify a session."""
+        touched = self.parts.add(self.parts_of(self.flat(batch)), number)
+        return self.sessions.upsert(self.sessions_of(spread(self.parts.of_keys(touched))), number)
 
 
 class StartSessions(_SessionStream):
@@ -50,16 +48,26 @@ class StartSessions(_SessionStream):
     def sessions_of(self, parts: DataFrame) -> DataFrame:
         return finish_summaries(merge_summaries(parts))
 
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.update_sessions(batch, number)
+
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.current()
 
 
 class TrackedFunnel(_SessionStream):
-    """The tracked funnel of all hits so far. Sessions may change group, and groups may fall below the threshold."""
+    """The tracked funnel of all hits so far. Sessions may change group, and groups may fall below the threshold.
+
+    A changed session is taken off the tally of its old group and added to that of its new one, so only those groups
+    are computed again, and without reading their other sessions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.report = self.open_table("report", REPORT, "event_date", few_files=True)
+        no_sessions, group = self.sessions.table.read([]), REPORT_DIMENSIONS.names
+        no_tallies = tally_changes(no_sessions, no_sessions)
+        self.tallies = self.open(KeyedLog, "tallies", no_tallies.schema, "event_date", group)
+        self.report = self.open(VersionedLog, "report", REPORT, "event_date", group)
 
     def parts_of(self, hits: DataFrame) -> DataFrame:
         return session_pieces(hits.where("is_tracked_event"))
@@ -67,10 +75,12 @@ class TrackedFunnel(_SessionStream):
     def sessions_of(self, parts: DataFrame) -> DataFrame:
         return sessions_from_pieces(parts)
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        super().process(batch, name)
-        days = self.parts.find(name).written
-        self.report.replace(days, tracked_funnel(self.sessions.read(days), self.settings), name=name)
+    def process(self, batch: DataFrame, number: int) -> None:
+        new = self.update_sessions(batch, number)
+        old = self.sessions.before(self.sessions.of_keys(new), number)
+        tallies = self.tallies.of_keys(self.tallies.add(tally_changes(old, new.rows), number))
+        before = funnel_of_tallies(tallies.where(tallies.batch < number), self.settings)
+        self.report.change(before, funnel_of_tallies(tallies, self.settings), number)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.current()

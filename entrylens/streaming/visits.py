@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import MINUTE, epoch_day, floor_to
-from entrylens.operators.joins import join_lookup, matching, not_matching
+from entrylens.operators.joins import join_lookup, matching
 from entrylens.runtime import staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import FLAG, INTEGER, TEXT, record
-from entrylens.sources.table import Load
 from entrylens.streaming.job import StreamJob
+from entrylens.streaming.state import Touched, VersionedLog
 
 GAP = 30 * MINUTE
 
@@ -27,30 +27,28 @@ class InactivityVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.shares = self.open_table("shares", _SHARE, "day")
-        self.visits = self.open_table("visits", _VISIT, "day")
+        visitor = ["user_pseudo_id"]
+        self.shares = self.open(VersionedLog, "shares", _SHARE, "day", visitor, [*_SPAN.names, "session_key"])
+        self.visits = self.open(VersionedLog, "visits", _VISIT, "day", visitor, _SPAN.names)
 
-    def process(self, batch: DataFrame, name: str) -> None:
-        load = self.shares.find(name) or self._add_shares(batch, name)
-        days = {*load.replaced, *load.written}
-        self.visits.replace(days, _visits(self.shares.read(days)), name=name)
-
-    def result(self) -> DataFrame:
-        return self.visits.read().drop("day")
-
-    def _add_shares(self, batch: DataFrame, name: str) -> Load:
+    def process(self, batch: DataFrame, number: int) -> None:
         with staged_briefly(_shares(self.flat(batch)), "shares") as new:
             reach = new.groupBy(F.col("user_pseudo_id").alias("visitor")).agg(
                 (F.min("start_time") - GAP).alias("since"), (F.max("end_time") + GAP).alias("until")
             )
             within_reach = F.expr("user_pseudo_id = visitor AND end_time >= since AND start_time <= until")
             first_day = new.agg(epoch_day(F.min("start_time") - GAP)).first()[0]
-            open_days = [day for day in self.shares.partitions() if first_day is not None and int(day) >= first_day]
-            with staged_briefly(matching(self.shares.read(open_days), reach, within_reach), "shares") as affected:
-                days = [row.day for row in affected.select("day").distinct().collect()]
-                kept = not_matching(self.shares.read(days), reach, within_reach)
-                joined = _join_up(affected.drop("day").unionByName(new))
-                return self.shares.replace(days, kept.unionByName(joined), name=name)
+            days = [day for day in self.shares.table.partitions() if first_day is not None and int(day) >= first_day]
+            versions = matching(self.shares.near(Touched(self.shares.hashed(new), days)), reach, within_reach)
+            with (
+                staged_briefly(self.shares.before(versions, number), "shares") as affected,
+                staged_briefly(_join_up(affected.drop("day").unionByName(new)), "shares") as joined,
+            ):
+                self.shares.change(affected, joined, number)
+                self.visits.change(_visits(affected), _visits(joined), number)
+
+    def result(self) -> DataFrame:
+        return self.visits.current().drop("day")
 
 
 def _shares(hits: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ class AwkwardSite:
         write(folder / "funnel_report.parquet", self.report(), schemas.REPORT)
         write(folder / "tracking_codes.parquet", self.register(), schemas.TRACKING_CODE)
         write(folder / "funnel_settings.parquet", self.profiles(), schemas.FUNNEL_PROFILE)
+        erased = [None, "", "x", "v1", "v1", " v2", "nobody", *(f"v{number}" for number in range(100, 130))]
+        requests = [{"request_id": number, "user_pseudo_id": visitor} for number, visitor in enumerate(erased)]
+        write(folder / "erasure_requests.parquet", requests, schemas.ERASURE_REQUEST)
         return str(folder)
 
     def mostly(self, usual, others, chance: float = 0.12):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from entrylens.definitions import definition
 
-TABLES = ("web_hits", "hit_feed", "funnel_report", "tracking_codes", "funnel_settings")
+TABLES = ("web_hits", "hit_feed", "funnel_report", "tracking_codes", "funnel_settings", "erasure_requests")
 
 
 class Stopped(Exception):

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from entrylens.runtime import build_session, release_scratch
-from entrylens.sources.table import Load, Table
+from entrylens.sources.files import Location
+from entrylens.sources.table import Table
 from tests.awkward_site import AwkwardSite
 from tests.checking import Site, Stopped
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -27,6 +29,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop() -> Site:
     """The tables of an ordinary, if dirty, web shop."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the data set sf0.01")
     return Site(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
@@ -60,18 +64,37 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Make a job die once at the worst time: with a load's files written, but not its receipt."""
-    publish = Table._publish
+    """Make a job die once with a load's files written but not yet committed."""
+    commit = Table._commit
 
     def arm(table_name: str, after_loads: int = 0) -> None:
         allowed = iter(range(after_loads))
 
-        def publish_or_die(table: Table, load: Load) -> None:
+        def commit_or_die(table: Table, *arguments: object) -> None:
             if table.path.endswith(table_name) and next(allowed, None) is None:
-                monkeypatch.setattr(Table, "_publish", publish)
+                monkeypatch.setattr(Table, "_commit", commit)
                 raise Stopped(table_name)
-            publish(table, load)
+            commit(table, *arguments)
 
-        monkeypatch.setattr(Table, "_publish", publish_or_die)
+        monkeypatch.setattr(Table, "_commit", commit_or_die)
+
+    return arm
+
+
+@pytest.fixture
+def stop_after_renames(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Make a job die once, after it has renamed so many files or folders."""
+    move_to = Location.move_to
+
+    def arm(renames: int) -> None:
+        allowed = iter(range(renames))
+
+        def move_or_die(location: Location, path: str) -> None:
+            if next(allowed, None) is None:
+                monkeypatch.setattr(Location, "move_to", move_to)
+                raise Stopped(path)
+            move_to(location, path)
+
+        monkeypatch.setattr(Location, "move_to", move_or_die)
 
     return arm

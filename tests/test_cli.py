@@ -1,15 +1,15 @@
 import json
 import subprocess
 import sys
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from entrylens.catalog import QUERIES
+from entrylens.catalog import named_queries
 from entrylens.cli import main
-from entrylens.sources.schemas import FEED_LINE, REPORT
-from entrylens.sources.table import read_table
-from tests.builders import crowd, feed_lines, hit, payload, report_row, visit, write
+from entrylens.sources.schemas import ERASURE_REQUEST, FEED_LINE, REPORT
+from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, report_row, visit, write
 from tests.checking import rows_of
 
 
@@ -25,21 +25,19 @@ def run(spark, tmp_path):
 def test_the_module_lists_every_query_without_starting_spark():
     command = [sys.executable, "-m", "entrylens", "list"]
     listed = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True).stdout
-    assert [line.partition(":")[0] for line in listed.splitlines()] == list(QUERIES)
+    assert [line.partition(":")[0] for line in listed.splitlines()] == list(named_queries())
 
 
-def test_loading_cleaning_and_exporting_a_report(spark, tmp_path, run):
-    write(tmp_path / "old.parquet", [report_row()], REPORT)
+def test_loading_and_cleaning_a_report(spark, tmp_path, run):
+    frame(spark, [report_row()], REPORT).write.parquet(str(tmp_path / "report"), partitionBy="event_date")
     assert run("shard --source @web_hits.parquet --target @shards") == 0
-    assert run("import-report --source @old.parquet --target @report") == 0
     assert run("nightly --source @shards --target @report --run-date 2024-04-08 --funnels start") == 0
     assert run("daily --funnel start --source @shards --target @report --run-date 2024-04-08") == 0
     assert run("reload --funnel tracked --source @shards --target @report --first 2024-04-07") == 0
     assert run("compact-report --source @report --target @report --removed @removed") == 0
-    assert run("export --source @report --target @plain") == 0
-    exported = rows_of(spark.read.parquet(str(tmp_path / "plain")), "total_sessions", "id_tracking_page")
-    assert exported == [(2, None), (2, "/home")]
-    assert read_table(spark, str(tmp_path / "removed")).count() == 1
+    stored = rows_of(spark.read.parquet(str(tmp_path / "report")), "total_sessions", "id_tracking_page")
+    assert stored == [(2, None), (2, "/home")]
+    assert spark.read.parquet(str(tmp_path / "removed")).count() == 1
 
 
 def test_correcting_a_report_after_late_hits(spark, tmp_path, run):
@@ -48,30 +46,58 @@ def test_correcting_a_report_after_late_hits(spark, tmp_path, run):
     assert run("backfill --funnel start --source @hits --target @report") == 0
     assert run("merge --source @feed.parquet --target @hits --quarantine @rejected") == 0
     assert run("restate --funnel start --source @hits --target @report --changes @changes") == 0
-    assert rows_of(read_table(spark, str(tmp_path / "report")), "total_sessions") == [(3,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "total_sessions") == [(3,)]
     assert run("ingest --source @feed.parquet --target @only-feed --quarantine @rejected") == 0
-    assert run("visitors --source @only-feed --target @visitors") == 0
-    assert [read_table(spark, str(tmp_path / name)).count() for name in ("visitors", "rejected")] == [2, 1]
+    assert run("visitors --source @only-feed --target @visitors --fold") == 0
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("visitors", "rejected")] == [2, 1]
 
 
 def test_queries_and_streams_write_where_they_are_told(spark, tmp_path, run):
     write(tmp_path / "landing" / "hits.parquet", [hit(), hit()])
     assert main(["query", "session_facts", "--source", str(tmp_path), "--target", str(tmp_path / "facts")]) == 0
-    assert run("stream deduplication --source @landing --target @job") == 0
-    assert spark.read.parquet(str(tmp_path / "facts")).count() == 2
-    assert read_table(spark, str(tmp_path / "job" / "hits")).count() == 1
+    assert run("stream deduplication --source @landing --target @job --snapshot @kept") == 0
+    assert spark.read.parquet(str(tmp_path / "facts" / "session_facts")).count() == 2
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("job/hits", "kept")] == [1, 1]
+
+
+def test_analyses_run_on_shards_with_renamed_keys_and_open_no_day_outside_the_range(spark, tmp_path, run):
+    settings = {"keys": {"page_location": "address"}, "universes": ["books"], "dates": {"scan_last": "2024-04-07"}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    write(tmp_path / "shards/events_20240407/hits.parquet", crowd(10, 2, address="/novels", univers_affichage="books"))
+    for suffix in ("20240404", "20240408", "invalid"):
+        # Corrupted on purpose: reading this shard would fail.
+        Path(write(tmp_path / f"shards/events_{suffix}/hits.parquet", [])).write_text("not parquet")
+    line = "query top_entry_pages shard_hits_and_scan_range --source @ --hits @shards --target @results"
+    assert [run(f"{line} --first 2024-04-05 --last 2024-04-07") for _ in range(2)] == [0, 1]
+    best = spark.read.parquet(str(tmp_path / "results/top_entry_pages"))
+    assert rows_of(best.drop("lower_bound")) == [("books", "fibre", 1, "/novels", 10, 2)]
+    assert spark.read.parquet(str(tmp_path / "results/shard_hits_and_scan_range")).count() == 4
+
+
+def test_erasure_and_expiry_print_the_folders_to_delete_and_delete_none(tmp_path, run, capsys):
+    write(tmp_path / "requests.parquet", [{"user_pseudo_id": "v0"}], ERASURE_REQUEST)
+    assert run("import-hits --source @web_hits.parquet --target @hits") == 0
+    assert run("append --source @hits --target @report --funnels start") == 0
+    assert run("erase --requests @requests.parquet --hits @hits --visitors @visitors --report @report") == 0
+    assert run(f"expire --source @hits --target @archives --run-date {DAY + timedelta(days=8)}") == 0
+    folders = capsys.readouterr().out.split()
+    assert folders == [f"{tmp_path}/hits/_replaced", f"{tmp_path}/hits/shard=20240407"]
+    assert all(Path(folder).exists() for folder in folders)
 
 
 def test_refused_data_gives_a_failing_exit_status(tmp_path, run, capsys):
     write(tmp_path / "bad.parquet", [hit(columns={"event_date": "2024-04-07"})])
     assert run("audit --source @bad.parquet --quarantine @quarantine") == 1
     assert json.loads(capsys.readouterr().out)["valid_date"] is False
-    assert run("import-report --source @bad.parquet --target @report") == 1
+    assert run("compact-report --source @bad.parquet --target @report --removed @removed") == 1
     assert run("nightly --source @nowhere --target @report") == 1
     assert run("nightly --source @web_hits.parquet --target @bad.parquet") == 1
 
 
-@pytest.mark.parametrize("line", ["--settings @missing.json list", "query session_facts --source @"])
-def test_settings_are_never_silently_ignored(run, line):
+@pytest.mark.parametrize(
+    "line", ["--settings @missing.json list", "--settings @unknown.json list", "query unknown --source @"]
+)
+def test_unknown_settings_and_queries_are_refused(tmp_path, run, line):
+    (tmp_path / "unknown.json").write_text(json.dumps({"dates": {"no_such_day": "2024-04-07"}}))
     with pytest.raises(SystemExit, match="2"):
         run(line)

@@ -2,9 +2,11 @@
 
 import pytest
 
-from entrylens.catalog import QUERIES
+from entrylens.catalog import named_queries
 from tests.checking import assert_same_rows
 
+QUERIES = named_queries()
+
 DEFINITIONS = {
     "flatten_hits": "exported_flat_hits",
     "unnest_parameters": "parameter_rows",
@@ -30,6 +32,10 @@ DEFINITIONS = {
     "merge_late_hits": "merge_balance",
     "restate_funnel_after_late_hits": "report_changes",
     "upsert_visitor_profiles": "visitor_profiles",
+    "append_to_existing_table": "appended_reports",
+    "erase_visitors": "erasure_balance",
+    "expire_hit_shards": "expiry_balance",
+    "funnel_after_session_repair": "funnels_after_repair",
     "start_session_rollup": "traffic_rollup",
     "start_conversion_rollup": "conversion_rollup",
     "session_exclusion_reasons": "exclusion_reasons",
@@ -100,16 +106,9 @@ def test_time_zone_and_ansi_mode_do_not_matter(spark, awkward, set_conf, name):
     assert_same_rows(QUERIES[name](spark, awkward.folder), awkward.expected(DEFINITIONS[name]))
 
 
-def test_profiles_give_the_same_funnels_when_they_take_several_scans(spark, awkward, monkeypatch):
-    monkeypatch.setattr("entrylens.operators.profiles.PROFILES_PER_SCAN", 2)
-    assert_same_rows(QUERIES["funnel_per_settings"](spark, awkward.folder), awkward.expected("funnel_per_profile"))
-
-
-@pytest.mark.parametrize(("max_ordinary_hits", "max_heavy_visitors"), [(30, 1000), (10**6, 1000), (30, 3)])
+@pytest.mark.parametrize("max_ordinary_hits", [30, 10**6, 0])
 def test_tracked_sessions_are_the_same_whether_some_none_or_all_visitors_count_as_heavy(
-    spark, awkward, monkeypatch, max_ordinary_hits, max_heavy_visitors
+    spark, awkward, monkeypatch, max_ordinary_hits
 ):
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
     monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", max_ordinary_hits)
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_HEAVY_VISITORS", max_heavy_visitors)
     assert_same_rows(QUERIES["tracked_session_facts"](spark, awkward.folder), awkward.expected("tracked_sessions"))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from entrylens.plans.ingest import ingest_feed, line_quarantine
-from entrylens.sources.feed import accepted_hits, judge_lines
+from entrylens.plans.ingest import ingest_feed, line_quarantine, validate_feed
+from entrylens.sources.feed import accepted_hits, judge_lines, repeated_fields_allowed
 from entrylens.sources.schemas import SENT_HIT
 from tests.builders import entry, feed, frame, hit, payload, purchase
 from tests.checking import Stopped, rows_of
@@ -19,6 +19,7 @@ VERDICTS = {
         line(time='"000000000000000017"'),
         line(time="999999999999999999"),
         line(time="0"),
+        line(time="0", more=',"x":{"event_timestamp":-0.5}'),
         line(date='"2024040\\u0037"', name='" "'),
         line(more=',"event_params":null,"user_properties":[1,null,"x"],"device":5,"unknown":{"deep":[1e999]}'),
         line(more=',"event_name":"again","extra":{"a":1,"a":2}'),
@@ -41,7 +42,14 @@ VERDICTS = {
 
 def test_each_line_gets_its_first_fault(spark):
     expected = {text: verdict for verdict, texts in VERDICTS.items() for text in texts}
-    assert dict(rows_of(judge_lines(feed(spark, expected)), "payload", "verdict")) == expected
+    with repeated_fields_allowed(spark):
+        assert dict(rows_of(judge_lines(feed(spark, expected)), "payload", "verdict")) == expected
+
+
+def test_validation_accepts_repeated_fields_and_leaves_the_session_as_it_was(spark, tmp_path):
+    verdicts = validate_feed(feed(spark, VERDICTS["ok"][-1:]), str(tmp_path / "quarantine"))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert rows_of(verdicts, "verdict") == [("ok",)]
 
 
 def test_a_hit_comes_back_unchanged_whether_integers_are_numbers_or_text(spark):

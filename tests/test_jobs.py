@@ -5,20 +5,21 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from entrylens import Settings
 from entrylens.operators.funnels import START, TRACKED
 from entrylens.operators.report import with_variant
 from entrylens.plans import late_hits
 from entrylens.plans.backfill import backfill, reload_days
-from entrylens.plans.daily import load_day, run_nightly
-from entrylens.plans.report_table import compact_report, import_report, report_table
-from entrylens.plans.visitors import load_visitors, visitor_profiles
+from entrylens.plans.daily import append_funnels, load_day, run_nightly
+from entrylens.plans.report_table import compact_report, report_folder
+from entrylens.plans.visitors import fold_visitors, load_visitors, visitor_profiles
 from entrylens.sources.feed import accepted_hits, judge_lines
 from entrylens.sources.schemas import REPORT, ColumnMismatch
-from entrylens.sources.table import read_table
+from entrylens.sources.table import UnsuitableTable
 from tests.builders import DAY, RUN_DATE, crowd, entry, feed, frame, hit, payload, report_row, tracking, visit, write
-from tests.checking import Stopped, assert_same_rows, rows_of
+from tests.checking import Stopped, assert_same_rows, files_below, rows_of
 
 PAIRS = Settings(start_min_sessions=2, tracked_min_sessions=2)
 FRIDAY, SATURDAY = DAY - timedelta(days=2), DAY - timedelta(days=1)
@@ -38,26 +39,34 @@ def target(tmp_path):
 
 @pytest.fixture
 def stored(spark, target):
-    return lambda: rows_of(with_variant(report_table(spark, target).read()), "event_date", "variant", "total_sessions")
+    """The report as any Parquet reader sees it."""
+    reader = spark.read.schema(REPORT)
+    return lambda: rows_of(with_variant(reader.parquet(target)), "event_date", "variant", "total_sessions")
+
+
+@pytest.fixture
+def begin_with(spark, target):
+    return lambda rows: frame(spark, rows, REPORT).write.parquet(target, partitionBy="event_date")
 
 
 def test_a_daily_load_appends_all_or_nothing_and_again_on_every_run(
-    spark, source, target, stored, stop_before_publishing
+    spark, source, target, stored, begin_with, stop_before_publishing
 ):
-    import_report(frame(spark, [report_row(FRIDAY)], REPORT), target)
+    begin_with([report_row(FRIDAY)])
     stop_before_publishing("report")
     with pytest.raises(Stopped):
         load_day(spark, START, source, target, RUN_DATE, PAIRS)
     assert stored() == [(FRIDAY, "tracked", 1)]
     for _ in range(2):
-        assert load_day(spark, START, source, target, RUN_DATE, PAIRS).count() == 1
+        assert load_day(spark, START, source, target, RUN_DATE, PAIRS).row_count == 1
     assert stored() == [(FRIDAY, "tracked", 1), (DAY, "start", 3), (DAY, "start", 3)]
 
 
-def test_a_daily_load_takes_yesterday_in_utc_by_default(spark, tmp_path, target):
+def test_a_daily_load_takes_yesterday_in_utc_by_default(spark, tmp_path, target, stored):
     today = datetime.now(timezone.utc).date()
     source = write(tmp_path / "hits.parquet", crowd(2, day=today - timedelta(days=1)) + crowd(3, day=today))
-    ((loaded,),) = rows_of(load_day(spark, START, source, target, settings=PAIRS), "event_date")
+    load_day(spark, START, source, target, settings=PAIRS)
+    ((loaded, *_),) = stored()
     assert loaded + timedelta(days=1) in (today, datetime.now(timezone.utc).date())
 
 
@@ -70,11 +79,33 @@ def test_a_strict_load_fails_only_on_faults_of_its_own_day(spark, tmp_path, targ
     assert stored() == [(DAY, "start", 3)]
 
 
-def test_nothing_is_written_to_a_target_with_other_columns(spark, source, target):
-    late_hits.import_hits(frame(spark, HITS), target)
-    with pytest.raises(ColumnMismatch, match="entry_page is missing"):
-        run_nightly(spark, source, target, RUN_DATE)
-    assert read_table(spark, target).count() == len(HITS)
+def test_nothing_is_written_to_a_target_that_cannot_hold_the_rows(spark, source, target):
+    narrow = frame(spark, [report_row()], REPORT).drop("type_page").withColumn("total_sessions", F.lit(1))
+    narrow.write.parquet(target, partitionBy="event_date")
+    files = files_below(target)
+    with pytest.raises(ColumnMismatch, match="type_page is missing; total_sessions is int"):
+        run_nightly(spark, source, target, RUN_DATE, [TRACKED])
+    with pytest.raises(UnsuitableTable, match="no table mistyped"):
+        run_nightly(spark, source, "mistyped", RUN_DATE)
+    assert files_below(target) == files
+
+
+@pytest.mark.parametrize("name", [None, "existing_report"])
+def test_jobs_add_to_a_folder_or_a_catalog_table_that_has_its_own_columns(spark, source, target, name):
+    old = frame(spark, [report_row()], REPORT).withColumn("total_sessions", F.lit(1).cast("decimal(20,0)"))
+    old = old.toDF(*map(str.upper, REPORT.names)).withColumn("note", F.lit("old"))
+    old = old.select(*old.columns[::-1])
+    writer = old.write.partitionBy("EVENT_DATE").option("path", target)
+    writer.saveAsTable(name) if name else writer.save()
+    load_day(spark, START, source, name or target, SATURDAY, PAIRS)
+    for _ in range(2):
+        run_nightly(spark, source, name or target, RUN_DATE, [TRACKED], PAIRS)
+        backfill(spark, START, source, name or target, settings=PAIRS)
+    append_funnels(spark, source, name or target, DAY, funnels=[START], settings=PAIRS)
+    table = spark.table(name) if name else spark.read.option("mergeSchema", True).parquet(target)
+    assert sorted(table.dtypes) == sorted(old.dtypes)
+    expected = [(FRIDAY, 2, None, None), (DAY, 1, None, "old"), *[(DAY, 3, None, None)] * 2, (DAY, 3, "/home", None)]
+    assert rows_of(table, "event_date", "total_sessions", "id_tracking_page", "note") == expected
 
 
 def test_a_night_that_is_killed_in_its_second_job_resumes_with_that_job(
@@ -83,11 +114,11 @@ def test_a_night_that_is_killed_in_its_second_job_resumes_with_that_job(
     stop_before_publishing("report", after_loads=1)
     with pytest.raises(Stopped):
         run_nightly(spark, source, target, RUN_DATE, settings=PAIRS)
-    (first,) = report_table(spark, target).loads
+    first = report_folder(spark, target).finished(f"start/{DAY}")
     for _ in range(2):
         loads = run_nightly(spark, source, target, RUN_DATE, settings=PAIRS)
     assert loads[0] == first
-    assert [(load.name, load.row_count) for load in loads] == [("start/2024-04-07", 1), ("tracked/2024-04-07", 1)]
+    assert [(load.written, load.row_count) for load in loads] == [(["2024-04-07"], 1)] * 2
     assert stored() == [(DAY, "start", 3), (DAY, "tracked", 3)]
 
 
@@ -96,7 +127,7 @@ def test_a_missing_shard_appends_nothing_and_is_loaded_once_it_arrives(spark, tm
     shards.mkdir()
     assert run_nightly(spark, str(shards), target, RUN_DATE) == []
     write(shards / "events_20240405" / "hits.parquet", crowd(2, day=FRIDAY))
-    assert run_nightly(spark, str(shards), target, RUN_DATE, [START], PAIRS) == [] and stored() == []
+    assert run_nightly(spark, str(shards), target, RUN_DATE, [START], PAIRS) == [] and not files_below(target)
     write(shards / "events_20240407" / "hits.parquet", crowd(3))
     run_nightly(spark, str(shards), target, RUN_DATE, [START], PAIRS)
     assert stored() == [(DAY, "start", 3)]
@@ -111,47 +142,82 @@ def test_a_killed_backfill_keeps_finished_work_and_writes_no_day_twice(
         backfill(spark, TRACKED, source, target, days_per_load=1, **options)
     assert stored() == [(FRIDAY, "tracked", 2)]
     report = backfill(spark, TRACKED, source, target, FRIDAY - timedelta(days=3), RUN_DATE, **options)
-    assert [load.days for load in report.loads] == [["2024-04-05"], ["2024-04-06", "2024-04-07"]]
-    assert read_table(spark, f"{target}-sessions").count() == 6
-    assert backfill(spark, TRACKED, source, target, **options).loads == report.loads
+    assert report.finished_keys("tracked") == {"2024-04-05", "2024-04-06", "2024-04-07"}
+    assert spark.read.parquet(f"{target}-sessions").count() == 6
+    files = files_below(target)
+    backfill(spark, TRACKED, source, target, **options)
+    assert files_below(target) == files
     run_nightly(spark, source, target, RUN_DATE, [TRACKED], PAIRS)
     assert stored() == [(FRIDAY, "tracked", 2), (DAY, "tracked", 3)]
 
 
-def test_a_reload_replaces_only_its_own_rows_of_its_days(spark, source, target, stored, stop_before_publishing):
+def test_a_reload_replaces_only_its_own_rows_of_its_days(
+    spark, source, target, stored, begin_with, stop_before_publishing
+):
     old = [report_row(day, tracked) for day in (FRIDAY, SATURDAY, DAY) for tracked in (True, False, False)]
-    import_report(frame(spark, old, REPORT), target)
+    begin_with(old)
     before = stored()
     stop_before_publishing("report")
     with pytest.raises(Stopped):
         reload_days(spark, TRACKED, source, target, SATURDAY, settings=PAIRS)
     assert stored() == before
-    report = reload_days(spark, TRACKED, source, target, SATURDAY, settings=PAIRS)
-    assert report.loads[-1].written == ["2024-04-06", "2024-04-07"]
+    untouched = files_below(f"{target}/event_date={FRIDAY}")
+    for _ in range(2):
+        reload_days(spark, TRACKED, source, target, SATURDAY, settings=PAIRS)
+    assert untouched < files_below(target)
     assert stored() == [row for row in before if row[0] == FRIDAY or row[1] == "start"] + [(DAY, "tracked", 3)]
 
 
-def test_compaction_keeps_whole_rows_and_accounts_for_all_others(spark, target):
-    fuller = report_row(total_sessions=5, logged_sessions=0)
-    report = frame(spark, [report_row(logged_sessions=9), fuller, fuller, report_row(tracked=False)], REPORT)
-    kept = compact_report(report, target, f"{target}-removed").read()
-    assert rows_of(kept, "total_sessions", "logged_sessions") == [(1, 1), (5, 0)]
-    assert_same_rows(kept.unionByName(read_table(spark, f"{target}-removed")), report)
-    assert_same_rows(compact_report(kept, target, f"{target}-again").read(), kept)
+@pytest.mark.parametrize("jobs", ["reload nightly", "daily nightly", "restate nightly", "restate backfill"])
+def test_jobs_in_any_order_end_with_a_full_recomputation(spark, tmp_path, target, jobs):
+    hits = late_hits.import_hits(frame(spark, []), str(tmp_path / "hits"))
+    changes = late_hits.change_table(spark, str(tmp_path / "changes"))
+    by_name = {
+        "daily": lambda: load_day(spark, START, hits.path, target, RUN_DATE, PAIRS),
+        "nightly": lambda: run_nightly(spark, hits.path, target, RUN_DATE, [START], PAIRS),
+        "backfill": lambda: backfill(spark, START, hits.path, target, settings=PAIRS),
+        "reload": lambda: reload_days(spark, START, hits.path, target, settings=PAIRS),
+        "restate": lambda: late_hits.restate(START, hits, report_folder(spark, target), changes, PAIRS),
+    }
+    # Only a reload finishes the day. After the other jobs, one more session arrives.
+    for name, sessions in zip(jobs.split(), [3 if "reload" in jobs else 2, 3]):
+        late_hits.merge_hits(hits, frame(spark, crowd(sessions)))
+        by_name[name]()
+        assert rows_of(spark.read.parquet(target), "total_sessions") == [(sessions,)]
+    assert_same_rows(spark.read.parquet(target).select(*REPORT.names), START.report(hits.read(), PAIRS))
+
+
+def test_compaction_in_place_keeps_whole_rows_and_accounts_for_all_others(
+    spark, target, begin_with, stop_before_publishing
+):
+    fuller, removed = report_row(total_sessions=5, logged_sessions=0), f"{target}-removed"
+    rows = [report_row(logged_sessions=9), fuller, fuller, report_row(tracked=False)]
+    begin_with(rows)
+    stop_before_publishing("report")
+    with pytest.raises(Stopped):
+        compact_report(spark, target, target, removed)
+    for _ in range(2):
+        kept = compact_report(spark, target, target, removed).read()
+        assert rows_of(kept, "total_sessions", "logged_sessions") == [(1, 1), (5, 0)]
+        assert_same_rows(kept.unionByName(spark.read.parquet(removed)), frame(spark, rows, REPORT))
 
 
-def test_late_hits_are_merged_once_and_restate_only_their_days(spark, tmp_path, target, stop_before_publishing):
+def test_late_hits_are_merged_once_and_restate_only_their_days(
+    spark, tmp_path, target, begin_with, stop_before_publishing
+):
     hits = late_hits.import_hits(frame(spark, HITS), str(tmp_path / "hits"))
-    import_report(frame(spark, [report_row(FRIDAY, False)], REPORT), target)
+    begin_with([report_row(FRIDAY, False)])
     backfill(spark, TRACKED, hits.path, target, settings=PAIRS)
     late = [tracking("earlier", 0, visitor="v0", day=FRIDAY), *visit("new", day=SATURDAY), HITS[-1]]
     incoming = accepted_hits(judge_lines(feed(spark, map(payload, late * 2))))
-    assert [late_hits.merge_hits(hits, incoming).row_count for _ in range(2)] == [4, 0]
-    assert rows_of(hits.read_load(hits.loads[1]), "line_id") == [(0,), (1,), (2,), (3,)]
+    merges = [late_hits.merge_hits(hits, incoming) for _ in range(2)]
+    assert [merge.row_count for merge in merges] == [4, 0]
+    untouched = files_below(f"{target}/event_date={DAY}")
+    assert rows_of(hits.read_load(merges[0]), "line_id") == [(0,), (1,), (2,), (3,)]
 
     def restate():
         log = late_hits.change_table(spark, str(tmp_path / "changes"))
-        return late_hits.restate(TRACKED, hits, report_table(spark, target), log, PAIRS)
+        return late_hits.restate(TRACKED, hits, report_folder(spark, target), log, PAIRS)
 
     stop_before_publishing("report")
     with pytest.raises(Stopped):
@@ -159,8 +225,8 @@ def test_late_hits_are_merged_once_and_restate_only_their_days(spark, tmp_path,
     for _ in range(2):
         changes = restate()
         assert rows_of(changes, "event_date", "change_type") == [(FRIDAY, "delete"), (SATURDAY, "insert")]
-    report = report_table(spark, target)
-    assert report.loads[-1].replaced == ["2024-04-05", "2024-04-06"]
+    report = report_folder(spark, target)
+    assert untouched < files_below(target)
     recomputed = TRACKED.report(hits.read(), PAIRS).unionByName(frame(spark, [report_row(FRIDAY, False)], REPORT))
     assert_same_rows(report.read(), recomputed)
     assert_same_rows(late_hits.with_changes(report.read(), changes), report.read())
@@ -173,5 +239,8 @@ def test_overlapping_and_killed_visitor_loads_count_each_day_once(spark, tmp_pat
     stop_before_publishing("visitors")
     with pytest.raises(Stopped):
         load_visitors(spark, source, target, SATURDAY)
-    profiles = visitor_profiles(load_visitors(spark, source, target))
-    assert rows_of(profiles) == [("v", FRIDAY, DAY, 3, 0, 2, "/first", "new")]
+    first_load = files_below(f"{target}/load={DAY}")
+    visitors, expected = load_visitors(spark, source, target), [("v", FRIDAY, DAY, 3, 0, 2, "/first", "new")]
+    assert rows_of(visitor_profiles(visitors)) == expected and first_load < files_below(target)
+    fold_visitors(visitors)
+    assert rows_of(visitor_profiles(load_visitors(spark, source, target))) == expected and visitors.read().count() == 1

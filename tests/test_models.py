@@ -15,14 +15,16 @@ from entrylens.models.forecast import forecast_sessions
 from entrylens.models.intent import IntentModel
 from entrylens.models.next_page import NextPageModel
 from entrylens.models.odds import FEATURES, odds_ratios
-from entrylens.models.queries import FIRST_FORECAST_DAY, FIRST_SCORED_DAY
 from entrylens.models.segments import segments
 from entrylens.models.shift import DIMENSIONS, explain_shifts
 from entrylens.models.shrinkage import shrunk_rates
 from entrylens.operators.tracked_sessions import described_tracked_sessions, tracked_sessions
+from entrylens.settings import DEFAULTS
 from tests.builders import DAY, crowd, flat, frame, hit, purchase, tracking
 from tests.checking import rows_of
 
+FIRST_SCORED_DAY, FIRST_FORECAST_DAY = DEFAULTS.dates.first_scored_day, DEFAULTS.dates.first_forecast_day
+
 
 def area_under_curve(outcomes, scores):
     outcomes, scores = np.array(outcomes), np.array(scores)
@@ -157,6 +159,23 @@ def test_segments_are_as_many_as_the_distinct_points_allow_however_close_they_li
     assert sorted(set(rows_of(segments(all_sessions(flat(spark, hits))), "segment"))) == [(n,) for n in range(expected)]
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_segments_cost_at_most_a_fifth_more_than_the_best_of_all_splits(spark, seed):
+    chance = np.random.default_rng(seed)
+    kinds, weights = chance.integers([9, 9, 2, 2], size=(8, 4)), chance.integers(1, 60, 8)
+    points = np.column_stack([np.log1p(kinds[:, :2]), kinds[:, 2:]])
+    members = (np.indices([5] * 8).reshape(8, -1).T[:, None] == np.arange(5)[:, None]) * weights
+    explained = ((members @ points) ** 2).sum(axis=2) / members.sum(axis=2).clip(1)
+    least = weights @ (points**2).sum(axis=1) - explained.sum(axis=1).max()
+    rows = [{"kind": kind} for kind in kinds.repeat(weights, axis=0).tolist()]
+    sessions = frame(spark, rows, "kind array<bigint>").selectExpr(
+        *("'' AS session_key", "current_date AS event_date", "false AS is_converted", "0L AS start_time"),
+        *("kind[0] AS page_views", "kind[1] * 60000000 AS end_time"),
+        *("kind[2] = 1 AS is_user_logged", "kind[3] = 1 AS is_progressed"),
+    )
+    assert least - 1e-9 <= segments(sessions).agg(F.sum("squared_distance")).first()[0] <= 1.2 * least
+
+
 def test_forecasts_beat_weekday_means(spark, site):
     history, actual = defaultdict(list), {}
     for page, day, sessions, _ in rows_of(site.expected("tracked_page_days")):

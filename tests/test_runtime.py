@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from entrylens.runtime import release_scratch, shared_folder, stage
+from entrylens.runtime import release_scratch, remove_from_scratch, scratch_folder, shared_folder, stage
 
 
 def session_with(master, folder=None):
@@ -39,3 +39,9 @@ def test_staged_rows_lie_in_the_shared_folder_until_they_are_released(spark):
     assert files and all(path.is_relative_to(shared) and path.exists() for path in files)
     release_scratch(spark)
     assert shared.exists() and not any(path.exists() for path in files)
+
+
+def test_nothing_outside_this_runs_scratch_folders_is_removed(spark, tmp_path):
+    for path in (str(tmp_path), shared_folder(spark), f"{scratch_folder(spark, 'own')}/../other"):
+        with pytest.raises(ValueError, match="not inside"):
+            remove_from_scratch(spark, path)

@@ -6,29 +6,34 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from entrylens import Export, dated_hits, start_sessions, tracked_sessions
+from entrylens import Export, Settings, dated_hits, start_sessions, tracked_funnel, tracked_sessions
 from entrylens.analysis import conversion, data_quality, journeys, pages
 from entrylens.functions.times import HOUR
 from entrylens.operators.funnels import START, TRACKED
 from entrylens.operators.heavy_visitors import heavy_visitors, with_is_heavy
 from entrylens.operators.joins import matching, spread
-from tests.builders import DAY, frame, hit, micros
+from tests.builders import DAY, RUN_DATE, frame, hit, micros, tracking
 from tests.checking import final_plan, rows_of
 
 ROWS = 90_000
+ANY_SIZE = Settings(start_min_sessions=1, tracked_min_sessions=1)
 
 
 def skewed_hits(spark, path, rows):
-    """Twelve hours of hits: a third are one session's, a third are copies of one hit, and a third are ordinary."""
+    """Twelve hours of hits: a third are one session's, a third are copies of one hit, and a third are ordinary.
+
+    Some hits of each kind are purchases and tracking hits, so both hot sessions are tracked and convert.
+    """
     number, third = F.col("number"), F.col("number") % 3
     distinct = F.when(third == 1, 0).otherwise(number)
-    template = frame(spark, [hit(type_page="tunnel", url=None)])
+    template = frame(spark, [tracking(type_page="tunnel", url=None, transaction="T1")])
     own_url = F.col("event_params")[1].withField("key", F.lit("page_location"))
     own_url = own_url.withField("value.string_value", F.md5(distinct.cast("string")))
     template.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(rows)))).withColumns(
         {
             "user_pseudo_id": F.when(third < 2, third).otherwise(F.floor(number / 30) + 2).cast("string"),
             "event_timestamp": micros() + distinct.cast("bigint") * (12 * HOUR // rows),
+            "event_name": F.coalesce(F.get(F.lit(["purchase", "debug"]), number % 1000), F.lit("page_view")),
             "event_params": F.array_append("event_params", own_url),
         }
     ).repartition(4).write.parquet(path)
@@ -58,6 +63,10 @@ def shuffles_of(result):
     return list(partition_sizes(result._jdf.queryExecution().executedPlan()))
 
 
+def tracked_without_robots(hits):
+    return tracked_funnel(tracked_sessions(data_quality.without_robots(hits)), ANY_SIZE)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -66,12 +75,15 @@ def shuffles_of(result):
         conversion.step_funnel,
         pages.engagement,
         journeys.journeys,
+        journeys.converted_trails,
+        tracked_without_robots,
         data_quality.robots,
         data_quality.late_arrivals,
     ],
 )
 def test_every_shuffle_is_balanced_or_its_hot_part_does_not_grow_with_the_hits(few_and_many_hits, set_conf, operator):
     set_conf("spark.sql.shuffle.partitions", "24")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     small, large = (shuffles_of(operator(hits)) for hits in few_and_many_hits)
     assert large
     for before, after in zip(small, large, strict=True):
@@ -79,35 +91,31 @@ def test_every_shuffle_is_balanced_or_its_hot_part_does_not_grow_with_the_hits(f
         assert is_balanced or max(after) - median(after) < 1.25 * (max(before) - median(before))
 
 
-@pytest.mark.parametrize(("funnel", "shuffles"), [(START, 2), (TRACKED, 4)])
-def test_a_funnel_scans_once_only_its_day_and_fields_and_stays_in_the_jvm(spark, shop, set_conf, funnel, shuffles):
+@pytest.mark.parametrize("funnel", [START, TRACKED])
+def test_a_funnel_scans_once_only_its_day_and_fields_and_stays_in_the_jvm(spark, shop, set_conf, funnel):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
-    plan = final_plan(funnel.report(Export(spark, f"{shop.folder}/web_hits.parquet").read_days([DAY])))
-    (scan,) = re.findall(r"FileScan .*", plan)
+    plan = final_plan(funnel.report(Export(spark, f"{shop.folder}/web_hits.parquet").read_days([DAY]), ANY_SIZE))
+    (scan,) = re.findall(r"FileScan .*event_params.*", plan)
     assert "EqualTo(event_date,20240407)" in scan
     fields = scan.partition("ReadSchema")[2]
     assert "string_value" in fields and not re.search("float_value|purchase_revenue|device|received_at", fields)
-    assert plan.count("Exchange hashpartitioning") == shuffles
-    assert not re.search("Join|Cartesian|Python|lambdafunction", plan)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert not re.search("SortMergeJoin|Cartesian|Python|lambdafunction", plan)
 
 
-def test_looking_for_heavy_visitors_adds_only_a_scan_of_their_ids(spark, shop, set_conf, monkeypatch):
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
+def test_the_sessions_of_heavy_visitors_need_no_second_scan(spark, shop, set_conf, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 100)
     set_conf("spark.sql.maxMetadataStringLength", "2000")
     plan = final_plan(TRACKED.report(Export(spark, f"{shop.folder}/web_hits.parquet").read()))
-    fields = re.findall(r"FileScan .*ReadSchema: (.*)", plan)
-    assert "ReusedExchange" in plan and "struct<user_pseudo_id:string>" in fields
-    assert sum("event_params" in scanned for scanned in fields) == 1
+    assert "ReusedExchange" in plan and len(re.findall(r"FileScan .*event_params", plan)) == 1
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(2, ["a", "a-", "b"]), (1, ["a", "a-", "b", "c"])])
-def test_everyone_counts_as_heavy_if_the_heavy_are_too_many_to_broadcast(spark, monkeypatch, limit, expected):
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MIN_INPUT_BYTES", 0)
+def test_visitors_are_heavy_only_on_their_busy_days(spark, monkeypatch):
     monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 1)
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_HEAVY_VISITORS", limit)
-    raw = frame(spark, [hit(visitor=visitor) for visitor in ("a", "a-", "b", "b", "c")])
-    marked = rows_of(with_is_heavy(raw, heavy_visitors(raw)), "user_pseudo_id", "is_heavy")
-    assert len(marked) == 5 and sorted({visitor for visitor, is_heavy in marked if is_heavy}) == expected
+    raw = frame(spark, [hit(visitor=name) for name in ("a", "a-", "b", "b", "c")] + [hit(visitor="b", day=RUN_DATE)])
+    for heavy in (heavy_visitors(raw), None):
+        marked = rows_of(with_is_heavy(dated_hits(raw), heavy), "user_pseudo_id", "is_heavy")
+        assert marked == [("a", True), ("a-", True), ("b", False), ("b", True), ("b", True), ("c", False)]
 
 
 def test_a_join_that_is_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):

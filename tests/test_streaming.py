@@ -3,17 +3,19 @@
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from entrylens import Settings
-from entrylens.streaming import job as job_module
+from entrylens.sources.schemas import INTEGER, record
 from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.sessions import StartSessions, TrackedFunnel
+from entrylens.streaming.state import KeyedLog, VersionedLog
 from entrylens.streaming.visits import InactivityVisits
 from tests.builders import DAY, EPOCH, crowd, feed_lines, frame, hit, micros, payload, purchase, tracking, write
-from tests.checking import rows_of
+from tests.checking import files_below, final_plan, rows_of
 
 MIDNIGHT = 14 * 3600
 
@@ -52,7 +54,7 @@ def test_feed_lines_are_stored_once_when_the_job_dies_between_its_two_stores(del
 
 
 def test_hits_are_still_known_after_restarts_and_compaction(deliver, monkeypatch):
-    monkeypatch.setattr(job_module, "MAX_LOADS_PER_PARTITION", 1)
+    monkeypatch.setattr("entrylens.sources.table.FILES_PER_MERGE", 2)
     no_bag, empty_bag = (hit(columns={"event_params": bag, "event_date": "?"}) for bag in (None, []))
     deliver(Deduplication, [hit(), hit(logged="oui"), no_bag])
     deliver(Deduplication, [no_bag, empty_bag])
@@ -62,7 +64,7 @@ def test_hits_are_still_known_after_restarts_and_compaction(deliver, monkeypatch
 
 
 def test_a_job_with_tables_but_no_checkpoint_refuses_to_start(spark, tmp_path, deliver):
-    Deduplication(spark, str(tmp_path / "job")).process(frame(spark, [hit()]), "batch/0")
+    Deduplication(spark, str(tmp_path / "job")).process(frame(spark, [hit()]), 0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         deliver(Deduplication, [hit(at=1)])
 
@@ -79,9 +81,10 @@ def test_a_late_code_takes_a_group_below_the_threshold_and_other_days_are_left_a
     earlier_day = DAY - timedelta(days=1)
     job = deliver(TrackedFunnel, crowd(2) + crowd(3, day=earlier_day))
     assert rows_of(job.result(), "event_date", "total_sessions") == [(earlier_day, 3), (DAY, 2)]
-    untouched = job.report.read([earlier_day]).inputFiles()
+    untouched = job.report.table.read([earlier_day]).inputFiles()
     job = deliver_with_a_stop(TrackedFunnel, [tracking("earlier", 0, visitor="v1")], "report")
-    assert job.result().inputFiles() == untouched
+    assert rows_of(job.result(), "event_date", "total_sessions") == [(earlier_day, 3)]
+    assert job.report.table.read([earlier_day]).inputFiles() == untouched
 
 
 def test_live_windows_count_visitors_once_and_set_late_hits_aside(deliver, deliver_with_a_stop):
@@ -92,7 +95,7 @@ def test_live_windows_count_visitors_once_and_set_late_hits_aside(deliver, deliv
     job = deliver_with_a_stop(LiveTraffic, [hit(at=600), delayed(3600, "w"), delayed(3600.000001, "late")], "late_hits")
     expected = [(micros(-1200), 3, 2), (micros(-600), 4, 2), (micros(0), 4, 2), (micros(600), 1, 1)]
     assert rows_of(job.result(), "window_start", "hits", "visitors") == expected
-    assert rows_of(job.late_hits.read(), "user_pseudo_id") == [("late",)]
+    assert rows_of(job.late_hits.table.read(), "user_pseudo_id") == [("late",)]
 
 
 def test_a_touch_that_arrives_after_its_purchase_counts_across_midnight(deliver, deliver_with_a_stop):
@@ -117,3 +120,40 @@ def test_a_late_hit_joins_two_visits_of_different_days(deliver, deliver_with_a_s
     assert rows_of(job.result(), *columns) == [(micros(before),) * 2 + (1, 1), (micros(after),) * 2 + (2, 2)]
     job = deliver_with_a_stop(InactivityVisits, [hit(at=MIDNIGHT - 100, session=None)], "visits")
     assert rows_of(job.result(), *columns) == [(micros(before), micros(after), 4, 2)]
+
+
+def rows_ever_written(folder):
+    return sum(pq.read_metadata(path).num_rows for path in files_below(folder) if path.suffix == ".parquet")
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [Deduplication, StartSessions, TrackedFunnel, LiveTraffic, PurchaseLastTouch, AbandonedTunnels, InactivityVisits],
+)
+def test_one_hit_after_a_large_day_writes_only_a_few_rows(spark, tmp_path, job_type):
+    day = [row for page in range(100) for row in crowd(10, 5, f"p{page}v", url=f"/{page}", type_page="tunnel")]
+    job = job_type(spark, str(tmp_path))
+    job.process(frame(spark, day), 0)
+    before = rows_ever_written(tmp_path)
+    job.process(frame(spark, [purchase(9, visitor="p0v9")]), 1)
+    assert before >= 1000 and 0 < rows_ever_written(tmp_path) - before <= 6
+
+
+def test_seventy_batches_merge_their_own_files_and_never_rewrite_the_day(spark, tmp_path):
+    log = VersionedLog(spark, str(tmp_path), record(key=INTEGER, value=INTEGER, day=INTEGER), "day", ["key"])
+    log.upsert(spark.range(20_000).selectExpr("id AS key", "0L AS value", "1L AS day"), 0)
+    day = set(log.table.read().inputFiles())
+    for batch in range(1, 71):
+        log.upsert(spark.sql(f"SELECT {batch % 7}L AS key, {batch}L AS value, 1L AS day"), batch)
+        log.tidy()
+    files = set(log.table.read().inputFiles())
+    assert day < files and len(files) < 32 and rows_ever_written(tmp_path) < 20_000 + 2 * 70
+    assert rows_of(log.current().where("value > 0"), "value") == [(batch,) for batch in range(64, 71)]
+
+
+def test_a_lookup_of_few_keys_reaches_the_parquet_reader_as_narrow_ranges(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), record(key=INTEGER, day=INTEGER), "day", ["key"])
+    log.add(spark.range(20_000).selectExpr("id AS key", "1L AS day"), 0)
+    few, many = (log.add(spark.range(keys).selectExpr("id AS key", "1L AS day"), keys) for keys in (3, 500))
+    assert log.near(few).count() == 9 and "PushedFilters: [Or(" in final_plan(log.near(few))
+    assert log.of_keys(many).count() == 1003

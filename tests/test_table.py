@@ -2,18 +2,24 @@ from datetime import date
 
 import pytest
 
-from entrylens.sources.schemas import DATE, INTEGER, TEXT, ColumnMismatch, record
-from entrylens.sources.table import ConcurrentLoad, NotATable, Table, read_table
+from entrylens.sources.schemas import DATE, INTEGER, ColumnMismatch, record
+from entrylens.sources.table import Table, UnsuitableTable, day_markers, unfinished_days
 from tests.builders import frame, write
 from tests.checking import Stopped, files_below, rows_of
 
 SCHEMA = record(day=DATE, number=INTEGER)
-MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
+MONDAY, TUESDAY, WEDNESDAY = date(2024, 4, 1), date(2024, 4, 2), date(2024, 4, 3)
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: Table(spark, str(tmp_path / "numbers"), SCHEMA, "day")
+    return lambda: Table(spark, str(tmp_path / "numbers"), SCHEMA, "day", single_files=True)
+
+
+@pytest.fixture
+def seen(spark, tmp_path):
+    """The table as any Parquet reader sees it."""
+    return lambda: rows_of(spark.read.parquet(str(tmp_path / "numbers")), "day", "number")
 
 
 @pytest.fixture
@@ -21,71 +27,52 @@ def rows(spark):
     return lambda *pairs: frame(spark, [dict(zip(SCHEMA.names, pair)) for pair in pairs], SCHEMA)
 
 
-def test_replacing_touches_only_the_named_partitions_and_removes_no_file(spark, open_table, rows):
+def test_replacing_touches_only_the_named_partitions_and_removes_no_file(open_table, rows, seen):
     table = open_table()
     table.append(rows((MONDAY, 1), (TUESDAY, 2)))
-    files = files_below(table.path)
+    names = {path.name for path in files_below(table.path)}
+    assert table.superseded_folders() == []
     load = table.replace([TUESDAY], table.read([TUESDAY]).selectExpr("number * 10 AS number", "day"))
-    assert (load.row_count, load.written) == (1, ["2024-04-02"])
-    assert rows_of(read_table(spark, table.path)) == [(MONDAY, 1), (TUESDAY, 20)]
+    assert (load.row_count, load.written, rows_of(table.read_load(load))) == (1, ["2024-04-02"], [(TUESDAY, 20)])
+    assert seen() == [(MONDAY, 1), (TUESDAY, 20)]
     table.replace([MONDAY], rows())
-    assert rows_of(open_table().read()) == [(TUESDAY, 20)]
-    assert files < files_below(table.path) and len(table.retired_folders()) == 2
+    assert seen() == [(TUESDAY, 20)]
+    assert names < {path.name for path in files_below(table.path)}
+    assert table.superseded_folders() == [f"{table.path}/_replaced"]
 
 
-def test_a_named_load_happens_once_and_others_every_time(open_table, rows):
+def test_a_marked_load_happens_once_and_others_every_time(open_table, rows, seen):
     for _ in range(2):
-        open_table().append(rows((MONDAY, 1)), name="job/monday", days=[MONDAY, TUESDAY])
-        open_table().append(rows((MONDAY, 2)))
-    assert rows_of(open_table().read(), "number") == [(1,), (2,), (2,)]
-    assert list(open_table().finished_days("job")) == [MONDAY, TUESDAY] and not open_table().finished_days("other")
+        open_table().append_once(rows((MONDAY, 1)), "job/first")
+        open_table().append(rows((MONDAY, 2)), day_markers("other", [MONDAY, TUESDAY]))
+    assert seen() == [(MONDAY, 1), (MONDAY, 2), (MONDAY, 2)]
+    assert unfinished_days(open_table(), "other", [WEDNESDAY, TUESDAY]) == [WEDNESDAY]
 
 
-def test_a_stopped_load_shows_nothing_and_loses_nothing(open_table, rows, stop_before_publishing):
+def test_a_load_that_stops_before_it_commits_shows_nothing(open_table, rows, seen, stop_before_publishing):
     open_table().append(rows((MONDAY, 1)))
     stop_before_publishing("numbers")
     with pytest.raises(Stopped):
-        open_table().replace([MONDAY], rows((MONDAY, 2), (TUESDAY, 3)), name="second")
-    assert rows_of(open_table().read()) == [(MONDAY, 1)] and open_table().retired_folders() == []
-    open_table().replace([MONDAY], rows((MONDAY, 2), (TUESDAY, 3)), name="second")
-    assert rows_of(open_table().read()) == [(MONDAY, 2), (TUESDAY, 3)] and len(open_table().retired_folders()) == 2
+        open_table().replace([MONDAY], rows((MONDAY, 2), (TUESDAY, 3)), ["job/second"])
+    assert open_table().finished("job/second") is None and seen() == [(MONDAY, 1)]
 
 
-def test_a_job_that_read_an_outdated_table_cannot_publish(open_table, rows):
-    first, second = open_table(), open_table()
-    first.append(rows((MONDAY, 1)))
-    with pytest.raises(ConcurrentLoad):
-        second.replace([MONDAY], rows((MONDAY, 2)))
-    assert rows_of(open_table().read()) == [(MONDAY, 1)]
-
-
-def test_compaction_keeps_the_rows_in_fewer_files(open_table, rows):
-    table = open_table()
-    table.append(rows((TUESDAY, 9)))
-    for number in range(3):
-        table.append(rows((MONDAY, number)))
-    before = rows_of(table.read())
-    table.compact(max_loads=2)
-    assert rows_of(table.read()) == before
-    assert len(table.read().inputFiles()) == 2 and table.loads[-1].replaced == ["2024-04-01"]
-
-
-def test_a_long_history_is_read_in_order(open_table, rows, monkeypatch):
-    table = open_table()
-    for number in range(3):
-        table.overwrite(rows((MONDAY, number)), name="x" * (3 - number))
-    monkeypatch.setattr("entrylens.sources.table.MAX_SERIAL_RECEIPTS", 2)
-    assert open_table().loads == table.loads
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_the_next_job_finishes_a_load_stopped_at_any_rename(open_table, rows, seen, stop_after_renames, renames):
+    open_table().append(rows((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    stop_after_renames(renames)
+    with pytest.raises(Stopped):
+        open_table().replace([MONDAY, WEDNESDAY], rows((MONDAY, 4), (TUESDAY, 5), (TUESDAY, 6)), ["job/second"])
+    assert [number for day, number in seen() if day == TUESDAY] in ([2], [2, 5, 6])
+    assert [number for day, number in seen() if day == MONDAY] in ([1], [], [4])
+    assert open_table().finished("job/second").row_count == 3
+    assert seen() == [(MONDAY, 4), (TUESDAY, 2), (TUESDAY, 5), (TUESDAY, 6)]
 
 
-def test_other_columns_and_foreign_files_are_refused(spark, tmp_path, open_table, rows):
-    table = open_table()
-    table.append(rows((MONDAY, 1)))
+def test_other_columns_and_other_layouts_are_refused(spark, tmp_path, open_table, rows):
     with pytest.raises(ColumnMismatch, match="number is missing; extra is unexpected"):
-        table.append(rows().toDF("day", "extra"))
-    with pytest.raises(ColumnMismatch, match="number is bigint instead of string"):
-        Table(spark, table.path, record(day=DATE, number=TEXT), "day")
+        open_table().append(rows().toDF("day", "extra"))
     plain_file = write(tmp_path / "plain" / "rows.parquet", [], SCHEMA)
     for path in (plain_file, str(tmp_path / "plain")):
-        with pytest.raises(NotATable):
+        with pytest.raises(UnsuitableTable):
             Table(spark, path, SCHEMA, "day")
