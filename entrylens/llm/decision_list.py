@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -43,6 +44,12 @@ class Rule:
         return " and ".join(map(str, self.conditions))
 
 
+class _Offer(NamedTuple):
+    gain: float
+    margin: float
+    condition: Condition
+
+
 def first_match(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
     """One CASE expression that gives the text of the first rule that holds, or null."""
     case = F.when(F.lit(False), F.lit(None).cast("string"))
@@ -90,7 +97,7 @@ def _worth(covered_targets: np.ndarray) -> int:
 
 
 def _grow(measures: Mapping[str, np.ndarray], is_target: np.ndarray, covered: np.ndarray) -> tuple[Condition, ...]:
-    """Add the condition of greatest gain until only targets are covered or nothing helps."""
+    """Add the condition of greatest gain, and then widest margin, until only targets are covered or nothing helps."""
     conditions: list[Condition] = []
     while len(conditions) < MAX_CONDITIONS and 0 < is_target[covered].sum() < covered.sum():
         offers = [
@@ -101,12 +108,12 @@ def _grow(measures: Mapping[str, np.ndarray], is_target: np.ndarray, covered: np
         ]
         if not offers:
             break
-        conditions.append(max(offers, key=lambda offer: offer[0])[1])
+        conditions.append(max(offers, key=lambda offer: (offer.gain, offer.margin)).condition)
         covered = covered & conditions[-1].holds(measures)
     return tuple(conditions)
 
 
-def _best_threshold(name: str, above: bool, values: np.ndarray, is_target: np.ndarray) -> tuple[float, Condition] | None:
+def _best_threshold(name: str, above: bool, values: np.ndarray, is_target: np.ndarray) -> _Offer | None:
     """The condition with the greatest FOIL gain, midway between two neighbouring values, if any gains."""
     order = np.argsort(-values if above else values, kind="stable")
     values = values[order]
@@ -116,4 +123,5 @@ def _best_threshold(name: str, above: bool, values: np.ndarray, is_target: np.nd
     if not (gains > 0).any():
         return None
     end = ends[gains.argmax()]
-    return float(gains.max()), Condition(name, above, float(values[end] + values[end + 1]) / 2)
+    margin = abs(values[end] - values[end + 1]) / np.ptp(values)
+    return _Offer(gains.max(), margin, Condition(name, above, float(values[end] + values[end + 1]) / 2))
