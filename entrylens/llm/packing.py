@@ -82,7 +82,8 @@ def pack_pieces(
     def pack(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("sequence_id").drop_columns("sequence_id")
         sequences, offsets = _places(pool["length"].to_pylist(), capacity, effort)
-        return pool.append_column("sequence_id", [sequences * pools + key[0].as_py()]).append_column("offset", [offsets])
+        sequence_ids = sequences * pools + key[0].as_py()
+        return pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     schema = StructType(list(dealt.schema)).add("offset", "long")
     return dealt.groupBy(F.col("sequence_id") % pools).applyInArrow(pack, schema)

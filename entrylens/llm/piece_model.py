@@ -11,7 +11,7 @@ from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_to
 
 METASPACE = "▁"
 
-# Field numbers of the public sentencepiece_model.proto: the model, a piece, the trainer's and the normaliser's settings.
+# Field numbers of the public sentencepiece_model.proto: of the model, a piece, the trainer and the normaliser.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
@@ -21,7 +21,14 @@ _UNIGRAM, _BPE = 1, 2
 _VARINT, _LENGTH_PREFIXED, _FIXED_WIDTHS = 0, 2, {1: 8, 5: 4}
 
 # Appended to a model file, this message overrides its normaliser: no character map, dummy prefix or squeezing.
-NO_NORMALISING = bytes([_NORMALISER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
+NO_NORMALISING = bytes(
+    [
+        *(_NORMALISER << 3 | _LENGTH_PREFIXED, 6),
+        *(_CHARACTER_MAP << 3 | _LENGTH_PREFIXED, 0),
+        *(_DUMMY_PREFIX << 3 | _VARINT, False),
+        *(_SQUEEZE_SPACES << 3 | _VARINT, False),
+    ]
+)
 
 
 class Kind(IntEnum):
@@ -76,7 +83,8 @@ class PieceModel:
         """The character map and the squeezing of spaces, or None if the model leaves texts as they are."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeezes_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(rf"\A |[ {METASPACE}]+\z"), "")]
+            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {METASPACE}]+\z"), ""))
         return normalizers.Sequence(steps) if steps else None
 
     def tokenizer(self) -> Tokenizer:

@@ -39,8 +39,9 @@ def fit_quality_rules(
         .orderBy(*shuffled)
         .limit(max_examples)
     )
-    labelled = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    counted = labelled.join(F.broadcast(chosen), "id").select("id", "is_bad", text_counts(F.col("text")).alias("counts"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "id")
+    counted = labelled.select("id", "is_bad", text_counts(F.col("text")).alias("counts"))
     measures = text_measures(F.col("counts"))
     examples = counted.distinct().orderBy(*shuffled, "counts").limit(max_examples).select("is_bad", *measures.values())
     is_bad, *values = np.array(examples.collect(), float).reshape(-1, 1 + len(measures)).T

@@ -247,4 +247,5 @@ def _block_row(block: bytes, content_type: str | None) -> dict:
 def _encode(row: dict, level: int) -> bytes:
     headers = [(name, row.get(column)) for column, name in HEADER_NAMES.items()] + (row.get("other_headers") or [])
     head = b"" if row.get("http_headers") is None else f"{row['http_headers']}\r\n\r\n".encode("latin-1", "replace")
-    return encode_record((header for header in headers if header[1] is not None), head + (row.get("payload") or b""), level)
+    given = [(name, value) for name, value in headers if value is not None]
+    return encode_record(given, head + (row.get("payload") or b""), level)

@@ -46,7 +46,8 @@ def test_no_leaf_is_farther_than_its_points_and_most_are_far():
     points = np.random.default_rng(8).random((2000, 3))
     tree = KdTree(points, leaf_size=10)
     bounds = {leaf: distance for distance, leaf in tree.nearest_leaves(points[0])}
-    assert all(np.array([bounds[leaf] for leaf in tree.leaves_of(points)]) <= ((points - points[0]) ** 2).sum(1) + 1e-12)
+    distances = ((points - points[0]) ** 2).sum(axis=1)
+    assert all(bounds[leaf] <= distance + 1e-12 for leaf, distance in zip(tree.leaves_of(points), distances))
     assert len(bounds) == tree.leaves and np.mean(np.array(list(bounds.values())) < 0.01) < 0.1
 
 

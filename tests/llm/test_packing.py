@@ -94,7 +94,7 @@ def test_texts_dense_with_white_space_get_the_ids_of_the_whole_text(spark, file_
     chance, parts = random.Random(2), [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "é", "'s", "1", "!"]
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=chance.randrange(14))) for _ in range(1500)]
     pieces = cut_into_pieces(documents(spark, enumerate(texts)).coalesce(1), tokenizer_path(file_name))
-    assert rows_of(pieces, "doc_id", "ids") == [(at, as_bytes(ids_of(text, file_name))) for at, text in enumerate(texts)]
+    assert rows_of(pieces, "doc_id", "ids") == list(enumerate(as_bytes(ids_of(text, file_name)) for text in texts))
 
 
 def test_sequences_from_many_pools_hold_every_piece_at_its_offset(spark):

@@ -30,12 +30,18 @@ def unigram_model(byte_fallback, normaliser):
     """A model written by hand; its pieces and scores are made up for the test."""
     texts = ["▁", "a", "b", "t", "h", "e", "f", "i", "A", "<", ">", "s", "ab", "▁a", "▁ab", "ba", "the", "▁the", "▁▁"]
     pieces = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), ("</s>", 0, Kind.CONTROL)]
-    pieces += [("@@", 0, Kind.USER_DEFINED), *((f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256 * byte_fallback))]
+    pieces += [("@@", 0, Kind.USER_DEFINED)]
+    pieces += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -3 - number / 16, Kind.NORMAL) for number, text in enumerate(texts)]
     encoded = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     return b"".join(field(1, piece) for piece in encoded) + field(2, bytes([0x98, 2, byte_fallback])) + normaliser
 
 
+def nfkc_normaliser():
+    character_map = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    return character_map + field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1]))
+
+
 def given_model():
     return Path(tokenizer_path(SENTENCEPIECE_FILE)).read_bytes()
 
@@ -44,8 +50,7 @@ MODELS = {
     "bpe": given_model,
     "unigram with bytes": lambda: unigram_model(True, field(3, bytes([0x20, 0]))),
     "unigram without prefix": lambda: unigram_model(False, field(3, bytes([0x18, 0]))),
-    "unigram with NFKC": lambda: unigram_model(True, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
-    + field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1])),
+    "unigram with NFKC": lambda: unigram_model(True, nfkc_normaliser()),
 }
 
 
@@ -87,8 +92,9 @@ def test_columns_make_the_round_trip_with_odd_rows(spark):
 
 def test_the_query_gives_the_librarys_ids_for_every_document(spark, shop):
     doc_ids, texts = zip(*rows_of(read_table(spark, shop.folder, "documents"), "doc_id", "text"))
-    expected = zip(doc_ids, SentencePieceProcessor(model_proto=given_model()).encode(list(texts)))
-    assert rows_of(document_pieces(spark, shop.folder)) == [(doc_id, ids, len(ids), True, True) for doc_id, ids in expected]
+    encoded = zip(doc_ids, SentencePieceProcessor(model_proto=given_model()).encode(list(texts)))
+    expected = [(doc_id, ids, len(ids), True, True) for doc_id, ids in encoded]
+    assert rows_of(document_pieces(spark, shop.folder)) == expected
 
 
 def test_other_files_are_refused():

@@ -29,7 +29,7 @@ def counts_of(text):
 def test_counts_equal_brute_force_on_odd_repetitive_and_long_texts(spark):
     chance, window = random.Random(5), "a b c d e f g h i "
     texts = ["".join(chance.choices(["a ", "b ", "a\n", "\n"], [9, 2, 2, 1], k=seed)) for seed in range(120)]
-    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, window + prose(1, 42) + " " + window, window + prose(1, 41) + " " + window]
+    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, *(f"{window}{prose(1, words)} {window}" for words in (42, 41))]
     texts += [prose(2, 30_000) + " " + prose(2, 5000)]
     judged = judge_quality(with_clashing_columns(documents(spark, enumerate(texts))), [])
     assert rows_of(judged, *BASE) == [(number, *counts_of(text)) for number, text in enumerate(texts)]

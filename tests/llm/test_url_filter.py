@@ -56,11 +56,11 @@ def test_likelihoods_equal_the_witten_bell_recursion_with_pruning(spark, max_gra
 
 def test_new_urls_are_judged_right_and_the_probabilities_reflect_label_noise(spark):
     chance = random.Random(14)
-    examples = [
-        (made_up_url(seed, "bb" if seed % 4 == 0 else "aa"), "block" if (seed % 4 == 0) ^ (chance.random() < 0.1) else "allow")
-        for seed in range(4000)
-    ]
-    classifier = fit_url_classifier(table(spark, [*examples, (None, "block"), ("x", None)], "url string, verdict string"))
+    examples = [(None, "block"), ("no verdict", None)]
+    for seed in range(4000):
+        is_bad, is_mislabelled = seed % 4 == 0, chance.random() < 0.1
+        examples.append((made_up_url(seed, "bb" if is_bad else "aa"), "block" if is_bad ^ is_mislabelled else "allow"))
+    classifier = fit_url_classifier(table(spark, examples, "url string, verdict string"))
     new = pages(spark, [(seed, made_up_url(seed, "bb" if seed % 2 else "aa")) for seed in range(5000, 5400)])
     ids, verdicts, chances = zip(*rows_of(judge_urls(new, [], classifier), "page_id", "verdict", "block_probability"))
     assert np.mean([(verdict == "block") == seed % 2 for seed, verdict in zip(ids, verdicts)]) > 0.9

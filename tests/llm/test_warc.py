@@ -40,7 +40,8 @@ def test_the_query_matches_its_definition(spark, shop):
 
 def test_odd_pages_make_the_round_trip_and_equal_payloads_are_stored_once(spark, tmp_path):
     long, path = prose(1, 200_000, "cc"), str(tmp_path / "archives")
-    rows = [(None, "u", TRAP), (1, None, None), (2, "u\r\nv: w", ""), (3, "ü", TRAP), (4, "", long), *[(5, "u", TRAP)] * 2]
+    rows = [(None, "u", TRAP), (1, None, None), (2, "u\r\nv: w", ""), (3, "ü", TRAP), (4, "", long)]
+    rows += [(5, "u", TRAP)] * 2
     archive_pages(pages(spark, rows), path)
     originals, urls = [5, 2, None, 5, None, None, None], ["u", None, "u%0D%0Av: w", "ü", "", "u", "u"]
     assert rows_of(archived_pages(spark, path)) == [
@@ -57,7 +58,8 @@ def test_odd_pages_make_the_round_trip_and_equal_payloads_are_stored_once(spark,
 
 def test_small_payloads_can_be_kept_from_becoming_revisits(spark, tmp_path):
     archive_pages(pages(spark, [(1, "u", "a"), (2, "u", "a"), (3, "u", "é"), (4, "u", "é")]), str(tmp_path), 2)
-    assert rows_of(archived_pages(spark, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
+    found = rows_of(archived_pages(spark, str(tmp_path)), "page_id", "refers_to")
+    assert found == [(1, None), (2, None), (3, 4), (4, None)]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
