@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import purchase_time, sums, timed_record
 from entrylens.functions.times import DAY
+from entrylens.operators.heavy_visitors import Heavy, any_heavy, with_is_heavy
 from entrylens.operators.sessions import SESSION
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
@@ -21,8 +22,12 @@ _OPENS, _TOUCH, _CLOSES = 0, 1, 2
 _CREDITS = ["first_touch", "last_touch", "linear_credit"]
 
 
-def touch_credits(hits: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
-    """Conversions per tracking code by first touch, by last touch and in equal shares; untouched ones go to null."""
+def touch_credits(hits: DataFrame, heavy: Heavy = None, lookback: int = 7 * DAY) -> DataFrame:
+    """Conversions per tracking code by first touch, by last touch and in equal shares; untouched ones go to null.
+
+    A lookback spans days, so `heavy` must be counted over all days.
+    """
+    hits = with_is_heavy(hits.where(F.col("user_pseudo_id").isNotNull()), heavy, by_day=False)
     is_touch, has_touches = F.col("kind") == _TOUCH, F.col("first") <= F.col("last")
     in_time = Timeline(["user_pseudo_id"], ["event_timestamp", "kind", "id_tracking"])
     events = stage(in_time.with_running_sum(_events(hits, lookback), is_touch.cast("bigint"), "number"), "touches")
@@ -39,18 +44,17 @@ def _events(hits: DataFrame, lookback: int) -> DataFrame:
     roles = F.when(F.col("is_tracking"), F.lit([False, True])).otherwise(F.lit([False]))
     touch = timed_record(as_touch, "user_pseudo_id", "id_tracking").alias("touch")
     found = (
-        hits.where(F.col("user_pseudo_id").isNotNull())
-        .withColumn("as_touch", F.explode(roles))
+        hits.withColumn("as_touch", F.explode(roles))
         .where(as_touch | F.col("session_key").isNotNull())
         .groupBy(touch, F.when(~as_touch, F.struct(*SESSION)))
-        .agg(F.min("user_pseudo_id").alias("user_pseudo_id"), purchase_time())
+        .agg(F.min("user_pseudo_id").alias("user_pseudo_id"), purchase_time(), any_heavy())
     )
     time_of_kind = F.array(F.col("purchase_time") - lookback, "touch.event_timestamp", "purchase_time")
     return (
-        found.select("user_pseudo_id", "touch.id_tracking", F.posexplode(time_of_kind).alias("kind", "event_timestamp"))
+        found.select("*", "touch.id_tracking", F.posexplode(time_of_kind).alias("kind", "event_timestamp"))
         .where(F.col("event_timestamp").isNotNull())
         .groupBy("user_pseudo_id", "event_timestamp", "kind", "id_tracking")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), any_heavy())
     )
 
 
@@ -58,7 +62,10 @@ def _ranges(lookback_ends: DataFrame, lookback: int) -> DataFrame:
     """For the `conversions` of one visitor and instant, the numbers of their `first` and `last` touch."""
     bought_at = F.col("event_timestamp") + F.when(F.col("kind") == _CLOSES, 0).otherwise(lookback)
     return lookback_ends.groupBy("user_pseudo_id", bought_at.alias("purchase_time")).agg(
-        (F.min("number") + 1).alias("first"), F.max("number").alias("last"), F.max("copies").alias("conversions")
+        (F.min("number") + 1).alias("first"),
+        F.max("number").alias("last"),
+        F.max("copies").alias("conversions"),
+        any_heavy(),
     )
 
 
@@ -78,10 +85,10 @@ def _credited_touches(touches: DataFrame, ranges: DataFrame) -> DataFrame:
         mark(F.col("last") + 1, change=-share),
     )
     positions = (
-        ranges.select("user_pseudo_id", F.inline(marks))
-        .unionByName(touches.select("user_pseudo_id", "number", "id_tracking"), allowMissingColumns=True)
+        ranges.select("user_pseudo_id", "is_heavy", F.inline(marks))
+        .unionByName(touches.select("user_pseudo_id", "is_heavy", "number", "id_tracking"), allowMissingColumns=True)
         .groupBy("user_pseudo_id", "number")
-        .agg(F.max("id_tracking").alias("id_tracking"), *sums("first_touch", "last_touch", "change"))
+        .agg(F.max("id_tracking").alias("id_tracking"), *sums("first_touch", "last_touch", "change"), any_heavy())
         .fillna(0)
     )
     return (

@@ -9,6 +9,7 @@ from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import DAY, HOUR, MINUTE, floor_to, utc_micros
 from entrylens.operators.duplicates import repeat_rows
 from entrylens.operators.funnels import start_funnel, tracked_funnel
+from entrylens.operators.heavy_visitors import Heavy, any_heavy, with_is_heavy
 from entrylens.operators.hits import FLAT_COLUMNS
 from entrylens.operators.joins import SaltedLookup, side_by_side
 from entrylens.operators.report import GROUP, with_variant
@@ -42,16 +43,22 @@ def late_arrivals(hits: DataFrame, load_hour: int = 4) -> DataFrame:
 
 
 def repaired_sessions(
-    hits: DataFrame, lookback: int = 30 * MINUTE, keep: Sequence[str] = ("event_name", "is_converting")
+    hits: DataFrame,
+    heavy: Heavy = None,
+    lookback: int = 30 * MINUTE,
+    keep: Sequence[str] = ("event_name", "is_converting"),
 ) -> DataFrame:
-    """Each hit that has a visitor but no session id, with the visitor's latest session key within the lookback."""
+    """Each hit that has a visitor but no session id, with the visitor's latest session key within the lookback.
+
+    The lookback crosses midnight, so `heavy` must be counted over all days.
+    """
     is_orphan, time = F.col("session_key").isNull(), F.col("event_timestamp")
     # Hits with a key have a null `orphan`: they collapse to one row per instant, which sorts before the orphans.
     orphan = F.when(is_orphan, F.struct(*keep)).alias("orphan")
     instants = (
-        hits.where(F.col("user_pseudo_id").isNotNull())
+        with_is_heavy(hits.where(F.col("user_pseudo_id").isNotNull()), heavy, by_day=False)
         .groupBy("user_pseudo_id", "event_timestamp", orphan)
-        .agg(F.max("session_key").alias("session_key"), F.count("*").alias("copies"))
+        .agg(F.max("session_key").alias("session_key"), F.count("*").alias("copies"), any_heavy())
     )
     timeline = Timeline(["user_pseudo_id"], ["event_timestamp", "orphan"])
     orphans = timeline.as_of(instants, timed_record(~is_orphan, "session_key"), "latest", wanted=is_orphan)
@@ -64,7 +71,7 @@ def repaired_sessions(
 def funnels_after_repair(hits: DataFrame, heavy: SaltedLookup, settings: Settings = DEFAULTS) -> DataFrame:
     """Each measure of both funnels as `published_`, and as `repaired_` once recovered hits join their sessions."""
     keep = [name for name in _FUNNEL_INPUT if name not in ("user_pseudo_id", "event_timestamp", "session_key")]
-    recovered = repaired_sessions(hits, keep=keep).withColumnRenamed("repaired_session_key", "session_key")
+    recovered = repaired_sessions(hits, heavy, keep=keep).withColumnRenamed("repaired_session_key", "session_key")
     recovered = stage(recovered.where(F.col("session_key").isNotNull()), "recovered")
 
     def both_funnels(some_hits: DataFrame) -> DataFrame:

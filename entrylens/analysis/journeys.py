@@ -9,13 +9,14 @@ from entrylens.functions.aggregates import first_value, last_value, purchase_tim
 from entrylens.functions.ratios import percent
 from entrylens.functions.times import MINUTE, floor_to
 from entrylens.operators.duplicates import repeat_rows
+from entrylens.operators.heavy_visitors import Heavy, any_heavy, with_is_heavy
 from entrylens.operators.joins import SaltedGroups, matching
 from entrylens.operators.sessions import SESSION, by_session, in_sessions
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
 
 
-def converted_trails(hits: DataFrame) -> DataFrame:
+def converted_trails(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Every hit of every converted session, numbered, with the session's entry page.
 
     Equal hits are counted before anything else, numbered as one block and only then written out again, so a flood of
@@ -25,8 +26,9 @@ def converted_trails(hits: DataFrame) -> DataFrame:
     entry_page = first_value(F.col("is_page_view") & F.col("page").isNotNull(), "page").alias("entry_page")
     summaries = SaltedGroups(in_sessions(hits), SESSION, minute).aggregate(entry_page, purchase_time())
     converted = stage(summaries.where(F.col("purchase_time").isNotNull()), "converted")
+    marked = with_is_heavy(in_sessions(hits), heavy)
     distinct_hits = (
-        SaltedGroups(by_session(hits, *order).agg(F.count("*").alias("copies")), SESSION, minute)
+        SaltedGroups(marked.groupBy(*SESSION, *order).agg(F.count("*").alias("copies"), any_heavy()), SESSION, minute)
         .join(converted)
         .withColumn("up_to_purchase", F.col("event_timestamp") <= F.col("purchase_time"))
     )

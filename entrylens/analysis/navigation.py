@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from entrylens.analysis.pages import VIEW_ORDER, distinct_views, moves, with_shares
 from entrylens.functions.aggregates import purchase_time
+from entrylens.operators.heavy_visitors import Heavy
 from entrylens.operators.propagation import hop_distances, solve_linear
 from entrylens.operators.sessions import SESSION, by_session
 from entrylens.runtime import stage
 
 
-def importance(hits: DataFrame, damping: float = 0.85) -> DataFrame:
+def importance(hits: DataFrame, heavy: Heavy = None, damping: float = 0.85) -> DataFrame:
     """The PageRank `score` of each page, with edges weighted by their share of moves. Scores add up to 1.
 
     Dead ends hand their score evenly to all pages, as random jumps do. That only scales the solution, so the system
     is solved without them and divided by its sum.
     """
-    edges = _edges(hits)
+    edges = _edges(hits, heavy)
     nodes = _pages_of(edges).distinct().withColumn("base", F.lit(1.0))
     flow = with_shares(edges).select(
         F.col("from_page").alias("source"), F.col("to_page").alias("target"), (damping * F.col("share")).alias("weight")
@@ -27,12 +28,12 @@ def importance(hits: DataFrame, damping: float = 0.85) -> DataFrame:
     return values.select(F.col("node").alias("page"), (F.col("value") / total).alias("score"))
 
 
-def purchase_probability(hits: DataFrame) -> DataFrame:
+def purchase_probability(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Per page, the chance that a walk along observed steps ends in a purchase rather than in leaving."""
     purchases = stage(by_session(hits.where("is_converting")).agg(purchase_time()), "purchases")
     bought_at = F.col("purchase_time")
     paths = (
-        distinct_views(hits)
+        distinct_views(hits, heavy)
         .join(purchases, SESSION, "left")
         .where(bought_at.isNull() | (F.col("event_timestamp") <= bought_at))
     )
@@ -53,9 +54,9 @@ def purchase_probability(hits: DataFrame) -> DataFrame:
     return nodes.join(values, "node").select(F.col("node").alias("page"), "steps_out", probability)
 
 
-def purchase_distances(hits: DataFrame) -> DataFrame:
+def purchase_distances(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Per page, the fewest moves to a page where purchases happen, and the smallest next page on such a way."""
-    edges = _edges(hits)
+    edges = _edges(hits, heavy)
     goals = hits.where("is_converting AND page IS NOT NULL").selectExpr("page AS node", "true AS is_origin")
     nodes = _pages_of(edges).withColumn("is_origin", F.lit(False)).unionByName(goals)
     distances = hop_distances(
@@ -71,8 +72,8 @@ def purchase_distances(hits: DataFrame) -> DataFrame:
     return distances.join(nearest, "page", "left").select("page", "distance", next_page)
 
 
-def _edges(hits: DataFrame) -> DataFrame:
-    return stage(moves(hits).groupBy("from_page", "to_page").agg(F.count("*").alias("moves")), "edges")
+def _edges(hits: DataFrame, heavy: Heavy) -> DataFrame:
+    return stage(moves(hits, heavy).groupBy("from_page", "to_page").agg(F.count("*").alias("moves")), "edges")
 
 
 def _pages_of(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import first_value, purchase_time, sums
 from entrylens.functions.times import SECOND
+from entrylens.operators.heavy_visitors import Heavy, any_heavy, with_is_heavy
 from entrylens.operators.joins import join_lookup
 from entrylens.operators.sessions import SESSION, by_session, in_sessions
 from entrylens.operators.timeline import Timeline
@@ -13,24 +14,24 @@ from entrylens.runtime import stage
 VIEW_ORDER = Timeline(SESSION, ["event_timestamp", "page"])
 
 
-def distinct_views(hits: DataFrame) -> DataFrame:
+def distinct_views(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """The views of known pages in sessions; those of one page at one instant count once."""
     views = in_sessions(hits).where("is_page_view AND page IS NOT NULL")
-    return views.select(*SESSION, "event_timestamp", "page").distinct()
+    return with_is_heavy(views, heavy).groupBy(*SESSION, "event_timestamp", "page").agg(any_heavy())
 
 
-def moves(hits: DataFrame) -> DataFrame:
+def moves(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Each change from one page to another within a session, at the time of the view that it leaves."""
     return (
-        VIEW_ORDER.with_neighbours(distinct_views(hits), "page")
+        VIEW_ORDER.with_neighbours(distinct_views(hits, heavy), "page")
         .where(F.col("page") != F.col("following"))
         .select(*SESSION, "event_timestamp", F.col("page").alias("from_page"), F.col("following").alias("to_page"))
     )
 
 
-def transitions(hits: DataFrame) -> DataFrame:
+def transitions(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """The navigation graph: the moves and sessions along each edge, and its share of the moves from its page."""
-    per_session = moves(hits).groupBy("from_page", "to_page", *SESSION).agg(F.count("*").alias("moves"))
+    per_session = moves(hits, heavy).groupBy("from_page", "to_page", *SESSION).agg(F.count("*").alias("moves"))
     edges = per_session.groupBy("from_page", "to_page").agg(*sums("moves"), F.count("*").alias("sessions"))
     return with_shares(stage(edges, "transitions"))
 
@@ -42,11 +43,11 @@ def with_shares(edges: DataFrame) -> DataFrame:
     return join_lookup(edges, totals, "from_page").select(*edges.columns, share)
 
 
-def engagement(hits: DataFrame) -> DataFrame:
+def engagement(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Views, entrances, exits, bounces and the mean time until the next view, for every page."""
     is_first, is_last = F.col("previous").isNull(), F.col("following").isNull()
     return (
-        VIEW_ORDER.with_neighbours(distinct_views(hits), "event_timestamp")
+        VIEW_ORDER.with_neighbours(distinct_views(hits, heavy), "event_timestamp")
         .groupBy("page")
         .agg(
             F.count("*").alias("page_views"),

@@ -111,7 +111,8 @@ def entry_url_campaign_tags(spark: SparkSession, source: Source) -> DataFrame:
 
 def multi_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Conversions per tracking code by first touch, last touch and equal shares."""
-    return attribution.touch_credits(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return attribution.touch_credits(data.hits(), data.heavy_visitors(by_day=False))
 
 
 def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,7 +122,8 @@ def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFram
 
 def converted_session_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The numbered hit trail of every converted session."""
-    return journeys.converted_trails(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return journeys.converted_trails(data.hits(), data.heavy_visitors())
 
 
 def session_journeys(spark: SparkSession, source: Source) -> DataFrame:
@@ -141,12 +143,14 @@ def intent_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def page_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Where sessions go next from each page."""
-    return pages.transitions(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return pages.transitions(data.hits(), data.heavy_visitors())
 
 
 def page_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Views, entrances, exits, bounces and time spent for every page."""
-    return pages.engagement(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return pages.engagement(data.hits(), data.heavy_visitors())
 
 
 def page_conversion_lift(spark: SparkSession, source: Source) -> DataFrame:
@@ -156,17 +160,20 @@ def page_conversion_lift(spark: SparkSession, source: Source) -> DataFrame:
 
 def page_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Each page's weight in the flow of real navigation."""
-    return navigation.importance(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return navigation.importance(data.hits(), data.heavy_visitors())
 
 
 def page_conversion_probability(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that navigation from each page ends in a purchase."""
-    return navigation.purchase_probability(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return navigation.purchase_probability(data.hits(), data.heavy_visitors())
 
 
 def clicks_to_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """The fewest observed moves from each page to one where purchases happen."""
-    return navigation.purchase_distances(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return navigation.purchase_distances(data.hits(), data.heavy_visitors())
 
 
 def stitch_identities(spark: SparkSession, source: Source) -> DataFrame:
@@ -191,13 +198,14 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def repair_missing_session_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Hits without a session id, attached to their visitor's latest session."""
-    return data_quality.repaired_sessions(Dataset(spark, source).hits())
+    data = Dataset(spark, source)
+    return data_quality.repaired_sessions(data.hits(), data.heavy_visitors(by_day=False))
 
 
 def funnel_after_session_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Both funnels with the hits recovered for lack of a session id, next to the published figures."""
     data = Dataset(spark, source)
-    return data_quality.funnels_after_repair(data.hits(), data.heavy_visitors(), data.settings)
+    return data_quality.funnels_after_repair(data.hits(), data.heavy_visitors(by_day=False), data.settings)
 
 
 def midnight_split_sessions(spark: SparkSession, source: Source) -> DataFrame:

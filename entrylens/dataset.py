@@ -53,9 +53,9 @@ class Dataset:
         """The flat hits that have a valid date."""
         return dated_hits(self.raw_hits(), self.settings)
 
-    def heavy_visitors(self) -> SaltedLookup:
+    def heavy_visitors(self, by_day: bool = True) -> SaltedLookup:
         """The relays and crawlers of the export."""
-        return heavy_visitors(self.raw_hits())
+        return heavy_visitors(self.raw_hits(), by_day)
 
     def feed(self) -> DataFrame:
         """Raw JSON lines that were delivered after the export was cut."""

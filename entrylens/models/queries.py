@@ -54,8 +54,9 @@ def session_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def next_page_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Each later move, with the three targets that the earlier days make most likely."""
-    earlier, later = _split_hits(Dataset(spark, source))
-    return NextPageModel.train(moves(earlier)).predict(numbered(moves(later)))
+    data = Dataset(spark, source)
+    (earlier, later), heavy = _split_hits(data), data.heavy_visitors()
+    return NextPageModel.train(moves(earlier, heavy)).predict(numbered(moves(later, heavy)))
 
 
 def forecast_entry_page_sessions(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,27 +9,34 @@ from entrylens.sources.schemas import DATE
 
 MAX_ORDINARY_HITS = 2_000
 
-_VISITOR_DAY = ["visitor_hash", "event_date"]
+# The `heavy_visitors` of some hits. An operator that is not given them looks for them itself.
+Heavy = SaltedLookup | None
 
 
-def heavy_visitors(hits: DataFrame) -> SaltedLookup:
-    """The visitors and days with more than `MAX_ORDINARY_HITS` hits.
+def heavy_visitors(hits: DataFrame, by_day: bool = True) -> SaltedLookup:
+    """The visitors with more than `MAX_ORDINARY_HITS` hits on a day or, without `by_day`, on all days together.
 
-    The hits may be flat, but nested ones are cheaper: only their two columns of visitor and date are read.
+    The hits may be flat, but nested ones are cheaper: only their columns of visitor and date are read.
     """
-    counts = hits.groupBy(_visitor_hash().alias("visitor_hash"), "event_date").count()
-    heavy = counts.where(F.col("count") > MAX_ORDINARY_HITS).select(*_VISITOR_DAY, F.lit(True).alias("is_heavy"))
-    if hits.schema["event_date"].dataType != DATE:
+    day = ["event_date"] if by_day else []
+    counts = hits.groupBy(_visitor_hash().alias("visitor_hash"), *day).count()
+    heavy = counts.where(F.col("count") > MAX_ORDINARY_HITS).select("visitor_hash", *day, F.lit(True).alias("is_heavy"))
+    if by_day and hits.schema["event_date"].dataType != DATE:
         heavy = heavy.withColumn("event_date", parse_day(F.col("event_date")))
-    return SaltedLookup(heavy, _VISITOR_DAY)
+    return SaltedLookup(heavy, ["visitor_hash", *day])
 
 
-def with_is_heavy(hits: DataFrame, heavy: SaltedLookup | None = None) -> DataFrame:
-    """Add `is_heavy` to flat hits, from their `heavy_visitors`, which are looked for here if they are not given."""
-    marked = (heavy or heavy_visitors(hits)).join(hits.withColumn("visitor_hash", _visitor_hash()), "left")
+def with_is_heavy(hits: DataFrame, heavy: Heavy = None, by_day: bool = True) -> DataFrame:
+    """Add `is_heavy` to flat hits."""
+    marked = (heavy or heavy_visitors(hits, by_day)).join(hits.withColumn("visitor_hash", _visitor_hash()), "left")
     return marked.withColumn("is_heavy", F.col("is_heavy").isNotNull()).drop("visitor_hash")
 
 
+def any_heavy() -> Column:
+    """Aggregate that carries `is_heavy` on. As a grouping key it would make each branch on it scan the hits anew."""
+    return F.max("is_heavy").alias("is_heavy")
+
+
 def _visitor_hash() -> Column:
     """Visitors 'a' and 'a-' can share the session key 'a--1', so they are counted together."""
     return F.xxhash64(F.btrim("user_pseudo_id", F.lit("-")))

@@ -1,7 +1,7 @@
 """Ordered window functions that never gather a key's rows in one task.
 
 A window partitioned by visitor or session sorts all rows of the key in one task, which does not finish when a relay
-stamps a large share of the traffic with one id. Here each key's rows are cut into slices of time. Windows run within
+stamps a large share of the traffic with one id. Here such a key's rows are cut into slices of time. Windows run within
 slices, and only the rows at the borders of slices meet in one place to pass values from slice to slice.
 """
 
@@ -20,6 +20,9 @@ class Timeline:
 
     The first of these is the clock, an integer that is never null. No two rows of a key may agree in all of them:
     collapse copies first, which also keeps a flood of copies out of the windows.
+
+    If the rows have a column `is_heavy`, which is the same for all rows of a key, only heavy keys are sliced and the
+    others take one plain window. Without it, any key may be heavy.
     """
 
     keys: Sequence[str]
@@ -28,6 +31,35 @@ class Timeline:
 
     def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         """Add `previous` and `following`: the value in the key's row before and after, null at either end."""
+        neighbours = {"previous": F.lag(value).over(self._whole()), "following": F.lead(value).over(self._whole())}
+        return _by_weight(rows, neighbours, lambda heavy: self._sliced_neighbours(heavy, value))
+
+    def with_running_sum(self, rows: DataFrame, value: Column, name: str, total: str | None = None) -> DataFrame:
+        """Add the sum of a non-null value up to and including each row and, if named, the key's `total`."""
+        plain = {name: F.sum(value).over(_so_far(self._whole()))}
+        results = [F.coalesce(F.col("_carried") + F.col("_own"), "_own").alias(name)]
+        if total:
+            plain[total] = F.sum(value).over(Window.partitionBy(*self.keys))
+            results.append(F.col("_total").alias(total))
+
+        def sliced(heavy: DataFrame) -> DataFrame:
+            return self._across_slices(self._within_slices(heavy, F.sum(value)), F.sum).select(*rows.columns, *results)
+
+        return _by_weight(rows, plain, sliced)
+
+    def as_of(self, rows: DataFrame, record: Column, name: str, wanted: Column) -> DataFrame:
+        """The `wanted` rows, each with the greatest non-null record up to it; for timed records that is the latest.
+
+        This is an as-of join of a key's rows with each other. Other rows are dropped once their slice is summed up.
+        """
+
+        def sliced(heavy: DataFrame) -> DataFrame:
+            needed = self._within_slices(heavy, F.max(record)).where(wanted | F.col("_closes"))
+            return self._across_slices(needed, F.max).select(*rows.columns, F.greatest("_carried", "_own").alias(name))
+
+        return _by_weight(rows, {name: F.max(record).over(_so_far(self._whole()))}, sliced).where(wanted)
+
+    def _sliced_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         inside = self._inside_slice()
         rows = self._by_slice(rows).withColumns(
             {
@@ -46,29 +78,12 @@ class Timeline:
             }
         ).drop("_opens", "_closes")
 
-    def with_running_sum(self, rows: DataFrame, value: Column, name: str, total: str | None = None) -> DataFrame:
-        """Add the sum of a non-null value up to and including each row and, if named, the key's `total`."""
-        summed = self._across_slices(self._within_slices(rows, F.sum(value)), F.sum)
-        results = [F.coalesce(F.col("_carried") + F.col("_own"), "_own").alias(name)]
-        if total:
-            results.append(F.col("_total").alias(total))
-        return summed.select(*rows.columns, *results)
-
-    def as_of(self, rows: DataFrame, record: Column, name: str, wanted: Column) -> DataFrame:
-        """The `wanted` rows, each with the greatest non-null record up to it; for timed records that is the latest.
-
-        This is an as-of join of a key's rows with each other. Other rows are dropped once their slice is summed up.
-        """
-        needed = self._within_slices(rows, F.max(record)).where(wanted | F.col("_closes"))
-        latest = F.greatest("_carried", "_own").alias(name)
-        return self._across_slices(needed, F.max).where(wanted).select(*rows.columns, latest)
-
     def _within_slices(self, rows: DataFrame, aggregate: Column) -> DataFrame:
         """Add `_own`, the running aggregate within the slice, and `_closes`, which marks the slice's last row."""
         inside = self._inside_slice()
         return self._by_slice(rows).withColumns(
             {
-                "_own": aggregate.over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "_own": aggregate.over(_so_far(inside)),
                 "_closes": F.lead(self.order[0]).over(inside).isNull(),
             }
         )
@@ -92,9 +107,22 @@ class Timeline:
         """Left to itself, Spark would not split rows that come partitioned by the key alone, as after a join."""
         return rows.repartition(*self.keys, self._slice())
 
+    def _whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
     def _inside_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, self._slice()).orderBy(*self.order)
 
     def _among(self, is_border: Column) -> WindowSpec:
         """A window in which a key's border rows see each other, while all other rows stay with their slice."""
         return Window.partitionBy(*self.keys, F.when(~is_border, self._slice())).orderBy(*self.order)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _by_weight(rows: DataFrame, plain: dict[str, Column], sliced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if "is_heavy" not in rows.columns:
+        return sliced(rows)
+    return rows.where("NOT is_heavy").withColumns(plain).unionByName(sliced(rows.where("is_heavy")))

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums, timed_record
 from entrylens.functions.times import MINUTE, floor_to
-from entrylens.operators.heavy_visitors import with_is_heavy
-from entrylens.operators.joins import SaltedLookup
+from entrylens.operators.heavy_visitors import Heavy, with_is_heavy
 from entrylens.operators.sessions import SESSION, UNIVERSE, in_sessions
 
 URL_SLICES = 1024
@@ -27,7 +26,7 @@ URL_SLICES = 1024
 _PIECE = [*SESSION, "moment", "url"]
 
 
-def tracked_sessions(hits: DataFrame, heavy: SaltedLookup | None = None) -> DataFrame:
+def tracked_sessions(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """One row per session with a tracking hit and an in-scope hit among its tracking, page and purchase events.
 
     The tracking code and the intent may come from hits out of scope; a stated intent wins over an earlier unstated
@@ -38,7 +37,7 @@ def tracked_sessions(hits: DataFrame, heavy: SaltedLookup | None = None) -> Data
     return _session_table(_folded_sessions(hits.where("is_tracked_event"), heavy))
 
 
-def described_tracked_sessions(hits: DataFrame, heavy: SaltedLookup | None = None) -> DataFrame:
+def described_tracked_sessions(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
     """The tracked sessions with their first known `device`, which any event may tell, and `states_intent`."""
     states_intent = F.col("intent.is_unstated").eqNullSafe(False).alias("states_intent")
     return _session_table(_folded_sessions(hits, heavy), F.col("first_device.device"), states_intent)
@@ -54,7 +53,7 @@ def sessions_from_pieces(pieces: DataFrame) -> DataFrame:
     return _session_table(_fold_all(_measured(pieces.groupBy(*_PIECE).agg(*_merged_columns()))))
 
 
-def _folded_sessions(hits: DataFrame, heavy: SaltedLookup | None) -> DataFrame:
+def _folded_sessions(hits: DataFrame, heavy: Heavy) -> DataFrame:
     pieces = _single_pieces(with_is_heavy(hits, heavy)).groupBy(*_PIECE).agg(*_merged_columns(), *_whole_or_piece())
     # Both branches read the one shuffle of this aggregation.
     folded = _fold_all(pieces.where("is_heavy"))

@@ -112,3 +112,11 @@ def test_tracked_sessions_are_the_same_whether_some_none_or_all_visitors_count_a
 ):
     monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", max_ordinary_hits)
     assert_same_rows(QUERIES["tracked_session_facts"](spark, awkward.folder), awkward.expected("tracked_sessions"))
+
+
+@pytest.mark.parametrize(
+    "name", ["page_engagement", "converted_session_hits", "multi_touch_attribution", "repair_missing_session_ids"]
+)
+def test_ordered_analyses_are_the_same_when_some_visitors_count_as_heavy(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 30)
+    assert_same_rows(QUERIES[name](spark, awkward.folder), awkward.expected(DEFINITIONS[name]))

@@ -13,8 +13,8 @@ from tests.builders import flat, frame, hit, micros
 from tests.checking import rows_of
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
-def test_timeline_agrees_with_a_loop_for_any_slice_width(spark, slice_width):
+@pytest.mark.parametrize(("slice_width", "marks_heavy_keys"), [(1, False), (7, False), (1000, False), (7, True)])
+def test_timeline_agrees_with_a_loop_for_any_slice_width(spark, slice_width, marks_heavy_keys):
     random, rows, expected = Random(slice_width), [], {}
     for key, size in {"hot": 300, "few": 5, "single": 1, None: 20}.items():
         order = sorted({(random.randrange(-40, 40), random.randrange(4)) for _ in range(size)})
@@ -28,11 +28,13 @@ def test_timeline_agrees_with_a_loop_for_any_slice_width(spark, slice_width):
     random.shuffle(rows)
 
     timeline = Timeline(["key"], ["time", "tie"], slice_width)
-    result = timeline.with_neighbours(frame(spark, rows, "key string, time bigint, tie int, value bigint"), "value")
+    marks = {"is_heavy": F.col("key").eqNullSafe("hot")} if marks_heavy_keys else {}
+    result = frame(spark, rows, "key string, time bigint, tie int, value bigint").withColumns(marks)
+    result = timeline.with_neighbours(result, "value")
     result = timeline.with_running_sum(result, F.coalesce("value", F.lit(0)), "sum", total="total")
     for ties in ([None, 1, 2, 3], [2]):
         wanted = F.coalesce("tie", F.lit(0)).isin([tie or 0 for tie in ties])
-        found = rows_of(timeline.as_of(result, F.col("value"), "greatest", wanted))
+        found = rows_of(timeline.as_of(result, F.col("value"), "greatest", wanted).drop("is_heavy"))
         assert {row[:3]: row[4:] for row in found} == {key: row for key, row in expected.items() if key[2] in ties}
 
 

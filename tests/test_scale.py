@@ -22,17 +22,20 @@ ANY_SIZE = Settings(start_min_sessions=1, tracked_min_sessions=1)
 def skewed_hits(spark, path, rows):
     """Twelve hours of hits: a third are one session's, a third are copies of one hit, and a third are ordinary.
 
-    Some hits of each kind are purchases and tracking hits, so both hot sessions are tracked and convert.
+    Some hits of each kind are purchases and tracking hits, so both hot sessions are tracked and convert. One small
+    visitor is a robot.
     """
     number, third = F.col("number"), F.col("number") % 3
     distinct = F.when(third == 1, 0).otherwise(number)
+    is_robot = (third == 2) & (number < 90)
+    visitor = F.when(third < 2, third).when(is_robot, 2).otherwise(F.floor(number / 30) + 2)
     template = frame(spark, [tracking(type_page="tunnel", url=None, transaction="T1")])
     own_url = F.col("event_params")[1].withField("key", F.lit("page_location"))
     own_url = own_url.withField("value.string_value", F.md5(distinct.cast("string")))
     template.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(rows)))).withColumns(
         {
-            "user_pseudo_id": F.when(third < 2, third).otherwise(F.floor(number / 30) + 2).cast("string"),
-            "event_timestamp": micros() + distinct.cast("bigint") * (12 * HOUR // rows),
+            "user_pseudo_id": visitor.cast("string"),
+            "event_timestamp": micros() + distinct.cast("bigint") * F.when(is_robot, 1).otherwise(12 * HOUR // rows),
             "event_name": F.coalesce(F.get(F.lit(["purchase", "debug"]), number % 1000), F.lit("page_view")),
             "event_params": F.array_append("event_params", own_url),
         }
@@ -91,23 +94,31 @@ def test_every_shuffle_is_balanced_or_its_hot_part_does_not_grow_with_the_hits(f
         assert is_balanced or max(after) - median(after) < 1.25 * (max(before) - median(before))
 
 
-@pytest.mark.parametrize("funnel", [START, TRACKED])
-def test_a_funnel_scans_once_only_its_day_and_fields_and_stays_in_the_jvm(spark, shop, set_conf, funnel):
+@pytest.mark.parametrize(("funnel", "shuffles"), [(START, 2), (TRACKED, 4)])
+def test_a_funnel_scans_once_only_its_day_and_fields_and_stays_in_the_jvm(
+    spark, shop, set_conf, monkeypatch, funnel, shuffles
+):
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 100)
     set_conf("spark.sql.maxMetadataStringLength", "2000")
     plan = final_plan(funnel.report(Export(spark, f"{shop.folder}/web_hits.parquet").read_days([DAY]), ANY_SIZE))
     (scan,) = re.findall(r"FileScan .*event_params.*", plan)
     assert "EqualTo(event_date,20240407)" in scan
     fields = scan.partition("ReadSchema")[2]
     assert "string_value" in fields and not re.search("float_value|purchase_revenue|device|received_at", fields)
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("- Exchange hashpartitioning") == shuffles
     assert not re.search("SortMergeJoin|Cartesian|Python|lambdafunction", plan)
 
 
-def test_the_sessions_of_heavy_visitors_need_no_second_scan(spark, shop, set_conf, monkeypatch):
-    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 100)
+def test_without_heavy_visitors_the_tracked_funnel_has_two_shuffles(spark, shop):
+    hits = Export(spark, f"{shop.folder}/web_hits.parquet").read()
+    assert len(shuffles_of(TRACKED.report(hits, ANY_SIZE))) == 2
+
+
+@pytest.mark.parametrize("operator", [pages.engagement, journeys.converted_trails, data_quality.repaired_sessions])
+def test_ordinary_and_heavy_keys_share_one_scan(few_and_many_hits, set_conf, operator):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
-    plan = final_plan(TRACKED.report(Export(spark, f"{shop.folder}/web_hits.parquet").read()))
-    assert "ReusedExchange" in plan and len(re.findall(r"FileScan .*event_params", plan)) == 1
+    hits = few_and_many_hits[0].withColumn("session_key", F.when(~F.col("is_tracking"), F.col("session_key")))
+    assert len(re.findall(r"FileScan .*event_params", final_plan(operator(hits)))) == 1
 
 
 def test_visitors_are_heavy_only_on_their_busy_days(spark, monkeypatch):
