@@ -61,7 +61,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each row a `sequence_id` and an `offset` there, so that few sequences of `capacity` tokens hold them all.
 
-    Rows are dealt in turn into pools of about `pool_size`, so each pool has the corpus's mix of lengths and no value
+    Rows are dealt by position into pools of about `pool_size`, so each has the corpus's mix of lengths and no value
     can overfill one. Each pool is packed by bin completion, looking at no more than `effort` fillings; the result is
     never worse than best fit's. Sequences have no gaps. Sequence ids are unique but not consecutive.
 
@@ -86,7 +86,7 @@ def pack_pieces(
         return pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     schema = StructType(list(dealt.schema)).add("offset", "long")
-    return dealt.groupBy(F.col("sequence_id") % pools).applyInArrow(pack, schema)
+    return dealt.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools))).applyInArrow(pack, schema)
 
 
 def packing_plan(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
