@@ -3,7 +3,6 @@
 Each takes a session and a `Source`, writes its tables to a new scratch folder and reads them back.
 """
 
-import uuid
 from calendar import monthrange
 from dataclasses import replace
 from datetime import date, timedelta
@@ -29,7 +28,6 @@ from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_ta
 from entrylens.runtime import remove_from_scratch, scratch_folder, stage
 from entrylens.sources.export import Export, is_dated_between, write_shards
 from entrylens.sources.frames import no_rows, over_all_cores
-from entrylens.sources.schemas import REPORT
 from entrylens.sources.table import Table
 
 _MONTHLY_ANALYSES = ("top_entry_pages", "funnel_by_channel")
@@ -62,19 +60,6 @@ def nightly_funnel_run(spark: SparkSession, source: Source) -> DataFrame:
     return with_variant(_stacked([report.read([]), *map(report.read_load, loads)]))
 
 
-def append_to_existing_table(spark: SparkSession, source: Source) -> DataFrame:
-    """Two copies of the report, a plain folder and a catalog table of another layout, with both funnels appended."""
-    data = Dataset(spark, source)
-    folder, name = _report_copy(data), f"entrylens_report_{uuid.uuid4().hex}"
-    other_layout = [*(F.col(column).alias(column.upper()) for column in REPORT.names[::-1]), F.lit("old").alias("note")]
-    data.report().select(*other_layout).write.saveAsTable(name, "parquet", path=scratch_folder(spark, "report"))
-    for target in (folder, name):
-        append_funnels(spark, data.export, target, settings=data.settings)
-    tables = {"folder": spark.read.parquet(folder), "catalog": spark.table(name)}
-    both = _stacked(rows.withColumn("target", F.lit(target)) for target, rows in tables.items())
-    return both.select("target", *REPORT.names, "note")
-
-
 def backfill_start_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The start funnel of the whole history, from a run that stops after its first load and is resumed."""
     data = Dataset(spark, source)

@@ -32,7 +32,6 @@ DEFINITIONS = {
     "merge_late_hits": "merge_balance",
     "restate_funnel_after_late_hits": "report_changes",
     "upsert_visitor_profiles": "visitor_profiles",
-    "append_to_existing_table": "appended_reports",
     "erase_visitors": "erasure_balance",
     "expire_hit_shards": "expiry_balance",
     "funnel_after_session_repair": "funnels_after_repair",
