@@ -59,16 +59,21 @@ class SaltedLookup:
     def __init__(self, lookup: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         per_salt = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        self._lookup = stage(self._salted(per_salt, F.col("salt")), "lookup")
+        self._lookup = stage(self._salted(per_salt, "salt"), "lookup")
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join rows to the list. Filter them first, since Spark moves no filter past the salt."""
-        salted = self._salted(rows, F.monotonically_increasing_id() % SALTS)
+        """Join rows, as they come from a scan, to the list. Filter them first: Spark moves no filter past the salt.
+
+        Only a scan gives the same order when a task is run again, so rows keep their `position` for later joins.
+        """
+        if "position" not in rows.columns:
+            rows = rows.withColumn("position", (F.monotonically_increasing_id() % SALTS).cast("int"))
+        salted = self._salted(rows, "position")
         return salted.join(self._lookup, [*self._keys, "salt"], how).drop("salt")
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         """Hashed with the key, the copies of a row do not compress to nothing."""
-        return rows.withColumn("salt", F.xxhash64(*self._keys, salt.cast("int")))
+        return rows.withColumn("salt", F.xxhash64(*self._keys, salt))
 
 
 class SaltedGroups:
