@@ -1,7 +1,7 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from entrylens.runtime import stage, stage_and_measure
 
-# Arrow batches, of 10,000 edges by default, that a task holds at a time.
-BATCHES_PER_CHUNK = 20
+# The edges that a task holds at a time.
+EDGES_PER_CHUNK = 200_000
 
 _ENDS = ["left", "right"]
 
@@ -26,13 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joined to, never gathered, so a hub does no harm. Nodes without an edge to another node get no row.
     """
     renamings: list[DataFrame] = []
+    edges, (remaining,) = stage_and_measure(_distinct_edges(edges), "edges", F.count("*"))
     for seed in count():
-        edges, (remaining,) = stage_and_measure(_shortened(_distinct_edges(edges), seed), "edges", F.count("*"))
-        if renamings and not remaining:
-            break
+        # Few edges are gathered into few full chunks, in which most of them connect.
+        edges = stage(_shortened(edges.coalesce(1 + remaining // EDGES_PER_CHUNK), seed), "edges")
         names = stage(_smallest_neighbours(edges, seed), "components")
         renamings.append(names)
-        edges = _rename(_rename(edges, "left", names), "right", names)
+        renamed = _rename(_rename(edges, "left", names), "right", names)
+        edges, (remaining,) = stage_and_measure(_distinct_edges(renamed), "edges", F.count("*"))
+        if not remaining:
+            break
     components = renamings.pop()
     for earlier in reversed(renamings):
         components = _rename(earlier, "component", components)
@@ -54,9 +57,15 @@ def _shortened(edges: DataFrame, seed: int) -> DataFrame:
     That never adds edges, and it spares the many last passes in which only a few chains would be left.
     """
 
-    # Nested, so that it travels to the executors by value and they need not have this package.
+    # Nested, so that they travel to the executors by value and these need not have this package.
+    def next_chunk(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        chunk = []
+        while sum(map(len, chunk)) < EDGES_PER_CHUNK and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+        return chunk
+
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        while chunk := next_chunk(batches):
             ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
             ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in chunk])
             nodes = ends.take(ranks.argsort()).unique()

@@ -13,7 +13,7 @@ from entrylens.analysis.queries import channel_removal_attribution, page_convers
 from entrylens.operators import network, propagation
 from entrylens.operators.components import connected_components
 from entrylens.sources.schemas import TRACKING_CODE
-from tests.builders import DAY, flat, frame, hit, purchase, tracking
+from tests.builders import DAY, flat, frame, purchase, tracking
 from tests.checking import rows_of
 
 BUY, LEAVE, START = object(), object(), object()
@@ -36,8 +36,9 @@ def chances_to_buy(steps: Counter) -> dict:
     return dict(zip(index, np.linalg.solve(matrix, buys)))
 
 
-@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, set_conf, edges_per_batch):
+@pytest.mark.parametrize(("edges_per_batch", "edges_per_chunk"), [("1", 20), ("10000", 200_000)])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, set_conf, monkeypatch, edges_per_batch, edges_per_chunk):
+    monkeypatch.setattr("entrylens.operators.components.EDGES_PER_CHUNK", edges_per_chunk)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     names = Random(1).sample(range(10_000), 900)
     chain, star, ring, loner = names[:600], names[600:880], names[880:899], names[899]
@@ -123,7 +124,7 @@ def test_removal_effects_match_solving_the_chain_again_without_each_channel(spar
     assert [credit for *_, credit in result] == pytest.approx([effect * per_effect for _, effect, _ in result])
 
 
-def test_removal_effects_of_dead_ends_without_purchases_and_with_too_many_channels(spark, monkeypatch):
+def test_removal_effects_of_dead_ends_and_without_purchases(spark):
     register = frame(spark, [{"id_tracking": "code", "valid_from": DAY, "channel": "email"}], TRACKING_CODE)
 
     def effects(hits):
@@ -131,6 +132,24 @@ def test_removal_effects_of_dead_ends_without_purchases_and_with_too_many_channe
 
     assert effects([tracking(), purchase(visitor="w")]) == [("email", 0.0, 0.0), ("untracked", 1.0, 1.0)]
     assert effects([tracking()]) == [("email", None, None)]
-    monkeypatch.setattr(channel_paths, "MAX_CHANNELS", 1)
-    with pytest.raises(ValueError, match="channels"):
-        effects([tracking(), hit(visitor="w")])
+    assert effects([]) == []
+
+
+def test_removal_effects_of_501_channels(spark):
+    """Each of 500 channels starts two paths: one leaves, and one goes on to a shared channel and buys."""
+    codes = ["shared", *(f"c{number:03}" for number in range(500))]
+    entries = [{"id_tracking": code, "valid_from": DAY, "channel": code} for code in codes]
+    register = frame(spark, entries, TRACKING_CODE)
+    hits = [
+        row
+        for code in codes[1:]
+        for row in (
+            tracking(code, visitor=f"leaves-{code}"),
+            tracking(code, visitor=code),
+            tracking("shared", 10, visitor=code, session=2),
+            purchase(11, visitor=code, session=2),
+        )
+    ]
+    found = rows_of(channel_paths.removal_effects(all_sessions(flat(spark, hits)), register))
+    assert [row[0] for row in found] == sorted(codes)
+    assert np.array([row[1:] for row in found]) == pytest.approx(np.array([(1 / 500, 0.5)] * 500 + [(1, 250)]))
