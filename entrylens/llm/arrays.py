@@ -34,12 +34,16 @@ def windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive slices of strings or binaries with at most `max_bytes` each, or else a single longer value."""
+    """Consecutive slices of strings or binaries with at most `max_bytes` each, or else a single longer value.
+
+    What the work on a slice has freed goes back to the system, since a worker lives on beside the executor's JVM.
+    """
     offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
         yield slice(start, end)
+        pa.default_memory_pool().release_unused()
         start = end
 
 
