@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from entrylens.llm.arrays import offsets_of, to_lists, to_structs
 from entrylens.llm.columns import document_key
-from entrylens.llm.set_links import confirmed_links
+from entrylens.llm.set_links import broadcast_if_few, confirmed_links
 from entrylens.llm.similarity_sketch import band_buckets, shingle_sets, sketch_sets
 from entrylens.llm.workers import over_slices
 from entrylens.operators.components import connected_components
 from entrylens.operators.joins import SaltedGroups
 from entrylens.runtime import stage, stage_and_measure
 
-# Up to so many candidates' keys, of 24 bytes each, are broadcast to fetch their texts. Beyond it texts are shuffled.
-BROADCAST_KEYS = 500_000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,12 +79,12 @@ def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_
         document_key(id_column, text_column).alias("document"),
         F.col(text_column).cast("string").alias("text"),
     )
-    sketched = _sketched(texts, similarity)
-    copies = SaltedGroups(sketched.drop("buckets"), "digest", "row")
-    nodes = stage(copies.aggregate(F.min("row").alias("node"), F.min("id").alias("smallest_id")), "nodes")
-    distinct = sketched.withColumnRenamed("row", "node").where(F.col("size") > 0).join(nodes, "node", "left_semi")
-    members = _shared_buckets(distinct)
-    sets = _sets(texts, sketched.withColumnRenamed("row", "node").join(members, "node", "left_semi"), similarity)
+    copies = SaltedGroups(_sketched(texts, similarity), "digest", "row")
+    first = F.min(F.struct(F.col("row").alias("node"), "document", "size", "buckets")).alias("first")
+    nodes = stage(copies.aggregate(first, F.min("id").alias("smallest_id")), "nodes")
+    distinct, nodes = nodes.select("first.*"), nodes.select("first.node", "digest", "salts", "smallest_id")
+    members = _shared_buckets(distinct.where(F.col("size") > 0))
+    sets = _sets(texts, distinct.join(members, "node", "left_semi"), similarity)
     nodes = stage(_with_component(nodes, _components(members, sets, similarity)), "classes")
     nodes = nodes.withColumnRenamed("salts", "copy_salts")
     nodes = SaltedGroups(nodes, "component", "node").annotate(F.min("smallest_id").alias("component_id"))
@@ -113,7 +110,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of the nodes that share a bucket. Making them again costs less than storing those of all."""
     keys, (count,) = stage_and_measure(wanted.select("document", "node"), "wanted", F.count("*"))
-    found = texts.join(F.broadcast(keys) if count <= BROADCAST_KEYS else keys, "document").dropDuplicates(["node"])
+    found = texts.join(broadcast_if_few(keys, count), "document").dropDuplicates(["node"])
     shingles = over_slices(similarity.shingles, "array<long>", F.col("text"))
     return stage(found.select("node", shingles.alias("shingles")), "sets")
 

@@ -18,6 +18,9 @@ from entrylens.llm.arrays import offsets_of, ranges
 from entrylens.operators.joins import SaltedGroups
 from entrylens.runtime import stage, stage_and_measure
 
+# Up to so many rows of a few integers are broadcast, to spare texts or sets a shuffle.
+BROADCAST_ROWS = 500_000
+
 _LINKS_PER_BATCH = 10_000
 
 
@@ -33,18 +36,21 @@ def confirmed_links(candidates: DataFrame, sets: DataFrame, percent: int, tile_s
     """Links (`left`, `right`) between components that have two members with a similarity of at least `percent`.
 
     `sets` holds the `shingles` of each `node`. A link that other links already imply may be left out. A task holds
-    about `tile_shingles` shingles of targets and as many of the members that probe them.
+    about `tile_shingles` shingles of targets at most, and as many of the members that probe them.
     """
-    tiled, (crowded,) = stage_and_measure(_with_blocks(candidates, tile_shingles), "tiles", F.count_if(_is_crowded()))
+    tiled = _with_blocks(candidates, tile_shingles)
+    tiled, (count, crowded) = stage_and_measure(tiled, "tiles", F.count("*"), F.count_if(_is_crowded()))
     if crowded:
         tiled = _with_blocks(_without_loners(tiled, sets, percent).select(*candidates.columns), tile_shingles)
     row, column = (F.pmod(F.xxhash64("node"), F.col(blocks)) for blocks in ("target_blocks", "probe_blocks"))
     as_probe = F.transform(_indices("target_blocks"), lambda index: F.array("arena", index, column))
     as_target = F.transform(_indices("probe_blocks"), lambda index: F.array("arena", row, index))
     tiles = F.when(F.col("is_target"), F.array_union(as_probe, as_target)).otherwise(as_probe)
-    members = tiled.join(sets, "node").withColumn("tile", F.explode(tiles))
+    members = sets.join(broadcast_if_few(tiled, count), "node").withColumn("tile", F.explode(tiles))
     is_target, is_probe = F.col("is_target") & (F.col("tile")[1] == row), F.col("tile")[2] == column
-    members = members.select("tile", "component", is_target.alias("is_target"), is_probe.alias("is_probe"), "shingles")
+    members = members.withColumns({"is_target": is_target, "is_probe": is_probe})
+    # In a fixed order, a task that is run again finds the same links.
+    members = members.repartition("tile").sortWithinPartitions("tile", "node").select(*_Member._fields)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_tile = groupby(_members(batches), attrgetter("tile"))
@@ -52,7 +58,12 @@ def confirmed_links(candidates: DataFrame, sets: DataFrame, percent: int, tile_s
         for some in batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), names=["left", "right"])
 
-    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "left long, right long")
+    return members.mapInArrow(compare, "left long, right long")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows, of which there are at most `count`, marked for broadcast if that is within `BROADCAST_ROWS`."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def _indices(count: str) -> Column:
@@ -64,11 +75,16 @@ def _is_crowded() -> Column:
 
 
 def _with_blocks(candidates: DataFrame, tile_shingles: int) -> DataFrame:
-    """Add the numbers of blocks into which an arena's targets and all its members are split."""
+    """Add the numbers of blocks into which an arena's targets and all its members are split.
+
+    Probes come in blocks as small as their targets allow: copying those into each tile then at most doubles it.
+    """
     arenas = SaltedGroups(stage(candidates, "candidates"), "arena", "node")
+    of_targets = F.sum(F.when(F.col("is_target"), F.col("size")))
+    per_probe_block = F.least(F.greatest(of_targets, F.lit(tile_shingles / 16)), F.lit(tile_shingles))
     blocks = arenas.aggregate(
-        F.ceil(F.sum(F.when(F.col("is_target"), F.col("size"))) / tile_shingles).alias("target_blocks"),
-        F.ceil(F.sum("size") / tile_shingles).alias("probe_blocks"),
+        F.ceil(of_targets / tile_shingles).alias("target_blocks"),
+        F.ceil(F.sum("size") / per_probe_block).alias("probe_blocks"),
     )
     return arenas.join(blocks.where(F.col("target_blocks") > 0))
 

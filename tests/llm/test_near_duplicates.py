@@ -48,8 +48,8 @@ def test_a_sketch_depends_on_its_set_alone_and_that_of_a_union_is_the_minimum():
 
 
 @pytest.mark.parametrize("tile_shingles", [1500, 500_000])
-def test_classes_equal_brute_force_on_chains_templates_and_groups_around_the_threshold(spark, monkeypatch, tile_shingles):
-    monkeypatch.setattr("entrylens.llm.near_duplicates.BROADCAST_KEYS", tile_shingles // 100)
+def test_classes_equal_brute_force_on_chains_templates_and_borderline_groups(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr("entrylens.llm.set_links.BROADCAST_ROWS", tile_shingles // 100)
     words = [f"w{number}" for number in range(400)]
     texts = [
         *(edited(prose(1, 120), seed % 6, seed) for seed in range(90)),
