@@ -1,5 +1,6 @@
 """Language identification by a recurrent network that labels every byte of a text."""
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,19 +93,17 @@ def _has_letter(text: Column) -> Column:
 
 
 def _excerpts(labelled: DataFrame, limit: int) -> DataFrame:
-    """Rows of small languages get small lots, and the smallest lots are drawn."""
-    sizes = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(limit)
+    """Each language has an equal quota, and a row is drawn in the scan with the chance that fills it."""
+    sizes = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").take(limit)
+    shares = {language: limit / len(sizes) / count for language, count in sizes}
+    share = F.try_element_at(F.from_json(F.lit(json.dumps(shares)), "map<string, double>"), "language")
     chance = F.xxhash64("text")
     start = 1 + F.pmod(chance, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     return (
-        labelled.where(_has_letter(F.col("text")))
-        .join(F.broadcast(sizes), "language")
-        .select(
-            (F.abs(chance.cast("double")) * F.col("count")).alias("lot"),
-            "language",
-            F.substring("text", start, EXCERPT_CHARS).alias("excerpt"),
-        )
-        .orderBy("lot", "language")
+        labelled.where((F.abs(chance / 2.0**63) <= share) & _has_letter(F.col("text")))
+        .select("language", F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
+        .distinct()
+        .orderBy(F.xxhash64("excerpt"), "language")
         .limit(limit)
     )
 
