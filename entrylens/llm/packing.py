@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ def cut_into_pieces(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_for(definition.value)
