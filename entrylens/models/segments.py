@@ -4,7 +4,7 @@ import json
 from itertools import groupby
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import MINUTE
@@ -17,7 +17,7 @@ MIN_GAIN = 0.005
 
 _AXES = ["depth", "duration", "logged", "progressed"]
 
-Centres = list[list[float]]
+Centres = list[Row]
 
 
 def segments(sessions: DataFrame, count: int = 5) -> DataFrame:
@@ -35,16 +35,17 @@ def segments(sessions: DataFrame, count: int = 5) -> DataFrame:
         "is_converted",
     )
     points = stage(points, "points")
-    weighted = stage(points.groupBy(*_AXES).agg(F.count("*").alias("weight")), "points")
+    weighted = points.groupBy(*_AXES).agg(F.count("*").alias("weight"))
+    weighted = stage(weighted.repartition(sessions.sparkSession.sparkContext.defaultParallelism), "points")
     assigned = _assigned(points, [_best_centres(weighted, _seeds(weighted, count))], count)
-    means = assigned.groupBy("segment").agg(F.array(*map(F.avg, _AXES)).alias("mean"))
+    means = assigned.groupBy("segment").agg(F.struct(*(F.avg(axis).alias(axis) for axis in _AXES)).alias("mean"))
     return assigned.join(F.broadcast(means), "segment").select(
         *SESSION, "segment", F.expr(_squared_distance("mean")).alias("squared_distance"), "is_converted"
     )
 
 
 def _squared_distance(centre: str) -> str:
-    gaps = [f"({axis} - {centre}[{index}])" for index, axis in enumerate(_AXES)]
+    gaps = [f"({axis} - {centre}.{axis})" for axis in _AXES]
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
@@ -53,12 +54,17 @@ def _assigned(points: DataFrame, runs: list[Centres], count: int) -> DataFrame:
 
     The centres are one constant, so that all passes share their generated code.
     """
-    centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
-    distances = f"array({', '.join(_squared_distance(f'get(centres, {index})') for index in range(count))})"
+    as_json = json.dumps([[centre.asDict() for centre in centres] for centres in runs])
+    constant = F.from_json(F.lit(as_json), f"array<array<struct<{', '.join(f'{axis}: double' for axis in _AXES)}>>>")
+    centres = {f"centre_{index}": F.get("centres", index) for index in range(count)}
+    distances = {f"to_{name}": F.expr(_squared_distance(name)) for name in centres}
+    nearest = (F.when(F.col(name) == F.col("distance"), index) for index, name in enumerate(distances))
     return (
-        points.select("*", F.posexplode(centres).alias("run", "centres"))
-        .selectExpr("*", f"{distances} AS distances", "array_min(distances) AS distance")
-        .selectExpr("*", "int(array_position(distances, distance) - 1) AS segment")
+        points.select("*", F.posexplode(constant).alias("run", "centres"))
+        .withColumns(centres)
+        .withColumns(distances)
+        .withColumn("distance", F.least(F.lit(None), *distances))
+        .withColumn("segment", F.coalesce(*nearest))
     )
 
 
@@ -68,16 +74,16 @@ def _seeds(points: DataFrame, count: int) -> list[Centres]:
     for draw in range(count):
         uniform = (F.pmod(F.xxhash64(F.lit(draw), "run", *_AXES), F.lit(2**52)) + 0.5) / 2**52
         rate = F.col("weight") * F.coalesce("distance", F.lit(1.0))
-        candidates = _assigned(points, runs, count).where(rate > 0)
-        for run, point in candidates.groupBy("run").agg(F.min_by(F.array(*_AXES), -F.log(uniform) / rate)).collect():
-            runs[run].append(point)
+        winner = F.min_by(F.struct(*_AXES), F.try_divide(-F.log(uniform), rate))
+        for run, point in _assigned(points, runs, count).groupBy("run").agg(winner).collect():
+            runs[run] += [point] if point else []
     return runs
 
 
 def _best_centres(points: DataFrame, runs: list[Centres]) -> Centres:
     """The cheapest centres met that are all nearest to some point, as the seeds are, so that no segment is empty."""
     count, weight = len(runs[0]), F.col("weight")
-    mean = F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in _AXES)).alias("mean")
+    mean = F.struct(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _AXES)).alias("mean")
     best, lowest = runs[0], inf
     for _ in range(MAX_PASSES if count else 0):
         cells = _assigned(points, runs, count).groupBy("run", "segment")
