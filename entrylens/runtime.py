@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -28,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_folders: list[str] = []
+_folders_of_block: ContextVar[list[str]] = ContextVar("folders_of_block")
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +64,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder for intermediate data, inside the shared folder."""
     folder = f"{shared_folder(spark).rstrip('/')}/entrylens/{label}-{uuid.uuid4().hex}"
     _scratch_folders.append(folder)
+    _folders_of_block.get([]).append(folder)
     return folder
 
 
@@ -71,6 +74,19 @@ def release_scratch(spark: SparkSession) -> None:
         Location(spark, _scratch_folders.pop()).remove()
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the scratch folders that it made. Earlier ones and other threads' stay."""
+    folders: list[str] = []
+    token = _folders_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(token)
+        for folder in set(folders).intersection(_scratch_folders):
+            _release(spark, folder)
+
+
 def remove_from_scratch(spark: SparkSession, path: str) -> None:
     """Remove a part of a scratch folder that this process made. Any other path is refused."""
     if ".." in path.split("/") or not any(path.startswith(f"{folder}/") for folder in _scratch_folders):
@@ -87,6 +103,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`stage` what a function returns, and remove what it staged on the way, so that long jobs do not pile it up."""
+    folder = scratch_folder(spark, label)
+    with own_scratch(spark):
+        return _written(compute(), folder)
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`stage` the rows for the length of a block, so that a job that runs for months leaves nothing behind."""
@@ -94,8 +117,7 @@ def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        _scratch_folders.remove(folder)
-        Location(rows.sparkSession, folder).remove()
+        _release(rows.sparkSession, folder)
 
 
 def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
@@ -105,6 +127,11 @@ def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple
     return staged, tuple(observation.get[name] for name in names)
 
 
+def _release(spark: SparkSession, folder: str) -> None:
+    _scratch_folders.remove(folder)
+    Location(spark, folder).remove()
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

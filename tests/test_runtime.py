@@ -1,10 +1,20 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from entrylens.runtime import release_scratch, remove_from_scratch, scratch_folder, shared_folder, stage
+from entrylens.runtime import (
+    own_scratch,
+    release_scratch,
+    remove_from_scratch,
+    scratch_folder,
+    shared_folder,
+    stage,
+    stage_result,
+)
+from tests.checking import Stopped
 
 
 def session_with(master, folder=None):
@@ -41,6 +51,32 @@ def test_staged_rows_lie_in_the_shared_folder_until_they_are_released(spark):
     assert shared.exists() and not any(path.exists() for path in files)
 
 
+def test_a_staged_result_outlives_what_was_staged_on_the_way_to_it(spark):
+    files = []
+
+    def doubled():
+        numbers = stage(spark.range(3), "numbers")
+        files.extend(Path(urlparse(name).path) for name in numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    result = stage_result(spark, doubled, "doubled")
+    assert files and not any(path.exists() for path in files)
+    assert sorted(row.id for row in result.collect()) == [0, 2, 4]
+
+
+def test_a_failing_block_removes_its_own_scratch_but_no_earlier_or_concurrent_one(spark):
+    def made(label):
+        path = Path(urlparse(scratch_folder(spark, label)).path)
+        path.mkdir(parents=True)
+        return path
+
+    earlier = made("earlier")
+    with pytest.raises(Stopped), ThreadPoolExecutor(1) as pool, own_scratch(spark):
+        own, concurrent = made("own"), pool.submit(made, "concurrent").result()
+        raise Stopped
+    assert earlier.exists() and concurrent.exists() and not own.exists()
+
+
 def test_nothing_outside_this_runs_scratch_folders_is_removed(spark, tmp_path):
     for path in (str(tmp_path), shared_folder(spark), f"{scratch_folder(spark, 'own')}/../other"):
         with pytest.raises(ValueError, match="not inside"):
