@@ -6,6 +6,7 @@ for this, so a reader can jump over a block without inflating it.
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -14,6 +15,7 @@ from typing import BinaryIO
 Headers = dict[str, str]
 
 _LINE_END = b"\r\n"
+_VERSION_START = b"WARC/"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 # A gzip header with one extra field, `sl`, which is followed by the member's length and the record's.
@@ -24,6 +26,11 @@ _TWO_LENGTHS = struct.Struct("<II")
 _HEADER_STEP, _FILE_STEP = 512, 1 << 14
 _MAX_LINE_BYTES = 1 << 24
 
+_ANY_MEMBER_START = _GZIP_MAGIC + bytes([zlib.DEFLATED])
+_SEARCH_STEP = 1 << 20
+# Deflate copies at most so many bytes in a row unchanged.
+_STORED_BLOCK_BYTES = 65_535
+
 
 class WarcError(ValueError):
     """A file is no WARC, or is cut off."""
@@ -57,6 +64,22 @@ def read_records(file: io.BufferedReader) -> Iterator[tuple[Headers, Callable[[]
             return
 
 
+def part_of(file: io.BufferedReader, start: int, end: int) -> io.BufferedReader:
+    """The records of an archive that begin in a range of its bytes, as a file for `read_records`.
+
+    Neighbouring ranges find the same border, so together they give each record once. An archive that is compressed
+    as a whole, or not at all, has no inner borders, and belongs to the range that starts at 0.
+    """
+    is_compressed, size = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC, file.seek(0, io.SEEK_END)
+    if is_compressed:
+        first = _next_border(file, start, end) if start else 0
+        last = _next_border(file, end, size) if first < end else first
+    else:
+        first, last = size if start else 0, size
+    file.seek(first)
+    return io.BufferedReader(_Shortened(file, last), _FILE_STEP)
+
+
 def split_http(block: bytes) -> tuple[str, bytes]:
     """The status line and headers of an HTTP message, and its body as it was sent."""
     head, _, body = block.partition(2 * _LINE_END)
@@ -82,6 +105,60 @@ class _Member(io.RawIOBase):
                 raise WarcError("the file ends within a record")
         return 0
 
+    def finish(self) -> None:
+        """Inflate the rest, and leave the file at the first byte after the member."""
+        while self.read(_FILE_STEP):
+            pass
+        self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+
+
+class _Shortened(io.RawIOBase):
+    """A file without its bytes from `end` on."""
+
+    def __init__(self, file: io.BufferedReader, end: int) -> None:
+        self._file, self._end = file, end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._file.readinto(buffer[: max(0, self._end - self._file.tell())])
+
+
+def _next_border(file: BinaryIO, start: int, end: int) -> int:
+    """The first place from `start` on where a record's member begins, or `end` if there is none before it."""
+    for offset in range(start, end, _SEARCH_STEP):
+        file.seek(offset)
+        content = file.read(min(_SEARCH_STEP, end - offset) + len(_ANY_MEMBER_START) - 1)
+        for match in re.finditer(_ANY_MEMBER_START, content):
+            if _is_border(file, offset + match.start()):
+                return offset + match.start()
+    return end
+
+
+def _is_border(file: BinaryIO, position: int) -> bool:
+    """Whether sound members with records follow one another from here, for longer than a stored block or to the end.
+
+    A payload that is itself an archive hardly compresses, so its members may show through, but never for that long.
+    """
+    last = min(position + _STORED_BLOCK_BYTES, file.seek(0, io.SEEK_END) - 1)
+    file.seek(position)
+    try:
+        while file.tell() <= last:
+            member = _Member(file)
+            if member.read(len(_VERSION_START)) != _VERSION_START:
+                return False
+            member.finish()
+    except (WarcError, zlib.error):
+        return False
+    return True
+
 
 def _member_length(start: bytes) -> int | None:
     """Members of other writers differ in the time and the system, which stand before the extra field."""
@@ -105,7 +182,7 @@ def _read_headers(stream: BinaryIO) -> Headers | None:
     version = next((line for line in lines if line.strip()), None)
     if version is None:
         return None
-    if not version.startswith(b"WARC/"):
+    if not version.startswith(_VERSION_START):
         raise WarcError(f"expected a record, found {version[:40]!r}")
     headers, name = {}, None
     for line in lines:

@@ -11,6 +11,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from entrylens.llm.warc_format import Headers, WarcError, encode_record, read_records, split_http
+from entrylens.llm.warc_format import Headers, WarcError, encode_record, part_of, read_records, split_http
 from entrylens.llm.workers import ship_package
 
 # The standard headers that have columns of their own.
@@ -67,7 +69,8 @@ def read_warc(
     `other_headers` by lower-case name. With `payloads` the block follows, as `http_headers` and `payload`.
 
     Spark pushes what `where` asks of the header columns into the source, which tests it before reading a block.
-    Options: `partition_bytes`, up to which files share a task; and `skip_damaged`, to keep a damaged file's records up
+    Options: `partition_bytes`, up to which files share a task; `split_bytes`, the rough size of the parts that a large
+    file is read in, if its records are compressed one by one; and `skip_damaged`, to keep a damaged part's records up
     to the damage instead of failing. No files give no rows.
     """
     _register(spark)
@@ -99,9 +102,14 @@ class WarcDataSource(api.DataSource):
         return from_arrow_schema(pa.schema(_FIELDS))
 
     def reader(self, schema: StructType) -> "WarcReader":
-        partition_bytes = int(self.options.get("partition_bytes", _PARTITION_BYTES))
-        flags = (self.options.get(name, "false").lower() == "true" for name in ("skip_damaged", "push_filters"))
-        return WarcReader(_absolute(self.options["path"]), to_arrow_schema(schema), partition_bytes, *flags)
+        return WarcReader(
+            _absolute(self.options["path"]),
+            to_arrow_schema(schema),
+            partition_bytes=int(self.options.get("partition_bytes", _PARTITION_BYTES)),
+            split_bytes=int(self.options.get("split_bytes", _FILE_BYTES)),
+            skip_damaged=self.options.get("skip_damaged", "false").lower() == "true",
+            takes_filters=self.options.get("push_filters", "false").lower() == "true",
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -110,11 +118,22 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(_absolute(self.options["path"]), file_bytes, level)
 
 
+class _Part(NamedTuple):
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 @dataclass
 class WarcReader(api.DataSourceReader):
     path: str
     schema: pa.Schema
     partition_bytes: int
+    split_bytes: int
     skip_damaged: bool
     takes_filters: bool
     filters: tuple[api.Filter, ...] = ()
@@ -124,20 +143,21 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first, with small ones sharing a partition."""
+        """Planned from sizes alone, largest first: large files are split, and small ones share a partition."""
+        parts = (part for file in _archives(self.path) for part in _parts(file, self.split_bytes))
         groups, filled = [[]], 0
-        for file in sorted(_archives(self.path), key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > self.partition_bytes:
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            if filled and filled + part.size > self.partition_bytes:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
-        return [api.InputPartition(paths) for paths in groups]
+            groups[-1].append(part)
+            filled += part.size
+        return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.value:
-            for row in self._rows(path):
+        for part in partition.value:
+            for row in self._rows(*part):
                 rows.append(row)
                 size += len(row.get("payload", b""))
                 if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
@@ -146,11 +166,11 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         wants_block = not _BLOCK_FIELDS.keys().isdisjoint(self.schema.names)
         with io.BufferedReader(fs.FileSystem.from_uri(self.path)[0].open_input_file(path), 1 << 20) as file:
             try:
-                for headers, read_block in read_records(file):
+                for headers, read_block in read_records(part_of(file, start, end)):
                     row = _header_row(headers, path)
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _block_row(read_block(), row["content_type"]) if wants_block else row
@@ -216,6 +236,12 @@ def _archives(path: str) -> list[fs.FileInfo]:
     return list(filter(is_archive, system.get_file_info(fs.FileSelector(root, recursive=True))))
 
 
+def _parts(file: fs.FileInfo, split_bytes: int) -> list[_Part]:
+    count = max(1, round(file.size / split_bytes)) if file.path.endswith(".gz") else 1
+    borders = (file.size * number // count for number in range(count + 1))
+    return [_Part(file.path, start, end) for start, end in pairwise(borders)]
+
+
 def _tests_header(condition: api.Filter) -> bool:
     if isinstance(condition, api.Not):
         return _tests_header(condition.child)

@@ -1,7 +1,10 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
+import zlib
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from entrylens.llm.page_archive import archive_pages, archived_pages
 from entrylens.llm.queries import page_archive_contents
-from entrylens.llm.warc_format import encode_record
+from entrylens.llm.warc_format import encode_record, part_of, read_records
 from entrylens.llm.warc_source import read_warc, write_warc
 from tests.checking import assert_same_rows, final_plan, rows_of
 from tests.llm.corpora import defined, prose, table, with_clashing_columns
@@ -34,6 +37,16 @@ def described(html):
     return len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def own_member(block, level=6):
+    return encode_record([("WARC-Type", "resource")], block, level)
+
+
+def blocks_by_range(archive, step):
+    borders = [*range(0, len(archive), step), len(archive)]
+    parts = (part_of(io.BufferedReader(io.BytesIO(archive)), start, end) for start, end in pairwise(borders))
+    return [[read_block() for _, read_block in read_records(part)] for part in parts]
+
+
 def test_the_query_matches_its_definition(spark, shop):
     assert_same_rows(page_archive_contents(spark, shop.folder), defined("archive_records", shop.folder))
 
@@ -123,3 +136,46 @@ def test_full_files_are_closed_and_small_ones_share_a_partition(spark, tmp_path)
     records = read_warc(spark, str(tmp_path), partition_bytes=5000)
     assert (len(list(tmp_path.iterdir())), records.rdd.getNumPartitions()) == (6, 3)
     assert rows_of(records, "record_type", "payload") == sorted(rows)
+
+
+@pytest.mark.parametrize("step", [997, 30_011, 150_001])
+@pytest.mark.parametrize("with_lengths", [True, False])
+def test_ranges_give_each_record_once_although_payloads_are_archives_themselves(step, with_lengths):
+    noise = [random.Random(seed).randbytes(3000) for seed in range(60)]
+    inner = [own_member(block) for block in noise]
+    blocks = [*noise[:30], b"".join(inner), b"", *noise[30:], b"".join(inner[:3])]
+    members = [own_member(block, level=0) for block in blocks]
+    if not with_lengths:
+        members = [gzip.compress(gzip.decompress(member), 0) for member in members]
+    assert any(member in members[30] for member in inner)
+    found = blocks_by_range(b"".join(members), step)
+    assert sum(found, []) == blocks and max(map(len, found)) <= 2 + step // 3000
+
+
+def test_a_range_may_end_at_any_byte():
+    blocks = [b"one", b"", TRAP.encode(), b"four"]
+    assert sum(blocks_by_range(b"".join(map(own_member, blocks)), 1), []) == blocks
+
+
+@pytest.mark.parametrize("compress", [bytes, gzip.compress])
+def test_an_archive_without_members_belongs_to_its_first_range(compress):
+    blocks = [TRAP.encode(), own_member(b"inner"), b"last"]
+    first, *others = blocks_by_range(compress(gzip.decompress(b"".join(map(own_member, blocks)))), 20)
+    assert first == blocks and others and not any(others)
+
+
+def test_damage_at_the_border_of_two_ranges_is_not_passed_over():
+    members = [own_member(random.Random(seed).randbytes(1000)) for seed in range(4)]
+    # Corrupted on purpose, in the first record of the second range.
+    members[2] = members[2][:500] + bytes(10) + members[2][510:]
+    with pytest.raises(zlib.error):
+        blocks_by_range(b"".join(members), len(members[0]) + len(members[1]))
+
+
+def test_a_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    blocks = [random.Random(seed).randbytes(1000) for seed in range(40)]
+    size = (tmp_path / "large.warc.gz").write_bytes(b"".join(map(own_member, blocks)))
+    (tmp_path / "empty.warc.gz").touch()
+    records = read_warc(spark, str(tmp_path), partition_bytes=size // 3, split_bytes=size // 4)
+    tasks, payloads = zip(*records.select(F.spark_partition_id(), "payload").collect())
+    assert sorted(payloads) == sorted(blocks) and max(map(tasks.count, tasks)) <= 11
