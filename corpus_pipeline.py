@@ -4,6 +4,10 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns that they were given, whatever further ones there are. No documents give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,12 @@ from entrylens.llm.corpus import BYTE_BPE_FILE, read_table, tokenizer_path
 from entrylens.llm.language_id import fit_language_identifier
 from entrylens.llm.line_dedup import without_repeated_lines
 from entrylens.llm.near_duplicates import without_near_duplicates
-from entrylens.llm.packing import packing_plan
+from entrylens.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, packing_plan
 from entrylens.llm.quality import fit_quality_rules, passes_quality
-from entrylens.runtime import stage
+from entrylens.runtime import build_session, own_scratch, stage_result
+from entrylens.sources.files import Location
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +61,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder and read from there."""
+    """Apply all stages to the table `documents`, which gives the place and checksum of each piece that is left."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean and pack the table `documents` as `run` does, but give the tokens themselves, one row per sequence."""
+    pieces = cut_into_pieces(_apply(spark, STAGES[:-1], sf_dir), tokenizer_path(BYTE_BPE_FILE))
+    return assemble_sequences(pack_pieces(pieces))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus, and write its training sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--target", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    if Location(spark, options.target).exists():
+        parser.error(f"{options.target} exists already")
+    with own_scratch(spark):
+        training_sequences(spark, options.source).write.parquet(options.target)
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """Each stage's result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+    for name, function in stages:
+        docs = stage_result(spark, partial(function, spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main()

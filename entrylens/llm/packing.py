@@ -96,13 +96,17 @@ def packing_plan(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces: per `sequence_id` its `length`, its `ids` and the `piece_offsets` for attention masks."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Join packed pieces: per `sequence_id` its `length` and its `ids`.
+
+    `piece_offsets` tells where each piece begins, for attention masks, and `piece_documents` whose it is.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids", F.col(id_column).alias("document"))))
     return packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.aggregate(pieces["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
         pieces["offset"].alias("piece_offsets"),
+        pieces["document"].alias("piece_documents"),
     )
 
 

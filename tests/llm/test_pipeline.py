@@ -1,7 +1,13 @@
+import zlib
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from corpus_pipeline import STAGES, run
-from entrylens.runtime import stage
+from corpus_pipeline import STAGES, main, run
+from entrylens.runtime import shared_folder, stage
 from tests.checking import rows_of
 from tests.llm.corpora import prose, table, with_clashing_columns
 
@@ -34,10 +40,18 @@ def write_tables(spark, folder, texts):
     return str(folder)
 
 
+def scratch_names(spark):
+    return {path.name for path in Path(urlparse(shared_folder(spark)).path).glob("entrylens/*")}
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("corpus"), [*(CLEAN | JUNK | ODD).items(), (5, CLEAN[5])])
+
+
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def results(spark, folder):
     """The input, and what each stage makes of what the one before it kept."""
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), [*(CLEAN | JUNK | ODD).items(), (5, CLEAN[5])])
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for name, function in STAGES:
         tables.append(stage(function(spark, tables[-1], folder), name))
@@ -59,5 +73,23 @@ def test_only_repeated_lines_change_and_all_that_is_left_is_packed(results):
     assert rows_of(results[-1].where("piece = 0"), "doc_id") == [row[:1] for row in left]
 
 
-def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
+def test_the_command_writes_the_tokens_of_all_packed_pieces_and_leaves_no_scratch(spark, folder, results, tmp_path):
+    earlier, arguments = scratch_names(spark), ["--source", folder, "--target", str(tmp_path / "sequences")]
+    main(arguments)
+    sequences = spark.read.parquet(arguments[-1]).collect()
+    pieces = Counter(
+        (doc_id, end - start, zlib.crc32(row.ids[4 * start : 4 * end]))
+        for row in sequences
+        for doc_id, (start, end) in zip(row.piece_documents, pairwise([*row.piece_offsets, row.length]))
+    )
+    assert pieces == Counter(rows_of(results[-1], "doc_id", "length", "ids_crc32"))
+    assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
+    assert scratch_names(spark) == earlier
+    with pytest.raises(SystemExit):
+        main(arguments)
+
+
+def test_an_empty_corpus_runs_through_all_stages_and_only_their_results_stay_stored(spark, tmp_path):
+    earlier = scratch_names(spark)
     assert run(spark, write_tables(spark, tmp_path, [])).count() == 0
+    assert sorted(name.partition("-")[0] for name in scratch_names(spark) - earlier) == sorted(dict(STAGES))
