@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from entrylens.analysis.campaigns import with_channel
 from entrylens.functions.aggregates import sums
+from entrylens.operators.first_conversion import SESSION_ORDER, until_first_conversion
 from entrylens.operators.numbering import numbered
 from entrylens.operators.propagation import solve_linear
-from entrylens.operators.sessions import SESSION
 from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
 
@@ -20,14 +20,12 @@ def channel_steps(sessions: DataFrame, register: DataFrame) -> DataFrame:
 
     A visitor's path is the channels of their sessions up to the first converted one.
     """
-    path = Timeline(["user_pseudo_id"], ["start_time", *SESSION])
-    converted = F.col("is_converted").cast("bigint")
-    steps = path.with_neighbours(with_channel(sessions, register), "channel")
+    visits = with_channel(sessions, register).select("user_pseudo_id", *SESSION_ORDER, "channel", "is_converted")
     return (
-        path.with_running_sum(steps, converted, "conversions")
-        .where(F.col("conversions") == converted)
+        Timeline(["user_pseudo_id"], SESSION_ORDER)
+        .with_neighbours(until_first_conversion(visits, "user_pseudo_id"), "channel")
         .groupBy("previous", "channel")
-        .agg(F.count("*").alias("steps"), F.sum(converted).alias("purchases"))
+        .agg(F.count("*").alias("steps"), F.count_if("is_converted").alias("purchases"))
     )
 
 

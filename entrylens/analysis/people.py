@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.aggregates import sums
 from entrylens.operators.components import connected_components
+from entrylens.operators.first_conversion import SESSION_ORDER, until_first_conversion
 from entrylens.operators.joins import join_lookup
-from entrylens.operators.sessions import SESSION
-from entrylens.operators.timeline import Timeline
 from entrylens.runtime import stage
 
 
@@ -40,23 +39,22 @@ def persons(raw: DataFrame) -> DataFrame:
 
 def cross_device(sessions: DataFrame, visitor_persons: DataFrame) -> DataFrame:
     """Converted persons by the device that they started on and the one they first bought on."""
-    order = ["start_time", *SESSION]
     renamed = visitor_persons.where(F.col("person_id") != F.col("user_pseudo_id")).select("user_pseudo_id", "person_id")
+    details = [*SESSION_ORDER, "device", "user_pseudo_id"]
     of_persons = join_lookup(sessions, renamed, "user_pseudo_id", "left").select(
-        F.coalesce("person_id", "user_pseudo_id").alias("person_id"), *order, "user_pseudo_id", "device", "is_converted"
+        F.coalesce("person_id", "user_pseudo_id").alias("person_id"), *details, "is_converted"
     )
-    session = F.struct("position", "device", "user_pseudo_id")
+    session = F.struct(*details)
     return (
-        Timeline(["person_id"], order)
-        .with_running_sum(of_persons, F.lit(1), "position")
+        until_first_conversion(of_persons, "person_id")
+        .where("converts")
         .groupBy("person_id")
-        .agg(F.min(session).alias("first"), F.min(F.when(F.col("is_converted"), session)).alias("purchase"))
-        .where(F.col("purchase").isNotNull())
+        .agg(F.min(session).alias("first"), F.max(session).alias("purchase"), F.count("*").alias("sessions"))
         .groupBy(F.col("first.device").alias("first_device"), F.col("purchase.device").alias("purchase_device"))
         .agg(
             F.count("*").alias("persons"),
             F.count_if(F.col("first.user_pseudo_id") != F.col("purchase.user_pseudo_id")).alias("switched_browser"),
-            F.avg("purchase.position").alias("avg_sessions_to_conversion"),
+            F.avg("sessions").alias("avg_sessions_to_conversion"),
         )
     )
 
