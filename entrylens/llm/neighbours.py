@@ -46,7 +46,8 @@ def nearest_neighbours(
 
     The top of the kd-tree is built on at most `max_sample` projected vectors. Its leaves are cells to which all
     vectors are dealt; one that gets more than `cell_rows` is split by id. A query searches its own cell first, and
-    then only the cells that the stopping test cannot yet rule out.
+    then only the cells that the stopping test cannot yet rule out. A cell's queries are split in the same way, so
+    that no task gets more than about `cell_rows` of either, however many of them are alike.
 
     Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component. Of
     rows with one id, the smallest vector counts. Short vectors are padded with zeros. Other columns are ignored.
@@ -119,6 +120,7 @@ class _Cells:
     tree: KdTree
     vectors: DataFrame
     shards: DataFrame
+    cell_rows: int
 
     @classmethod
     def build(cls, vectors: DataFrame, count: int, space: _Space, cell_rows: int, max_sample: int) -> "_Cells":
@@ -137,8 +139,7 @@ class _Cells:
 
         vectors = stage(vectors.withColumn("cell", cell_of("vector")), "cells")
         shards = vectors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shards"))
-        # There are no more cells than sampled points.
-        return cls(space, tree, vectors, F.broadcast(shards))
+        return cls(space, tree, vectors, shards, cell_rows)
 
     def home_of_query(self) -> Column:
         return self._cells_in_reach(0, 1)
@@ -147,20 +148,32 @@ class _Cells:
         return self._cells_in_reach(1, None)
 
     def search(self, queries: DataFrame, cells: Column, k: int) -> DataFrame:
-        """Send each query to all shards of its `cells`. A task holds one shard and lets its queries stream past."""
-        visits = queries.withColumn("cell", F.explode(cells)).join(self.shards, "cell")
-        visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        residents = self.vectors.join(self.shards, "cell").withColumn("shard", F.pmod(F.hash("id"), "shards"))
-        rows = residents.unionByName(visits, allowMissingColumns=True)
-        rows = rows.select((F.col("shard") * self.tree.leaves + F.col("cell")).alias("shard"), "id", "vector", "floor")
-        space = self.space
+        """Search all shards of each query's `cells`. A task holds one shard and lets its queries stream past."""
+        space, partitions = self.space, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         found = (
-            rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
-            .sortWithinPartitions("shard", F.col("floor").isNotNull(), "id")
+            self.blocks(stage(queries.withColumn("cells", cells), "routes"))
+            .repartition(partitions, "block")
+            .sortWithinPartitions("block", F.col("floor").isNotNull(), "id")
             .mapInArrow(lambda rows: _search(rows, space, k), "query_id long, ids array<long>, scores array<double>")
         )
         return found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "id", "score")
 
+    def blocks(self, queries: DataFrame) -> DataFrame:
+        """Deal each cell's queries into lanes. A `block` holds the vectors of one shard and the queries of one lane."""
+        visits = queries.withColumn("cell", F.explode("cells"))
+        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.cell_rows).alias("lanes"))
+        # There are no more cells than sampled points.
+        layout = F.broadcast(self.shards.join(lanes, "cell"))
+
+        def dealt(rows: DataFrame, into_one: str, into_all: str) -> DataFrame:
+            rows = rows.join(layout, "cell").withColumn(into_one, F.pmod(F.hash("id"), f"{into_one}s"))
+            return rows.withColumn(into_all, F.explode(F.sequence(F.lit(0), F.col(f"{into_all}s") - 1)))
+
+        residents, visitors = dealt(self.vectors, "shard", "lane"), dealt(visits, "lane", "shard")
+        rows = residents.unionByName(visitors, allowMissingColumns=True)
+        block = (F.col("lane") * F.col("shards") + F.col("shard")) * self.tree.leaves + F.col("cell")
+        return rows.select(block.alias("block"), "id", "vector", "floor")
+
     def _cells_in_reach(self, first: int, end: int | None) -> Column:
         """A slice of the cells, nearest first, that may hold a vector with a score above a query's `floor`."""
         space, tree = self.space, self.tree
@@ -205,7 +218,7 @@ class _Shard:
 
 
 def _search(batches: Iterator[pa.RecordBatch], space: _Space, k: int) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by shard, its vectors before its queries."""
+    """Rows come sorted by block, its vectors before its queries."""
     held, shard = None, None
     for (number, are_queries), runs in groupby(_runs(batches), itemgetter(0)):
         if not are_queries:
@@ -217,9 +230,9 @@ def _search(batches: Iterator[pa.RecordBatch], space: _Space, k: int) -> Iterato
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut batches where the shard changes or its queries begin."""
+    """Cut batches where the block changes or its queries begin."""
     for batch in batches:
-        keys = 2 * batch["shard"].to_numpy() + batch["floor"].is_valid().to_numpy(zero_copy_only=False)
+        keys = 2 * batch["block"].to_numpy() + batch["floor"].is_valid().to_numpy(zero_copy_only=False)
         for key, start, length in zip(*np.unique(keys, return_index=True, return_counts=True)):
             yield divmod(key, 2), batch.slice(start, length)
 

@@ -5,7 +5,7 @@ import pytest
 
 from entrylens.llm.corpus import read_table
 from entrylens.llm.kd_tree import KdTree, PointIndex
-from entrylens.llm.neighbours import chi_square_quantile, nearest_neighbours
+from entrylens.llm.neighbours import _Cells, chi_square_quantile, nearest_neighbours
 from entrylens.llm.queries import similar_embeddings
 from tests.checking import rows_of
 from tests.llm.corpora import table, with_clashing_columns
@@ -66,6 +66,20 @@ def test_recall_holds_over_many_cells_with_unequal_norms_and_a_hot_vector(spark)
     assert recall(found, vectors, 10) >= 0.95
 
 
+def test_a_flood_of_equal_queries_is_split_over_blocks_and_each_gets_its_neighbours(spark, monkeypatch):
+    blocks, deal = [], _Cells.blocks
+    monkeypatch.setattr(_Cells, "blocks", lambda *arguments: blocks.append(deal(*arguments)) or blocks[-1])
+    vectors = np.random.default_rng(10).normal(size=(200, 8))
+    flood = range(1000, 1600)
+    queries = embeddings(spark, [(query_id, vectors[0].tolist()) for query_id in flood])
+    found = nearest_neighbours(embeddings(spark, enumerate(vectors.tolist())), queries, 3, 0.9999, cell_rows=50)
+    best = np.argsort(-vectors @ vectors[0])[:3].tolist()
+    expected = [(query_id, *neighbour) for query_id in flood for neighbour in enumerate(best, 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
+    for rows in blocks:
+        assert max(rows_of(rows.where("floor IS NOT NULL").groupBy("block").count(), "count")) < (100,)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(9, [1.0, 1.0]), (9, [1.0, 1.0]), (8, [2.0]), (7, [0.0, 2.0]), (None, [5.0, 5.0]), *enumerate(unusable)]
