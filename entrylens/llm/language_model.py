@@ -87,7 +87,11 @@ class LanguageModel:
         )
 
     def _sums_of_other_tokens(self, rows: DataFrame) -> DataFrame:
-        """Look up what the vocabulary lacks. The frequent tokens, which would be hot keys, never get here."""
+        """Look up what the vocabulary lacks.
+
+        Tokens that were frequent in training never get here. One that is hot only in these rows is left to adaptive
+        execution, which can split it because both sides of the join come straight from a shuffle.
+        """
         known = rows.select("row", F.explode("others").alias("token")).join(self.counts, "token")
         logarithms = F.sum(F.log10(F.col("count") + 1))
         return known.groupBy("row").agg(F.count("*").alias("other_known"), logarithms.alias("other_sum"))
