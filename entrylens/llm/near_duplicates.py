@@ -5,12 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.llm.arrays import offsets_of, to_lists, to_structs
 from entrylens.llm.columns import document_key
-from entrylens.llm.set_links import broadcast_if_few, confirmed_links
+from entrylens.llm.prefix_filter import rarest_shingles
+from entrylens.llm.set_links import Tiling, broadcast_if_few, confirmed_links
 from entrylens.llm.similarity_sketch import band_buckets, shingle_sets, sketch_sets
 from entrylens.llm.workers import over_slices
 from entrylens.operators.components import connected_components
@@ -83,7 +84,8 @@ def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_
     first = F.min(F.struct(F.col("row").alias("node"), "document", "size", "buckets")).alias("first")
     nodes = stage(copies.aggregate(first, F.min("id").alias("smallest_id")), "nodes")
     distinct, nodes = nodes.select("first.*"), nodes.select("first.node", "digest", "salts", "smallest_id")
-    members = _shared_buckets(distinct.where(F.col("size") > 0))
+    banded = distinct.where(F.col("size") > 0).select("node", "size", F.explode("buckets").alias("bucket"))
+    members = _shared_buckets(banded, pivot=F.min("node"))
     sets = _sets(texts, distinct.join(members, "node", "left_semi"), similarity)
     nodes = stage(_with_component(nodes, _components(members, sets, similarity)), "classes")
     nodes = nodes.withColumnRenamed("salts", "copy_salts")
@@ -100,11 +102,11 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(rows.withColumns({"digest": digest, "row": F.monotonically_increasing_id()}), "sketches")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with the first of them as its `pivot`."""
-    buckets = SaltedGroups(nodes.select("node", "size", F.explode("buckets").alias("bucket")), "bucket", "node")
-    totals = buckets.aggregate(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    return stage(buckets.join(totals.where(F.col("nodes") > 1).drop("nodes")), "buckets")
+def _shared_buckets(members: DataFrame, pivot: Column) -> DataFrame:
+    """The nodes of each bucket that has several, with the one that an aggregate picks as its `pivot`."""
+    buckets = SaltedGroups(members, "bucket", "node")
+    shared = buckets.aggregate(pivot.alias("pivot"), F.count("*").alias("nodes")).where(F.col("nodes") > 1)
+    return stage(buckets.join(shared).select("bucket", "node", "size", "pivot"), "buckets")
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,23 +122,39 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     Comparing each node with its buckets' pivots joins most of any group of copies, in linear time. Then, wherever a
     bucket still holds several components, the nodes outside its largest one are compared with all of its nodes.
+
+    Where that second step would be crowded, its nodes go through both steps in buckets of their rarest shingles,
+    which lose no link. The pivot of such a bucket is the node with the least of its own, the likeliest to link.
     """
 
-    def links(candidates: DataFrame) -> DataFrame:
-        return confirmed_links(candidates.distinct(), sets, similarity.percent, similarity.tile_shingles)
+    def tiled(candidates: DataFrame) -> Tiling:
+        return Tiling.of(candidates, similarity.tile_shingles)
 
-    node, pivot = F.col("node"), F.col("pivot")
-    stars = members.select(
-        pivot.alias("arena"), node, node.alias("component"), "size", (node == pivot).alias("is_target")
-    )
-    components = stage(connected_components(links(stars)), "components")
-    rest = _mixed_buckets(stage(_with_component(members.drop("pivot"), components), "members"))
+    def links(tiling: Tiling) -> DataFrame:
+        return confirmed_links(tiling, sets, similarity.percent)
+
+    components = stage(connected_components(links(tiled(_stars(members)))), "components")
+    rest = tiled(_mixed_buckets(members, components))
+    if rest.crowded_count:
+        rarest = rarest_shingles(sets.join(rest.candidates(crowded=True), "node", "left_semi"), similarity.percent)
+        plainest = F.min(F.struct("rarer", "node"))["node"]
+        members = _shared_buckets(rarest.withColumnRenamed("shingle", "bucket"), pivot=plainest)
+        components = stage(connected_components(links(tiled(_stars(members))).union(components)), "components")
+        rest = tiled(rest.candidates(crowded=False).unionByName(_mixed_buckets(members, components)))
     further, (count,) = stage_and_measure(links(rest), "links", F.count("*"))
     return connected_components(further.union(components)) if count else components
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
+def _stars(members: DataFrame) -> DataFrame:
+    """Candidates that pair each node with the pivots of its buckets. Buckets with the same pivot share an arena."""
+    node, pivot = F.col("node"), F.col("pivot")
+    is_target = (node == pivot).alias("is_target")
+    return members.select(pivot.alias("arena"), node, node.alias("component"), "size", is_target)
+
+
+def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """Candidates from the buckets with several components. Buckets with the same largest one share an arena."""
+    members = stage(_with_component(members.drop("pivot"), components), "members")
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("arena"))
     buckets = SaltedGroups(members, "bucket", "node")

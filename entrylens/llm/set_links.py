@@ -5,6 +5,7 @@ with the arena's targets, unless the two are known to be in one component.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -32,21 +33,39 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
-def confirmed_links(candidates: DataFrame, sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+@dataclass(frozen=True)
+class Tiling:
+    """Candidates, with the numbers of blocks that their arenas are split into.
+
+    An arena whose targets need several blocks is crowded: its tiles grow with the square of its members.
+    """
+
+    rows: DataFrame
+    count: int
+    crowded_count: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, tile_shingles: int) -> "Tiling":
+        """A tile holds about `tile_shingles` shingles of targets at most, and as many of members that probe them."""
+        tiled = _with_blocks(candidates.distinct(), tile_shingles)
+        rows, counts = stage_and_measure(tiled, "tiles", F.count("*"), F.count_if(_is_crowded()))
+        return cls(rows, *counts)
+
+    def candidates(self, crowded: bool) -> DataFrame:
+        """The candidates of the crowded arenas, or those of the others."""
+        return self.rows.where(_is_crowded() == crowded).drop("target_blocks", "probe_blocks")
+
+
+def confirmed_links(tiling: Tiling, sets: DataFrame, percent: int) -> DataFrame:
     """Links (`left`, `right`) between components that have two members with a similarity of at least `percent`.
 
-    `sets` holds the `shingles` of each `node`. A link that other links already imply may be left out. A task holds
-    about `tile_shingles` shingles of targets at most, and as many of the members that probe them.
+    `sets` holds the `shingles` of each `node`. A link that other links already imply may be left out.
     """
-    tiled = _with_blocks(candidates, tile_shingles)
-    tiled, (count, crowded) = stage_and_measure(tiled, "tiles", F.count("*"), F.count_if(_is_crowded()))
-    if crowded:
-        tiled = _with_blocks(_without_loners(tiled, sets, percent).select(*candidates.columns), tile_shingles)
     row, column = (F.pmod(F.xxhash64("node"), F.col(blocks)) for blocks in ("target_blocks", "probe_blocks"))
     as_probe = F.transform(_indices("target_blocks"), lambda index: F.array("arena", index, column))
     as_target = F.transform(_indices("probe_blocks"), lambda index: F.array("arena", row, index))
     tiles = F.when(F.col("is_target"), F.array_union(as_probe, as_target)).otherwise(as_probe)
-    members = sets.join(broadcast_if_few(tiled, count), "node").withColumn("tile", F.explode(tiles))
+    members = sets.join(broadcast_if_few(tiling.rows, tiling.count), "node").withColumn("tile", F.explode(tiles))
     is_target, is_probe = F.col("is_target") & (F.col("tile")[1] == row), F.col("tile")[2] == column
     members = members.withColumns({"is_target": is_target, "is_probe": is_probe})
     # In a fixed order, a task that is run again finds the same links.
@@ -89,21 +108,6 @@ def _with_blocks(candidates: DataFrame, tile_shingles: int) -> DataFrame:
     return arenas.join(blocks.where(F.col("target_blocks") > 0))
 
 
-def _without_loners(tiled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Leave out the members of crowded arenas that have too many shingles of their own to be similar to any other.
-
-    Pages that share a template but little else fill a bucket without being copies. Counting rules them out in linear
-    time, where the number of tiles would grow with the square of the bucket.
-    """
-    crowded = tiled.where(_is_crowded())
-    shingles = sets.join(crowded, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    holders = SaltedGroups(shingles, "shingle", "node")
-    common = holders.join(holders.aggregate(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    shared = common.groupBy("node").agg(F.count("*").alias("shared"))
-    hopeful = crowded.join(shared, "node").where(100 * F.col("shared") >= percent * F.col("size")).drop("shared")
-    return tiled.where(~_is_crowded()).unionByName(hopeful)
-
-
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in batches:
         *fields, shingles = batch.columns

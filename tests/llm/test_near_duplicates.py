@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 
 from entrylens.llm.near_duplicates import Similarity, near_duplicate_classes, without_near_duplicates
+from entrylens.llm.prefix_filter import rarest_shingles
 from entrylens.llm.queries import near_duplicates
+from entrylens.llm.set_links import confirmed_links
 from entrylens.llm.similarity_sketch import EMPTY_BIN, sketch_sets
 from tests.checking import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, defined, documents, lowered_words_of, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, defined, documents, lowered_words_of, prose, table, with_clashing_columns
 
 
 def classes_of(texts, width):
@@ -65,6 +67,37 @@ def test_classes_equal_brute_force_on_chains_templates_and_borderline_groups(spa
     assert rows_of(found) == classes_of(texts, 5)
 
 
+def test_families_of_one_template_are_settled_without_a_crowded_arena(spark, monkeypatch):
+    def page(template, name, own_words):
+        return " ".join([prose(template, 84), *(f"{name}.{number}" for number in range(own_words))])
+
+    def recorded(tiling, *arguments):
+        compared.append(tiling)
+        return confirmed_links(tiling, *arguments)
+
+    compared = []
+    monkeypatch.setattr("entrylens.llm.near_duplicates.confirmed_links", recorded)
+    just_apart = [page(1, f"a{number}", 11 + number % 10) for number in range(200)]
+    twins = [f"{text} again" for text in just_apart[::20]]
+    around_a_hub = [*(page(2, f"b{number}", 11 + number % 10) for number in range(200)), page(2, "hub", 5)]
+    texts = [*just_apart, *twins, *around_a_hub]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(tile_shingles=1500))
+    assert rows_of(found) == classes_of(texts, 5)
+    assert [tiling.crowded_count for tiling in compared] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_sets_always_share_one_of_their_rarest_shingles(spark, percent):
+    chance = random.Random(percent)
+    sets = [set(chance.sample(range(12), chance.randint(1, 12))) for _ in range(300)]
+    given = table(spark, enumerate(map(list, sets)), "node long, shingles array<long>")
+    rarest = [set() for _ in sets]
+    for node, shingle in rows_of(rarest_shingles(given, percent), "node", "shingle"):
+        rarest[node].add(shingle)
+    for (one, first), (other, second) in combinations(enumerate(sets), 2):
+        assert rarest[one] & rarest[other] or 100 * len(first & second) < percent * len(first | second)
+
+
 def test_the_query_matches_its_definition(spark, shop):
     assert_same_rows(near_duplicates(spark, shop.folder), defined("shingle_classes", shop.folder))
 
