@@ -2,13 +2,15 @@
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
 from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from entrylens.llm.character_map import CharacterMap
+
 METASPACE = "▁"
 
 # Field numbers of the public sentencepiece_model.proto: of the model, a piece, the trainer and the normaliser.
@@ -79,13 +81,13 @@ class PieceModel:
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, 1)),
         )
 
-    def normaliser(self) -> normalizers.Normalizer | None:
-        """The character map and the squeezing of spaces, or None if the model leaves texts as they are."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normalising_steps(self) -> list[Callable[[str], str]]:
+        """The character map and the squeezing of spaces, as far as the model has them."""
+        steps = [CharacterMap(self.character_map).apply] if self.character_map else []
         if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {METASPACE}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            steps.append(normalizers.Replace(Regex(" {2,}"), " ").normalize_str)
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {METASPACE}]+\z"), "").normalize_str)
+        return steps
 
     def tokenizer(self) -> Tokenizer:
         """An encoder of normalised text. It adds no dummy prefix, so that it serves for parts of a text too."""

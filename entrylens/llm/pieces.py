@@ -51,9 +51,9 @@ class PieceTokenizer:
     def encode_verified(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Per row: the id, `ids`, `n_tokens`, and two checks of the whole text.
 
-        `parity` tells whether the sentencepiece library gives the same ids for each of its words, and `round_trip`
-        whether they decode to the very text. A null text counts as empty. Each row is encoded by itself, also if its
-        id is null or repeated. Other columns are left out.
+        `parity` tells whether the sentencepiece library normalises it alike and gives the same ids for each of its
+        words, and `round_trip` whether they decode to the very text. A null text counts as empty. Each row is encoded
+        by itself, also if its id is null or repeated. Other columns are left out.
         """
         setup, text = self._setup, F.col(text_column).cast("string")
         returns = "ids array<int>, n_tokens long, parity boolean, round_trip boolean"
@@ -68,14 +68,14 @@ class PieceCodec:
     def __init__(self, content: bytes, threads: int = 1) -> None:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self._content, self._threads, self._model = content, threads, PieceModel.parse(content)
-        self._normaliser, self._tokenizer = self._model.normaliser(), self._model.tokenizer()
+        self._normalising_steps, self._tokenizer = self._model.normalising_steps(), self._model.tokenizer()
         self._by_word = self._model.keeps_words_apart()
         self._surfaces = pa.array([*map(self._model.surface, self._model.pieces), b""])
         capacity = CACHED_WORDS if self._by_word else 0
         self._plain, self._verified = WordCache(self._encode_words, capacity), WordCache(self._verify_words, capacity)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._plain.encode(self._cut(texts))
+        return self._plain.encode(self._cut(self._normalised(texts)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat, skipped = ids.values.fill_null(-1).to_numpy(), len(self._surfaces) - 1
@@ -88,31 +88,45 @@ class PieceCodec:
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def encode_verified(self, texts: pa.Array) -> pa.StructArray:
-        marked = self._verified.encode(self._cut(texts))
+        normalised = self._normalised(texts)
+        marked = self._verified.encode(self._cut(normalised))
         flat = marked.values.to_numpy()
         ids = pa.ListArray.from_arrays(marked.offsets, np.where(flat < 0, ~flat, flat))
         disputed = np.searchsorted(np.flatnonzero(flat < 0), marked.offsets.to_numpy())
         return to_structs(
             ids=ids,
             n_tokens=ids.value_lengths().cast(pa.int64()),
-            parity=np.diff(disputed) == 0,
+            parity=pc.and_(np.diff(disputed) == 0, pc.equal(normalised, self._normalised_by_original(texts))),
             round_trip=pc.equal(self.decode(ids), texts.fill_null("")),
         )
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._content)
+
+    @cached_property
+    def _original_for_words(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content + NO_NORMALISING)
 
-    def _cut(self, texts: pa.Array) -> CutTexts:
-        """Normalise texts, and cut them before each run of spaces."""
+    def _normalised_by_original(self, texts: pa.Array) -> pa.BinaryArray:
+        normalised = map(self._original.normalize, texts.fill_null("").cast(pa.binary()).to_pylist())
+        return pc.replace_substring(pa.array(normalised, pa.binary()), METASPACE, " ")
+
+    def _normalised(self, texts: pa.Array) -> pa.BinaryArray:
+        """With the dummy prefix, and with spaces for their marker."""
         texts = texts.fill_null("")
-        if self._normaliser is not None:
-            texts = pa.array(map(self._normaliser.normalize_str, texts.to_pylist()), pa.string())
+        for step in self._normalising_steps:
+            texts = pa.array(map(step, texts.to_pylist()), pa.string())
         content, offsets = to_bytes(pc.replace_substring(texts, METASPACE, " "))
         if self._model.dummy_prefix:
             has_text = np.diff(offsets) > 0
             content = np.insert(content, offsets[:-1][has_text], _SPACE)
             offsets = offsets + np.append(0, np.cumsum(has_text))
+        return to_binaries(content, offsets)
+
+    def _cut(self, normalised: pa.BinaryArray) -> CutTexts:
+        """Cut texts before each run of spaces."""
+        content, offsets = to_bytes(normalised)
         is_space = (content == _SPACE) & self._by_word
         return CutTexts.at(content, offsets, is_space & ~np.roll(is_space, 1))
 
@@ -121,7 +135,7 @@ class PieceCodec:
 
     def _verify_words(self, words: list[str]) -> list[list[int]]:
         """The ids of a word that the sentencepiece library disputes are marked by their complements."""
-        pairs = zip(self._encode_words(words), self._original.encode(words, num_threads=self._threads))
+        pairs = zip(self._encode_words(words), self._original_for_words.encode(words, num_threads=self._threads))
         return [ids if ids == expected else [~number for number in ids] for ids, expected in pairs]
 
 

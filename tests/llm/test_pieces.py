@@ -1,5 +1,6 @@
 import random
 import struct
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from entrylens.llm.character_map import CharacterMap
 from entrylens.llm.corpus import SENTENCEPIECE_FILE, read_table, tokenizer_path
 from entrylens.llm.piece_model import Kind, PieceModel
 from entrylens.llm.pieces import PieceCodec, PieceTokenizer
@@ -15,6 +17,7 @@ from tests.checking import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 PARTS = [" ", " ", " " * 7, "\n", "\t", "▁", "a", "b", "ab", "the", "é", "ﬁ", "Ａ", "漢", "🦩", "1", "<s>", "<0x41>", "@@"]
+PARTS += ["\u0301", "\u0327", "\u1112\u1161", "\u11ab", "か", "\u3099", "ｶﾞ", "\r\n"]
 TEXTS = [*ODD_TEXTS, *("".join(random.Random(seed).choices(PARTS, k=seed % 15)) for seed in range(2000)), " " * 70]
 
 
@@ -78,6 +81,28 @@ def test_a_word_that_is_encoded_differently_is_reported(monkeypatch):
     assert verified.field("parity").to_pylist() == verified.field("round_trip").to_pylist() == [True, False, True]
 
 
+def test_a_text_that_is_normalised_differently_is_reported(monkeypatch):
+    monkeypatch.setattr(CharacterMap, "apply", lambda _, text: text)
+    verified = PieceCodec(MODELS["unigram with NFKC"]()).encode_verified(pa.array(["the  fi", "the ﬁ", None]))
+    assert verified.field("parity").to_pylist() == [True, False, True]
+
+
+def test_every_character_and_its_decomposition_are_normalised_as_in_the_sentencepiece_library():
+    rules = CharacterMap(PieceModel.parse(MODELS["unigram with NFKC"]()).character_map)
+    spaces = dict.fromkeys(["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"], False)
+    original = SentencePieceNormalizer(rule_name="nmt_nfkc", **spaces)
+    characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    texts = [f"{character}{unicodedata.normalize('NFD', character)}\u0323" for character in characters]
+    assert [text for text in texts if rules.apply(text) != original.normalize(text)] == []
+
+
+def test_a_rule_may_reach_across_a_space(tmp_path):
+    (tmp_path / "rules.tsv").write_text("61\t41\n61 20 62\t74 68 65\n")
+    normaliser = SentencePieceNormalizer(rule_tsv=str(tmp_path / "rules.tsv")).serialized_model_proto()
+    rules = CharacterMap(PieceModel.parse(unigram_model(True, normaliser)).character_map)
+    assert rules.apply("a a b b a") == "A the b A"
+
+
 def test_columns_make_the_round_trip_with_odd_rows(spark):
     tokenizer = PieceTokenizer(spark, tokenizer_path(SENTENCEPIECE_FILE))
     rows = [(None, "no id"), (0, None), *enumerate([*ODD_TEXTS, prose(1, 50_000, "cc")])]
