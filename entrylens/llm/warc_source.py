@@ -9,7 +9,7 @@ import operator
 import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -61,20 +61,29 @@ _registered_sessions: WeakSet[SparkSession] = WeakSet()
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True, **options: object
+    spark: SparkSession,
+    path: str,
+    where: Column | str | None = None,
+    payloads: bool = True,
+    headers: Sequence[str] = (),
+    **options: object,
 ) -> DataFrame:
     """One row per record of a file, or of the `.warc` and `.warc.gz` files below a folder.
 
     The columns are those of `HEADER_NAMES` (null where a header is missing), `file`, `content_length`, and
     `other_headers` by lower-case name. With `payloads` the block follows, as `http_headers` and `payload`.
+    Any further `headers` get a text column too, named with underscores for hyphens, such as `warc_ip_address`.
 
     Spark pushes what `where` asks of the header columns into the source, which tests it before reading a block.
+    A file that a condition on `file` rules out is not opened.
+
     Options: `partition_bytes`, up to which files share a task; `split_bytes`, the rough size of the parts that a large
     file is read in, if its records are compressed one by one; and `skip_damaged`, to keep a damaged part's records up
     to the damage instead of failing. No files give no rows.
     """
     _register(spark)
     fields = {name: kind for name, kind in _FIELDS.items() if payloads or name not in _BLOCK_FIELDS}
+    fields |= {name: pa.string() for name in map(_column_name, headers) if name not in _FIELDS}
     reader = spark.read.format("warc").schema(from_arrow_schema(pa.schema(fields))).options(**options)
     if where is None:
         return reader.load(path)
@@ -139,12 +148,15 @@ class WarcReader(api.DataSourceReader):
     filters: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.filters = tuple(filter(_tests_header, filters)) if self.takes_filters else ()
+        testable = [*_HEADER_FIELDS, *self._further_headers()] if self.takes_filters else []
+        self.filters = tuple(condition for condition in filters if _tested_column(condition) in testable)
         return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[api.InputPartition]:
         """Planned from sizes alone, largest first: large files are split, and small ones share a partition."""
-        parts = (part for file in _archives(self.path) for part in _parts(file, self.split_bytes))
+        on_file = [condition for condition in self.filters if _tested_column(condition) == "file"]
+        files = (file for file in _archives(self.path) if all(_holds(each, {"file": file.path}) for each in on_file))
+        parts = (part for file in files for part in _parts(file, self.split_bytes))
         groups, filled = [[]], 0
         for part in sorted(parts, key=lambda part: (-part.size, part)):
             if filled and filled + part.size > self.partition_bytes:
@@ -166,12 +178,15 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
+    def _further_headers(self) -> list[str]:
+        return [name for name in self.schema.names if name not in _FIELDS]
+
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
-        wants_block = not _BLOCK_FIELDS.keys().isdisjoint(self.schema.names)
+        wants_block, further = not _BLOCK_FIELDS.keys().isdisjoint(self.schema.names), self._further_headers()
         with io.BufferedReader(fs.FileSystem.from_uri(self.path)[0].open_input_file(path), 1 << 20) as file:
             try:
                 for headers, read_block in read_records(part_of(file, start, end)):
-                    row = _header_row(headers, path)
+                    row = _header_row(headers, path, further)
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _block_row(read_block(), row["content_type"]) if wants_block else row
             except (WarcError, EOFError, zlib.error, gzip.BadGzipFile) as error:
@@ -242,10 +257,15 @@ def _parts(file: fs.FileInfo, split_bytes: int) -> list[_Part]:
     return [_Part(file.path, start, end) for start, end in pairwise(borders)]
 
 
-def _tests_header(condition: api.Filter) -> bool:
+def _column_name(header: str) -> str:
+    return header.lower().replace("-", "_")
+
+
+def _tested_column(condition: api.Filter) -> str | None:
+    """The column of a condition that `_holds` can decide."""
     if isinstance(condition, api.Not):
-        return _tests_header(condition.child)
-    return type(condition) in (*_COMPARISONS, api.IsNull, api.IsNotNull) and condition.attribute[0] in _HEADER_FIELDS
+        return _tested_column(condition.child)
+    return condition.attribute[0] if type(condition) in (*_COMPARISONS, api.IsNull, api.IsNotNull) else None
 
 
 def _holds(condition: api.Filter, row: dict) -> bool | None:
@@ -259,9 +279,12 @@ def _holds(condition: api.Filter, row: dict) -> bool | None:
     return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _header_row(headers: Headers, path: str) -> dict:
+def _header_row(headers: Headers, path: str, further: Sequence[str]) -> dict:
     others = dict(headers)
     row = {column: others.pop(name.lower(), None) for column, name in HEADER_NAMES.items()}
+    if further:
+        by_column = {_column_name(name): value for name, value in headers.items()}
+        row |= {column: by_column.get(column) for column in further}
     return row | {"file": path, "content_length": int(others.pop("content-length")), "other_headers": others}
 
 

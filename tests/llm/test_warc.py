@@ -107,6 +107,24 @@ def test_header_predicates_run_in_the_source_with_the_logic_of_sql(spark, tmp_pa
     assert "Filter " not in final_plan(records) and [row.record_type for row in records.collect()] == types
 
 
+def test_any_header_can_have_a_column_and_be_tested_in_the_source(spark, tmp_path):
+    kinds = [("WARC-Identified-Payload-Type", "text/html"), ("warc-identified-payload-type", "image/png"), ("A", "b")]
+    (tmp_path / "some.warc.gz").write_bytes(b"".join(encode_record([kind], kind[1].encode(), 6) for kind in kinds))
+    headers = ["WARC-Identified-Payload-Type", "Missing", "Content-Length"]
+    records = read_warc(spark, str(tmp_path), "warc_identified_payload_type != 'text/html'", headers=headers)
+    assert "Filter " not in final_plan(records)
+    found = rows_of(records, "warc_identified_payload_type", "missing", "content_length", "payload")
+    assert found == [("image/png", None, 9, b"image/png")]
+
+
+def test_a_file_that_a_condition_rules_out_is_not_opened(spark, tmp_path):
+    (tmp_path / "april.warc").write_bytes(b"".join(FOREIGN_RECORDS))
+    # No archive at all, on purpose.
+    (tmp_path / "march.warc").write_bytes(b"reading this would fail")
+    assert read_warc(spark, str(tmp_path), "file NOT LIKE '%march.warc' AND content_length > 0").count() == 2
+    assert read_warc(spark, str(tmp_path), "file LIKE '%may.warc'").count() == 0
+
+
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     member = encode_record([("WARC-Type", "resource")], random.Random(1).randbytes(100_000), 6)
     # Corrupted on purpose, in the middle of the payload.
