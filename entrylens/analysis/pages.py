@@ -21,11 +21,14 @@ def distinct_views(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
 
 
 def moves(hits: DataFrame, heavy: Heavy = None) -> DataFrame:
-    """Each change from one page to another within a session, at the time of the view that it leaves."""
+    """Each change from one page to another within a session, at the time of the view that it leaves.
+
+    Moves keep the `is_heavy` of their visitor, so that later ordered work on them slices only heavy sessions.
+    """
     return (
         VIEW_ORDER.with_neighbours(distinct_views(hits, heavy), "page")
         .where(F.col("page") != F.col("following"))
-        .select(*SESSION, "event_timestamp", F.col("page").alias("from_page"), F.col("following").alias("to_page"))
+        .selectExpr(*SESSION, "event_timestamp", "page AS from_page", "following AS to_page", "is_heavy")
     )
 
 
