@@ -1,13 +1,11 @@
 import zlib
 from collections import Counter
 from itertools import pairwise
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from corpus_pipeline import STAGES, main, run
-from entrylens.runtime import shared_folder, stage
+from entrylens.runtime import stage
 from tests.checking import rows_of
 from tests.llm.corpora import prose, table, with_clashing_columns
 
@@ -40,8 +38,11 @@ def write_tables(spark, folder, texts):
     return str(folder)
 
 
-def scratch_names(spark):
-    return {path.name for path in Path(urlparse(shared_folder(spark)).path).glob("entrylens/*")}
+@pytest.fixture
+def scratch(monkeypatch, tmp_path):
+    """Where this test's intermediate tables go. Other jobs may be writing to the session's shared folder."""
+    monkeypatch.setattr("entrylens.runtime.shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared" / "entrylens"
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +74,8 @@ def test_only_repeated_lines_change_and_all_that_is_left_is_packed(results):
     assert rows_of(results[-1].where("piece = 0"), "doc_id") == [row[:1] for row in left]
 
 
-def test_the_command_writes_the_tokens_of_all_packed_pieces_and_leaves_no_scratch(spark, folder, results, tmp_path):
-    earlier, arguments = scratch_names(spark), ["--source", folder, "--target", str(tmp_path / "sequences")]
+def test_the_command_writes_the_tokens_of_all_pieces_and_leaves_no_scratch(spark, folder, results, scratch, tmp_path):
+    arguments = ["--source", folder, "--target", str(tmp_path / "sequences")]
     main(arguments)
     sequences = spark.read.parquet(arguments[-1]).collect()
     pieces = Counter(
@@ -84,12 +85,11 @@ def test_the_command_writes_the_tokens_of_all_packed_pieces_and_leaves_no_scratc
     )
     assert pieces == Counter(rows_of(results[-1], "doc_id", "length", "ids_crc32"))
     assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
-    assert scratch_names(spark) == earlier
+    assert list(scratch.iterdir()) == []
     with pytest.raises(SystemExit):
         main(arguments)
 
 
-def test_an_empty_corpus_runs_through_all_stages_and_only_their_results_stay_stored(spark, tmp_path):
-    earlier = scratch_names(spark)
+def test_an_empty_corpus_runs_through_all_stages_and_only_their_results_stay_stored(spark, scratch, tmp_path):
     assert run(spark, write_tables(spark, tmp_path, [])).count() == 0
-    assert sorted(name.partition("-")[0] for name in scratch_names(spark) - earlier) == sorted(dict(STAGES))
+    assert sorted(path.name.partition("-")[0] for path in scratch.iterdir()) == sorted(dict(STAGES))
