@@ -4,7 +4,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrylens.llm.columns import WORD, document_key, worded_lines
@@ -14,7 +14,9 @@ from entrylens.operators.joins import SaltedGroups
 from entrylens.operators.numbering import ranked
 from entrylens.runtime import stage
 
-MIN_RUN_CHARS = 50
+# A line of one word with at most so many characters and copies may well recur by chance.
+CHANCE_WORD_CHARS = 15
+CHANCE_WORD_COPIES = 9
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _RESULT = "text string, removed_lines long, removed_runs array<struct<first_line: int, last_line: int>>"
@@ -23,11 +25,12 @@ _ARROW_RESULT = pa.struct({"text": pa.string(), "removed_lines": pa.int64(), "re
 
 
 def dedupe_lines(
-    documents: DataFrame, min_chars: int = MIN_RUN_CHARS, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Delete each maximal run of lines that also stands earlier in the corpus and has at least `min_chars` characters.
+    """Delete each maximal run of lines that also stands earlier in the corpus, short headers and footers included.
 
-    So a short common line goes only as part of a longer repeat. Earlier means in a document with a smaller integer
+    A run stays only if it is one short word that is seldom a line (`CHANCE_WORD_CHARS`, `CHANCE_WORD_COPIES`), or if
+    the caller spares runs of under `min_chars` characters. Earlier means in a document with a smaller integer
     id, or higher up in the same one. Lines end at \\n and are told apart by a 128-bit fingerprint. Blank lines
     neither count in a run nor break it, and go only from inside one.
 
@@ -41,7 +44,7 @@ def dedupe_lines(
 
 
 def without_repeated_lines(
-    documents: DataFrame, min_chars: int = MIN_RUN_CHARS, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The documents, all columns kept, with the texts of `dedupe_lines`. Those that lose their last word go."""
     text = F.col("result.text")
@@ -64,14 +67,19 @@ def _cut(documents: DataFrame, min_chars: int, id_column: str, text_column: str)
 def _shared_stretches(texts: DataFrame, min_chars: int) -> DataFrame:
     """The stretches of lines that all occur more than once: their `place` and their line ids, `symbols`.
 
-    No repeat reaches across a line that occurs only once, so nothing else need enter the suffix array.
+    No repeat reaches across a line that occurs only once, so nothing else need enter the suffix array. Words that
+    may recur by chance have negative ids.
     """
     lines = texts.select("document", F.posexplode(worded_lines(F.col("text"))).alias("number", "line"))
     fingerprint = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("fingerprint")
-    lines = stage(lines.select("document", "number", fingerprint, F.length("line").alias("chars")).distinct(), "lines")
+    chars = F.length("line")
+    is_word = ((chars <= CHANCE_WORD_CHARS) & (F.regexp_count("line", F.lit(WORD)) == 1)).alias("is_word")
+    lines = stage(lines.select("document", "number", fingerprint, chars.alias("chars"), is_word).distinct(), "lines")
     equal_lines = SaltedGroups(lines, "fingerprint", "document", "number")
     repeated = equal_lines.aggregate(F.count("*").alias("copies")).where(F.col("copies") > 1)
     shared = equal_lines.join(stage(repeated.withColumn("line_id", F.monotonically_increasing_id()), "line-ids"))
+    by_chance = F.col("is_word") & (F.col("copies") <= CHANCE_WORD_COPIES)
+    shared = shared.withColumn("line_id", F.when(by_chance, -1 - F.col("line_id")).otherwise(F.col("line_id")))
     stretch = F.col("number") - F.row_number().over(Window.partitionBy("document").orderBy("number"))
     stretches = shared.withColumn("stretch", stretch).groupBy("document", "stretch")
     stretches = stretches.agg(
@@ -79,7 +87,13 @@ def _shared_stretches(texts: DataFrame, min_chars: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("number", "line_id")))["line_id"].alias("symbols"),
         F.sum("chars").alias("chars"),
     )
-    return stage(stretches.where(F.col("chars") >= min_chars).select("place", "symbols"), "stretches")
+    may_go = (F.col("chars") >= min_chars) & _beyond_chance(F.lit(0), F.size("symbols"))
+    return stage(stretches.where(may_go).select("place", "symbols"), "stretches")
+
+
+def _beyond_chance(offset: Column, end: Column) -> Column:
+    """Whether the `symbols` from `offset` to before `end` are more than one word that may recur by chance."""
+    return (end - offset > 1) | (F.col("symbols")[offset] >= 0)
 
 
 def _later_runs(stretches: DataFrame) -> DataFrame:
@@ -91,7 +105,8 @@ def _later_runs(stretches: DataFrame) -> DataFrame:
     sequences = stage(ranked(distinct, "sequence", "place"), "sequences")
     repeats = earlier_repeats(suffix_array(sequences))
     maximal = repeats.groupBy("sequence", (F.col("offset") + F.col("length")).alias("end"))
-    parts = maximal.agg(F.min("offset").alias("offset")).join(sequences, "sequence").select("place", "offset", "end")
+    parts = maximal.agg(F.min("offset").alias("offset")).join(sequences, "sequence")
+    parts = parts.where(_beyond_chance(F.col("offset"), F.col("end"))).select("place", "offset", "end")
     wholes = stretches.join(sequences, "place", "left_anti").select("place", F.lit(0), F.size("symbols"))
     start = F.col("place.start")
     return parts.union(wholes).select(

@@ -83,6 +83,25 @@ def test_a_short_line_goes_only_with_its_run_and_odd_rows_keep_their_columns(spa
     assert rows_of(left, "doc_id", "text", "result") == [(*row, "mine") for row in expected]
 
 
+def test_short_headers_and_footers_stay_only_in_the_first_of_many_documents(spark):
+    # The header and the footer of 30 characters are made up for the test.
+    texts = [f"Menu\n{prose(seed, 20)}\nAll rights kept by Kalo Minura" for seed in range(30)]
+    found = rows_of(dedupe_lines(documents(spark, enumerate(texts))), "doc_id", "text", "removed_lines")
+    assert found == [(0, texts[0], 0), *((seed, prose(seed, 20), 2) for seed in range(1, 30))]
+
+
+def test_the_only_later_copies_that_stay_are_lone_short_words_with_few_copies(spark):
+    stays = {"nine": 9, "w" * 15: 2}
+    goes = {"ten": 10, "w" * 16: 2, "a b": 2, "x\ny": 2}
+    runs = [run for run, copies in (stays | goes).items() for _ in range(copies)] + ["y\nx"]
+    texts = [f"own {number}\n{run}" for number, run in enumerate(runs)]
+    expected = [
+        (number, f"own {number}" if run in goes and run in runs[:number] else texts[number])
+        for number, run in enumerate(runs)
+    ]
+    assert rows_of(dedupe_lines(documents(spark, enumerate(texts))), "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats"), (2, None)]])
 def test_a_corpus_without_repeats_stays_as_it_is(spark, rows):
     assert rows_of(dedupe_lines(documents(spark, rows))) == [(*row, 0, []) for row in rows]
