@@ -1,21 +1,23 @@
 """Variable-order Markov models of short texts, character by character, with Witten-Bell smoothing.
 
 A character outside ASCII counts as its UTF-8 bytes. A gram, which is a character and up to six before it, is packed
-into one integer: a leading 1, then one byte each, the newest last.
+into one integer: a leading 1, then one byte each, the newest last. The commonest contexts go to every task, while
+the others, which grow with the training texts, stay in a table from which each block of texts fetches what it needs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrylens.llm.arrays import owners_of, ranges, slices, to_bytes
 from entrylens.llm.frequent import most_frequent
-from entrylens.llm.workers import ship_package
-from entrylens.runtime import stage
+from entrylens.llm.workers import over_slices, ship_package
+from entrylens.runtime import stage, stage_and_measure
 
 MAX_ORDER = 6
 
@@ -23,33 +25,66 @@ MAX_ORDER = 6
 _BEGIN, _END = 0xFE, 0xFF
 _ALPHABET = 256
 _SLICE_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """By sorted `keys`: a gram's own share of probability, and for a negated context what it leaves to shorter ones."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> "_Weights":
+        rows = rows.sort_by("key")
+        return cls(rows["key"].to_numpy(), rows["weight"].to_numpy())
+
+    def of(self, keys: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.keys, keys)
+        return np.where(np.append(self.keys, 0)[places] == keys, np.append(self.values, 0)[places], missing)
 
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """Sorted grams with their own `shares` of probability, and sorted contexts with what they leave to shorter ones."""
+    """The weights of the `common` contexts, and a table with those of all `others`, if there are any."""
 
     order: int
-    grams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    escapes: np.ndarray
-
-    def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean natural logarithm of the probability of each character and of its end. Null is empty."""
-        lengths, grams_by_order = _grams(texts, self.order)
-        probabilities = 1 / _ALPHABET
-        for grams in grams_by_order:
-            escapes = _looked_up(grams >> 8, self.contexts, self.escapes, missing=1.0)
-            probabilities = _looked_up(grams, self.grams, self.shares, missing=0.0) + escapes * probabilities
-        return np.bincount(owners_of(lengths), np.log(probabilities)) / lengths
-
-
-def fit_markov_model(texts: DataFrame, order: int, min_context_count: int, max_grams: int) -> MarkovModel:
+    common: _Weights
+    others: DataFrame | None
+
+    def with_mean_log_likelihood(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add as `name` the mean natural logarithm of the probability of each character and of the text's end.
+
+        Null is empty.
+        """
+        order, common = self.order, self.common
+        score = partial(_mean_log_likelihoods, order, common)
+        if self.others is None:
+            return rows.withColumn(name, over_slices(score, "double", text))
+
+        def lacking(block: pa.Table) -> pa.Table:
+            return _lacking_keys(order, common, block)
+
+        def score_block(block: pa.Table, fetched: pa.Table) -> pa.Table:
+            scores = score(block["text"].combine_chunks(), _Weights.from_rows(fetched))
+            return pa.table({"row": block["row"], "score": scores})
+
+        texts = rows.select(F.struct("*").alias("row"), text.alias("text"), F.monotonically_increasing_id().alias("id"))
+        block = over_slices(_block_ids, "long", F.col("text"), F.col("id"))
+        texts = stage(texts.select("row", "text", block.alias("block")), "blocks")
+        wanted = texts.select("block", "text").groupBy("block").applyInArrow(lacking, "block long, key long")
+        fetched = wanted.join(self.others, "key").select("block", "key", "weight")
+        schema = texts.select("row", F.lit(None).cast("double").alias("score")).schema
+        scored = texts.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(score_block, schema)
+        return scored.select("row.*", F.col("score").alias(name))
+
+
+def fit_markov_model(texts: DataFrame, order: int, min_context_count: int, max_broadcast_weights: int) -> MarkovModel:
     """Count the grams of all rows of a one-column table, with contexts of up to `order` characters.
 
     The order varies with the evidence: a context counts only if it was seen `min_context_count` times. The model
-    keeps the `max_grams` most frequent grams at most, and the counts of the others go to the next shorter context.
+    keeps every gram of these. Tasks know up to `max_broadcast_weights` of its weights, which changes no likelihood.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -64,11 +99,40 @@ def fit_markov_model(texts: DataFrame, order: int, min_context_count: int, max_g
     counts = texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
     context = Window.partitionBy(F.shiftright("gram", 8))
     seen, followers = F.sum("count").over(context), F.count("*").over(context)
-    shares = counts.withColumns({"seen": seen, "share": F.col("count") / (seen + followers)})
-    kept = most_frequent(stage(shares.where(F.col("seen") >= min_context_count), "grams"), max_grams)
-    grams, shares = (column.to_numpy() for column in kept.select("gram", "share").toArrow().sort_by("gram").columns)
-    contexts, owners = np.unique(grams >> 8, return_inverse=True)
-    return MarkovModel(order, grams, shares, contexts, 1 - np.bincount(owners, shares))
+    counts = counts.withColumns({"seen": seen, "followers": followers, "first": F.min("gram").over(context)})
+    whole = F.col("seen") + F.col("followers")
+    share = F.struct(F.col("gram").alias("key"), (F.col("count") / whole).alias("weight"))
+    escape = F.struct((-F.shiftright("gram", 8)).alias("key"), (F.col("followers") / whole).alias("weight"))
+    entries = F.when(F.col("gram") == F.col("first"), F.array(share, escape)).otherwise(F.array(share))
+    weights = counts.where(F.col("seen") >= min_context_count).select(F.inline(entries), F.col("seen").alias("count"))
+    weights, (size,) = stage_and_measure(weights, "grams", F.count("*"))
+    common = most_frequent(weights, max_broadcast_weights).toArrow()
+    others = weights.where(F.col("count") < int(common["count"].to_numpy().min())) if len(common) else weights
+    return MarkovModel(order, _Weights.from_rows(common), others.drop("count") if len(common) < size else None)
+
+
+def _mean_log_likelihoods(order: int, common: _Weights, texts: pa.Array, fetched: _Weights | None = None) -> pa.Array:
+    def weights_of(keys: np.ndarray, missing: float) -> np.ndarray:
+        return common.of(keys, fetched.of(keys, missing) if fetched else missing)
+
+    lengths, grams_by_order = _grams(texts, order)
+    probabilities = 1 / _ALPHABET
+    for grams in grams_by_order:
+        probabilities = weights_of(grams, missing=0.0) + weights_of(-(grams >> 8), missing=1.0) * probabilities
+    return pa.array(np.bincount(owners_of(lengths), np.log(probabilities)) / lengths)
+
+
+def _block_ids(texts: pa.Array, ids: pa.Array) -> pa.Array:
+    """Cut rows into blocks of bounded text, each named by the id of its first row."""
+    return pa.concat_arrays([pa.repeat(ids[part.start], len(ids[part])) for part in slices(texts, _BLOCK_BYTES)])
+
+
+def _lacking_keys(order: int, common: _Weights, block: pa.Table) -> pa.Table:
+    """The keys that a block must look up. It asks for each only once, so a flood of equal texts makes no hot key."""
+    grams = np.concatenate([np.unique(grams) for grams in _grams(block["text"].combine_chunks(), order)[1]])
+    grams = grams[np.isnan(common.of(-(grams >> 8), missing=np.nan))]
+    keys = np.append(grams, -np.unique(grams >> 8))
+    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -83,8 +147,3 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray
             yield packed | 1 << 8 * (back + 1)
 
     return lengths, by_order()
-
-
-def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
-    places = np.searchsorted(known, keys)
-    return np.where(np.append(known, -1)[places] == keys, np.append(values, missing)[places], missing)

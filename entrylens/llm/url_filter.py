@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.llm.markov import MarkovModel, fit_markov_model
-from entrylens.llm.workers import over_slices
 from entrylens.runtime import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -40,19 +38,19 @@ class UrlClassifier:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: Column) -> Column:
-        """How much likelier a URL is as a rejected one than as an accepted one, in nats per character."""
-        return over_slices(self._log_ratios, "double", _modelled_text(url))
+    def with_log_ratio(self, urls: DataFrame) -> DataFrame:
+        """Add `log_ratio`: how much likelier a `url` is as a rejected than as an accepted one, in nats a character."""
+        for name, model in (("as_accepted", self.accepted), ("as_rejected", self.rejected)):
+            urls = model.with_mean_log_likelihood(urls, _modelled_text(F.col("url")), name)
+        ratio = F.col("as_rejected") - F.col("as_accepted")
+        return urls.withColumn("log_ratio", ratio).drop("as_accepted", "as_rejected")
 
     def block_probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.slope * log_ratio - self.intercept))
 
-    def _log_ratios(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.rejected.mean_log_likelihoods(texts) - self.accepted.mean_log_likelihoods(texts))
-
 
 def fit_url_classifier(
-    examples: DataFrame, order: int = 6, min_context_count: int = 3, max_grams: int = 500_000
+    examples: DataFrame, order: int = 6, min_context_count: int = 3, max_broadcast_weights: int = 500_000
 ) -> UrlClassifier:
     """Learn from all distinct rows (`url`, `verdict`); for the parameters see `fit_markov_model`.
 
@@ -62,15 +60,15 @@ def fit_url_classifier(
     usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     examples = stage(usable.select("url", (F.col("verdict") == BLOCK).alias("blocked")).distinct(), "urls")
     calibrates = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
+    counted, text = examples.where(~calibrates), _modelled_text(F.col("url"))
     accepted, rejected = (
-        fit_markov_model(
-            examples.where(~calibrates & kind).select(_modelled_text(F.col("url"))), order, min_context_count, max_grams
-        )
+        fit_markov_model(counted.where(kind).select(text), order, min_context_count, max_broadcast_weights)
         for kind in (~F.col("blocked"), F.col("blocked"))
     )
+    scored = UrlClassifier(accepted, rejected).with_log_ratio(examples.where(calibrates))
     # A mean logarithm is bounded, so rounding it leaves a bounded number of groups.
-    ratio = F.round(UrlClassifier(accepted, rejected).log_ratio(F.col("url")), 3).alias("ratio")
-    histogram = examples.where(calibrates).select(ratio, "blocked").groupBy("ratio", "blocked").count().collect()
+    histogram = scored.select(F.round("log_ratio", 3).alias("ratio"), "blocked").groupBy("ratio", "blocked").count()
+    histogram = histogram.collect()
     return UrlClassifier(accepted, rejected, *_logistic_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T))
 
 
@@ -95,7 +93,7 @@ def judge_urls(
     by the classifier. Each row is judged by itself, also if its id is null or repeated. Other columns are left out.
     """
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"))
-    scored = _with_rule(urls, rules).withColumn("log_ratio", classifier.log_ratio(F.col("url")))
+    scored = _with_rule(classifier.with_log_ratio(urls), rules)
     probability = classifier.block_probability(F.col("log_ratio"))
     verdict = F.coalesce("rule.verdict", F.when(probability > max_probability, BLOCK).otherwise(ALLOW))
     return scored.select(

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from math import log
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from entrylens.llm.markov import fit_markov_model
@@ -30,28 +29,38 @@ def steps_of(text, order):
         yield characters[at], [tuple(characters[at - back : at]) for back in range(order + 1)]
 
 
-@pytest.mark.parametrize("max_grams", [25, 10_000])
-def test_likelihoods_equal_the_witten_bell_recursion_with_pruning(spark, max_grams):
+@pytest.mark.parametrize("broadcast", [0, 25, 10_000])
+def test_likelihoods_equal_the_whole_witten_bell_recursion_however_little_is_broadcast(spark, broadcast):
     followers = defaultdict(Counter)
     for character, contexts in (step for text in TEXTS for step in steps_of(text, 3)):
         for context in contexts:
             followers[context][character] += 1
     followers = {context: counts for context, counts in followers.items() if counts.total() >= 4}
-    ranking = sorted((count for counts in followers.values() for count in counts.values()), reverse=True)
-    pruned_up_to = ranking[max_grams] if max_grams < len(ranking) else 0
 
     def probability(character, contexts):
         value = 1 / 256
         for counts in filter(None, map(followers.get, contexts)):
-            kept = Counter({key: count for key, count in counts.items() if count > pruned_up_to})
-            whole = counts.total() + len(counts)
-            value = (kept[character] + (whole - kept.total()) * value) / whole
+            value = (counts[character] + len(counts) * value) / (counts.total() + len(counts))
         return value
 
-    model = fit_markov_model(table(spark, zip(TEXTS), "text string"), 3, min_context_count=4, max_grams=max_grams)
+    model = fit_markov_model(table(spark, zip(TEXTS), "text string"), 3, 4, broadcast)
     texts = [*TEXTS, "unseen", "ab" * 5000]
     expected = [np.mean([log(probability(*step)) for step in steps_of(text, 3)]) for text in texts]
-    assert len(model.grams) <= max_grams and model.mean_log_likelihoods(pa.array(texts)) == pytest.approx(expected)
+    rows = table(spark, enumerate(texts), "id long, text string")
+    found = [score for _, score in rows_of(model.with_mean_log_likelihood(rows, rows.text, "score"), "id", "score")]
+    assert len(model.common.keys) <= broadcast and found == pytest.approx(expected)
+
+
+def test_urls_get_the_same_probabilities_when_most_grams_must_be_looked_up(spark):
+    rows = [(made_up_url(seed, "bb" if seed % 2 else "aa"), "block" if seed % 2 else "allow") for seed in range(200)]
+    examples = table(spark, rows, "url string, verdict string")
+    urls = [None, "", rows[0][0] * 10_000, *(url for url, _ in rows)]
+    new = pages(spark, [(None, rows[1][0]), (0, None), *enumerate(urls)])
+    whole, looked_up = (
+        rows_of(judge_urls(new, URL_RULES, classifier), "page_id", "verdict", "log_ratio", "block_probability")
+        for classifier in (fit_url_classifier(examples), fit_url_classifier(examples, 6, 3, 100))
+    )
+    assert len(whole) == len(urls) + 2 and looked_up == whole
 
 
 def test_new_urls_are_judged_right_and_the_probabilities_reflect_label_noise(spark):
