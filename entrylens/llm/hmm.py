@@ -1,5 +1,6 @@
 """A hidden Markov model with the scaled forward-backward recursions (Rabiner, 1989), on many sequences at once."""
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from entrylens.llm.arrays import offsets_of, owners_of, ranges
 _SMOOTHING = 1e-3
 _PSEUDO_COUNT = 0.01
 
+# Training holds the forward variables of about so many symbols at a time.
+SPAN_SYMBOLS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Hmm:
@@ -49,28 +53,44 @@ class Hmm:
         """The exact likelihood, summed over all paths of states, of each of the sequences laid end to end."""
         places, widths = _by_time(lengths)
         scales = np.empty(len(symbols))
-        for step, _, _, scale in self._forward(symbols[places], widths):
+        for step, _, _, scale in self._forward(symbols[places], widths, self.start[None]):
             scales[step] = scale
         return np.bincount(owners_of(lengths)[places], np.log10(scales), len(lengths))
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step of Baum-Welch, laid out as `zero_counts`. Counts of several batches add up."""
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, span: int = SPAN_SYMBOLS) -> np.ndarray:
+        """The expectation step of Baum-Welch, laid out as `zero_counts`. Counts of several batches add up.
+
+        It is exact for sequences of any length: the forward variables of each `span` of symbols are computed again
+        from the states expected at its start, when the backward recursion gets there.
+        """
         places, widths = _by_time(lengths)
-        symbols = symbols[places].astype(np.intp)
-        posteriors, moves = np.empty((len(self.start), len(symbols))), np.zeros_like(self.transitions)
+        firsts = offsets_of(widths)[:-1]
+        cuts = np.flatnonzero(np.diff(firsts // span)) + 1
+        spans = list(zip(np.split(symbols[places].astype(np.intp), firsts[cuts]), np.split(widths, cuts)))
+        entries = [self.start[None]]
+        for some, widths in spans[:-1]:
+            _, alpha, _, _ = deque(self._forward(some, widths, entries[-1]), maxlen=1).pop()
+            entries.append(alpha @ self.transitions)
+
+        moves, emissions = np.zeros_like(self.transitions), np.zeros(self.emissions.shape[::-1])
         ahead = np.zeros((0, len(self.start)))
-        for step, alpha, emitted, scale in reversed(list(self._forward(symbols, widths))):
-            beta = np.ones_like(alpha)
-            beta[: len(ahead)] = ahead @ self.transitions.T
-            moves += alpha[: len(ahead)].T @ ahead
-            posteriors[:, step] = (alpha * beta).T
-            ahead = emitted * beta / scale[:, None]
-        emissions = np.transpose([np.bincount(symbols, weights, len(self.emissions)) for weights in posteriors])
-        return np.vstack([posteriors[:, : widths[0]].sum(axis=1), moves * self.transitions, emissions])
-
-    def _forward(self, symbols: np.ndarray, widths: np.ndarray) -> Iterator[tuple[slice, *tuple[np.ndarray, ...]]]:
+        for (some, widths), entry in zip(reversed(spans), reversed(entries)):
+            posteriors = np.empty((len(self.start), len(some)))
+            for step, alpha, emitted, scale in reversed(list(self._forward(some, widths, entry))):
+                beta = np.ones_like(alpha)
+                beta[: len(ahead)] = ahead @ self.transitions.T
+                moves += alpha[: len(ahead)].T @ ahead
+                posteriors[:, step] = (alpha * beta).T
+                ahead = emitted * beta / scale[:, None]
+            for of_state, weights in zip(emissions, posteriors):
+                of_state += np.bincount(some, weights, len(self.emissions))
+        return np.vstack([posteriors[:, : widths[0]].sum(axis=1), moves * self.transitions, emissions.T])
+
+    def _forward(
+        self, symbols: np.ndarray, widths: np.ndarray, expected: np.ndarray
+    ) -> Iterator[tuple[slice, *tuple[np.ndarray, ...]]]:
         """Per time: its symbols' slice, forward variables scaled to sum 1, emission probabilities, and the scales."""
-        expected, ones, first = self.start[None], np.ones_like(self.start), 0
+        ones, first = np.ones_like(self.start), 0
         for width in widths.tolist():
             step, first = slice(first, first + width), first + width
             emitted = self.emissions.take(symbols[step], axis=0)

@@ -1,9 +1,10 @@
 """Scoring documents with a hidden Markov language model whose vocabulary is every word of the training corpus.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. The states emit
-frequent tokens as themselves and all others as one symbol, whose probability those share in proportion to their
-counts plus one; a word never seen counts as one more such word. So the model's fixed part is small enough to send to
-every task, while the counts of rare words, which grow with the corpus, stay in a table.
+frequent tokens as themselves and each other one as the class of its ending, which tells much of its language and part
+of speech. The words of a class share its probability in proportion to their counts plus one; a word never seen counts
+as one more word of its class. So the model's fixed part is small enough to send to every task, while the counts of
+rare words, which grow with the corpus, stay in a table.
 """
 
 from collections.abc import Iterator
@@ -18,24 +19,36 @@ from pyspark.sql import functions as F
 
 from entrylens.llm import arrays
 from entrylens.llm.frequent import most_frequent
-from entrylens.llm.hmm import Hmm
+from entrylens.llm.hmm import SPAN_SYMBOLS, Hmm
 from entrylens.llm.workers import over_slices, ship_package
 from entrylens.runtime import stage, stage_and_measure, staged_briefly
 
 # White space, so that it equals no word.
 END = "\n"
 
-_TOKENS_PER_PASS = 1 << 18
-_PARTS = "n_tokens long, n_rare long, n_others long, frequent_sum double, symbols_score double, others array<string>"
+_ENDING_BYTES = 3
+# A prime, so that all bytes of an ending count in its remainder.
+_ENDINGS = 4093
+_PARTS = "n_tokens long, n_others long, frequent_sum double, symbols_score double, others array<string>"
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The most frequent tokens, by falling count. The first `rare_symbol` of them are symbols of their own."""
+    """The most frequent tokens, by falling count. The first `own_symbols` of them are symbols of their own.
+
+    The symbols after these are the classes of all other words: `classes` has the class of each ending, and
+    `class_shares` the counts plus one of each class's words, with one more for a word never seen.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
-    rare_symbol: int
+    own_symbols: int
+    classes: np.ndarray
+    class_shares: np.ndarray
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(self.own_symbols + len(self.class_shares))
 
     def places_of(self, tokens: pa.Array) -> np.ndarray:
         """The place of each of some distinct tokens, or the vocabulary's length for one that it lacks."""
@@ -44,9 +57,13 @@ class _Vocabulary:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         return places
 
+    def symbols_at(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
+        """The symbol of each of some tokens, given their places."""
+        return np.where(places < self.own_symbols, places, self.own_symbols + self.classes[_endings(tokens)])
+
     def symbols_of(self, texts: pa.Array) -> pa.BinaryArray:
         tokens, codes, lengths = _tokens(texts)
-        symbols = np.minimum(self.places_of(tokens), self.rare_symbol).astype(np.uint16)
+        symbols = self.symbols_at(tokens, self.places_of(tokens)).astype(self.symbol_type)
         return arrays.to_binaries(symbols[codes], arrays.offsets_of(lengths))
 
 
@@ -73,9 +90,7 @@ class LanguageModel:
         rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
         rows = rows.join(self._sums_of_other_tokens(rows), "row", "left").fillna(0, ["other_known", "other_sum"])
 
-        own_counts = self.vocabulary.counts[: self.vocabulary.rare_symbol]
         all_shares = self.train_tokens + self.distinct_tokens + 1
-        rare_shares = all_shares - int(own_counts.sum()) - len(own_counts)
         tokens, other_sum = F.col("n_tokens"), F.col("other_sum")
         return rows.select(
             F.col("id").alias(id_column),
@@ -83,7 +98,7 @@ class LanguageModel:
             (tokens - F.col("n_others") + F.col("other_known")).alias("n_known"),
             F.lit(self.train_tokens).cast("long").alias("train_tokens"),
             (F.col("frequent_sum") + other_sum - tokens * log10(all_shares)).alias("base_score"),
-            (F.col("symbols_score") + other_sum - F.col("n_rare") * log10(rare_shares)).alias("score"),
+            (F.col("symbols_score") + other_sum).alias("score"),
         )
 
     def _sums_of_other_tokens(self, rows: DataFrame) -> DataFrame:
@@ -103,15 +118,14 @@ def fit_language_model(
     iterations: int = 6,
     max_symbols: int = 32_768,
     max_broadcast_tokens: int = 400_000,
-    window: int = 256,
     text_column: str = "text",
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of all documents, and train the states by `iterations` passes of Baum-Welch over all of them.
 
-    In each pass, tasks compute expected counts and Spark adds them up. Training, but not scoring, treats each
-    `window` of a text as a sequence, which bounds a task's memory. Up to `max_symbols` (below 65,536) tokens that
-    occur more than once are symbols, and tasks know the counts of up to `max_broadcast_tokens`.
+    In each pass, tasks compute expected counts and Spark adds them up. Each text is one sequence, however long. Up to
+    `max_symbols` tokens that occur more than once are symbols beside the classes of endings, and tasks know the counts
+    of up to `max_broadcast_tokens`.
 
     A null text counts as empty, and a repeated row as often as it occurs. Without documents, every word is unknown.
     """
@@ -124,15 +138,17 @@ def fit_language_model(
     frequent = most_frequent(counts, max_broadcast_tokens).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     frequencies = frequent["count"].to_numpy()
-    own = frequencies[frequencies > 1][: min(max_symbols, np.iinfo(np.uint16).max)]
-    vocabulary = _Vocabulary(frequent["token"].combine_chunks(), frequencies, len(own))
+    own = frequencies[frequencies > 1][:max_symbols]
+    tokens = frequent["token"].combine_chunks()
+    classes, class_counts, class_words = _rare_classes(counts, tokens[: len(own)], own)
+    vocabulary = _Vocabulary(tokens, frequencies, len(own), classes, class_counts + class_words + 1)
 
-    hmm = Hmm.untrained(np.append(own, total - own.sum()), states, np.random.default_rng(seed))
+    hmm = Hmm.untrained(np.append(own, class_counts), states, np.random.default_rng(seed))
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     symbols = over_slices(lambda texts: shared.value.symbols_of(texts), "binary", F.col("text"))
     with staged_briefly(texts.select(symbols.alias("symbols")), "symbols") as sequences:
         for _ in range(iterations):
-            hmm = Hmm.from_counts(_expected_counts(hmm, sequences, window))
+            hmm = Hmm.from_counts(_expected_counts(hmm, sequences, vocabulary.symbol_type))
     shared.unpersist()
     return LanguageModel(hmm, vocabulary, counts, total, distinct)
 
@@ -144,6 +160,32 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens, np.insert(codes, np.cumsum(lengths), len(words)), lengths + 1
 
 
+def _endings(tokens: pa.Array) -> np.ndarray:
+    """A hash of each token's last bytes."""
+    content, offsets = arrays.to_bytes(tokens)
+    lengths, packed = np.diff(offsets), np.zeros(len(tokens), np.int64)
+    for back in range(_ENDING_BYTES):
+        reaches = lengths > back
+        packed[reaches] |= content[offsets[1:][reaches] - 1 - back].astype(np.int64) << 8 * back
+    return packed % _ENDINGS
+
+
+def _rare_classes(counts: DataFrame, own_tokens: pa.Array, own_counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The class of each ending, and per class the total count and the number of its words that are no symbols.
+
+    Class 0 is for the endings that such words had once or never.
+    """
+    ending = over_slices(lambda tokens: pa.array(_endings(tokens)), "long", F.col("token"))
+    sums = np.zeros((_ENDINGS, 2), np.int64)
+    by_ending = counts.select(ending.alias("ending"), "count").groupBy("ending").agg(F.sum("count"), F.count("*"))
+    for place, total, words in by_ending.collect():
+        sums[place] = total, words
+    np.subtract.at(sums, _endings(own_tokens), np.column_stack([own_counts, np.ones_like(own_counts)]))
+    recurs = sums[:, 0] > 1
+    classes = np.cumsum(recurs) * recurs
+    return classes, np.bincount(classes, sums[:, 0]), np.bincount(classes, sums[:, 1])
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokenised = (_tokens(batch["text"][part]) for part in arrays.slices(batch["text"]))
@@ -154,19 +196,17 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from counts.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _expected_counts(hmm: Hmm, sequences: DataFrame, window: int) -> np.ndarray:
+def _expected_counts(hmm: Hmm, sequences: DataFrame, symbol_type: np.dtype) -> np.ndarray:
     states = [f"state_{number}" for number in range(len(hmm.start))]
-    windows_per_pass = max(1, _TOKENS_PER_PASS // window)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = hmm.zero_counts()
         for batch in batches:
-            content, offsets = arrays.to_bytes(batch["symbols"])
-            symbols, (_, lengths) = content.view(np.uint16), arrays.windows(np.diff(offsets) // 2, window)
-            starts = arrays.offsets_of(lengths)
-            for first in range(0, len(lengths), windows_per_pass):
-                some = lengths[first : first + windows_per_pass]
-                counts += hmm.expected_counts(symbols[starts[first] : starts[first + len(some)]], some)
+            # Texts of like length go together, since a step in time costs much the same for few texts as for many.
+            texts = batch["symbols"].take(pc.array_sort_indices(pc.binary_length(batch["symbols"]), "descending"))
+            for part in arrays.slices(texts, SPAN_SYMBOLS * symbol_type.itemsize):
+                content, offsets = arrays.to_bytes(texts[part])
+                counts += hmm.expected_counts(content.view(symbol_type), np.diff(offsets) // symbol_type.itemsize)
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *counts[rows].T], names=["row", *states])
 
@@ -180,16 +220,18 @@ def _expected_counts(hmm: Hmm, sequences: DataFrame, window: int) -> np.ndarray:
 def _score(hmm: Hmm, vocabulary: _Vocabulary, texts: pa.Array) -> pa.StructArray:
     """All of a text's scores that the vocabulary can give, and its `others`, the tokens that must be looked up."""
     tokens, codes, lengths = _tokens(texts)
-    places, owners = vocabulary.places_of(tokens)[codes], arrays.owners_of(lengths)
-    is_rare, is_other = places >= vocabulary.rare_symbol, places == len(vocabulary.tokens)
+    places, owners = vocabulary.places_of(tokens), arrays.owners_of(lengths)
+    symbols, is_other = vocabulary.symbols_at(tokens, places), (places == len(vocabulary.tokens))[codes]
     logarithms = np.log10(np.append(vocabulary.counts, 0) + 1)[places]
-    likelihoods = hmm.log10_likelihoods(np.minimum(places, vocabulary.rare_symbol), lengths)
+    is_rare, within_class = places >= vocabulary.own_symbols, np.zeros(len(tokens))
+    shares = vocabulary.class_shares[symbols[is_rare] - vocabulary.own_symbols]
+    within_class[is_rare] = logarithms[is_rare] - np.log10(shares)
+    likelihoods = hmm.log10_likelihoods(symbols[codes], lengths)
     others = np.bincount(owners[is_other], minlength=len(lengths))
     return arrays.to_structs(
         n_tokens=lengths,
-        n_rare=np.bincount(owners[is_rare], minlength=len(lengths)),
         n_others=others,
-        frequent_sum=np.bincount(owners, logarithms),
-        symbols_score=likelihoods + np.bincount(owners, logarithms * is_rare),
+        frequent_sum=np.bincount(owners, logarithms[codes]),
+        symbols_score=likelihoods + np.bincount(owners, within_class[codes]),
         others=arrays.to_lists(tokens.take(codes[is_other]), arrays.offsets_of(others)),
     )
