@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.operators.joins import spread
+from entrylens.operators.sieve import Sieve
+
+_HEADER = ["event_date", "user_pseudo_id", "event_timestamp", "event_name"]
 
 # Two deliveries are the same hit if they agree in these columns.
-IDENTITY = ["event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_params"]
+IDENTITY = [*_HEADER, "event_params"]
 
 COPIES_PER_BLOCK = 10_000
 
@@ -25,10 +28,18 @@ def with_hit_id(raw: DataFrame) -> DataFrame:
 
 
 def unseen_hits(incoming: DataFrame, known: DataFrame, prefer: str) -> DataFrame:
-    """One copy of each incoming hit whose `hit_id` is not known: that with the smallest value in `prefer`."""
+    """One copy of each incoming hit whose `hit_id` is not known: that with the smallest value in `prefer`.
+
+    A hit that shares its day, visitor, time and name with no other is new, and stays in the task that read it. Only
+    the rest are shuffled with their bags, and of the known hits only ids.
+    """
+    incoming, known = (hits.withColumn("_header", F.xxhash64(*_HEADER)) for hits in (incoming, known))
+    headers = incoming.select("_header").union(known.select("_header"))
+    shared = Sieve(headers.groupBy("_header").count().where("count > 1"), ["_header"])
     first_copy = F.min_by(F.struct(*incoming.columns), F.struct(prefer)).alias("hit")
-    distinct_hits = incoming.groupBy("hit_id").agg(first_copy)
-    return distinct_hits.join(known.select("hit_id").distinct(), "hit_id", "left_anti").select("hit.*")
+    distinct_hits = shared.candidates(incoming).groupBy("hit_id").agg(first_copy)
+    unknown = distinct_hits.join(shared.candidates(known).select("hit_id").distinct(), "hit_id", "left_anti")
+    return shared.others(incoming).unionByName(unknown.select("hit.*")).drop("_header")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

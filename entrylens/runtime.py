@@ -12,6 +12,12 @@ from entrylens.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nested hits take some thirty times their Parquet bytes in memory, so Spark's 128 MiB are too much for one task.
+SCAN_TASK_BYTES = 16 * 2**20
+# Each open file buffers one row group.
+OPEN_FILES_PER_TASK = 32
+ROW_GROUP_BYTES = 8 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,8 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Split even small files by row group; decoding nested hits costs far more than opening a file.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": str(SCAN_TASK_BYTES),
     # A task writes to the folders of several days at once, instead of sorting its bulky rows by day first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
     # Streams and iterations run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression makes building a plan several times slower.
@@ -49,6 +56,25 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, earlier)
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """In the jobs and streams that a block starts, a task scans about `SCAN_TASK_BYTES` at most, or one row group."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(min(configured, SCAN_TASK_BYTES))):
+        yield
+
+
+def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+    """Write a new Parquet folder with one partition per value of `column`, in any session.
+
+    Left to itself, Spark sorts each task's rows by the column, which spills bulky rows at several times their stored
+    size. Here a task keeps a file open per value, and sorts only what is left once it has met too many values.
+    """
+    spark, open_files = rows.sparkSession, str(OPEN_FILES_PER_TASK)
+    with small_scan_tasks(spark), session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", open_files):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, partitionBy=column)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

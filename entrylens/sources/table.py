@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from entrylens.runtime import write_partitioned
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import check_columns
@@ -125,7 +126,7 @@ class Table:
         work = self._root / f"_work/{name}"
         rows = rows.repartition(self.partition_column) if self.single_files else rows
         rows = rows.select(*self.schema.names).observe(counted, F.count("*").alias("rows"))
-        rows.write.parquet(work.path, partitionBy=self.partition_column)
+        write_partitioned(rows, work.path, self.partition_column)
         folders = work.children()
         stamp = re.match(r"part-\d+-([\w-]+)", (work / folders[0]).children()[0])[1] if folders else ""
         load = Load(counted.get["rows"], list(map(_value_of, folders)), sorted(set(map(_value_of, outgoing))), stamp)

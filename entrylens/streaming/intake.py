@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.plans.late_hits import possible_copies
-from entrylens.runtime import staged_briefly
+from entrylens.runtime import own_scratch, staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import STORED_HIT, as_stored
 from entrylens.sources.feed import (
@@ -58,9 +58,10 @@ class Deduplication(StreamJob):
         self.hits = self.open(BatchLog, "hits", STORED_HIT, "shard")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # Every hit here is stored with its id, and in order of time, so a batch reads no bags and few pages.
-        new = unseen_hits(with_hit_id(as_stored(batch)), possible_copies(self.hits.table, batch), prefer="received_at")
-        self.hits.append(new.sortWithinPartitions("shard", "event_timestamp"), number)
+        # Every hit here is stored with its id, and in order of arrival, so a batch reads no bags and few files.
+        known = possible_copies(self.hits.table, batch)
+        with own_scratch(self.spark):
+            self.hits.append(unseen_hits(with_hit_id(as_stored(batch)), known, prefer="received_at"), number)
 
     def result(self) -> DataFrame:
         """The nested hits, each once."""

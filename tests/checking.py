@@ -1,11 +1,15 @@
-"""Comparing Spark's results with expected rows and with DuckDB's."""
+"""Comparing Spark's results with expected rows and with DuckDB's, and measuring the work behind them."""
 
+import json
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.definitions import definition
 
@@ -39,6 +43,58 @@ class Site:
         return self._connection.execute(f"WITH {parts} SELECT * FROM ({sql})").fetchall()
 
 
+class Work:
+    """What Spark ran: the initial plans and the tasks' metrics, by the number of their SQL execution."""
+
+    def __init__(self, plans: dict[str, str], tasks: list[tuple[str, dict]]) -> None:
+        self.plans, self.tasks = plans, tasks
+
+    def of_plans(self, pattern: str) -> "Work":
+        plans = {number: plan for number, plan in self.plans.items() if re.search(pattern, plan)}
+        return Work(plans, [(number, task) for number, task in self.tasks if number in plans])
+
+    def planned(self, pattern: str) -> bool:
+        return bool(self.of_plans(pattern).plans)
+
+    @property
+    def shuffled_bytes(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for _, task in self.tasks)
+
+    @property
+    def shuffled_rows(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for _, task in self.tasks)
+
+    @property
+    def most_rows_scanned(self) -> int:
+        return max(task["Input Metrics"]["Records Read"] for _, task in self.tasks)
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Keep an event log in the folder for the length of a block. The work is known once the block has ended."""
+    context, jvm, work, executions = spark.sparkContext._jsc.sc(), spark._jvm, Work({}, []), {}
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if event["Event"].endswith("SQLExecutionStart"):
+            work.plans[str(event["executionId"])] = event["physicalPlanDescription"]
+        elif event["Event"] == "SparkListenerJobStart":
+            executions |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("spark.sql.execution.id"))
+        elif "Task Metrics" in event:
+            work.tasks.append((executions.get(event["Stage ID"]), event["Task Metrics"]))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     result = result.select(list(columns)) if columns else result
