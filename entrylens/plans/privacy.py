@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from entrylens.functions.times import day_before
 from entrylens.operators.funnels import START, TRACKED, Funnel
 from entrylens.operators.joins import matching, not_matching
+from entrylens.operators.sieve import Sieve
 from entrylens.runtime import stage
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, as_export, days_of
@@ -31,10 +32,12 @@ def erase_visitors(
     files, which still hold the erased rows.
     """
     erased = stage(requests.select("user_pseudo_id").dropna().distinct(), "erased")
+    sieve = Sieve(erased, ["user_pseudo_id"])
     for table in (hits, visitors):
-        holding = matching(table.read(), erased, "user_pseudo_id").select(table.partition_column).distinct()
-        if partitions := [row[0] for row in holding.collect()]:
-            others = not_matching(table.read(partitions), erased, "user_pseudo_id")
+        holding = matching(sieve.candidates(table.read()), erased, "user_pseudo_id").select(table.partition_column)
+        if partitions := [row[0] for row in holding.distinct().collect()]:
+            stored = table.read(partitions)
+            others = sieve.others(stored).unionByName(not_matching(sieve.candidates(stored), erased, "user_pseudo_id"))
             table.replace(partitions, others, [f"{_ERASURE}/{uuid.uuid4().hex}"])
     if markers := [f"{_ERASURE}/{key}" for key in hits.finished_keys(_ERASURE) - report.finished_keys(_ERASURE)]:
         shards = {suffix for marker in markers for suffix in hits.finished(marker).replaced}

@@ -6,6 +6,10 @@ from random import Random
 import pytest
 
 from entrylens.catalog import named_queries
+from entrylens.plans.late_hits import import_hits
+from entrylens.plans.privacy import erase_visitors
+from entrylens.plans.report_table import report_folder
+from entrylens.plans.visitors import visitor_table
 from entrylens.streaming.intake import Deduplication
 from tests.builders import DAY, crowd, frame, hit, write
 from tests.checking import measured, rows_of
@@ -46,6 +50,16 @@ def test_deduplication_shuffles_only_hits_that_may_have_a_copy(spark, tmp_path,
     assert work.shuffled_bytes < shuffle_allowance
 
 
+def test_erasure_shuffles_only_hits_that_may_be_erased(spark, tmp_path, shuffle_allowance):
+    hits = import_hits(frame(spark, [*bulky_hits(), hit(visitor=None)]), str(tmp_path / "hits"))
+    others = visitor_table(spark, str(tmp_path / "visitors")), report_folder(spark, str(tmp_path / "report"))
+    requests = frame(spark, [{"user_pseudo_id": f"v{n}"} for n in range(HITS - 10, 2 * HITS)], "user_pseudo_id string")
+    with measured(spark, tmp_path) as work:
+        erase_visitors(requests, hits, *others)
+    assert rows_of(hits.read(), "user_pseudo_id") == [(None,), *sorted((f"v{n}",) for n in range(HITS - 10))]
+    assert work.shuffled_bytes < shuffle_allowance
+
+
 @pytest.mark.parametrize(
     "name",
     [
