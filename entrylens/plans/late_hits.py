@@ -12,7 +12,7 @@ from entrylens.functions.times import DAY, HOUR, floor_to
 from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.operators.funnels import Funnel
 from entrylens.operators.hits import session_key
-from entrylens.operators.joins import matching, side_by_side
+from entrylens.operators.joins import side_by_side
 from entrylens.operators.report import GROUP, variant, with_variant
 from entrylens.plans.report_table import provisional
 from entrylens.settings import DEFAULTS, Settings
@@ -41,11 +41,10 @@ def merge_hits(hits: Table, incoming: DataFrame) -> Load:
 
 
 def possible_copies(hits: Table, incoming: DataFrame) -> DataFrame:
-    """The stored hits that have the time of an incoming hit. Other days, and files of other hours, are skipped."""
+    """The stored hits that are near an incoming hit in time. Other days, and files of other hours, are skipped."""
     shards = [row[0] for row in incoming.select(shard()).distinct().collect()]
     hour_of_day = floor_to(F.pmod("event_timestamp", F.lit(DAY)), HOUR)
-    nearby = hits.read(shards).where(near_values(incoming, "event_timestamp", shard(), hour_of_day))
-    return matching(nearby, incoming.select("event_timestamp").distinct(), "event_timestamp")
+    return hits.read(shards).where(near_values(incoming, "event_timestamp", shard(), hour_of_day))
 
 
 def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

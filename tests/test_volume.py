@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from entrylens.catalog import named_queries
-from entrylens.plans.late_hits import import_hits
+from entrylens.plans.late_hits import import_hits, merge_hits
 from entrylens.plans.privacy import erase_visitors
 from entrylens.plans.report_table import report_folder
 from entrylens.plans.visitors import visitor_table
@@ -60,6 +60,16 @@ def test_erasure_shuffles_only_hits_that_may_be_erased(spark, tmp_path, shuffle_
     assert work.shuffled_bytes < shuffle_allowance
 
 
+def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = bulky_hits()
+    hits = import_hits(frame(spark, rows[5:]), str(tmp_path / "hits"))
+    with measured(spark, tmp_path) as work:
+        load = merge_hits(hits, frame(spark, rows[:10] * 2))
+    assert rows_of(hits.read_load(load), "user_pseudo_id") == [(f"v{n}",) for n in range(5)]
+    assert work.shuffled_bytes < HITS * FILLER_BYTES / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
