@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrylens.functions.times import day_suffix, parse_day
+from entrylens.runtime import write_partitioned
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import BYTES, HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
@@ -56,7 +57,7 @@ def write_shards(raw: DataFrame, target: str) -> None:
     """
     root = Location(raw.sparkSession, target)
     if not (root.children(_PARTITION_PREFIX) and (root / "_SUCCESS").is_file()):
-        raw.withColumn("shard", shard()).write.partitionBy("shard").parquet(target)
+        write_partitioned(raw.withColumn("shard", shard()), target, "shard")
     for name in root.children(_PARTITION_PREFIX):
         (root / name).move_to(f"{target}/{SHARD_PREFIX}{name.removeprefix(_PARTITION_PREFIX)}")
 

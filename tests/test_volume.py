@@ -10,6 +10,8 @@ from entrylens.plans.late_hits import import_hits, merge_hits
 from entrylens.plans.privacy import erase_visitors
 from entrylens.plans.report_table import report_folder
 from entrylens.plans.visitors import visitor_table
+from entrylens.runtime import OPEN_FILES_PER_TASK
+from entrylens.sources.export import Export, write_shards
 from entrylens.streaming.intake import Deduplication
 from tests.builders import DAY, crowd, frame, hit, write
 from tests.checking import measured, rows_of
@@ -74,6 +76,7 @@ def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_c
     "name",
     [
         "stream_dedupe_hits",
+        "shard_hits_and_scan_range",
     ],
 )
 def test_nested_hits_are_written_without_a_sort(spark, tmp_path, name):
@@ -83,3 +86,11 @@ def test_nested_hits_are_written_without_a_sort(spark, tmp_path, name):
         named_queries()[name](spark, str(tmp_path)).collect()
     assert work.planned(r"WriteFiles\nInput .*event_params") and not work.planned(r"\[(shard|delivery)#\d+ ASC")
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_with_more_days_than_open_files_writes_them_all(spark, tmp_path):
+    days = [DAY - timedelta(days=age) for age in range(OPEN_FILES_PER_TASK + 3)]
+    write_shards(frame(spark, [hit(day=day) for day in days * 2]).coalesce(1), str(tmp_path / "shards"))
+    shards = Export(spark, str(tmp_path / "shards"))
+    assert shards.days() == sorted(days)
+    assert rows_of(shards.read(), "event_date") == sorted((f"{day:%Y%m%d}",) for day in days * 2)
