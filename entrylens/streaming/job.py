@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from entrylens.operators.hits import dated_hits
+from entrylens.runtime import small_scan_tasks
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import DELIVERY
 from entrylens.sources.files import Location
@@ -49,13 +50,15 @@ class StreamJob(ABC):
             recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            files.parquet(landing)
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream keeps the settings that it was started with.
+        with small_scan_tasks(self.spark):
+            return (
+                files.parquet(landing)
+                .writeStream.foreachBatch(self._on_batch)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
 
     def open[Log: BatchLog](
         self, kind: type[Log], name: str, schema: StructType, day_column: str, *keys: Sequence[str]
