@@ -80,6 +80,7 @@ def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_c
         "shard_hits_and_scan_range",
         "restate_funnel_after_late_hits",
         "stream_abandoned_tunnels",
+        "expire_hit_shards",
     ],
 )
 def test_nested_hits_are_written_without_a_sort(spark, tmp_path, name):
