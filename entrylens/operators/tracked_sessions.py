@@ -50,13 +50,15 @@ def session_pieces(hits: DataFrame) -> DataFrame:
 
 def sessions_from_pieces(pieces: DataFrame) -> DataFrame:
     """The tracked sessions, from the `session_pieces` of all parts of their hits."""
-    return _session_table(_fold_all(_measured(pieces.groupBy(*_PIECE).agg(*_merged_columns()))))
+    # Equal pieces lie in the same slice, so one shuffle serves both to merge and to fold them.
+    merged = _sliced(pieces).repartition(*SESSION, "slice").groupBy(*_PIECE, "slice").agg(*_merged_columns())
+    return _session_table(_fold_all(_measured(merged)))
 
 
 def _folded_sessions(hits: DataFrame, heavy: Heavy) -> DataFrame:
     pieces = _single_pieces(with_is_heavy(hits, heavy)).groupBy(*_PIECE).agg(*_merged_columns(), *_whole_or_piece())
     # Both branches read the one shuffle of this aggregation.
-    folded = _fold_all(pieces.where("is_heavy"))
+    folded = _fold_all(_sliced(pieces.where("is_heavy")))
     return folded.unionByName(pieces.where("NOT is_heavy").select(*folded.columns))
 
 
@@ -124,9 +126,13 @@ def _whole_or_piece() -> list[Column]:
     ]
 
 
-def _fold_all(pieces: DataFrame) -> DataFrame:
+def _sliced(pieces: DataFrame) -> DataFrame:
     minute_or_url = F.coalesce(floor_to(F.col("moment"), MINUTE), F.pmod(F.xxhash64("url"), F.lit(URL_SLICES)))
-    return _fold(_fold(pieces.withColumn("slice", minute_or_url), [*SESSION, "slice"]), SESSION)
+    return pieces.withColumn("slice", minute_or_url)
+
+
+def _fold_all(sliced: DataFrame) -> DataFrame:
+    return _fold(_fold(sliced, [*SESSION, "slice"]), SESSION)
 
 
 def _fold(pieces: DataFrame, keys: list[str]) -> DataFrame:

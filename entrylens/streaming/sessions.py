@@ -9,13 +9,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.operators.funnels import funnel_of_tallies, tally_changes
-from entrylens.operators.joins import spread
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
 from entrylens.operators.tracked_sessions import session_pieces, sessions_from_pieces
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS
 from entrylens.streaming.job import StreamJob
-from entrylens.streaming.state import KeyedLog, Touched, VersionedLog
+from entrylens.streaming.state import Added, KeyedLog, VersionedLog
 
 
 class _SessionStream(StreamJob):
@@ -33,10 +32,10 @@ class _SessionStream(StreamJob):
     def sessions_of(self, parts: DataFrame) -> DataFrame:
         """The sessions that follow from their parts of all batches."""
 
-    def update_sessions(self, batch: DataFrame, number: int) -> Touched:
+    def update_sessions(self, batch: DataFrame, number: int) -> Added:
         """Store the touched sessions anew. None is ever removed, since more hits cannot disqualify a session."""
         touched = self.parts.add(self.parts_of(self.flat(batch)), number)
-        return self.sessions.upsert(self.sessions_of(spread(self.parts.of_keys(touched))), number)
+        return self.sessions.upsert(self.sessions_of(self.parts.of_keys(touched)), number)
 
 
 class StartSessions(_SessionStream):

@@ -51,6 +51,13 @@ class Touched:
         return near_values(self.rows, "key_hash", F.shiftright("key_hash", _CELL_SHIFT))
 
 
+@dataclass(frozen=True)
+class Added(Touched):
+    """All rows that one batch has stored in a log."""
+
+    batch: int
+
+
 class KeyedLog(BatchLog):
     """Rows with their `batch`, sorted by a hash of their key, so that looking up a few keys skips most of a day."""
 
@@ -61,19 +68,20 @@ class KeyedLog(BatchLog):
     def hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", F.xxhash64(*self._key))
 
-    def add(self, rows: DataFrame, batch: int) -> Touched:
+    def add(self, rows: DataFrame, batch: int) -> Added:
         """Append a batch's rows, and give them as they are stored."""
         load = self.append(self._sorted(self.hashed(rows).withColumn("batch", F.lit(batch).cast("bigint"))), batch)
-        return Touched(self.table.read_load(load), load.written)
+        return Added(self.table.read_load(load), load.written, batch)
 
     def near(self, touched: Touched, days: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows of the touched keys, and of some others, on their days or on the given ones."""
         return self.table.read(touched.days if days is None else days).where(touched.near_keys)
 
-    def of_keys(self, touched: Touched) -> DataFrame:
-        """The stored rows that share key and day with a touched row."""
+    def of_keys(self, added: Added) -> DataFrame:
+        """The stored rows that share key and day with an added row. The added ones themselves need no join."""
         key_day = ["key_hash", self.table.partition_column]
-        return matching(self.near(touched), touched.rows.select(*key_day).distinct(), key_day)
+        of_other_batches = self.near(added).where(F.col("batch") != added.batch)
+        return added.rows.unionByName(matching(of_other_batches, added.rows.select(*key_day).distinct(), key_day))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         day = self.table.partition_column
@@ -100,7 +108,7 @@ class VersionedLog(KeyedLog):
         self._identity = list(dict.fromkeys([*key, *identity, day_column]))
         self._values = [name for name in schema.names if name not in self._identity]
 
-    def upsert(self, rows: DataFrame, batch: int) -> Touched:
+    def upsert(self, rows: DataFrame, batch: int) -> Added:
         """Store new rows, or new versions of known ones."""
         return self.add(rows.withColumn("is_removed", F.lit(False)), batch)
 

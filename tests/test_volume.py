@@ -14,6 +14,7 @@ from entrylens.runtime import OPEN_FILES_PER_TASK
 from entrylens.sources.export import Export, write_shards
 from entrylens.sources.schemas import FEED_LINE
 from entrylens.streaming.intake import Deduplication
+from entrylens.streaming.sessions import TrackedFunnel
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, write
 from tests.checking import measured, rows_of
 
@@ -99,3 +100,12 @@ def test_a_task_with_more_days_than_open_files_writes_them_all(spark, tmp_path):
     shards = Export(spark, str(tmp_path / "shards"))
     assert shards.days() == sorted(days)
     assert rows_of(shards.read(), "event_date") == sorted((f"{day:%Y%m%d}",) for day in days * 2)
+
+
+def test_the_tracked_stream_shuffles_new_pieces_three_times(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = TrackedFunnel(spark, str(tmp_path / "job"))
+    with measured(spark, tmp_path) as work:
+        job.update_sessions(frame(spark, crowd(1) + [hit(at=3 + n, visitor="v0") for n in range(1, HITS)]), 0)
+    assert rows_of(job.sessions.current(), "page_views", "unique_page_views", "pages_before_purchase") == [(HITS, 1, 1)]
+    assert work.shuffled_rows < 3.1 * HITS
