@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from entrylens.catalog import named_queries
 from entrylens.dataset import Source
+from entrylens.runtime import small_scan_tasks
 from entrylens.sources.files import Location
 
 
@@ -19,5 +20,6 @@ def run_analyses(spark: SparkSession, names: Sequence[str], source: Source, targ
     folders = {name: f"{target.rstrip('/')}/{name}" for name in names}
     if taken := [folder for folder in folders.values() if Location(spark, folder).exists()]:
         raise FileExistsError(f"{', '.join(taken)} would be overwritten")
-    for name, folder in folders.items():
-        named_queries()[name](spark, source).write.parquet(folder)
+    with small_scan_tasks(spark):
+        for name, folder in folders.items():
+            named_queries()[name](spark, source).write.parquet(folder)

@@ -12,7 +12,7 @@ from entrylens.plans.report_table import report_folder
 from entrylens.plans.visitors import visitor_table
 from entrylens.runtime import OPEN_FILES_PER_TASK
 from entrylens.sources.export import Export, write_shards
-from entrylens.sources.schemas import FEED_LINE
+from entrylens.sources.schemas import FEED_LINE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
 from entrylens.streaming.sessions import TrackedFunnel
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, write
@@ -82,12 +82,14 @@ def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_c
         "restate_funnel_after_late_hits",
         "stream_abandoned_tunnels",
         "expire_hit_shards",
+        "run_analyses_on_shards",
     ],
 )
 def test_nested_hits_are_written_without_a_sort(spark, tmp_path, name):
     rows = crowd(2, day=DAY - timedelta(days=8)) + crowd(2)
     write(tmp_path / "web_hits.parquet", [row | {"received_at": rows[-1]["received_at"]} for row in rows])
     write(tmp_path / "hit_feed.parquet", feed_lines([payload(hit())]), FEED_LINE)
+    write(tmp_path / "tracking_codes.parquet", [], TRACKING_CODE)
     with measured(spark, tmp_path) as work:
         named_queries()[name](spark, str(tmp_path)).collect()
     assert work.planned(r"WriteFiles\nInput .*event_params") and not work.planned(r"\[(shard|delivery)#\d+ ASC")
