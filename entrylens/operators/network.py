@@ -16,7 +16,8 @@ from entrylens.runtime import stage, stage_and_measure
 
 STEPS_PER_PASS = 8
 EDGES_PER_LANE = 200_000
-BROADCAST_NODES = 500_000
+# A broadcast state passes through the driver at every step, so only one of about a megabyte is broadcast.
+BROADCAST_NODES = 10_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def prepared_network(nodes: DataFrame, edges: DataFrame, *, base: Column, weight
         .selectExpr("node", "id", "coalesce(new_base, base) AS base", "coalesce(lanes, 1) AS lanes"),
         "nodes",
     )
-    partitions = 1 + (node_count + edge_count) // EDGES_PER_LANE
+    # Unless the state is broadcast, Spark would shuffle links that lie in a single partition anew for every join.
+    partitions = max(1 if node_count <= BROADCAST_NODES else 2, 1 + (node_count + edge_count) // EDGES_PER_LANE)
     links = stage(_links(edges, nodes), "links").repartition(partitions, "id", "lane").persist()
     try:
         # Spark relies on the partitioning of a cache only once it is filled.

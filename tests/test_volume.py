@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from entrylens.catalog import named_queries
+from entrylens.operators.network import STEPS_PER_PASS
+from entrylens.operators.propagation import solve_linear
 from entrylens.plans.late_hits import import_hits, merge_hits
 from entrylens.plans.privacy import erase_visitors
 from entrylens.plans.report_table import report_folder
@@ -113,3 +115,15 @@ def test_the_tracked_stream_shuffles_new_pieces_three_times(spark, tmp_path, set
         job.update_sessions(frame(spark, crowd(1) + [hit(at=3 + n, visitor="v0") for n in range(1, HITS)]), 0)
     assert rows_of(job.sessions.current(), "page_views", "unique_page_views", "pages_before_purchase") == [(HITS, 1, 1)]
     assert work.shuffled_rows < 3.1 * HITS
+
+
+def test_steps_over_a_large_graph_neither_broadcast_its_state_nor_move_its_edges(spark, tmp_path):
+    size, degree = 12_000, 10
+    nodes = spark.range(size).selectExpr("id AS node", "1D AS base")
+    edges = spark.range(size * degree).selectExpr(f"id div {degree} AS source", f"id % {size} AS target", ".05D weight")
+    with measured(spark, tmp_path) as work:
+        values = solve_linear(nodes, edges, tolerance=1e-6)
+    assert [value for _, value in rows_of(values)] == pytest.approx([2] * size)
+    steps = work.of_plans("change_0")
+    assert not steps.planned("BroadcastExchange")
+    assert 0 < steps.shuffled_rows < len(steps.plans) * STEPS_PER_PASS * size * degree / 2
