@@ -88,6 +88,7 @@ def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_c
         "stream_live_traffic",
         "stream_purchase_last_touch",
         "stream_inactivity_visits",
+        "stream_session_upsert",
     ],
 )
 def test_nested_hits_are_written_without_a_sort(spark, tmp_path, name):
