@@ -10,6 +10,7 @@ from entrylens.operators.profiles import funnel_per_profile
 from entrylens.operators.sessions import all_sessions, first_in_scope_hits
 from entrylens.operators.start_sessions import start_sessions
 from entrylens.operators.tracked_sessions import tracked_sessions
+from entrylens.runtime import small_scan_tasks, stage
 
 
 def flatten_hits(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,4 +63,5 @@ def tracked_entry_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def funnel_per_settings(spark: SparkSession, source: Source) -> DataFrame:
     """The entry-page funnel of every team's profile."""
     data = Dataset(spark, source)
-    return funnel_per_profile(data.hits(), data.profiles())
+    with small_scan_tasks(spark):
+        return stage(funnel_per_profile(data.hits(), data.profiles()), "funnels")

@@ -14,7 +14,7 @@ from entrylens.plans.report_table import report_folder
 from entrylens.plans.visitors import visitor_table
 from entrylens.runtime import OPEN_FILES_PER_TASK
 from entrylens.sources.export import Export, write_shards
-from entrylens.sources.schemas import FEED_LINE, TRACKING_CODE
+from entrylens.sources.schemas import FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
 from entrylens.streaming.sessions import TrackedFunnel
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, write
@@ -129,3 +129,18 @@ def test_steps_over_a_large_graph_neither_broadcast_its_state_nor_move_its_edges
     steps = work.of_plans("change_0")
     assert not steps.planned("BroadcastExchange")
     assert 0 < steps.shuffled_rows < len(steps.plans) * STEPS_PER_PASS * size * degree / 2
+
+
+@pytest.mark.parametrize("name", ["funnel_per_settings"])
+def test_a_task_sorts_no_more_hits_by_session_when_there_are_more_files(spark, tmp_path, set_conf, name):
+    # Each file counts as 10 MiB, and Spark would give one task as many as fit in 128.
+    set_conf("spark.sql.files.openCostInBytes", "10m")
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    for number in range(8):
+        write(tmp_path / "web_hits.parquet" / f"{number}.parquet", crowd(10, label=f"f{number}v"))
+    profile = dict(zip(FUNNEL_PROFILE.names, ["all", ["internet"], ["fibre"], [], "purchase", True, "type_page", 1]))
+    write(tmp_path / "funnel_settings.parquet", [profile], FUNNEL_PROFILE)
+    with measured(spark, tmp_path) as work:
+        assert named_queries()[name](spark, str(tmp_path)).collect()
+    assert 0 < work.of_plans("event_params").most_rows_scanned <= 2 * len(crowd(10))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
