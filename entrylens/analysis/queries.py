@@ -17,6 +17,7 @@ from entrylens.analysis import (
     reconciliation,
 )
 from entrylens.dataset import Dataset, Source
+from entrylens.operators.first_conversion import SESSION_ORDER
 from entrylens.operators.funnels import tracked_funnel
 from entrylens.operators.queries import session_facts, start_session_facts, tracked_session_facts
 from entrylens.operators.tracked_sessions import tracked_sessions
@@ -56,7 +57,10 @@ def pages_to_conversion_distribution(spark: SparkSession, source: Source) -> Dat
 
 def time_to_conversion_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact quantiles of the time to purchase, by universe and device."""
-    return conversion.wait_quantiles(session_facts(spark, source))
+    sessions = session_facts(
+        spark, source, ["univers_affichage", "device", "start_time", "purchase_time", "is_converted"]
+    )
+    return conversion.wait_quantiles(sessions)
 
 
 def universe_cross_sell(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,12 +70,15 @@ def universe_cross_sell(spark: SparkSession, source: Source) -> DataFrame:
 
 def funnel_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel for every dashboard filter on day, universe and device."""
-    return conversion.subtotals(session_facts(spark, source))
+    flags = ["is_user_logged", "is_progressed", "is_converted"]
+    sessions = session_facts(spark, source, ["event_date", "univers_affichage", "device", "user_pseudo_id", *flags])
+    return conversion.subtotals(sessions)
 
 
 def rolling_entry_page_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry page's conversion rate and visitors over seven days."""
-    return entry_pages.rolling_conversion(session_facts(spark, source))
+    sessions = session_facts(spark, source, ["entry_page", "user_pseudo_id", "event_date", "is_converted"])
+    return entry_pages.rolling_conversion(sessions)
 
 
 def top_entry_pages(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,17 +93,20 @@ def revenue_by_entry_page(spark: SparkSession, source: Source) -> DataFrame:
 
 def entry_page_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Entry pages whose sessions are split over spellings that differ in case, fragment or a last slash."""
-    return entry_pages.spellings(session_facts(spark, source))
+    sessions = session_facts(spark, source, ["entry_page", "is_converted"])
+    return entry_pages.spellings(sessions)
 
 
 def funnel_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per marketing channel, by the register as it stood on each day."""
-    return campaigns.channel_funnel(session_facts(spark, source), Dataset(spark, source).tracking_codes())
+    sessions = session_facts(spark, source, ["event_date", "id_tracking", "is_progressed", "is_converted"])
+    return campaigns.channel_funnel(sessions, Dataset(spark, source).tracking_codes())
 
 
 def tracking_register_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The tracking codes in use that the register gives no channel, and why."""
-    return campaigns.register_gaps(session_facts(spark, source), Dataset(spark, source).tracking_codes())
+    sessions = session_facts(spark, source, ["event_date", "id_tracking", "is_converted"])
+    return campaigns.register_gaps(sessions, Dataset(spark, source).tracking_codes())
 
 
 def tracking_first_vs_last(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,7 +127,8 @@ def multi_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
 
 def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Conversions per channel, by how many would be lost without it."""
-    return channel_paths.removal_effects(session_facts(spark, source), Dataset(spark, source).tracking_codes())
+    sessions = session_facts(spark, source, [*SESSION_ORDER, "user_pseudo_id", "id_tracking", "is_converted"])
+    return channel_paths.removal_effects(sessions, Dataset(spark, source).tracking_codes())
 
 
 def converted_session_hits(spark: SparkSession, source: Source) -> DataFrame:
@@ -183,12 +194,14 @@ def stitch_identities(spark: SparkSession, source: Source) -> DataFrame:
 
 def cross_device_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """Where persons start, where they buy, and after how many sessions."""
-    return people.cross_device(session_facts(spark, source), stitch_identities(spark, source))
+    sessions = session_facts(spark, source, [*SESSION_ORDER, "user_pseudo_id", "device", "is_converted"])
+    return people.cross_device(sessions, stitch_identities(spark, source))
 
 
 def visitor_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many visitors return and convert, by the day of their first visit."""
-    return people.cohorts(session_facts(spark, source))
+    sessions = session_facts(spark, source, ["user_pseudo_id", "event_date", "is_converted"])
+    return people.cohorts(sessions)
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -210,7 +223,8 @@ def funnel_after_session_repair(spark: SparkSession, source: Source) -> DataFram
 
 def midnight_split_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions that daily runs cut at midnight, and the conversions that lose their code that way."""
-    return data_quality.midnight_splits(session_facts(spark, source))
+    sessions = session_facts(spark, source, ["session_key", "event_date", "id_tracking", "hits", "is_converted"])
+    return data_quality.midnight_splits(sessions)
 
 
 def robot_visitors(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """Named queries for hits, sessions and funnels. Each takes a session and a `Source`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.dataset import Dataset, Source
@@ -29,9 +31,10 @@ def parameter_catalog(spark: SparkSession, source: Source) -> DataFrame:
     return parameters.catalog(Dataset(spark, source).raw_hits())
 
 
-def session_facts(spark: SparkSession, source: Source) -> DataFrame:
+def session_facts(spark: SparkSession, source: Source, columns: Sequence[str] = ("*",)) -> DataFrame:
     """All sessions, as the base for further analysis."""
-    return all_sessions(Dataset(spark, source).hits())
+    with small_scan_tasks(spark):
+        return stage(all_sessions(Dataset(spark, source).hits()).select(*columns), "sessions")
 
 
 def first_in_scope_hit(spark: SparkSession, source: Source) -> DataFrame:

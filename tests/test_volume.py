@@ -131,7 +131,7 @@ def test_steps_over_a_large_graph_neither_broadcast_its_state_nor_move_its_edges
     assert 0 < steps.shuffled_rows < len(steps.plans) * STEPS_PER_PASS * size * degree / 2
 
 
-@pytest.mark.parametrize("name", ["funnel_per_settings"])
+@pytest.mark.parametrize("name", ["funnel_per_settings", "session_facts", "visitor_cohorts"])
 def test_a_task_sorts_no_more_hits_by_session_when_there_are_more_files(spark, tmp_path, set_conf, name):
     # Each file counts as 10 MiB, and Spark would give one task as many as fit in 128.
     set_conf("spark.sql.files.openCostInBytes", "10m")
