@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from entrylens.functions.times import day_before
 from entrylens.operators.funnels import START, TRACKED, Funnel
 from entrylens.plans.report_table import finish_days, open_report, provisional
+from entrylens.runtime import small_scan_tasks, stage
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, as_export
 from entrylens.sources.table import Load
@@ -16,6 +17,21 @@ from entrylens.sources.table import Load
 log = logging.getLogger(__name__)
 
 
+class ComputedFunnels:
+    """Funnels that are computed when first needed and then kept. Hits that arrive after that are not in them."""
+
+    def __init__(self) -> None:
+        self._reports: dict[tuple, DataFrame] = {}
+
+    def report(self, funnel: Funnel, export: Export, first: date, last: date, settings: Settings) -> DataFrame:
+        """The rows of a funnel from one day to another."""
+        key = (funnel.sessions, funnel.rollup, export.path, max(first, export.first), min(last, export.last), settings)
+        if key not in self._reports:
+            with small_scan_tasks(export.spark):
+                self._reports[key] = stage(funnel.report(export.read_range(first, last), settings), "funnel")
+        return self._reports[key]
+
+
 def append_funnels(
     spark: SparkSession,
     source: str | Export,
@@ -24,18 +40,23 @@ def append_funnels(
     last: date = date.max,
     funnels: Sequence[Funnel] = (START, TRACKED),
     settings: Settings = DEFAULTS,
+    computed: ComputedFunnels | None = None,
 ) -> list[Load]:
     """Append the funnels of a range of days to a report, given by its path or its name, and leave its rows alone.
 
     After a stop, a funnel's new rows of a day are all there or none. Every finished run appends, so two of them store
-    a day twice; `run_nightly`, `backfill` and `reload_days` are the forms that can be repeated.
+    a day twice; `run_nightly`, `backfill` and `reload_days` are the forms that can be repeated. Calls that append
+    the same days to several reports should share one `computed`.
     """
     export, report = as_export(spark, source), open_report(spark, target, funnels)
     days = [first] if first == last else export.days(first, last)
     export.check(days)
     loads = []
     for funnel in funnels:
-        rows = funnel.report(export.read_range(first, last), settings)
+        if computed is None:
+            rows = funnel.report(export.read_range(first, last), settings)
+        else:
+            rows = computed.report(funnel, export, first, last, settings)
         loads.append(report.append(rows.to(report.schema), provisional(funnel, days)))
         log.info("appended %d rows of the %s funnel", loads[-1].row_count, funnel.name)
     return loads

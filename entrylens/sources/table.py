@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entrylens.runtime import write_partitioned
+from entrylens.runtime import small_scan_tasks, write_partitioned
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import check_columns
@@ -197,7 +197,8 @@ class CatalogTable:
         """Add rows, those of one partition in one file, and then leave markers."""
         counted = Observation()
         rows = rows.repartition(self.partition_column).to(self.schema)
-        rows.observe(counted, F.count("*").alias("rows")).write.insertInto(self.name)
+        with small_scan_tasks(self.spark):
+            rows.observe(counted, F.count("*").alias("rows")).write.insertInto(self.name)
         if properties := ", ".join(f"'entrylens.{marker}' = '{counted.get['rows']}'" for marker in markers):
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({properties})", {"name": self.name})
         return Load(counted.get["rows"])

@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
+from entrylens import Settings
 from entrylens.catalog import named_queries
 from entrylens.operators.network import STEPS_PER_PASS
 from entrylens.operators.propagation import solve_linear
+from entrylens.plans import daily
 from entrylens.plans.late_hits import import_hits, merge_hits
 from entrylens.plans.privacy import erase_visitors
 from entrylens.plans.report_table import report_folder
@@ -144,3 +146,18 @@ def test_a_task_sorts_no_more_hits_by_session_when_there_are_more_files(spark, t
         assert named_queries()[name](spark, str(tmp_path)).collect()
     assert 0 < work.of_plans("event_params").most_rows_scanned <= 2 * len(crowd(10))
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_funnels_for_several_reports_are_computed_once_per_range_and_settings(spark, tmp_path):
+    source, computed = write(tmp_path / "hits.parquet", crowd(2)), daily.ComputedFunnels()
+
+    def appended(name, min_sessions=2, last=DAY):
+        settings = Settings(start_min_sessions=min_sessions, tracked_min_sessions=min_sessions)
+        daily.append_funnels(spark, source, str(tmp_path / name), last=last, settings=settings, computed=computed)
+        return rows_of(report_folder(spark, str(tmp_path / name)).read())
+
+    rows = appended("first")
+    with measured(spark, tmp_path) as work:
+        assert appended("second") == rows and len(rows) == 2
+    assert not work.planned("ReadSchema.*event_params")
+    assert appended("stricter", min_sessions=3) == appended("earlier", last=DAY - timedelta(days=1)) == []
