@@ -43,7 +43,8 @@ def with_shares(edges: DataFrame) -> DataFrame:
     """Add each edge's `share` of the moves that leave its page."""
     totals = edges.groupBy("from_page").agg(F.sum("moves").alias("moves_out"))
     share = (F.col("moves") / F.col("moves_out")).alias("share")
-    return join_lookup(edges, totals, "from_page").select(*edges.columns, share)
+    # Every edge has its total. An inner join would allow Spark to broadcast the edges, with two URLs each.
+    return join_lookup(edges, totals, "from_page", "left").select(*edges.columns, share)
 
 
 def engagement(hits: DataFrame, heavy: Heavy = None) -> DataFrame:

@@ -92,10 +92,11 @@ def prepared_network(nodes: DataFrame, edges: DataFrame, *, base: Column, weight
 
 
 def _with_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Names such as URLs compress so well that Spark would broadcast far more than their stored size suggests."""
     return (
         spread(edges)
-        .join(nodes.selectExpr("node AS source", "id"), "source")
-        .join(nodes.selectExpr("node AS target", "id AS target_id", "base"), "target")
+        .join(nodes.selectExpr("node AS source", "id").hint("merge"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS target_id", "base").hint("merge"), "target")
         .select("id", "target_id", "weight", "base")
     )
 

@@ -4,10 +4,11 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from entrylens import Settings
 from entrylens.catalog import named_queries
-from entrylens.operators.network import STEPS_PER_PASS
+from entrylens.operators.network import STEPS_PER_PASS, prepared_network
 from entrylens.operators.propagation import solve_linear
 from entrylens.plans import daily
 from entrylens.plans.late_hits import import_hits, merge_hits
@@ -133,6 +134,16 @@ def test_steps_over_a_large_graph_neither_broadcast_its_state_nor_move_its_edges
     assert 0 < steps.shuffled_rows < len(steps.plans) * STEPS_PER_PASS * size * degree / 2
 
 
+def test_the_names_of_nodes_are_not_broadcast_to_number_the_edges(spark, tmp_path):
+    nodes = spark.range(50).selectExpr("string(id) AS node", "1D AS base")
+    edges = spark.range(100).selectExpr("string(id div 2) AS source", "string(id % 50) AS target", "0.1D AS weight")
+    unchanged = {"base": F.col("base"), "weight": F.col("weight")}
+    with measured(spark, tmp_path) as work, prepared_network(nodes, edges, **unchanged) as network:
+        assert network.links.count() == 150
+    numbering = work.of_plans(r"\bsource#")
+    assert numbering.plans and not numbering.planned("BroadcastExchange")
+
+
 @pytest.mark.parametrize("name", ["funnel_per_settings", "session_facts", "visitor_cohorts"])
 def test_a_task_sorts_no_more_hits_by_session_when_there_are_more_files(spark, tmp_path, set_conf, name):
     # Each file counts as 10 MiB, and Spark would give one task as many as fit in 128.
