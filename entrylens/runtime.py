@@ -17,6 +17,8 @@ SCAN_TASK_BYTES = 16 * 2**20
 # Each open file buffers one row group.
 OPEN_FILES_PER_TASK = 32
 ROW_GROUP_BYTES = 8 * 2**20
+# For tables that grow with the hits. Snappy, Spark's default, hardly shrinks the digits of ids and times.
+BULK_CODEC = "zstd"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -64,15 +66,16 @@ def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+def write_partitioned(rows: DataFrame, folder: str, column: str, codec: str | None = None) -> None:
     """Write a new Parquet folder with one partition per value of `column`, in any session.
 
     Left to itself, Spark sorts each task's rows by the column, which spills bulky rows at several times their stored
     size. Here a task keeps a file open per value, and sorts only what is left once it has met too many values.
+    Without a `codec`, files are compressed with the session's.
     """
     spark, open_files = rows.sparkSession, str(OPEN_FILES_PER_TASK)
     with small_scan_tasks(spark), session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", open_files):
-        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, partitionBy=column)
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, partitionBy=column, compression=codec)
 
 
 def shared_folder(spark: SparkSession) -> str:

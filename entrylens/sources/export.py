@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrylens.functions.times import day_suffix, parse_day
-from entrylens.runtime import write_partitioned
+from entrylens.runtime import BULK_CODEC, write_partitioned
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import BYTES, HIT, INTEGER, REQUIRED_HIT, TEXT, check_columns, record
@@ -40,7 +40,7 @@ def is_dated_between(first: date, last: date) -> Column:
 
 def hit_table(spark: SparkSession, path: str) -> Table:
     """Nested hits stored by day. The funnel jobs accept such a table as their source."""
-    table = Table(spark, path, STORED_HIT, "shard")
+    table = Table(spark, path, STORED_HIT, "shard", codec=BULK_CODEC)
     check_columns(table.schema, STORED_HIT, path)
     return table
 

@@ -51,14 +51,23 @@ class Table:
 
     With `single_files` a write gives one file per partition, so a reader sees all of its rows there or none. That
     suits aggregates. Without it each task writes the rows that it has, which spares bulky tables a shuffle.
+    New files are compressed with `codec`, by default the session's; stored ones may have any.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_column: str, *, single_files: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_column: str,
+        *,
+        single_files: bool = False,
+        codec: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.single_files = single_files
+        self.codec = codec
         self._root = Location(spark, self.path)
         self._finish_renames()
         folders = self._root.children()
@@ -126,7 +135,7 @@ class Table:
         work = self._root / f"_work/{name}"
         rows = rows.repartition(self.partition_column) if self.single_files else rows
         rows = rows.select(*self.schema.names).observe(counted, F.count("*").alias("rows"))
-        write_partitioned(rows, work.path, self.partition_column)
+        write_partitioned(rows, work.path, self.partition_column, self.codec)
         folders = work.children()
         stamp = re.match(r"part-\d+-([\w-]+)", (work / folders[0]).children()[0])[1] if folders else ""
         load = Load(counted.get["rows"], list(map(_value_of, folders)), sorted(set(map(_value_of, outgoing))), stamp)

@@ -64,6 +64,10 @@ class Work:
     def shuffled_rows(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for _, task in self.tasks)
 
+    @property
+    def written_bytes(self) -> int:
+        return sum(task["Output Metrics"]["Bytes Written"] for _, task in self.tasks)
+
     @property
     def most_rows_scanned(self) -> int:
         return max(task["Input Metrics"]["Records Read"] for _, task in self.tasks)

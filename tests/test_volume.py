@@ -172,3 +172,12 @@ def test_funnels_for_several_reports_are_computed_once_per_range_and_settings(sp
         assert appended("second") == rows and len(rows) == 2
     assert not work.planned("ReadSchema.*event_params")
     assert appended("stricter", min_sessions=3) == appended("earlier", last=DAY - timedelta(days=1)) == []
+
+
+def test_imported_and_merged_hits_are_stored_compactly(spark, tmp_path):
+    rows = bulky_hits()
+    with measured(spark, tmp_path) as work:
+        hits = import_hits(frame(spark, rows[: HITS // 2]), str(tmp_path / "hits"))
+        merge_hits(hits, frame(spark, rows))
+    assert rows_of(Export(spark, hits.path).read()) == rows_of(frame(spark, rows))
+    assert 0 < work.written_bytes < 0.7 * HITS * FILLER_BYTES
