@@ -57,7 +57,7 @@ def write_shards(raw: DataFrame, target: str) -> None:
     """
     root = Location(raw.sparkSession, target)
     if not (root.children(_PARTITION_PREFIX) and (root / "_SUCCESS").is_file()):
-        write_partitioned(raw.withColumn("shard", shard()), target, "shard")
+        write_partitioned(raw.withColumn("shard", shard()), target, "shard", BULK_CODEC)
     for name in root.children(_PARTITION_PREFIX):
         (root / name).move_to(f"{target}/{SHARD_PREFIX}{name.removeprefix(_PARTITION_PREFIX)}")
 

@@ -181,3 +181,11 @@ def test_imported_and_merged_hits_are_stored_compactly(spark, tmp_path):
         merge_hits(hits, frame(spark, rows))
     assert rows_of(Export(spark, hits.path).read()) == rows_of(frame(spark, rows))
     assert 0 < work.written_bytes < 0.7 * HITS * FILLER_BYTES
+
+
+def test_daily_shards_are_stored_compactly(spark, tmp_path):
+    raw = frame(spark, bulky_hits())
+    with measured(spark, tmp_path) as work:
+        write_shards(raw, str(tmp_path / "shards"))
+    assert rows_of(Export(spark, str(tmp_path / "shards")).read()) == rows_of(raw)
+    assert 0 < work.written_bytes < 0.7 * HITS * FILLER_BYTES
