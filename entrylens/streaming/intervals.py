@@ -42,7 +42,7 @@ class _IntervalStream(StreamJob):
 
     @abstractmethod
     def rows_of(self, signals: DataFrame) -> DataFrame:
-        """The result for the signals of any number of batches."""
+        """The result for the signals of any number of batches. They come from a join by key, so spread them first."""
 
     def process(self, batch: DataFrame, number: int) -> None:
         added = self.signals.add(self._dated_signals(self.flat(batch)), number)
@@ -60,7 +60,7 @@ class _IntervalStream(StreamJob):
         is_needed = same_key & time.between(since - self.looks_back, until + self.looks_ahead)
 
         days, nearby = self._surroundings(added, reach)
-        derived = self._dated_rows(spread(matching(nearby, spans, is_needed)))
+        derived = self._dated_rows(matching(nearby, spans, is_needed))
         stored = self.rows.before(matching(self.rows.near(added, days), spans, is_affected), number)
         self.rows.change(stored, matching(derived.where(F.col("day").isin(days)), spans, is_affected), number)
 
@@ -100,7 +100,7 @@ class PurchaseLastTouch(_IntervalStream):
     def rows_of(self, signals: DataFrame) -> DataFrame:
         # Touches have no transaction, so they sort before the purchases of the same instant.
         order = ["event_timestamp", "transaction_id"]
-        instants = signals.groupBy("session_key", *order).agg(F.max("id_tracking").alias("id_tracking"))
+        instants = spread(signals).groupBy("session_key", *order).agg(F.max("id_tracking").alias("id_tracking"))
         touch = timed_record(F.col("id_tracking").isNotNull(), "id_tracking")
         recent = F.when(F.col("touch.event_timestamp") >= F.col("event_timestamp") - self.looks_back, F.col("touch"))
         return (
@@ -133,7 +133,7 @@ class AbandonedTunnels(_IntervalStream):
         following, time = F.col("following"), F.col("event_timestamp")
         return (
             Timeline(["session_key"], ["event_timestamp"])
-            .with_neighbours(self._instants(signals), "event_timestamp")
+            .with_neighbours(self._instants(spread(signals)), "event_timestamp")
             .where(~F.col("is_converting") & (following.isNull() | (following > time + self.looks_ahead)))
             .select("session_key", time.alias("abandoned_at"), "type_page")
         )
@@ -180,8 +180,10 @@ class LiveTraffic(_IntervalStream):
 
     def rows_of(self, signals: DataFrame) -> DataFrame:
         slot = F.col("event_timestamp")
+        # With each visitor's slots in one task, their copies for the three windows are counted without a shuffle.
         return (
-            signals.withColumn("window_start", F.explode(F.sequence(slot - self.looks_ahead, slot, F.lit(self.slide))))
+            signals.repartition("univers_affichage", "user_pseudo_id")
+            .withColumn("window_start", F.explode(F.sequence(slot - self.looks_ahead, slot, F.lit(self.slide))))
             .groupBy("window_start", "univers_affichage")
             .agg(*sums("hits", "page_views", "converting_hits"), F.count_distinct("user_pseudo_id").alias("visitors"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrylens.functions.times import utc_micros
-from entrylens.runtime import scratch_folder, write_partitioned
+from entrylens.runtime import BULK_CODEC, scratch_folder, write_partitioned
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.files import Location
 from entrylens.sources.frames import over_all_cores
@@ -40,4 +40,4 @@ def _write_deliveries(rows: DataFrame, deliveries: int, folder: str) -> None:
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0]
     delivery = sum((arrival > cut).cast("int") for cut in cuts)
-    write_partitioned(over_all_cores(rows).withColumn("delivery", delivery), folder, "delivery")
+    write_partitioned(over_all_cores(rows).withColumn("delivery", delivery), folder, "delivery", BULK_CODEC)

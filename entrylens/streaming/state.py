@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from entrylens.functions.ranges import near_values
 from entrylens.operators.joins import matching, side_by_side
+from entrylens.runtime import BULK_CODEC
 from entrylens.sources.export import DELIVERY
 from entrylens.sources.schemas import FLAG, INTEGER, record
 from entrylens.sources.table import Load, Partition, Table
@@ -22,7 +23,7 @@ class BatchLog:
     """Rows that each batch appends once, however often it is replayed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str) -> None:
-        self.table = Table(spark, path, schema, day_column)
+        self.table = Table(spark, path, schema, day_column, codec=BULK_CODEC)
         self._grown_days: set[str] = set()
 
     def append(self, rows: DataFrame, batch: int) -> Load:

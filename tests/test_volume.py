@@ -19,6 +19,8 @@ from entrylens.runtime import OPEN_FILES_PER_TASK
 from entrylens.sources.export import Export, write_shards
 from entrylens.sources.schemas import FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
+from entrylens.streaming.intervals import LiveTraffic
+from entrylens.streaming.replay import replay
 from entrylens.streaming.sessions import TrackedFunnel
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, write
 from tests.checking import measured, rows_of
@@ -189,3 +191,18 @@ def test_daily_shards_are_stored_compactly(spark, tmp_path):
         write_shards(raw, str(tmp_path / "shards"))
     assert rows_of(Export(spark, str(tmp_path / "shards")).read()) == rows_of(raw)
     assert 0 < work.written_bytes < 0.7 * HITS * FILLER_BYTES
+
+
+def test_replayed_hits_are_delivered_compactly(spark, tmp_path):
+    with measured(spark, tmp_path) as work:
+        job = replay(LiveTraffic, frame(spark, bulky_hits()))
+    assert rows_of(job.result(), "hits", "visitors") == [(HITS, HITS)] * 3
+    assert 0 < work.written_bytes < 0.7 * HITS * FILLER_BYTES
+
+
+def test_live_traffic_does_not_shuffle_a_visitor_once_per_window(spark, tmp_path):
+    job, rows = LiveTraffic(spark, str(tmp_path / "job")), [hit(visitor=f"v{n}") for n in range(HITS)]
+    with measured(spark, tmp_path) as work:
+        job.process(frame(spark, [*rows, hit(at=600, visitor="v0"), hit(visitor=None)]), 0)
+    assert rows_of(job.result(), "hits", "visitors") == [(1, 1), (HITS + 1, HITS), *[(HITS + 2, HITS)] * 2]
+    assert work.shuffled_rows < 3.5 * HITS
