@@ -44,6 +44,10 @@ class _IntervalStream(StreamJob):
     def rows_of(self, signals: DataFrame) -> DataFrame:
         """The result for the signals of any number of batches. They come from a join by key, so spread them first."""
 
+    def spans_with_rows(self, spans: DataFrame, signals: DataFrame) -> DataFrame:
+        """The spans, less any whose `span_key` has no signal that gives a row or ever gave one."""
+        return spans
+
     def process(self, batch: DataFrame, number: int) -> None:
         added = self.signals.add(self._dated_signals(self.flat(batch)), number)
         if not added.days:
@@ -60,6 +64,7 @@ class _IntervalStream(StreamJob):
         is_needed = same_key & time.between(since - self.looks_back, until + self.looks_ahead)
 
         days, nearby = self._surroundings(added, reach)
+        spans = self.spans_with_rows(spans, nearby)
         derived = self._dated_rows(matching(nearby, spans, is_needed))
         stored = self.rows.before(matching(self.rows.near(added, days), spans, is_affected), number)
         self.rows.change(stored, matching(derived.where(F.col("day").isin(days)), spans, is_affected), number)
@@ -97,6 +102,10 @@ class PurchaseLastTouch(_IntervalStream):
         )
         return signals.distinct()
 
+    def spans_with_rows(self, spans: DataFrame, signals: DataFrame) -> DataFrame:
+        buyers = signals.where(F.col("transaction_id").isNotNull()).select(F.col(self.key).alias("span_key"))
+        return spans.join(buyers.distinct(), "span_key", "left_semi")
+
     def rows_of(self, signals: DataFrame) -> DataFrame:
         # Touches have no transaction, so they sort before the purchases of the same instant.
         order = ["event_timestamp", "transaction_id"]

@@ -19,10 +19,10 @@ from entrylens.runtime import OPEN_FILES_PER_TASK
 from entrylens.sources.export import Export, write_shards
 from entrylens.sources.schemas import FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
-from entrylens.streaming.intervals import LiveTraffic
+from entrylens.streaming.intervals import LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.replay import replay
 from entrylens.streaming.sessions import TrackedFunnel
-from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, write
+from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, purchase, tracking, write
 from tests.checking import measured, rows_of
 
 HITS, FILLER_BYTES = 1000, 4000
@@ -206,3 +206,14 @@ def test_live_traffic_does_not_shuffle_a_visitor_once_per_window(spark, tmp_path
         job.process(frame(spark, [*rows, hit(at=600, visitor="v0"), hit(visitor=None)]), 0)
     assert rows_of(job.result(), "hits", "visitors") == [(1, 1), (HITS + 1, HITS), *[(HITS + 2, HITS)] * 2]
     assert work.shuffled_rows < 3.5 * HITS
+
+
+def test_touches_are_put_in_order_only_once_their_session_has_a_purchase(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = PurchaseLastTouch(spark, str(tmp_path / "job"))
+    touches = [tracking(f"c{n}", at=n % 10, visitor=f"v{n // 10}") for n in range(HITS)]
+    with measured(spark, tmp_path) as work:
+        job.process(frame(spark, [*touches, purchase(5, visitor="v0")]), 0)
+    job.process(frame(spark, [purchase(60, visitor="v1")]), 1)
+    assert rows_of(job.result(), "session_key", "id_tracking") == [("v0-1", "c5"), ("v1-1", "c19")]
+    assert work.shuffled_rows < 4 * HITS
