@@ -113,10 +113,16 @@ class VersionedLog(KeyedLog):
         """Store new rows, or new versions of known ones."""
         return self.add(rows.withColumn("is_removed", F.lit(False)), batch)
 
-    def change(self, old: DataFrame, new: DataFrame, batch: int) -> None:
-        """Put `new` rows in the place of `old` ones, by storing only those that differ or are gone."""
+    def change(self, old: DataFrame, new: DataFrame, batch: int, fresh: DataFrame | None = None) -> None:
+        """Put `new` rows in the place of `old` ones, by storing only those that differ or are gone.
+
+        `fresh` are further new rows that surely replace none, and so are spared the shuffle of the comparison.
+        """
         differing = side_by_side(self._identity, self._values, old=old, new=new).where("NOT old <=> new")
-        self.add(differing.select(*self._identity, "new.*", F.col("new").isNull().alias("is_removed")), batch)
+        versions = differing.select(*self._identity, "new.*", F.col("new").isNull().alias("is_removed"))
+        if fresh is not None:
+            versions = versions.unionByName(fresh.withColumn("is_removed", F.lit(False)))
+        self.add(versions, batch)
 
     def current(self) -> DataFrame:
         """All rows as they stand."""

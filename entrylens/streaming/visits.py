@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from entrylens.functions.times import MINUTE, epoch_day, floor_to
 from entrylens.operators.joins import join_lookup, matching
-from entrylens.runtime import staged_briefly
+from entrylens.operators.sieve import Sieve
+from entrylens.runtime import own_scratch, staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import FLAG, INTEGER, TEXT, record
 from entrylens.streaming.job import StreamJob
@@ -43,9 +44,12 @@ class InactivityVisits(StreamJob):
             with (
                 staged_briefly(self.shares.before(versions, number), "shares") as affected,
                 staged_briefly(_join_up(affected.drop("day").unionByName(new)), "shares") as joined,
+                own_scratch(self.spark),
             ):
-                self.shares.change(affected, joined, number)
-                self.visits.change(_visits(affected), _visits(joined), number)
+                returning = Sieve(affected, ["user_pseudo_id"])
+                revised, fresh = returning.candidates(joined), returning.others(joined)
+                self.shares.change(affected, revised, number, fresh)
+                self.visits.change(_visits(affected), _visits(revised), number, _visits(fresh))
 
     def result(self) -> DataFrame:
         return self.visits.current().drop("day")

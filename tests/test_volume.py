@@ -22,6 +22,7 @@ from entrylens.streaming.intake import Deduplication
 from entrylens.streaming.intervals import LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.replay import replay
 from entrylens.streaming.sessions import TrackedFunnel
+from entrylens.streaming.visits import InactivityVisits
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, purchase, tracking, write
 from tests.checking import measured, rows_of
 
@@ -217,3 +218,21 @@ def test_touches_are_put_in_order_only_once_their_session_has_a_purchase(spark,
     job.process(frame(spark, [purchase(60, visitor="v1")]), 1)
     assert rows_of(job.result(), "session_key", "id_tracking") == [("v0-1", "c5"), ("v1-1", "c19")]
     assert work.shuffled_rows < 4 * HITS
+
+
+def test_only_visits_of_returning_visitors_are_compared_with_stored_ones(spark, tmp_path):
+    job = InactivityVisits(spark, str(tmp_path / "job"))
+    job.process(frame(spark, [hit(visitor="v0")]), 0)
+    with measured(spark, tmp_path) as work:
+        job.process(frame(spark, [hit(at=60, visitor=f"v{n}") for n in range(HITS)]), 1)
+    assert rows_of(job.result(), "user_pseudo_id", "hits") == sorted((f"v{n}", 1 if n else 2) for n in range(HITS))
+    assert 0 < work.of_plans(r"\bold#").shuffled_rows < 3.5 * HITS
+
+
+def test_visits_stay_right_when_every_visitor_passes_the_sieve(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.sieve.WORDS", 1)
+    job = InactivityVisits(spark, str(tmp_path / "job"))
+    for number, visitors in enumerate([range(600), range(300, 900)]):
+        job.process(frame(spark, [hit(at=number, visitor=f"v{n}") for n in visitors]), number)
+    expected = sorted((f"v{n}", 2 if 300 <= n < 600 else 1) for n in range(900))
+    assert rows_of(job.result(), "user_pseudo_id", "hits") == expected
