@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from entrylens.operators.funnels import funnel_of_tallies, tally_changes
 from entrylens.operators.start_sessions import finish_summaries, merge_summaries, summarise
 from entrylens.operators.tracked_sessions import session_pieces, sessions_from_pieces
+from entrylens.runtime import own_scratch
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS
 from entrylens.streaming.job import StreamJob
@@ -47,6 +48,13 @@ class StartSessions(_SessionStream):
     def sessions_of(self, parts: DataFrame) -> DataFrame:
         return finish_summaries(merge_summaries(parts))
 
+    def update_sessions(self, batch: DataFrame, number: int) -> Added:
+        """Most sessions lie within one batch. Their one summary is whole, so only the others are merged."""
+        touched = self.parts.add(self.parts_of(self.flat(batch)), number)
+        with own_scratch(self.spark):
+            whole, split = self.parts.fresh_and_recurring(touched)
+            return self.sessions.upsert(finish_summaries(whole).unionByName(self.sessions_of(split)), number)
+
     def process(self, batch: DataFrame, number: int) -> None:
         self.update_sessions(batch, number)
 

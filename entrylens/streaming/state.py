@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from entrylens.functions.ranges import near_values
 from entrylens.operators.joins import matching, side_by_side
+from entrylens.operators.sieve import Sieve
 from entrylens.runtime import BULK_CODEC
 from entrylens.sources.export import DELIVERY
 from entrylens.sources.schemas import FLAG, INTEGER, record
@@ -84,6 +85,16 @@ class KeyedLog(BatchLog):
         of_other_batches = self.near(added).where(F.col("batch") != added.batch)
         return added.rows.unionByName(matching(of_other_batches, added.rows.select(*key_day).distinct(), key_day))
 
+    def fresh_and_recurring(self, added: Added) -> tuple[DataFrame, DataFrame]:
+        """Added rows whose key and day no other batch has, and all stored rows of the other added keys and days.
+
+        Only hashes are shuffled to tell them apart. The second may also hold all rows of a few keys that got none.
+        """
+        key_day, stored = ["key_hash", self.table.partition_column], self.near(added)
+        of_other_batches = stored.where(F.col("batch") != added.batch).select(*key_day).distinct()
+        recurring = Sieve(of_other_batches.join(added.rows.select(*key_day).distinct(), key_day), key_day)
+        return recurring.others(added.rows), recurring.candidates(stored)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         day = self.table.partition_column
         return rows.hint("rebalance", day).sortWithinPartitions(day, "key_hash")

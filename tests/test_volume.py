@@ -21,7 +21,7 @@ from entrylens.sources.schemas import FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
 from entrylens.streaming.intervals import LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.replay import replay
-from entrylens.streaming.sessions import TrackedFunnel
+from entrylens.streaming.sessions import StartSessions, TrackedFunnel
 from entrylens.streaming.visits import InactivityVisits
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, purchase, tracking, write
 from tests.checking import measured, rows_of
@@ -236,3 +236,26 @@ def test_visits_stay_right_when_every_visitor_passes_the_sieve(spark, tmp_path,
         job.process(frame(spark, [hit(at=number, visitor=f"v{n}") for n in visitors]), number)
     expected = sorted((f"v{n}", 2 if 300 <= n < 600 else 1) for n in range(900))
     assert rows_of(job.result(), "user_pseudo_id", "hits") == expected
+
+
+def test_an_upsert_does_not_shuffle_the_summaries_of_untouched_sessions(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = StartSessions(spark, str(tmp_path / "job"))
+    urls = {f"v{n}": "/?" + Random(n).randbytes(FILLER_BYTES // 2).hex() for n in range(HITS)}
+    late = {"v0": "/earlier"} | {f"w{n}": "/new" for n in range(HITS)}
+    job.process(frame(spark, [hit("session_start", 5, visitor=name, url=url) for name, url in urls.items()]), 0)
+    with measured(spark, tmp_path) as work:
+        job.process(frame(spark, [hit("session_start", visitor=name, url=url) for name, url in late.items()]), 1)
+    expected = sorted((f"{name}-1", url) for name, url in (urls | late).items())
+    assert rows_of(job.result(), "session_key", "entry_url") == expected
+    assert work.shuffled_bytes < HITS * FILLER_BYTES / 4
+
+
+def test_sessions_stay_right_when_every_key_passes_the_sieve(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.sieve.WORDS", 1)
+    job = StartSessions(spark, str(tmp_path / "job"))
+    for number, visitors in enumerate([range(600), range(300, 900)]):
+        rows = [hit(name, visitor=f"v{n}") for n in visitors for name in ("session_start", "page_view")]
+        job.process(frame(spark, rows), number)
+    expected = sorted((f"v{n}-1", 2 if 300 <= n < 600 else 1) for n in range(900))
+    assert rows_of(job.result(), "session_key", "page_views") == expected
