@@ -8,15 +8,16 @@ import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entrylens.functions.times import day_before
 from entrylens.operators.funnels import START, TRACKED, Funnel
 from entrylens.operators.joins import matching, not_matching
 from entrylens.operators.sieve import Sieve
-from entrylens.runtime import stage
+from entrylens.runtime import stage, staged_briefly
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import Export, as_export, days_of
-from entrylens.sources.table import Table, day_markers, unfinished_days
+from entrylens.sources.table import Partition, Table, day_markers, unfinished_days
 
 _ERASURE = "erasure"
 _IDENTIFYING = ["session_key", "entry_time", "entry_url"]
@@ -34,11 +35,11 @@ def erase_visitors(
     erased = stage(requests.select("user_pseudo_id").dropna().distinct(), "erased")
     sieve = Sieve(erased, ["user_pseudo_id"])
     for table in (hits, visitors):
-        holding = matching(sieve.candidates(table.read()), erased, "user_pseudo_id").select(table.partition_column)
-        if partitions := [row[0] for row in holding.distinct().collect()]:
-            stored = table.read(partitions)
-            others = sieve.others(stored).unionByName(not_matching(sieve.candidates(stored), erased, "user_pseudo_id"))
-            table.replace(partitions, others, [f"{_ERASURE}/{uuid.uuid4().hex}"])
+        partitions, files_with_bystanders = _search(table, erased, sieve)
+        if partitions:
+            candidates = sieve.candidates(table.read_files(files_with_bystanders))
+            kept = sieve.others(table.read(partitions)).unionByName(not_matching(candidates, erased, "user_pseudo_id"))
+            table.replace(partitions, kept, [f"{_ERASURE}/{uuid.uuid4().hex}"])
     if markers := [f"{_ERASURE}/{key}" for key in hits.finished_keys(_ERASURE) - report.finished_keys(_ERASURE)]:
         shards = {suffix for marker in markers for suffix in hits.finished(marker).replaced}
         start, tracked = (funnel.report(hits.read(shards), settings) for funnel in (START, TRACKED))
@@ -75,5 +76,19 @@ def archive_expired_shards(
     return folders
 
 
+def _search(table: Table, erased: DataFrame, sieve: Sieve) -> tuple[set[Partition], list[str]]:
+    """The partitions that hold an erased visitor, and their files that hold a bystander.
+
+    A bystander passes the sieve without having asked for erasure. In all other files, every candidate is to go.
+    """
+    rows = table.read().select("user_pseudo_id", table.partition_column, F.input_file_name().alias("file"))
+    with staged_briefly(sieve.candidates(rows).distinct(), "candidates") as candidates:
+        holding = matching(candidates, erased, "user_pseudo_id").withColumn("file", F.lit(None))
+        bystanders = not_matching(candidates, erased, "user_pseudo_id")
+        places = holding.unionByName(bystanders).select(table.partition_column, "file").distinct().collect()
+    partitions = {partition for partition, file in places if file is None}
+    return partitions, [file for partition, file in places if file is not None and partition in partitions]
+
+
 def _anonymous_sessions(export: Export, funnel: Funnel, days: list[date], settings: Settings) -> DataFrame:
     return funnel.sessions(export.read_days(days), settings).drop(*_IDENTIFYING)

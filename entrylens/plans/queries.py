@@ -26,8 +26,9 @@ from entrylens.plans.ingest import feed_hits, ingest_feed, validate_feed
 from entrylens.plans.report_table import compact_report, report_folder
 from entrylens.plans.visitors import load_visitors, visitor_profiles, visitor_table
 from entrylens.runtime import remove_from_scratch, scratch_folder, stage
-from entrylens.sources.export import Export, is_dated_between, write_shards
-from entrylens.sources.frames import no_rows, over_all_cores
+from entrylens.sources.export import INVALID_SHARD, Export, is_dated_between, write_shards
+from entrylens.sources.frames import few_rows, no_rows, over_all_cores
+from entrylens.sources.schemas import INTEGER, TEXT, record
 from entrylens.sources.table import Table
 
 _MONTHLY_ANALYSES = ("top_entry_pages", "funnel_by_channel")
@@ -188,7 +189,7 @@ def erase_visitors(spark: SparkSession, source: Source) -> DataFrame:
 
     def stored(prefix: str) -> list[DataFrame]:
         profiles = visitor_profiles(visitors).selectExpr(_as_text("first_date"), f"1 AS {prefix}profiles")
-        return [hits.read().selectExpr("event_date", f"1 AS {prefix}hits"), profiles]
+        return [_hit_counts(hits).withColumnRenamed("hits", f"{prefix}hits"), profiles]
 
     before = stage(_daily_sums(*stored("erased_")), "balance")
     for folder in privacy.erase_visitors(data.erasure_requests(), hits, visitors, report, data.settings):
@@ -243,6 +244,13 @@ def _daily_sums(*parts: DataFrame) -> DataFrame:
     return stacked.groupBy("event_date").agg(*sums(*stacked.columns[1:])).fillna(0)
 
 
+def _hit_counts(hits: Table) -> DataFrame:
+    """Rows whose `hits` add up to those of each date text. Only the invalid shard mixes texts and has to be read."""
+    counts = hits.row_counts(set(hits.partitions()) - {INVALID_SHARD})
+    dated = few_rows(hits.spark, list(counts.items()), record(event_date=TEXT, hits=INTEGER))
+    return dated.unionByName(hits.read([INVALID_SHARD]).selectExpr("event_date", "1 AS hits"))
+
+
 def _report_copy(data: Dataset) -> str:
     folder = scratch_folder(data.spark, "report")
     cores = data.spark.sparkContext.defaultParallelism

@@ -16,12 +16,13 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entrylens.runtime import small_scan_tasks, write_partitioned
+from entrylens.runtime import session_setting, small_scan_tasks, write_partitioned
 from entrylens.sources.files import Location
 from entrylens.sources.frames import no_rows
 from entrylens.sources.schemas import check_columns
@@ -107,6 +108,20 @@ class Table:
         """The rows that one load wrote, as long as its files have not been replaced."""
         return self._scan([f"{self.partition_column}={value}/*{load.stamp}*" for value in load.written])
 
+    def read_files(self, uris: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, named as by `input_file_name`."""
+        return self._scan([unquote("/".join(uri.split("/")[-2:])) for uri in uris])
+
+    def row_counts(self, partitions: Iterable[Partition]) -> dict[Partition, int]:
+        """The number of rows in each of the partitions that has any. Only the footers of their files are read."""
+        # Of Spark's two Parquet readers, only the newer one can answer a count from footers.
+        with (
+            session_setting(self.spark, "spark.sql.sources.useV1SourceList", ""),
+            session_setting(self.spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        ):
+            counts = self.read(partitions).groupBy(self.partition_column).count().collect()
+        return {partition: count for partition, count in counts if count}
+
     def append(self, rows: DataFrame, markers: Iterable[str] = ()) -> Load:
         """Add rows, and leave markers together with them."""
         return self._publish(rows, [], markers)

@@ -68,6 +68,10 @@ class Work:
     def written_bytes(self) -> int:
         return sum(task["Output Metrics"]["Bytes Written"] for _, task in self.tasks)
 
+    @property
+    def rows_scanned(self) -> int:
+        return sum(task["Input Metrics"]["Records Read"] for _, task in self.tasks)
+
     @property
     def most_rows_scanned(self) -> int:
         return max(task["Input Metrics"]["Records Read"] for _, task in self.tasks)

@@ -16,8 +16,8 @@ from entrylens.plans.privacy import erase_visitors
 from entrylens.plans.report_table import report_folder
 from entrylens.plans.visitors import visitor_table
 from entrylens.runtime import OPEN_FILES_PER_TASK
-from entrylens.sources.export import Export, write_shards
-from entrylens.sources.schemas import FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
+from entrylens.sources.export import Export, as_stored, write_shards
+from entrylens.sources.schemas import ERASURE_REQUEST, FEED_LINE, FUNNEL_PROFILE, TRACKING_CODE
 from entrylens.streaming.intake import Deduplication
 from entrylens.streaming.intervals import LiveTraffic, PurchaseLastTouch
 from entrylens.streaming.replay import replay
@@ -72,6 +72,33 @@ def test_erasure_shuffles_only_hits_that_may_be_erased(spark, tmp_path, shuffle_
     assert work.shuffled_bytes < shuffle_allowance
 
 
+def test_erasure_rereads_only_files_in_which_a_kept_visitor_passes_the_sieve(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("entrylens.operators.sieve.WORDS", 1)
+    hits = import_hits(frame(spark, [hit(visitor=f"v{n}") for n in range(HITS)]), str(tmp_path / "100% of hits"))
+    kept = [hit(visitor=name) for name in (None, "", "v1 ", "v1 ")] + [hit(day=DAY - timedelta(days=1))]
+    hits.append(as_stored(frame(spark, kept)))
+    others = visitor_table(spark, str(tmp_path / "visitors")), report_folder(spark, str(tmp_path / "report"))
+    requests = frame(spark, [{"user_pseudo_id": f"v{n}"} for n in range(HITS)] + [{}], ERASURE_REQUEST)
+    with measured(spark, tmp_path) as work:
+        erase_visitors(requests, hits, *others)
+    assert rows_of(hits.read(), "user_pseudo_id") == rows_of(frame(spark, kept), "user_pseudo_id")
+    assert HITS < work.of_plans(r"WriteFiles\nInput .*event_params").rows_scanned < 2.1 * HITS
+
+
+def test_the_balance_of_an_erasure_reads_only_badly_dated_hits(spark, tmp_path):
+    rows = [hit(visitor="kept")] * HITS + [hit(visitor=None), hit(), hit(), hit(day=DAY - timedelta(days=1))]
+    rows += [hit(visitor=name, columns={"event_date": text}) for name in ("v", None) for text in (None, "", "invalid")]
+    write(tmp_path / "web_hits.parquet", rows)
+    requests = [{"user_pseudo_id": name} for name in ("v", "v", None)]
+    write(tmp_path / "erasure_requests.parquet", requests, ERASURE_REQUEST)
+    with measured(spark, tmp_path) as work:
+        balance = named_queries()["erase_visitors"](spark, str(tmp_path))
+        found = rows_of(balance, "event_date", "erased_hits", "hits")
+    assert found == [(None, 1, 1), ("", 1, 1), ("20240406", 1, 0), ("20240407", 2, HITS + 1), ("invalid", 1, 1)]
+    assert 0 < work.of_plans(r"erased_hits|BatchScan").rows_scanned < HITS / 10
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = bulky_hits()
