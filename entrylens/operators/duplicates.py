stream_dedupe_hits: scan batches less often, hash each hit once

Symptom: Deduplication decoded every batch five times and computed the SHA-256 id of every hit twice.
Evidence: On 2.76 million hits it read 23,672,175 rows, with 15 batch scans in 39 stages. Two scans per batch only found its days and time ranges, and picking out the few suspected copies took 31 CPU s because all hits were converted and hashed first.
Fix: Find days and time ranges in one pass, skipped while nothing is stored. Hash and convert hits only after they are split into surely new ones and suspected copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2227 -> 2098 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 5.55 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12242 -> 9633 s, shuffle 4.45 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 40.43 -> 33.21 GB, longest task 96 -> 80 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2217 -> 1957 s, shuffle 0.63 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 5.53 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -31,15 +31,17 @@ def unseen_hits(incoming: DataFrame, known: DataFrame, prefer: str) -> DataFrame
     """One copy of each incoming hit whose `hit_id` is not known: that with the smallest value in `prefer`.
 
     A hit that shares its day, visitor, time and name with no other is new, and stays in the task that read it. Only
-    the rest are shuffled with their bags, and of the known hits only ids.
+    the rest are shuffled with their bags, and of the known hits only ids. Incoming hits get their `hit_id` here, after
+    that split: Spark would compute an earlier one for every hit on both sides.
     """
     incoming, known = (hits.withColumn("_header", F.xxhash64(*_HEADER)) for hits in (incoming, known))
     headers = incoming.select("_header").union(known.select("_header"))
     shared = Sieve(headers.groupBy("_header").count().where("count > 1"), ["_header"])
-    first_copy = F.min_by(F.struct(*incoming.columns), F.struct(prefer)).alias("hit")
-    distinct_hits = shared.candidates(incoming).groupBy("hit_id").agg(first_copy)
+    surely_new, doubtful = with_hit_id(shared.others(incoming)), with_hit_id(shared.candidates(incoming))
+    first_copy = F.min_by(F.struct(*doubtful.columns), F.struct(prefer)).alias("hit")
+    distinct_hits = doubtful.groupBy("hit_id").agg(first_copy)
     unknown = distinct_hits.join(shared.candidates(known).select("hit_id").distinct(), "hit_id", "left_anti")
-    return shared.others(incoming).unionByName(unknown.select("hit.*")).drop("_header")
+    return surely_new.unionByName(unknown.select("hit.*")).drop("_header")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -17,6 +17,7 @@ from entrylens.operators.report import GROUP, variant, with_variant
 from entrylens.plans.report_table import provisional
 from entrylens.settings import DEFAULTS, Settings
 from entrylens.sources.export import DELIVERY, as_stored, days_of, hit_table, shard
+from entrylens.sources.frames import few_rows
 from entrylens.sources.schemas import REPORT, REPORT_DIMENSIONS, REPORT_MEASURES, TEXT, record
 from entrylens.sources.table import Load, Table
 
@@ -36,15 +37,21 @@ def merge_hits(hits: Table, incoming: DataFrame) -> Load:
     New hits go into new files, so no stored day is rewritten.
     """
     known = with_hit_id(possible_copies(hits, incoming))
-    new = unseen_hits(with_hit_id(as_stored(incoming)), known, prefer="line_id")
+    new = unseen_hits(as_stored(incoming), known, prefer="line_id")
     return hits.append(new, [f"{DELIVERY}/{uuid.uuid4().hex}"])
 
 
 def possible_copies(hits: Table, incoming: DataFrame) -> DataFrame:
     """The stored hits that are near an incoming hit in time. Other days, and files of other hours, are skipped."""
-    shards = [row[0] for row in incoming.select(shard()).distinct().collect()]
-    hour_of_day = floor_to(F.pmod("event_timestamp", F.lit(DAY)), HOUR)
-    return hits.read(shards).where(near_values(incoming, "event_timestamp", shard(), hour_of_day))
+    if not hits.partitions():
+        return hits.read()
+    time = "event_timestamp"
+    hours = incoming.groupBy(shard().alias("shard"), floor_to(F.pmod(time, F.lit(DAY)), HOUR).alias("hour"))
+    # The first and last time of each shard's 24 hours give both the days and the ranges, from one pass.
+    first_and_last = hours.agg(F.explode(F.array(F.min(time), F.max(time))).alias(time))
+    borders = first_and_last.collect()
+    near = near_values(few_rows(hits.spark, borders, first_and_last.schema).coalesce(1), time, "shard", "hour")
+    return hits.read({row.shard for row in borders}).where(near)
 
 
 def merge_balance(hits: Table, merge: Load, incoming: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

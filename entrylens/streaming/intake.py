@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrylens.operators.duplicates import unseen_hits, with_hit_id
+from entrylens.operators.duplicates import unseen_hits
 from entrylens.plans.late_hits import possible_copies
 from entrylens.runtime import own_scratch, staged_briefly
 from entrylens.settings import DEFAULTS, Settings
@@ -61,7 +61,7 @@ class Deduplication(StreamJob):
         # Every hit here is stored with its id, and in order of arrival, so a batch reads no bags and few files.
         known = possible_copies(self.hits.table, batch)
         with own_scratch(self.spark):
-            self.hits.append(unseen_hits(with_hit_id(as_stored(batch)), known, prefer="received_at"), number)
+            self.hits.append(as_stored(unseen_hits(batch, known, prefer="received_at")), number)
 
     def result(self) -> DataFrame:
         """The nested hits, each once."""

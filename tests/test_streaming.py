@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from entrylens import Settings
+from entrylens.operators.duplicates import with_hit_id
+from entrylens.sources.export import as_stored
 from entrylens.sources.schemas import INTEGER, record
 from entrylens.streaming.intake import Deduplication, FeedIngest
 from entrylens.streaming.intervals import AbandonedTunnels, LiveTraffic, PurchaseLastTouch
@@ -63,6 +65,16 @@ def test_hits_are_still_known_after_restarts_and_compaction(deliver, monkeypatch
     assert len(job.result().inputFiles()) == 2
 
 
+def test_hits_with_null_fields_keep_their_stored_id_and_are_known_again(spark, tmp_path):
+    rows = [hit(columns={name: None}) for name in ("event_date", "user_pseudo_id", "event_name", "event_params")]
+    rows += [hit(columns={"event_params": [None, {"key": None, "value": None}]}), hit(at=7200)]
+    untimed = hit(columns={"event_timestamp": None})
+    job = Deduplication(spark, str(tmp_path))
+    for number, batch in enumerate([[], rows[::2] * 2, [], [untimed] * 2, rows * 2]):
+        job.process(frame(spark, batch), number)
+    assert rows_of(job.result(), "hit_id") == rows_of(with_hit_id(as_stored(frame(spark, [*rows, untimed]))), "hit_id")
+
+
 def test_a_job_with_tables_but_no_checkpoint_refuses_to_start(spark, tmp_path, deliver):
     Deduplication(spark, str(tmp_path / "job")).process(frame(spark, [hit()]), 0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):

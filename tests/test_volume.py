@@ -1,5 +1,6 @@
 """How much the jobs shuffle, sort, broadcast and hold in a task. All hits are made up."""
 
+import re
 from datetime import timedelta
 from random import Random
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from entrylens import Settings
 from entrylens.catalog import named_queries
+from entrylens.operators.duplicates import unseen_hits, with_hit_id
 from entrylens.operators.network import STEPS_PER_PASS, prepared_network
 from entrylens.operators.propagation import solve_linear
 from entrylens.plans import daily
@@ -62,6 +64,24 @@ def test_deduplication_shuffles_only_hits_that_may_have_a_copy(spark, tmp_path,
     assert work.shuffled_bytes < shuffle_allowance
 
 
+def test_deduplication_reads_its_first_batch_three_times_and_later_ones_four_times(spark, tmp_path):
+    job = Deduplication(spark, str(tmp_path / "job"))
+    for number, (day, passes) in enumerate([(DAY - timedelta(days=1), 3), (DAY, 4)]):
+        folder, rows = tmp_path / str(number), [hit(visitor=f"v{n}", day=day) for n in [0, *range(HITS)]]
+        batch = spark.read.parquet(write(folder / "batch.parquet", rows))
+        with measured(spark, folder) as work:
+            job.process(batch, number)
+        assert HITS < work.rows_scanned < (passes + 0.1) * HITS
+    assert job.result().count() == 2 * HITS
+
+
+def test_ids_are_computed_after_hits_are_split_by_the_sieve(spark, tmp_path):
+    batch = spark.read.parquet(write(tmp_path / "batch.parquet", crowd(2) * 2))
+    new = unseen_hits(batch, with_hit_id(frame(spark, [])), prefer="received_at")
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == len(re.findall(r"sha2\(.*\n.*Join Left(?:Semi|Anti)", plan)) == 2
+
+
 def test_erasure_shuffles_only_hits_that_may_be_erased(spark, tmp_path, shuffle_allowance):
     hits = import_hits(frame(spark, [*bulky_hits(), hit(visitor=None)]), str(tmp_path / "hits"))
     others = visitor_table(spark, str(tmp_path / "visitors")), report_folder(spark, str(tmp_path / "report"))
