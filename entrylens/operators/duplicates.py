@@ -24,15 +24,16 @@ def digest(*columns: str) -> Column:
 
 def with_hit_id(raw: DataFrame) -> DataFrame:
     """Set `hit_id`, which all deliveries of one nested hit share."""
-    return raw.withColumn("hit_id", digest(*IDENTITY))
+    # A digest is never null. Unless Spark knows that, a join on it hashes every scanned hit just to test for null.
+    return raw.withColumn("hit_id", F.coalesce(digest(*IDENTITY), F.lit(b"")))
 
 
 def unseen_hits(incoming: DataFrame, known: DataFrame, prefer: str) -> DataFrame:
     """One copy of each incoming hit whose `hit_id` is not known: that with the smallest value in `prefer`.
 
     A hit that shares its day, visitor, time and name with no other is new, and stays in the task that read it. Only
-    the rest are shuffled with their bags, and of the known hits only ids. Incoming hits get their `hit_id` here, after
-    that split: Spark would compute an earlier one for every hit on both sides.
+    the rest are shuffled with their bags, and of the known hits only ids. Incoming hits, and known ones that lack the
+    column, get their `hit_id` here, after that split: Spark would compute an earlier one for every hit on each side.
     """
     incoming, known = (hits.withColumn("_header", F.xxhash64(*_HEADER)) for hits in (incoming, known))
     headers = incoming.select("_header").union(known.select("_header"))
@@ -40,7 +41,9 @@ def unseen_hits(incoming: DataFrame, known: DataFrame, prefer: str) -> DataFrame
     surely_new, doubtful = with_hit_id(shared.others(incoming)), with_hit_id(shared.candidates(incoming))
     first_copy = F.min_by(F.struct(*doubtful.columns), F.struct(prefer)).alias("hit")
     distinct_hits = doubtful.groupBy("hit_id").agg(first_copy)
-    unknown = distinct_hits.join(shared.candidates(known).select("hit_id").distinct(), "hit_id", "left_anti")
+    alike = shared.candidates(known)
+    known_ids = (alike if "hit_id" in alike.columns else with_hit_id(alike)).select("hit_id").distinct()
+    unknown = distinct_hits.join(known_ids, "hit_id", "left_anti")
     return surely_new.unionByName(unknown.select("hit.*")).drop("_header")
 
 

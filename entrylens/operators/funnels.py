@@ -1,8 +1,8 @@
 """The two entry-page funnels: sessions rolled up to daily progression and conversion rates."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, replace
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,3 +171,12 @@ TRACKED = Funnel(
     columns=REPORT.names,
 )
 FUNNELS = {funnel.name: funnel for funnel in (START, TRACKED)}
+
+
+def tracked_over(*raw_parts: DataFrame) -> Funnel:
+    """`TRACKED` for several runs over any of these nested hits, which are searched for heavy visitors only once.
+
+    Whoever is heavy in some of the hits is heavy in all of them, and counting more visitors as heavy changes no row.
+    """
+    heavy = heavy_visitors(reduce(DataFrame.union, (raw.select("user_pseudo_id", "event_date") for raw in raw_parts)))
+    return replace(TRACKED, sessions=lambda raw, settings: tracked_sessions(dated_hits(raw, settings), heavy))

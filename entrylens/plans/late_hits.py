@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from entrylens.functions.aggregates import sums
 from entrylens.functions.ranges import near_values
 from entrylens.functions.times import DAY, HOUR, floor_to
-from entrylens.operators.duplicates import unseen_hits, with_hit_id
+from entrylens.operators.duplicates import unseen_hits
 from entrylens.operators.funnels import Funnel
 from entrylens.operators.hits import session_key
 from entrylens.operators.joins import side_by_side
@@ -36,7 +36,8 @@ def merge_hits(hits: Table, incoming: DataFrame) -> Load:
 
     New hits go into new files, so no stored day is rewritten.
     """
-    known = with_hit_id(possible_copies(hits, incoming))
+    # Imported hits are stored with a null id, so ids are computed, but only for those that need comparing.
+    known = possible_copies(hits, incoming).drop("hit_id")
     new = unseen_hits(as_stored(incoming), known, prefer="line_id")
     return hits.append(new, [f"{DELIVERY}/{uuid.uuid4().hex}"])
 

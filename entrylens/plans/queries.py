@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from entrylens.dataset import Dataset, Inputs, Source
 from entrylens.functions.aggregates import sums
 from entrylens.functions.bags import entry_count
-from entrylens.operators.funnels import START, TRACKED, Funnel, busiest_first
+from entrylens.operators.funnels import START, TRACKED, Funnel, busiest_first, tracked_over
 from entrylens.operators.hits import flatten
 from entrylens.operators.report import variant, with_variant
 from entrylens.plans import late_hits, privacy
@@ -158,10 +158,11 @@ def merge_late_hits(spark: SparkSession, source: Source) -> DataFrame:
 def restate_funnel_after_late_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The changes that the feed's hits make to a stored tracked funnel."""
     data, work = Dataset(spark, source), scratch_folder(spark, "restatement")
-    hits = _stored_hits(data)
-    report = backfill(spark, TRACKED, hits.path, f"{work}/report", days_per_load=31, settings=data.settings)
-    late_hits.merge_hits(hits, _feed_hits(data))
-    changes = late_hits.restate(TRACKED, hits, report, late_hits.change_table(spark, f"{work}/changes"), data.settings)
+    hits, incoming = _stored_hits(data), _feed_hits(data)
+    funnel = tracked_over(hits.read(), incoming)
+    report = backfill(spark, funnel, hits.path, f"{work}/report", days_per_load=31, settings=data.settings)
+    late_hits.merge_hits(hits, incoming)
+    changes = late_hits.restate(funnel, hits, report, late_hits.change_table(spark, f"{work}/changes"), data.settings)
     headline = {
         f"{side}_{measure}": F.col(side)[measure]
         for measure in ("total_sessions", "converted_sessions", "conversion_rate")

@@ -26,7 +26,7 @@ from entrylens.streaming.replay import replay
 from entrylens.streaming.sessions import StartSessions, TrackedFunnel
 from entrylens.streaming.visits import InactivityVisits
 from tests.builders import DAY, crowd, feed_lines, frame, hit, payload, purchase, tracking, write
-from tests.checking import measured, rows_of
+from tests.checking import Site, assert_same_rows, measured, rows_of
 
 HITS, FILLER_BYTES = 1000, 4000
 
@@ -129,6 +129,30 @@ def test_a_merge_does_not_shuffle_the_bags_of_stored_hits(spark, tmp_path, set_c
     assert work.shuffled_bytes < HITS * FILLER_BYTES / 4
 
 
+def test_known_hits_without_ids_get_them_after_the_sieve(spark, tmp_path):
+    rows = [hit(), hit(visitor=None), hit(columns={"event_params": None}), hit(columns={"event_params": []})]
+    known = spark.read.parquet(write(tmp_path / "known.parquet", rows[:3] * 2))
+    new = unseen_hits(spark.read.parquet(write(tmp_path / "late.parquet", rows * 2)), known, prefer="received_at")
+    assert rows_of(new, "event_params") == [([],)]
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == len(re.findall(r"sha2\(.*\n.*Join Left(?:Semi|Anti)", plan)) == 3
+
+
+def test_a_restatement_looks_once_for_heavy_visitors_in_stored_and_late_hits(spark, tmp_path, monkeypatch):
+    # The first visitor is heavy from the start, the second with its late hits, the third only with redelivered ones.
+    monkeypatch.setattr("entrylens.operators.heavy_visitors.MAX_ORDINARY_HITS", 4)
+    stored = crowd(10, 3) + [hit(at=9, visitor="v0"), hit(visitor=None), hit(columns={"event_date": "?"})] * 5
+    late = [hit(at=1, visitor="v1", url="/late"), hit(at=9, visitor="v1"), *[hit(at=2, visitor="v2")] * 5]
+    write(tmp_path / "web_hits.parquet", stored)
+    write(tmp_path / "hit_feed.parquet", feed_lines([*map(payload, late), None]), FEED_LINE)
+    with measured(spark, tmp_path) as work:
+        changes = named_queries()["restate_funnel_after_late_hits"](spark, str(tmp_path))
+    assert rows_of(changes, "change_type") == [("update",)]
+    assert_same_rows(changes, Site(str(tmp_path)).expected("report_changes"))
+    searches = work.of_plans(r"true AS is_heavy")
+    assert len(searches.plans) == 1 and searches.rows_scanned >= len(stored) + len(late)
+
+
 @pytest.mark.parametrize(
     "name",
     [
